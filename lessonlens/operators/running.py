@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lessonlens.functions.times import MINUTE, time_slot
@@ -45,18 +45,21 @@ def with_running(
     part: Column | None,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    skip_ties: bool = False,
 ) -> DataFrame:
     """Add to each row sums (0 at first) and maxima (null at first) over the rows before it.
 
     ``part`` cuts the rows of a key into consecutive parts, so it must never fall along ``order``.
     Each part is a window of its own, and takes over one summary row from the parts before it.
     Keys whose ``part`` is null stay whole, as all do if it is None. Keys must not be null.
+
+    With ``skip_ties``, ``order`` is one integer and rows that tie on it do not see each other.
     """
     sums, maxima = sums or {}, maxima or {}
     aggregates = {name: F.sum(value) for name, value in sums.items()}
     aggregates |= {name: F.max(value) for name, value in maxima.items()}
     if part is None:
-        return _over_earlier_rows(rows, keys, order, aggregates).fillna(0, list(sums))
+        return _over(rows, _earlier(keys, order, skip_ties), aggregates).fillna(0, list(sums))
 
     parted = rows.withColumn("_part", part)
     part_keys = [*keys, "_part"]
@@ -67,9 +70,9 @@ def with_running(
         .agg(*(value.alias(name) for name, value in aggregates.items()))
     )
     across = {carry[name]: F.sum(name) if name in sums else F.max(name) for name in aggregates}
-    carried = _over_earlier_rows(summaries, keys, ["_part"], across).drop(*aggregates)
+    carried = _over(summaries, _earlier(keys, ["_part"]), across).drop(*aggregates)
     return (
-        _over_earlier_rows(parted, part_keys, order, aggregates)
+        _over(parted, _earlier(part_keys, order, skip_ties), aggregates)
         .join(carried, part_keys, "left")
         .fillna(0, [*sums, *(carry[name] for name in sums)])
         .withColumns({name: F.col(name) + F.col(carry[name]) for name in sums})
@@ -78,11 +81,13 @@ def with_running(
     )
 
 
-def _over_earlier_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    aggregates: Mapping[str, Column],
-) -> DataFrame:
-    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns({name: value.over(earlier) for name, value in aggregates.items()})
+def _earlier(
+    keys: Sequence[str], order: Sequence[str | Column], skip_ties: bool = False
+) -> WindowSpec:
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    frame = ordered.rangeBetween if skip_ties else ordered.rowsBetween
+    return frame(Window.unboundedPreceding, -1)
+
+
+def _over(rows: DataFrame, window: WindowSpec, aggregates: Mapping[str, Column]) -> DataFrame:
+    return rows.withColumns({name: value.over(window) for name, value in aggregates.items()})

@@ -1,7 +1,7 @@
 """What a job remembers between runs: its mark and a record of every run."""
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
@@ -73,6 +73,23 @@ def recorded_run(
     _record(store, run)
 
 
+def run_report(store: Store, runs: Iterable[Run]) -> DataFrame:
+    """What the store has recorded about ``runs``, beside the present mark of each job."""
+    records = store.table(JOB_RUNS).read().where(F.col("id").isin([run.id for run in runs]))
+    return records.join(store.table(JOB_CHECKPOINTS).read(), "job_name", "left").select(
+        "job_name",
+        "job_run_id",
+        "status",
+        F.col("processed_attempts").alias("attempts_taken"),
+        F.col("processed_users").alias("users_taken"),
+        F.col("processed_lessons").alias("lessons_taken"),
+        "rows_submitted",
+        "mark_before",
+        F.col("last_processed_at").alias("mark_after"),
+        "model_version",
+    )
+
+
 def read_marks(checkpoints: DataFrame, *job_names: str) -> dict[str, datetime | None]:
     """The mark of each named job, None if it has none.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lessonlens.clocks import APRIL_1, APRIL_15, MAY_1, MONTHLY_RUNS
 from lessonlens.lanes import MATH, SPELLING, SYNONYM, Lane
 from lessonlens.operators.frames import union_all
-from lessonlens.plans.control import lineage, stored_mark
+from lessonlens.plans.control import lineage, run_report, stored_mark
 from lessonlens.plans.lane_jobs import run_lane, run_lanes, upsert_lessons
 from lessonlens.sources.inputs import read_inputs
 from lessonlens.sources.schemas import (
@@ -67,22 +67,7 @@ def run_all_lanes(spark: SparkSession, data_dir: str, clock: datetime = MAY_1) -
     inputs, store = read_inputs(spark, data_dir), scratch_store(spark, "lanes")
     store.table(JOB_CHECKPOINTS).upsert(inputs.table("job_checkpoints"))
     store.table(JOB_RUNS).upsert(inputs.table("job_runs"))
-
-    run_ids = [run.id for run in run_lanes(inputs, store, clock)]
-
-    records = store.table(JOB_RUNS).read().where(F.col("id").isin(run_ids))
-    return records.join(store.table(JOB_CHECKPOINTS).read(), "job_name").select(
-        "job_name",
-        "job_run_id",
-        "status",
-        F.col("processed_attempts").alias("attempts_taken"),
-        F.col("processed_users").alias("users_taken"),
-        F.col("processed_lessons").alias("lessons_taken"),
-        "rows_submitted",
-        "mark_before",
-        F.col("last_processed_at").alias("mark_after"),
-        "model_version",
-    )
+    return run_report(store, run_lanes(inputs, store, clock))
 
 
 def update_lesson_summaries(

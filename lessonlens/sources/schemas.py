@@ -126,3 +126,12 @@ JOB_RUNS = TableSpec(
     schema(id=LONG, job_name=TEXT, **_RUN, rows_submitted=LONG, mark_before=TIME),
     key=("id",),
 )
+
+LANE_TABLES = (
+    SYNONYM_WORD_INSIGHTS,
+    SYNONYM_LESSON_INSIGHTS,
+    SPELLING_WORD_INSIGHTS,
+    MATH_QUESTION_INSIGHTS,
+    JOB_CHECKPOINTS,
+    JOB_RUNS,
+)
