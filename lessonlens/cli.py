@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lessonlens.catalog import named_queries
 from lessonlens.lanes import LANES
@@ -55,7 +55,7 @@ def run(options: argparse.Namespace) -> None:
 
 def stream(options: argparse.Namespace) -> None:
     """Run a streaming job over the logs that land in a folder."""
-    spark = build_session()
+    spark = _session()
     inputs = stream_logs(spark, options.landing, _open_inputs(options.inputs or options.landing))
     job = STREAMS[options.job](inputs, ParquetStore(spark, options.store), options.interval)
     job.awaitTermination()
@@ -64,7 +64,7 @@ def stream(options: argparse.Namespace) -> None:
 def ingest(options: argparse.Namespace) -> None:
     """Load exported JSON lines into typed tables and a quarantine."""
     lines = _open_inputs(options.inputs).table("attempt_lines")
-    load_lines(lines, ParquetStore(build_session(), options.store))
+    load_lines(lines, ParquetStore(_session(), options.store))
 
 
 def export(options: argparse.Namespace) -> None:
@@ -74,7 +74,7 @@ def export(options: argparse.Namespace) -> None:
 
 def query(options: argparse.Namespace) -> None:
     """Show or write the result of a named query."""
-    _deliver(named_queries()[options.name](build_session(), options.inputs), options.output)
+    _deliver(named_queries()[options.name](_session(), options.inputs), options.output)
 
 
 def queries(options: argparse.Namespace) -> None:
@@ -113,6 +113,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def _instant(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
@@ -124,19 +128,19 @@ def _open_database(url: str) -> Database:
         for name, value in os.environ.items()
         if name.startswith(JDBC_OPTION_PREFIX)
     }
-    return Database(build_session(), url, options)
+    return Database(_session(), url, options)
 
 
 def _open_inputs(location: str) -> Inputs:
     if location.startswith("jdbc:"):
         return _open_database(location).inputs()
-    return read_inputs(build_session(), location)
+    return read_inputs(_session(), location)
 
 
 def _open_store(location: str) -> Store:
     if location.startswith("jdbc:"):
         return _open_database(location)
-    return ParquetStore(build_session(), location)
+    return ParquetStore(_session(), location)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

@@ -29,10 +29,10 @@ from lessonlens.sources.scratch import materialize
 from lessonlens.sources.store import ParquetTable, Table, scratch_store
 
 # These tables keep the totals beside the measures, so that new answers can be added to them.
-_ADDABLE = TOTAL_COLUMNS | MEASURE_COLUMNS
+_ADDABLE = TOTAL_COLUMNS | MEASURE_COLUMNS | dict(last_batch=IntegerType())
 MATH_LIFETIME_INSIGHTS = TableSpec(
     "math_lifetime_insights",
-    schema(**LEARNER_LESSON, question_id=TEXT, **_ADDABLE, last_batch=IntegerType()),
+    schema(**LEARNER_LESSON, question_id=TEXT, **_ADDABLE),
     key=("user_id", "lesson_id", "question_id"),
 )
 SPELLING_LIFETIME_INSIGHTS = TableSpec(
@@ -123,6 +123,7 @@ def repair_insights(table: ParquetTable, late: DataFrame, lane: Lane) -> DataFra
         {
             "action": F.when(stored.isNull(), "insert").otherwise("update"),
             "late_attempts": F.col("attempts_total") - F.zeroifnull(stored["attempts_total"]),
+            "last_batch": stored["last_batch"],
         }
     )
     repairs = materialize(repairs.drop("stored"), "repairs")
@@ -134,5 +135,5 @@ def late_attempt_repair(spark: SparkSession, data_dir: str, mark: datetime = APR
     """Store spelling insights as of a mark, then repair the keys with answers behind it."""
     inputs = read_inputs(spark, data_dir)
     table = scratch_store(spark, "repair").table(SPELLING_LIFETIME_INSIGHTS)
-    table.upsert(add_answers(table, inputs.as_of(mark).log(SPELLING), SPELLING))
+    merge_batch(table, inputs.as_of(mark).log(SPELLING), SPELLING, batch=1)
     return repair_insights(table, behind_mark(inputs.log(SPELLING), mark), SPELLING)
