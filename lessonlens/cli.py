@@ -18,7 +18,7 @@ from lessonlens.sources import schemas
 from lessonlens.sources.database import Database
 from lessonlens.sources.inputs import Inputs, read_inputs, stream_logs
 from lessonlens.sources.store import ParquetStore, Store
-from lessonlens.streaming import activity, alerts, insights
+from lessonlens.streaming import activity, alerts, insights, lessons
 from lessonlens.summaries.generation import Summariser
 from lessonlens.summaries.hosted import model_from_environment
 
@@ -27,7 +27,7 @@ JDBC_OPTION_PREFIX = "LESSONLENS_JDBC_"
 
 STREAMS = {
     "synonym-words": insights.refresh_synonym_words,
-    "synonym-lessons": insights.refresh_synonym_lessons,
+    "synonym-lessons": lessons.refresh_synonym_lessons,
     "spelling-math": insights.refresh_spelling_math,
     "distinct-answers": activity.deduplicate_math_answers,
     "hourly-activity": activity.refresh_hourly_activity,

@@ -9,14 +9,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUMMED_TOTALS = (
-    "attempts_total",
-    "attempts_correct",
-    "attempts_incorrect",
-    "attempts_timed",
-    "response_ms_sum",
-)
-LATEST_TOTALS = ("last_attempt_at", "last_incorrect_at")
+# An ungraded answer is an attempt, but neither correct nor incorrect.
+SUMMED_TOTALS = {
+    "attempts_total": "count(*)",
+    "attempts_correct": "count_if(is_correct)",
+    "attempts_incorrect": "count_if(NOT is_correct)",
+    "attempts_timed": "count(response_ms)",
+    "response_ms_sum": "sum(double(response_ms))",
+}
+LATEST_TOTALS = {
+    "last_attempt_at": "max(ts)",
+    "last_incorrect_at": "max(if(NOT is_correct, ts, NULL))",
+}
+
+# The weakness score rises with accuracy, from 0.3 to 0.7: the weakest item has the lowest score.
+_DERIVED = {
+    "accuracy_rate": "attempts_correct / attempts_total",
+    "avg_response_ms": "try_divide(response_ms_sum, attempts_timed)",
+    "weakness_score": "0.3 + 0.4 * (attempts_correct / attempts_total)",
+}
 
 LESSON_MEASURES = (
     "attempts_total",
@@ -30,18 +41,9 @@ MEASURES = (*LESSON_MEASURES, "weakness_score")
 
 
 def tally(answers: DataFrame, keys: Sequence[str | Column], *extra: Column) -> DataFrame:
-    """Totals per group. An ungraded answer is an attempt, but neither correct nor incorrect."""
-    correct = F.col("is_correct")
-    return answers.groupBy(*keys).agg(
-        F.count("*").alias("attempts_total"),
-        F.count_if(correct).alias("attempts_correct"),
-        F.count_if(~correct).alias("attempts_incorrect"),
-        F.count("response_ms").alias("attempts_timed"),
-        F.sum(F.col("response_ms").cast("double")).alias("response_ms_sum"),
-        F.max("ts").alias("last_attempt_at"),
-        F.max(F.when(~correct, F.col("ts"))).alias("last_incorrect_at"),
-        *extra,
-    )
+    """The totals of each group of answers, and any ``extra`` aggregates."""
+    totals = (F.expr(f"{sql} AS {name}") for name, sql in (SUMMED_TOTALS | LATEST_TOTALS).items())
+    return answers.groupBy(*keys).agg(*totals, *extra)
 
 
 def add_up(totals: DataFrame, keys: Sequence[str | Column], *extra: Column) -> DataFrame:
@@ -52,24 +54,14 @@ def add_up(totals: DataFrame, keys: Sequence[str | Column], *extra: Column) -> D
 def combined_totals() -> list[Column]:
     """The aggregates that combine rows of totals."""
     return [
-        *(F.sum(name).alias(name) for name in SUMMED_TOTALS),
-        *(F.max(name).alias(name) for name in LATEST_TOTALS),
+        *(F.expr(f"sum({name}) AS {name}") for name in SUMMED_TOTALS),
+        *(F.expr(f"max({name}) AS {name}") for name in LATEST_TOTALS),
     ]
 
 
 def with_measures(totals: DataFrame) -> DataFrame:
-    """Add accuracy, mean response time and the weakness score.
-
-    The score rises with accuracy, from 0.3 to 0.7: the weakest item has the lowest score.
-    """
-    accuracy = F.col("attempts_correct") / F.col("attempts_total")
-    return totals.withColumns(
-        {
-            "accuracy_rate": accuracy,
-            "avg_response_ms": F.try_divide("response_ms_sum", "attempts_timed"),
-            "weakness_score": 0.3 + 0.4 * accuracy,
-        }
-    )
+    """Add accuracy, mean response time and the weakness score to rows of totals."""
+    return totals.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _DERIVED.items()))
 
 
 def share_correct(among: Column | None = None) -> Column:

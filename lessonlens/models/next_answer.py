@@ -33,7 +33,7 @@ def answer_features(log: DataFrame) -> DataFrame:
     ``form`` is how far the learner has done better than those odds, and ``practice`` how much
     they have answered.
     """
-    moments = (
+    moments = materialize(
         known(log, "user_id", "question_id", "ts", "is_correct")
         .groupBy("user_id", "question_id", "ts")
         .agg(
@@ -41,9 +41,10 @@ def answer_features(log: DataFrame) -> DataFrame:
             F.count_if("is_correct").alias("correct"),
             F.struct(F.min("lesson_id").alias("id")).alias("lesson"),
         )
-        .withColumn("day", time_slot("ts", DAY))
+        .withColumn("day", time_slot("ts", DAY)),
+        "moments",
     )
-    rows = materialize(moments.join(_daily_chances(moments), ["question_id", "day"]), "answers")
+    rows = moments.join(materialize(_daily_chances(moments), "chances"), ["question_id", "day"])
 
     attempts, chance = F.col("attempts"), F.col("chance")
     evidence = {
@@ -51,7 +52,7 @@ def answer_features(log: DataFrame) -> DataFrame:
         "surplus": F.col("correct") - attempts * chance,
         "variance": attempts * chance * (1 - chance),
     }
-    part = minutes_of_crowded_keys(rows, ["user_id"], "ts")
+    part = minutes_of_crowded_keys(moments, ["user_id"], "ts")
     for scope, keys in _SCOPES.items():
         traced = with_running(rows, keys, [F.unix_micros("ts")], part, evidence, skip_ties=True)
         features = {

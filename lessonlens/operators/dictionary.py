@@ -17,6 +17,12 @@ def entries(words: DataFrame) -> DataFrame:
     )
 
 
+def word_id_lists(words: DataFrame) -> DataFrame:
+    """One row per lower-cased ``headword`` with the ``word_ids`` of its entries, ascending."""
+    word_ids = F.sort_array(F.array_agg("word_id")).alias("word_ids")
+    return entries(words).groupBy("headword").agg(word_ids)
+
+
 def resolve_word_ids(rows: DataFrame, words: DataFrame) -> DataFrame:
     """Repeat each row for every entry of its lower-cased ``headword``; unknown words drop out."""
     return rows.join(entries(words), "headword")

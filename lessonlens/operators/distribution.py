@@ -1,4 +1,8 @@
-"""Exact ranks and medians from value counts, without gathering a group's values in one task."""
+"""Exact ranks and medians, without gathering a group's values in one task.
+
+Values are counted in bands first. A window over a whole group then sees one row per band, and
+values are sorted within a band only. A band must never fall as the value rises.
+"""
 
 from collections.abc import Sequence
 
@@ -6,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonlens.operators.frames import known
+from lessonlens.sources.scratch import materialize
 
 
 def share_band(share: str) -> Column:
@@ -14,47 +19,66 @@ def share_band(share: str) -> Column:
 
 
 def magnitude_band(amount: str) -> Column:
-    """Bands about 6% wide for integers of either sign; 64 bits make under 1,500 of them."""
+    """Bands about 13% wide for integers of either sign; 64 bits make under 700 of them."""
     value = F.col(amount).cast("double")
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 16)
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 8)
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, band: Column) -> DataFrame:
-    """One row per group and distinct value, with the rows ``below`` it, ``equal`` to it, and the
-    ``group_size``. Rows with a null key or value are ignored.
+    """Per group and distinct value: the rows ``below`` it, ``equal`` to it and in ``group_size``.
 
-    ``band`` must never fall as the value rises. Values are sorted within a band only, and the
-    window over a whole group sees one row per band.
+    Rows with a null key or value are ignored.
     """
-    counts = known(rows, *keys, value).groupBy(*keys, value).agg(F.count("*").alias("equal"))
-    # A band that cannot be null keeps the join from adding a filter to one of the two uses of
-    # the counts, which would stop Spark from computing them once.
-    banded = counts.withColumn("_band", F.coalesce(band, F.lit(0)))
-    group = Window.partitionBy(*keys)
-    bands = (
-        banded.groupBy(*keys, "_band")
-        .agg(F.sum("equal").alias("rows"))
-        .select(
-            *keys,
-            "_band",
-            (F.sum("rows").over(group.orderBy("_band")) - F.col("rows")).alias("_below_band"),
-            F.sum("rows").over(group).alias("group_size"),
-        )
-    )
-    in_band = Window.partitionBy(*keys, "_band").orderBy(value)
-    below = F.col("_below_band") + F.sum("equal").over(in_band) - F.col("equal")
-    return banded.join(bands, [*keys, "_band"]).select(
-        *keys, value, below.alias("below"), "equal", "group_size"
+    counts = _banded(rows, keys, value, band).groupBy(*keys, "_band", value).agg(_rows("equal"))
+    bands = counts.groupBy(*keys, "_band").agg(F.sum("equal").alias("_in_band"))
+    return _rank_values(counts.join(_rank_bands(bands, keys), [*keys, "_band"]), keys, value)
+
+
+def medians(rows: DataFrame, keys: Sequence[str], value: str, band: Column) -> DataFrame:
+    """Each group's :func:`middle_values`, ignoring rows with a null key or value.
+
+    One pass finds the band that holds the middle. The second shuffles that band's values alone.
+    """
+    banded = _banded(rows, keys, value, band)
+    bands = _rank_bands(banded.groupBy(*keys, "_band").agg(_rows("_in_band")), keys)
+    middle = materialize(bands.where(_holds_middle("_below_band", "_in_band")), "middle-bands")
+    counts = (
+        banded.join(middle, [*keys, "_band"])
+        .groupBy(*keys, "_band", "_below_band", "group_size", value)
+        .agg(_rows("equal"))
     )
+    return middle_values(_rank_values(counts, keys, value), keys, value)
 
 
-def medians(ranks: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's ``median`` and ``lower_median`` from its :func:`value_ranks`.
+def middle_values(ranks: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's ``median`` and ``lower_median``, from its :func:`value_ranks`.
 
     For an even count these are the mean and the lower of the two middle values.
     """
-    below, size = F.col("below"), F.col("group_size")
-    middle = ranks.where((2 * below <= size) & (2 * (below + F.col("equal")) >= size))
-    return middle.groupBy(*keys).agg(
-        F.avg(value).alias("median"), F.min(value).alias("lower_median")
-    )
+    middle = ranks.where(_holds_middle("below", "equal")).groupBy(*keys)
+    return middle.agg(F.avg(value).alias("median"), F.min(value).alias("lower_median"))
+
+
+def _rows(name: str) -> Column:
+    return F.count("*").alias(name)
+
+
+def _banded(rows: DataFrame, keys: Sequence[str], value: str, band: Column) -> DataFrame:
+    # For a band that could be null, a join would add a filter that computes it a second time.
+    return known(rows, *keys, value).withColumn("_band", F.coalesce(band, F.lit(0)))
+
+
+def _rank_bands(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    group, in_band = Window.partitionBy(*keys), F.col("_in_band")
+    below = F.sum(in_band).over(group.orderBy("_band")) - in_band
+    return bands.withColumns({"_below_band": below, "group_size": F.sum(in_band).over(group)})
+
+
+def _rank_values(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    in_band = Window.partitionBy(*keys, "_band").orderBy(value)
+    below = F.col("_below_band") + F.sum("equal").over(in_band) - F.col("equal")
+    return counts.select(*keys, value, below.alias("below"), "equal", "group_size")
+
+
+def _holds_middle(below: str, count: str) -> Column:
+    return F.expr(f"group_size BETWEEN 2 * {below} AND 2 * ({below} + {count})")

@@ -4,8 +4,10 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -22,7 +24,7 @@ def known(rows: DataFrame, *columns: str) -> DataFrame:
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left-sided join in which null keys match; the keys appear once."""
     aliases = {name: f"_right_{name}" for name in keys}
-    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
@@ -42,17 +44,23 @@ def add_missing_columns(
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types; missing ones are null."""
-    return add_missing_columns(rows, schema).to(schema)
+    present = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
+        *(
+            f"CAST({present.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`"
+            for f in schema
+        )
+    )
 
 
 def single_row(spark: SparkSession, schema: StructType, values: Mapping[str, object]) -> DataFrame:
-    """One row of literals, built without starting a Python worker."""
-    return add_missing_columns(spark.range(0, 1, 1, 1).drop("id"), schema, values)
+    """One row of ``values``. Going through Arrow spares starting Python workers for it."""
+    return spark.createDataFrame(pa.Table.from_pylist([values], to_arrow_schema(schema)))
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer remove the joins and unions around it."""
-    return single_row(spark, schema, {}).where(F.lit(False))
+    return conform(spark.sql("SELECT NULL WHERE false"), schema)
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -63,6 +71,12 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few splits for costly work per row; leave a larger one alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,8 @@ from lessonlens.functions.times import MINUTE, floor_div, time_slot
 from lessonlens.operators.frames import known, spread
 from lessonlens.operators.running import crowded_keys, with_running
 
-LEARNER_ITEM = ("lane", "user_id", "item")
+# Sorting is quickest with the most varied column first.
+LEARNER_ITEM = ("user_id", "item", "lane")
 
 # Wrong answers come first among those given at the same time.
 ANSWER_ORDER = ("ts", "is_correct")
@@ -38,8 +39,9 @@ def in_sequence(
     if crowded is None:
         return placed
     counted = answers.where(crowded).groupBy(*keys, *order).agg(F.count("*").alias("copies"))
-    first_copies = _place(counted, keys, order, time_slot(order[0], MINUTE))
-    return placed.unionByName(_every_copy(first_copies, order[0]))
+    # A part that cannot be null needs no filter, so all uses of the counts share one shuffle.
+    minute = F.zeroifnull(time_slot(order[0], MINUTE))
+    return placed.unionByName(_every_copy(_place(counted, keys, order, minute), order[0]))
 
 
 def position_block(position: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from lessonlens.clocks import APRIL_1, APRIL_8
 from lessonlens.lanes import LANES, SYNONYM
-from lessonlens.operators.frames import cached, union_all
+from lessonlens.operators.frames import cached, union_all, use_all_cores
 from lessonlens.sources.archive import Archive
 from lessonlens.sources.inputs import common_shape, read_inputs
 from lessonlens.sources.json_lines import ACCEPTED, parse_lines
@@ -43,10 +43,11 @@ def load_lines(lines: DataFrame, store: ParquetStore) -> None:
     lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
     stored_ids = union_all(table.read().select("line_id") for table in tables.values())
     nearby_ids = stored_ids.where(F.col("line_id").between(lowest, highest))
+    new_lines = use_all_cores(lines).join(nearby_ids, "line_id", "left_anti")
 
     destination = F.when(F.col("outcome") == ACCEPTED, F.col("lane")).otherwise(QUARANTINE.name)
-    with cached(parse_lines(lines.join(nearby_ids, "line_id", "left_anti"))) as parsed:
-        if not parsed.isEmpty():
+    with cached(parse_lines(new_lines)) as parsed:
+        if parsed.count():
             for name, table in tables.items():
                 table.append(parsed.where(destination == name))
 

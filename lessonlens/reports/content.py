@@ -51,10 +51,10 @@ def rank_items(answers: DataFrame) -> DataFrame:
         F.avg("accuracy_rate").alias("mean_learner_accuracy"),
     )
     items = materialize(items, "items")
-    times = value_ranks(answers, item, "response_ms", magnitude_band("response_ms"))
+    times = medians(answers, item, "response_ms", magnitude_band("response_ms"))
     ranks = value_ranks(items, ["lane"], "accuracy_rate", share_band("accuracy_rate"))
     return (
-        items.join(medians(times, item, "response_ms"), item, "left")
+        items.join(times, item, "left")
         .join(ranks, ["lane", "accuracy_rate"])
         .select(
             *items.columns,

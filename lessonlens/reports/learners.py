@@ -10,7 +10,13 @@ from lessonlens.functions.measures import share_correct, tally, weakest_first, w
 from lessonlens.functions.times import MINUTE, utc_date, utc_week
 from lessonlens.lanes import LANES, SYNONYM
 from lessonlens.operators.dictionary import resolve_word_ids
-from lessonlens.operators.distribution import magnitude_band, medians, share_band, value_ranks
+from lessonlens.operators.distribution import (
+    magnitude_band,
+    medians,
+    middle_values,
+    share_band,
+    value_ranks,
+)
 from lessonlens.operators.frames import known
 from lessonlens.operators.ranking import WEAK_LIST_LENGTH, top_rows
 from lessonlens.operators.sequences import LEARNER_ITEM, in_sequence
@@ -90,7 +96,7 @@ def lesson_standings(answers: DataFrame) -> DataFrame:
     size, below = F.col("group_size"), F.col("below")
     return (
         scores.join(ranks, [*lesson, "accuracy_rate"])
-        .join(medians(ranks, lesson, "accuracy_rate"), lesson)
+        .join(middle_values(ranks, lesson, "accuracy_rate"), lesson)
         .select(
             *scores.columns,
             size.alias("learners"),
@@ -164,7 +170,7 @@ def mastery(answers: DataFrame, needed: int = 3) -> DataFrame:
     """Streaks of right answers per learner and item, and when one first reached ``needed``."""
     hit_streak = F.when(F.col("is_correct"), F.col("streak")).otherwise(0)
     masters = hit_streak == needed
-    items = in_sequence(answers, LEARNER_ITEM).groupBy(*LEARNER_ITEM)
+    items = in_sequence(answers, LEARNER_ITEM).groupBy("lane", "user_id", "item")
     return items.agg(
         F.count("*").alias("graded_attempts"),
         F.max(hit_streak).alias("longest_streak"),
@@ -198,8 +204,8 @@ def guessing_rates(answers: DataFrame, speedup: int = 5) -> DataFrame:
     """Per lane and learner, the answers over ``speedup`` times faster than the item's median."""
     item = ["lane", "item"]
     timed = answers.where(F.col("response_ms") > 0)
-    ranks = value_ranks(timed, item, "response_ms", magnitude_band("response_ms"))
-    typical = materialize(medians(ranks, item, "response_ms"), "medians")
+    typical = medians(timed, item, "response_ms", magnitude_band("response_ms"))
+    typical = materialize(typical, "medians")
     rapid = F.coalesce(
         F.try_multiply("response_ms", F.lit(speedup)) < F.col("lower_median"), F.lit(False)
     )

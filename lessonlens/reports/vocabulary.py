@@ -7,7 +7,7 @@ from lessonlens.functions.text import strip
 from lessonlens.lanes import SPELLING, SYNONYM
 from lessonlens.operators.aggregates import item_totals
 from lessonlens.operators.components import connected_components
-from lessonlens.operators.dictionary import entries, without_entry
+from lessonlens.operators.dictionary import entries, without_entry, word_id_lists
 from lessonlens.operators.edit_distance import near_matches, one_edit_links
 from lessonlens.operators.frames import known
 from lessonlens.operators.ranking import top_rows
@@ -57,12 +57,8 @@ def headword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_collisions(log: DataFrame, words: DataFrame) -> DataFrame:
     """Entries that are equal up to case, and the answers that count once for each of them."""
-    colliding = (
-        entries(words)
-        .groupBy("headword")
-        .agg(F.count("*").alias("entries"), F.sort_array(F.array_agg("word_id")).alias("word_ids"))
-        .where(F.col("entries") > 1)
-    )
+    count = F.size("word_ids").cast("long").alias("entries")
+    colliding = word_id_lists(words).select("headword", count, "word_ids").where("entries > 1")
     usage = _by_headword(log).agg(F.count("*").alias("attempts"))
     return (
         colliding.join(usage, "headword", "left")

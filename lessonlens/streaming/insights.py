@@ -1,4 +1,4 @@
-"""Lifetime insights kept current from streams.
+"""Lifetime word and question insights kept current from streams.
 
 Unlike the scheduled lanes, these jobs add to what they have seen and count late answers. Spark's
 state holds the totals; each batch stores the changed keys with their full values, so writing a
@@ -9,21 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lessonlens.functions.measures import add_up, tally, with_measures
-from lessonlens.functions.text import json_list
+from lessonlens.functions.measures import tally, with_measures
 from lessonlens.lanes import MATH, SPELLING, SYNONYM
-from lessonlens.operators.aggregates import item_totals, with_weak_items, word_measures
-from lessonlens.operators.frames import cached, join_null_safe, known
+from lessonlens.operators.aggregates import item_totals, word_measures
 from lessonlens.sources.inputs import Inputs
 from lessonlens.sources.schemas import (
     LEARNER_COURSE_LESSON,
     LEARNER_LESSON,
     LONG,
     MEASURE_COLUMNS,
-    REAL,
     TEXT,
-    TIME,
-    TOTAL_COLUMNS,
     TableSpec,
     schema,
 )
@@ -40,23 +35,6 @@ LIVE_SPELLING_MATH_ITEMS = TableSpec(
     schema(lane=TEXT, **LEARNER_LESSON, headword=TEXT, **MEASURE_COLUMNS),
     key=("lane", *LEARNER_LESSON, "headword"),
 )
-LIVE_HEADWORD_TOTALS = TableSpec(
-    "live_headword_totals",
-    schema(**LEARNER_COURSE_LESSON, headword=TEXT, **TOTAL_COLUMNS),
-    key=(*LEARNER_COURSE_LESSON, "headword"),
-)
-LIVE_SYNONYM_LESSONS = TableSpec(
-    "live_synonym_lessons",
-    schema(
-        **LEARNER_COURSE_LESSON,
-        attempts_total=LONG,
-        accuracy_rate=REAL,
-        avg_response_ms=REAL,
-        last_attempt_at=TIME,
-        top_weak_word_ids=TEXT,
-    ),
-    key=tuple(LEARNER_COURSE_LESSON),
-)
 
 
 def refresh_synonym_words(
@@ -88,33 +66,3 @@ def streaming_spelling_math_refresh(spark: SparkSession, data_dir: str) -> DataF
     """The lifetime spelling and math insights after streaming both logs, with restarts."""
     store = backfill(spark, data_dir, [SPELLING, MATH], refresh_spelling_math)
     return store.table(LIVE_SPELLING_MATH_ITEMS).read()
-
-
-def refresh_synonym_lessons(
-    inputs: Inputs, store: ParquetStore, interval: str | None = None
-) -> StreamingQuery:
-    """Keep the measures and weak-word list of each learner's synonym lessons current.
-
-    A word that a batch leaves alone can still enter a list. So the totals per word are stored
-    as well, and the lessons that a batch touches are ranked again from them.
-    """
-    word_totals, lessons = store.table(LIVE_HEADWORD_TOTALS), store.table(LIVE_SYNONYM_LESSONS)
-    key = lessons.spec.key
-
-    def write_batch(changes: DataFrame, batch: int) -> None:
-        with cached(changes):
-            word_totals.upsert(changes, batch)
-            touched = changes.select(*key).distinct()
-            with cached(join_null_safe(word_totals.read(), touched, key, "left_semi")) as totals:
-                words = word_measures(totals, inputs.words())
-                rows = with_weak_items(with_measures(add_up(totals, key)), words, key, "word_id")
-                lessons.upsert(rows.withColumn("top_weak_word_ids", json_list("weak_items")), batch)
-
-    changes = item_totals(known(inputs.log(SYNONYM), "lesson_id"), SYNONYM)
-    return start_stream(changes, write_batch, store, lessons.spec.name, interval)
-
-
-def streaming_lesson_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The synonym lesson insights after streaming the whole log, with restarts."""
-    store = backfill(spark, data_dir, [SYNONYM], refresh_synonym_lessons)
-    return store.table(LIVE_SYNONYM_LESSONS).read()

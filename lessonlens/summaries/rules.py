@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lessonlens.operators.frames import use_all_cores
 from lessonlens.sources.inputs import read_inputs
 from lessonlens.summaries.replies import usable_replies
 
@@ -49,7 +50,7 @@ def check_replies(
     ``hold_back`` is true if any rule is broken. Running over the length is only noted.
     """
     one_line = F.regexp_replace("summary_text", r"(?U)\s+", " ")
-    prose = usable_replies(replies).withColumn(
+    prose = usable_replies(use_all_cores(replies)).withColumn(
         "prose", F.regexp_replace(one_line, _QUOTED_WORD, "X$1")
     )
     findings = {

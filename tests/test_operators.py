@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lessonlens.operators import running, sequences
 from lessonlens.operators.components import connected_components
-from lessonlens.operators.distribution import magnitude_band, medians, value_ranks
+from lessonlens.operators.distribution import magnitude_band, medians
 from lessonlens.operators.edit_distance import near_matches
 from lessonlens.operators.intervals import join_intervals
 from lessonlens.operators.neighbours import nearest_sets
@@ -67,9 +67,9 @@ def test_medians_are_exact_for_any_sign_and_size(spark):
     pool = [-(2**63), -1000, -1, 0, 1, 999, 1000, 1001, 2**40, 2**63 - 1]
     groups = {key: chance.choices(pool, k=key) for key in range(1, 40)}
     values = [(key, value) for key, group in groups.items() for value in [*group, None]]
-    ranks = value_ranks(frame(spark, "key long, ms long", values), ["key"], "ms", magnitude_band("ms"))
+    times = frame(spark, "key long, ms long", values)
     assert_same_rows(
-        rows(medians(ranks, ["key"], "ms")),
+        rows(medians(times, ["key"], "ms", magnitude_band("ms"))),
         [
             (key, statistics.median(map(float, group)), statistics.median_low(group))
             for key, group in groups.items()

@@ -8,7 +8,7 @@ import pytest
 from lessonlens.definitions import sql_definition
 from lessonlens.lanes import LANES, MATH, SPELLING
 from lessonlens.sources.inputs import read_inputs, stream_logs
-from lessonlens.streaming import activity, alerts, insights
+from lessonlens.streaming import activity, alerts, insights, lessons
 from lessonlens.streaming.runner import STATE_SETTINGS
 from tests.odd_tables import TICK, odd_tables
 from tests.support import assert_same_rows, at, duck, land, rows
@@ -22,9 +22,9 @@ ORDER_FREE_JOBS = {
         insights.refresh_spelling_math,
         insights.LIVE_SPELLING_MATH_ITEMS,
     ),
-    insights.streaming_lesson_insights: (
-        insights.refresh_synonym_lessons,
-        insights.LIVE_SYNONYM_LESSONS,
+    lessons.streaming_lesson_insights: (
+        lessons.refresh_synonym_lessons,
+        lessons.LIVE_SYNONYM_LESSONS,
     ),
     activity.streaming_attempt_dedup: (
         activity.deduplicate_math_answers,
