@@ -6,15 +6,13 @@ The difficulties then take a Newton step, sped up by Anderson mixing of the last
 sets of estimates stay in tables; only a few sums per pass are fetched.
 """
 
-from math import ceil
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.lanes import MATH
-from lessonlens.operators.frames import cached, known, shuffle_partitions
+from lessonlens.operators.frames import cached, in_blocks, known
 from lessonlens.sources.inputs import read_inputs
 from lessonlens.sources.scratch import materialize
 
@@ -35,9 +33,7 @@ def calibrate(log: DataFrame, tolerance: float = 0.015) -> DataFrame:
         .agg(F.count("*").alias("attempts"), F.count_if("is_correct").alias("correct")),
         "cells",
     )
-    count = max(shuffle_partitions(log.sparkSession), ceil(cells.count() / _CELLS_PER_BLOCK))
-    block = F.pmod(F.hash("user_id"), F.lit(count))
-    with cached(cells.withColumn("block", block).repartitionById(count, "block")) as blocks:
+    with cached(in_blocks(cells, ["user_id"], _CELLS_PER_BLOCK)) as blocks:
         questions = _fit_difficulties(blocks, tolerance)
         learners = _with_difficulties(blocks, questions).applyInArrow(
             _learner_estimates, "entity_id long, attempts long, estimate double"
@@ -167,4 +163,6 @@ def _question_terms(cells: pa.Table) -> pa.Table:
 def _learner_estimates(cells: pa.Table) -> pa.Table:
     solved = _SolvedBlock(cells)
     attempts = solved.per_learner(solved.attempts).astype(np.int64)
-    return pa.table({"entity_id": solved.user_ids, "attempts": attempts, "estimate": solved.ability})
+    return pa.table(
+        {"entity_id": solved.user_ids, "attempts": attempts, "estimate": solved.ability}
+    )

@@ -68,6 +68,8 @@ def dropout_risks(answers: DataFrame, cutoff: datetime) -> DataFrame:
     return current.select("user_id", "recent_attempts", "last_attempt_at", risk.alias("risk"))
 
 
-def dropout_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = APRIL_15) -> DataFrame:
+def dropout_risk_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = APRIL_15
+) -> DataFrame:
     """Which learners of the four weeks before ``cutoff`` are about to stop practising."""
     return dropout_risks(read_inputs(spark, data_dir).answers(), cutoff)

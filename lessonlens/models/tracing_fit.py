@@ -6,17 +6,15 @@ longer than one pattern goes on in further patterns, which share a starting chan
 bounded size. Shards are fitted in parallel, and their expected counts are pooled into the rates.
 """
 
-from math import ceil
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.functions.times import floor_div
 from lessonlens.lanes import MATH
 from lessonlens.models.tracing import LEARNER_LESSON, Rates
-from lessonlens.operators.frames import shuffle_partitions
+from lessonlens.operators.frames import in_blocks
 from lessonlens.operators.sequences import in_sequence
 from lessonlens.sources.inputs import read_inputs
 from lessonlens.sources.scratch import materialize
@@ -34,19 +32,13 @@ _CEILINGS = {name: 0.5 if name in ("guess", "slip") else 1.0 for name in _RATES}
 
 _TOLERANCE = 1e-4
 _MAX_STEPS = 500
-_PATTERNS_PER_TASK = 100_000
+_PATTERNS_PER_BLOCK = 100_000
 
 
 def fit_rates(log: DataFrame, shard_size: int = 50_000) -> DataFrame:
     """Per lesson, the fitted rates and the log-likelihood under them and under the defaults."""
-    patterns = _patterns(log, shard_size)
-    tasks = max(shuffle_partitions(log.sparkSession), ceil(patterns.count() / _PATTERNS_PER_TASK))
-
-    def by_task(rows: DataFrame) -> GroupedData:
-        task = F.pmod(F.hash("lesson_id", "shard"), F.lit(tasks))
-        return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task")
-
-    counts = by_task(patterns).applyInPandas(
+    patterns = in_blocks(_patterns(log, shard_size), ["lesson_id", "shard"], _PATTERNS_PER_BLOCK)
+    counts = patterns.groupBy("block").applyInPandas(
         _fit_shards, "lesson_id long, events array<double>, chances array<double>"
     )
     pooled = []
@@ -56,7 +48,8 @@ def fit_rates(log: DataFrame, shard_size: int = 50_000) -> DataFrame:
         pooled.append(F.least(events / chances, F.lit(_CEILINGS[name])).alias(name))
     rates = materialize(counts.groupBy("lesson_id").agg(*pooled), "rates")
 
-    scores = by_task(patterns.join(rates, "lesson_id")).applyInPandas(
+    rated = patterns.join(rates, "lesson_id")
+    scores = rated.groupBy("block").applyInPandas(
         _score_lessons,
         "lesson_id long, learners long, graded_attempts long, "
         "log_likelihood double, default_log_likelihood double",
@@ -115,7 +108,7 @@ class _Chains:
         return np.log(likelihood), beliefs
 
     def expected_counts(self, rates: np.ndarray) -> np.ndarray:
-        """Per rate and pattern, how often the event is expected to have happened, and could have."""
+        """Per rate and pattern, the expected number of its events and of chances for one."""
         _, learn, forget, *_ = rates
         counts = np.zeros((2, *rates.shape))
         (started, learned, forgot, guessed, slipped, resumed), chances = counts

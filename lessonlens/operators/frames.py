@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,18 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def in_blocks(rows: DataFrame, columns: Sequence[str], rows_per_block: int) -> DataFrame:
+    """Deal rows into numbered blocks of about the given size, at least one per core.
+
+    Rows that agree on ``columns`` share a ``block``, and each block is one partition. This counts
+    the rows, so they should be cheap to read.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, ceil(rows.count() / rows_per_block))
+    numbered = rows.withColumn("block", F.pmod(F.hash(*columns), F.lit(blocks)))
+    return numbered.repartitionById(blocks, "block")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,5 +1,7 @@
 """Insights rebuilt from the whole history, whatever the scheduled jobs have stored."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,24 +18,32 @@ from lessonlens.operators.aggregates import (
 from lessonlens.operators.dictionary import resolve_word_ids
 from lessonlens.operators.frames import known, union_all
 from lessonlens.operators.ranking import WEAK_LIST_LENGTH, most_recent, top_rows
+from lessonlens.plans.control import after_mark
 from lessonlens.sources.inputs import read_inputs
 from lessonlens.sources.scratch import materialize
 
 
-def synonym_word_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lifetime measures per learner, course, lesson and dictionary word."""
+def synonym_word_aggregates(
+    spark: SparkSession, data_dir: str, since: datetime | None = None
+) -> DataFrame:
+    """Measures per learner, course, lesson and dictionary word."""
     inputs = read_inputs(spark, data_dir)
-    return word_measures(item_totals(inputs.log(SYNONYM), SYNONYM), inputs.words())
+    totals = item_totals(after_mark(inputs.log(SYNONYM), since), SYNONYM)
+    return word_measures(totals, inputs.words())
 
 
-def spelling_word_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lifetime measures per learner, lesson and spelling word, exactly as it was logged."""
-    return item_measures(read_inputs(spark, data_dir).log(SPELLING), SPELLING)
+def spelling_word_aggregates(
+    spark: SparkSession, data_dir: str, since: datetime | None = None
+) -> DataFrame:
+    """Measures per learner, lesson and spelling word, exactly as it was logged."""
+    return item_measures(after_mark(read_inputs(spark, data_dir).log(SPELLING), since), SPELLING)
 
 
-def math_question_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lifetime measures per learner, lesson and math question."""
-    return item_measures(read_inputs(spark, data_dir).log(MATH), MATH)
+def math_question_aggregates(
+    spark: SparkSession, data_dir: str, since: datetime | None = None
+) -> DataFrame:
+    """Measures per learner, lesson and math question."""
+    return item_measures(after_mark(read_inputs(spark, data_dir).log(MATH), since), MATH)
 
 
 def synonym_lesson_rollups(spark: SparkSession, data_dir: str) -> DataFrame:

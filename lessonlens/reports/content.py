@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from lessonlens.functions.measures import combined_totals, share_correct, tally, with_measures
 from lessonlens.functions.times import DAY, floor_div, micros, micros_between
 from lessonlens.lanes import MATH, SPELLING, SYNONYM
+from lessonlens.operators.baskets import recurring_pairs
 from lessonlens.operators.dictionary import resolve_first_word_id
 from lessonlens.operators.distribution import magnitude_band, medians, share_band, value_ranks
-from lessonlens.operators.frames import known, spread
+from lessonlens.operators.frames import known
 from lessonlens.operators.sequences import ANSWER_ORDER, LEARNER_ITEM, in_sequence
 from lessonlens.sources.inputs import read_inputs
 from lessonlens.sources.scratch import materialize
@@ -17,10 +18,9 @@ from lessonlens.sources.scratch import materialize
 def roll_up_courses(log: DataFrame) -> DataFrame:
     """Measures and exact learner counts per lesson, per course and overall."""
     level = F.array(F.lit("lesson"), F.lit("course"), F.lit("all"))[F.bit_count(F.grouping_id())]
-    levels = (
-        tally(log, SYNONYM.lesson_keys)
-        .rollup("course_id", "lesson_id")
-        .agg(level.alias("level"), *combined_totals(), F.count_distinct("user_id").alias("learners"))
+    per_learner = tally(log, SYNONYM.lesson_keys)
+    levels = per_learner.rollup("course_id", "lesson_id").agg(
+        level.alias("level"), *combined_totals(), F.count_distinct("user_id").alias("learners")
     )
     return with_measures(levels).select(
         "level",
@@ -130,43 +130,15 @@ def forgetting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return recall_by_gap(read_inputs(spark, data_dir).answers())
 
 
-def missed_together(log: DataFrame, words: DataFrame, min_baskets: int = 2) -> DataFrame:
-    """Pairs of words in at least ``min_baskets`` baskets: the misses of one learner and lesson.
-
-    As in FP-growth, a sorted basket is projected on each of its words, and equal projections
-    are counted once. The pairs are read off the distinct projections, whose number depends on
-    the words that lessons ask and levels off as learners are added.
-    """
+def missed_together(log: DataFrame, words: DataFrame) -> DataFrame:
+    """Pairs of words in two or more baskets, a basket being one learner's misses in a lesson."""
     lesson = ["user_id", "lesson_id"]
     misses = known(log, *lesson).where(~F.col("is_correct"))
     missed = misses.select(*lesson, SYNONYM.item_key().alias("headword")).distinct()
-    baskets = materialize(
-        resolve_first_word_id(missed, words)
-        .groupBy(lesson)
-        .agg(F.sort_array(F.array_agg("word_id")).alias("words"))
-        .groupBy("words")
-        .agg(F.count("*").alias("baskets")),
-        "baskets",
-    )
-    all_baskets = baskets.agg(F.sum("baskets")).first()[0] or 0
-
-    placed = baskets.select("baskets", "words", F.posexplode("words").alias("index", "word_a"))
-    singles = placed.groupBy("word_a").agg(F.sum("baskets").alias("baskets_a"))
-    later_words = F.slice("words", F.col("index") + 2, F.size("words")).alias("later_words")
-    projections = placed.groupBy("word_a", later_words).agg(F.sum("baskets").alias("baskets"))
-    pairs = (
-        spread(projections, "later_words")
-        .select("word_a", F.explode("later_words").alias("word_b"), "baskets")
-        .groupBy("word_a", "word_b")
-        .agg(F.sum("baskets").alias("together"))
-        .where(F.col("together") >= min_baskets)
-    )
-    lift = F.col("together") / F.col("baskets_a") * (all_baskets / F.col("baskets_b"))
-    return (
-        pairs.join(singles, "word_a")
-        .join(singles.toDF("word_b", "baskets_b"), "word_b")
-        .select(*pairs.columns, "baskets_a", "baskets_b", lift.alias("lift"))
-    )
+    # The dictionary bounds the size of a basket, however many answers are behind it.
+    baskets = resolve_first_word_id(missed, words).groupBy(lesson)
+    pairs = recurring_pairs(baskets.agg(F.array_agg("word_id").alias("items")))
+    return pairs.withColumnsRenamed({"item_a": "word_a", "item_b": "word_b"})
 
 
 def co_missed_words(spark: SparkSession, data_dir: str) -> DataFrame:

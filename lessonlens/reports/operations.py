@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lessonlens.functions.text import strip_to_null
 from lessonlens.functions.times import DAY, micros_between, time_slot, utc_date
 from lessonlens.lanes import LANES
 from lessonlens.operators.frames import join_null_safe, known, union_all
@@ -125,6 +126,24 @@ def skipped_attempts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_reads(inputs.table("job_runs"), arrivals_by_job(inputs))
 
 
+def daily_reply_health(replies: DataFrame) -> DataFrame:
+    """Per day, the model calls that failed, came back blank or gave a usable summary."""
+    summary = strip_to_null("reply_text")
+    return replies.groupBy(utc_date("replied_at").alias("reply_date")).agg(
+        F.count("*").alias("calls"),
+        F.count_if(F.isnull("reply_text")).alias("failed"),
+        (F.count("reply_text") - F.count(summary)).alias("blank"),
+        F.count(summary).alias("usable"),
+        F.count_distinct("user_id", "lesson_id").alias("lessons"),
+        F.avg(F.length(summary)).alias("avg_summary_length"),
+    )
+
+
+def summary_reply_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily health report of the model calls, whose failures never fail a run."""
+    return daily_reply_health(read_inputs(spark, data_dir).table("summary_replies"))
+
+
 def _lane_job_runs(runs: DataFrame) -> DataFrame:
     named = runs.withColumn("job_name", F.col("lane"))
     return named.where(F.col("job_name").isin([lane.job_name for lane in LANES]))

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from lessonlens.clocks import APRIL_1, MAY_1
 from lessonlens.functions.measures import share_correct
-from lessonlens.functions.times import MINUTE, micros, micros_between, utc_date
+from lessonlens.functions.times import HOUR, MINUTE, micros, micros_between, time_slot, utc_date
 from lessonlens.lanes import MATH, SYNONYM, Lane
 from lessonlens.operators.aggregates import lesson_measures
+from lessonlens.operators.frames import known
 from lessonlens.operators.merge import course_order
 from lessonlens.sources.inputs import read_inputs
 
-CLOCK_TOLERANCE = 60 * MINUTE
+CLOCK_TOLERANCE = HOUR
+
+# Upper ends of the delay bands in minutes: from one minute over an hour and a day to four weeks.
+DELAY_BANDS = (1, 10, 60, 360, 1440, 10080, 40320)
 
 
 def daily_defects(logs: DataFrame) -> DataFrame:
@@ -41,6 +45,61 @@ def attempt_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_defects(read_inputs(spark, data_dir).whole_logs())
 
 
+def arrival_delays(answers: DataFrame) -> DataFrame:
+    """Per lane and delay band: its answers, and the share that has arrived by the band's end.
+
+    ``within_minutes`` is null for the answers beyond the last band.
+    """
+    delay = micros_between("ts", "received_at")
+    band = F.coalesce(*(F.when(delay <= micros(end * MINUTE), end) for end in DELAY_BANDS))
+    lane = Window.partitionBy("lane")
+    so_far = F.sum("attempts").over(lane.orderBy(F.asc_nulls_last("within_minutes")))
+    return (
+        known(answers, "ts")
+        .groupBy("lane", band.alias("within_minutes"))
+        .agg(F.count("*").alias("attempts"), F.count_distinct("user_id").alias("learners"))
+        .withColumn("share_arrived", so_far / F.sum("attempts").over(lane))
+    )
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long answers take to arrive, and so how far a mark must lag to miss few of them."""
+    return arrival_delays(read_inputs(spark, data_dir).answers())
+
+
+def find_shared_accounts(answers: DataFrame) -> DataFrame:
+    """The learners who answered in several lessons at once, with how often they did.
+
+    A minute counts if the answers to two lessons interleave within it; moving on from one lesson
+    to the next does not.
+    """
+    lessons = (
+        known(answers, "user_id", "lesson_id", "ts")
+        .groupBy("user_id", time_slot("ts", MINUTE).alias("minute"), "lane", "lesson_id")
+        .agg(F.count("*").alias("attempts"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+    )
+    in_minute = Window.partitionBy("user_id", "minute").orderBy("first", "last")
+    busy_until = F.max("last").over(in_minute.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        lessons.withColumn("interleaves", F.col("first") < busy_until)
+        .groupBy("user_id", "minute")
+        .agg(F.sum("attempts").alias("attempts"), F.bool_or("interleaves").alias("interleaves"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("attempts").alias("attempts"),
+            F.count("*").alias("active_minutes"),
+            F.count_if("interleaves").alias("parallel_minutes"),
+        )
+        .where(F.col("parallel_minutes") > 0)
+        .withColumn("parallel_share", F.col("parallel_minutes") / F.col("active_minutes"))
+    )
+
+
+def shared_account_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that several people seem to use, whose insights describe nobody."""
+    return find_shared_accounts(read_inputs(spark, data_dir).answers())
+
+
 def find_course_conflicts(log: DataFrame) -> DataFrame:
     """Lessons done under several courses, with the course that is stored and the one measured."""
     lesson = ["user_id", "lesson_id"]

@@ -31,7 +31,7 @@ from lessonlens.sources.store import ParquetStore
 from lessonlens.streaming.runner import backfill, start_stream
 
 _KEY = tuple(LEARNER_COURSE_LESSON)
-_WORD_COUNTS = schema(attempts_total=LONG, attempts_correct=LONG, attempts_incorrect=LONG)
+_COUNTED = dict(attempts_total=LONG, attempts_correct=LONG, attempts_incorrect=LONG)
 
 LIVE_SYNONYM_LESSONS = TableSpec(
     "live_synonym_lessons",
@@ -41,7 +41,7 @@ LIVE_SYNONYM_LESSONS = TableSpec(
         accuracy_rate=REAL,
         avg_response_ms=REAL,
         top_weak_word_ids=TEXT,
-        word_counts=MapType(LONG, _WORD_COUNTS),
+        word_counts=MapType(LONG, schema(**_COUNTED)),
     ),
     key=_KEY,
 )
@@ -51,7 +51,7 @@ def add_to_lessons(log: DataFrame, words: DataFrame, stored: DataFrame) -> DataF
     """The lessons that ``log`` touches, with its answers added to the ``stored`` ones."""
 
     def counts_for(word_id: Column) -> Column:
-        return F.struct(word_id, F.struct(*_WORD_COUNTS.names))
+        return F.struct(word_id, F.struct(*_COUNTED))
 
     headwords = (
         item_totals(known(log, "lesson_id"), SYNONYM)
@@ -90,8 +90,8 @@ def streaming_lesson_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _add_counts(word_id: Column, earlier: Column, added: Column) -> Column:
-    sums = ((F.zeroifnull(earlier[c]) + F.zeroifnull(added[c])).alias(c) for c in _WORD_COUNTS.names)
-    return F.struct(*sums)
+    sums = {name: F.zeroifnull(earlier[name]) + F.zeroifnull(added[name]) for name in _COUNTED}
+    return F.struct(*(total.alias(name) for name, total in sums.items()))
 
 
 def _weakest_words(word_counts: str) -> Column:

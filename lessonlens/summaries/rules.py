@@ -22,8 +22,8 @@ RULE_WORDING = {
         r"should(?:n['’]t)?|must|ought to|had better|needs? (?:to|more)",
         r"recommend(?:s|ed)?|(?:i|we) suggest|advis(?:e|ed|able)",
         r"(?:would|could|might|may) (?:help|benefit|want to)|good idea|please|(?:make|be) sure",
-        _SENTENCE_START
-        + r"(?:act|consider|encourage|focus on|go over|help|keep|review|spend|try|work on)",
+        _SENTENCE_START + r"(?:act|consider|encourage|help|keep|repeat|revisit|spend|try)",
+        _SENTENCE_START + r"(?:begin with|focus on|go over|practi[cs]e more|start with|work on)",
     ),
     "forecast": (
         r"will|won['’]t|\w+['’]ll|going to",

@@ -76,8 +76,17 @@ def any_store(request):
 
 
 @pytest.fixture
-def crowded(spark):
+def setting(spark, request):
+    """Set a session option for the length of one test."""
+
+    def apply(key, value):
+        spark.conf.set(key, value)
+        request.addfinalizer(lambda: spark.conf.unset(key))
+
+    return apply
+
+
+@pytest.fixture
+def crowded(setting):
     """Treat every key with more than a dozen rows as too large for one task."""
-    spark.conf.set(CROWDED_ROWS_SETTING, "12")
-    yield
-    spark.conf.unset(CROWDED_ROWS_SETTING)
+    setting(CROWDED_ROWS_SETTING, "12")

@@ -88,5 +88,8 @@ def odd_tables(seed=7):
         ],
         "job_checkpoints": [(JOBS[0], APRIL_1), (JOBS[1], None), (JOBS[3], MARCH_1)],
         "job_runs": [run(run_id) for run_id in range(90)],
-        "job_runs_legacy": [(1, JOBS[0], "FAILED", MARCH_1, ""), (500, "old", "STARTED", None, None)],
+        "job_runs_legacy": [
+            (1, JOBS[0], "FAILED", MARCH_1, ""),
+            (500, JOBS[3], "STARTED", None, None),
+        ],
     }

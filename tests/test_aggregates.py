@@ -51,4 +51,5 @@ def test_most_recent_puts_undated_groups_first_and_breaks_ties_by_key(spark, exa
 
 def test_weakest_words_come_first(spark, example_dir):
     listed = rebuilds.top_weak_words(spark, example_dir).where("user_id = 1").orderBy("position")
-    assert rows(listed, "word_id", "headword") == [(2, "big"), (3, "BIG"), (4, "calm"), (1, "Happy")]
+    words = rows(listed, "word_id", "headword")
+    assert words == [(2, "big"), (3, "BIG"), (4, "calm"), (1, "Happy")]

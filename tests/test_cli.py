@@ -25,7 +25,7 @@ def test_run_goes_through_all_lanes_and_needs_no_model(example_dir, store, capsy
     assert set(rows(store.table(SYNONYM_LESSON_INSIGHTS).read(), "summary_text")) == {(None,)}
 
 
-def test_one_lane_runs_into_a_database_and_is_exported(spark, example_dir, database, tmp_path, capsys):
+def test_one_lane_is_run_and_exported(spark, example_dir, database, tmp_path, capsys):
     target = ["--store", database.url]
     main(["run", "--lane", "math", "--clock", "2024-01-01T10:30", "--inputs", example_dir, *target])
     assert printed_runs(capsys) == [("math_ai_phase1", "SUCCESS")]

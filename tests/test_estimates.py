@@ -19,8 +19,8 @@ def busy_dir(tmp_path_factory):
     chance, tables = random.Random(2), odd_tables()
     for _ in range(60_000):
         time = at(1440 * chance.choice([0, 1, 27, 28, 29]))
-        response_ms = int(chance.lognormvariate(8, 1))
-        tables["math_attempts"].append((chance.randrange(40_000), 1, 7, True, response_ms, time, time))
+        user_id, response_ms = chance.randrange(40_000), int(chance.lognormvariate(8, 1))
+        tables["math_attempts"].append((user_id, 1, 7, True, response_ms, time, time))
     return write_inputs(tmp_path_factory.mktemp("busy"), **tables)
 
 

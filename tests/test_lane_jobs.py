@@ -67,9 +67,11 @@ def test_a_run_without_new_answers_moves_only_its_own_mark(inputs, store):
 
 
 def test_a_failed_lane_is_recorded_and_stops_the_next(spark, inputs, store):
-    broken = Inputs(lambda name: spark.table("gone") if name == SPELLING.log else inputs.table(name))
+    def without_spelling(name):
+        return spark.table("gone") if name == SPELLING.log else inputs.table(name)
+
     with pytest.raises(AnalysisException):
-        run_lanes(broken, store, at(30), lanes=[SPELLING, MATH])
+        run_lanes(Inputs(without_spelling), store, at(30), lanes=[SPELLING, MATH])
 
     records = store.table(JOB_RUNS).read()
     assert rows(records, "lane", "status", *COUNTERS) == [(SPELLING.job_name, "FAILED", 0, 0, 0, 0)]

@@ -161,7 +161,7 @@ def test_splitting_crowded_learners_leaves_their_features_alone(spark, odd_dir,
 
 
 def test_dropout_risk_ranks_those_who_stop_higher(spark, medium_dir):
-    answers = rows(known(read_inputs(spark, medium_dir).answers(), "user_id", "ts"), "user_id", "ts")
+    answers = rows(known(read_inputs(spark, medium_dir).answers(), "ts"), "user_id", "ts")
     stayed = {user_id for user_id, time in answers if APRIL_15 <= time < APRIL_15 + timedelta(14)}
     risks = rows(dropout_risk_model(spark, medium_dir), "user_id", "risk")
     leaving = np.array([risk for user_id, risk in risks if user_id not in stayed])

@@ -11,7 +11,7 @@ from lessonlens.sources.inputs import read_inputs
 from lessonlens.sources.schemas import INPUT_SCHEMAS, SYNONYM_LESSON_INSIGHTS
 from lessonlens.summaries import hosted
 from lessonlens.summaries.generation import ModelRequest, Summariser
-from lessonlens.summaries.prompts import lesson_prompts
+from lessonlens.summaries.prompts import lesson_prompts, with_prompts
 from lessonlens.summaries.rules import check_replies
 from tests.support import assert_same_rows, at, frame, rows
 
@@ -51,6 +51,21 @@ def test_prompts_round_accuracy_to_even_and_cut_response_time(spark, example_dir
     )
 
 
+def test_focus_words_fall_back_from_ids_to_headwords(spark):
+    columns = (
+        "accuracy_rate double, avg_response_ms double, "
+        "top_weak_word_ids array<long>, top_weak_headwords array<string>"
+    )
+    lessons = [
+        (0.375, -1.9, [7], ["big"]),
+        (0.0, 0.0, [], ["big", "calm"]),
+        (1.0, None, None, None),
+    ]
+    template = "{accuracy_pct}|{response_ms}|{focus_words}"
+    prompts = with_prompts(frame(spark, columns, lessons), template)
+    assert rows(prompts, "prompt") == [("38|-1|7",), ("0|0|big, calm",), ("100|n/a|",)]
+
+
 def test_each_prompt_is_sent_once_and_a_bad_call_affects_only_its_row(spark, tmp_path):
     calls = tmp_path / "calls.txt"
 
@@ -134,7 +149,7 @@ def test_there_is_no_model_without_a_key():
 def test_replies_that_break_a_rule_are_held_back(spark):
     findings = {
         "The learner answered steadily.": (None, None, None, 1),
-        "Accuracy was 62.5%.\nThe second try at mustard and willow went well.": (None, None, None, 2),
+        "Accuracy was 62.5%.\nThe last try at mustard and willow went well.": (None, None, None, 2),
         'The words were "urgent", “should” and "will."': (None, None, None, 1),
         "They SHOULD go over it.": ("SHOULD", None, None, 1),
         "It went well.\n  Try  harder words.": ("Try", None, None, 2),

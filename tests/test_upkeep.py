@@ -36,7 +36,8 @@ def test_batches_count_once_in_any_order(spark, store):
         log = frame(spark, INPUT_SCHEMAS[MATH.log], [batches[batch]])
         increments.merge_batch(table, log, MATH, batch)
     assert_same_rows(
-        rows(table.read(), *MEASURES, "last_batch"), [(3, 1, 1 / 3, 200.0, at(9), at(9), 1.3 / 3, 3)]
+        rows(table.read(), *MEASURES, "last_batch"),
+        [(3, 1, 1 / 3, 200.0, at(9), at(9), 1.3 / 3, 3)],
     )
 
 
