@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lessonlens.catalog import named_queries
 from lessonlens.lanes import LANES
 from lessonlens.plans.lane_jobs import run_lanes
-from lessonlens.plans.loading import load_lines
+from lessonlens.plans.loading import LOADED_LOGS, QUARANTINE, load_lines
 from lessonlens.session import build_session
-from lessonlens.sources import schemas
 from lessonlens.sources.database import Database
 from lessonlens.sources.inputs import Inputs, read_inputs, stream_logs
+from lessonlens.sources.schemas import LANE_TABLES
 from lessonlens.sources.store import ParquetStore, Store
 from lessonlens.streaming import activity, alerts, insights, lessons
 from lessonlens.summaries.generation import Summariser
@@ -34,7 +34,26 @@ STREAMS = {
     "spelling-visits": activity.refresh_spelling_visits,
     "struggle-alerts": alerts.raise_struggle_alerts,
 }
-LANE_TABLES = {spec.name: spec for spec in schemas.LANE_TABLES}
+KEYED_TABLES = {
+    spec.name: spec
+    for spec in (
+        *LANE_TABLES,
+        insights.LIVE_SYNONYM_WORDS,
+        insights.LIVE_SPELLING_MATH_ITEMS,
+        lessons.LIVE_SYNONYM_LESSONS,
+        activity.HOURLY_ACTIVITY,
+        activity.SPELLING_VISITS,
+    )
+}
+APPEND_ONLY_TABLES = {
+    spec.name: spec
+    for spec in (
+        *LOADED_LOGS.values(),
+        QUARANTINE,
+        activity.DISTINCT_MATH_ANSWERS,
+        alerts.STRUGGLE_ALERTS,
+    )
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -68,8 +87,13 @@ def ingest(options: argparse.Namespace) -> None:
 
 
 def export(options: argparse.Namespace) -> None:
-    """Show or write the current rows of a table that the lane jobs keep."""
-    _deliver(_open_store(options.store).table(LANE_TABLES[options.table]).read(), options.output)
+    """Show or write the current rows of a stored table."""
+    if options.table in KEYED_TABLES:
+        table = _open_store(options.store).table(KEYED_TABLES[options.table])
+    else:
+        store = ParquetStore(_session(), options.store)
+        table = store.append_only(APPEND_ONLY_TABLES[options.table])
+    _deliver(table.read(), options.output)
 
 
 def query(options: argparse.Namespace) -> None:
@@ -107,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     sub[stream].add_argument("--landing", required=True, help="folder of the growing logs")
     sub[stream].add_argument("--inputs", help="where the dictionary is, if not in --landing")
     sub[stream].add_argument("--interval", help="keep running, as in '5 minutes'")
-    sub[export].add_argument("table", choices=LANE_TABLES)
+    sub[export].add_argument("table", choices=[*KEYED_TABLES, *APPEND_ONLY_TABLES])
     sub[query].add_argument("name", choices=named_queries(), metavar="NAME")
     sub[query].add_argument("--inputs", required=True, help="folder")
     return parser

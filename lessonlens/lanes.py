@@ -34,6 +34,7 @@ class Lane:
         return F.lower(self.item) if self.ignores_case else F.col(self.item)
 
 
+# Courses 2 to 9 are the synonym courses.
 SYNONYM = Lane("synonym", "attempts", "headword", (2, 3, 4, 5, 6, 7, 8, 9), ignores_case=True)
 SPELLING = Lane("spelling", "spelling_attempts", "word")
 MATH = Lane("math", "math_attempts", "question_id")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 _RIDGE = 1e-3
 
+# Further digits of a weight would only reflect the order in which the tasks finished.
+_DIGITS = 5
+
 # Log odds are kept within this bound, so that no chance comes out as exactly 0 or 1.
 _MAX_LOG_ODDS = 15.0
 
@@ -33,7 +36,7 @@ def fit_chance(
     learner = LogisticRegression(weightCol="weight", regParam=_RIDGE, tol=1e-5)
     model = learner.fit(training.withColumn("features", array_to_vector("features")))
 
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-    log_odds = sum(terms, F.lit(model.intercept))
+    intercept, *weights = (round(float(w), _DIGITS) for w in (model.intercept, *model.coefficients))
+    log_odds = sum((F.col(name) * w for name, w in zip(features, weights)), F.lit(intercept))
     bound = F.lit(_MAX_LOG_ODDS)
     return 1 / (1 + F.exp(-F.greatest(-bound, F.least(log_odds, bound))))

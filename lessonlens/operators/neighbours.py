@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from lessonlens.functions.times import floor_div
 from lessonlens.operators.distribution import value_ranks
-from lessonlens.operators.frames import spread
+from lessonlens.operators.frames import empty_frame, spread
 from lessonlens.operators.ranking import top_rows
+from lessonlens.sources.schemas import LONG, REAL, schema
 from lessonlens.sources.scratch import materialize
 
 # Orderings are added in these steps until the neighbours of a few probe sets are good enough.
@@ -26,6 +27,8 @@ _PROBES = 50
 _HASHES, _HASH_BITS = 5, 12
 _COLUMNS_PER_PRODUCT = 4096
 
+_PAIRS = schema(id=LONG, neighbour=LONG, similarity=REAL)
+
 
 def nearest_sets(
     members: DataFrame,
@@ -44,19 +47,21 @@ def nearest_sets(
     members = materialize(members, "members")
     sizes = members.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     sizes = materialize(sizes, "sizes")
-    members = materialize(members.join(sizes, "id"), "members")
     is_large = F.col("size") > largest_in_block
-    sets = members.where(~is_large).groupBy("id").agg(F.array_agg("item").alias("items"))
+    ordinary = members.join(sizes.where(~is_large), "id").groupBy("id")
+    sets = materialize(ordinary.agg(F.array_agg("item").alias("items")), "sets")
 
-    of_large = _exact_similarities(members.where(is_large), members)
-    found = of_large.union(of_large.select("neighbour", "id", "similarity"))
+    found = empty_frame(members.sparkSession, _PAIRS)
+    if not sizes.where(is_large).isEmpty():
+        exact = _exact_similarities(members, sizes, is_large)
+        found = exact.union(exact.select("neighbour", "id", "similarity"))
 
     probes = sizes.where(~is_large).orderBy(F.xxhash64("id")).take(_PROBES)
     is_probe = F.col("id").isin([probe.id for probe in probes])
-    attainable = _total(_best(_exact_similarities(members.where(is_probe), members), k))
+    attainable = _total(_best(_exact_similarities(members, sizes, is_probe), k))
     for orderings in _ORDERINGS:
-        found = _best(found, k).union(_block_neighbours(sets, orderings, k, block_size))
-        found = materialize(_best(found.distinct(), k), "neighbours")
+        offered = found.union(_block_neighbours(sets, orderings, k, block_size))
+        found = materialize(_best(offered.distinct(), k), "neighbours")
         if _total(found.where(is_probe)) >= quality * attainable:
             break
     else:
@@ -72,11 +77,13 @@ def _total(pairs: DataFrame) -> float:
     return pairs.agg(F.sum("similarity")).first()[0] or 0.0
 
 
-def _exact_similarities(few: DataFrame, members: DataFrame) -> DataFrame:
+def _exact_similarities(members: DataFrame, sizes: DataFrame, chosen: Column) -> DataFrame:
     """Compare a few sets with all that overlap them; each costs at most one pass over members."""
+    few = materialize(members.join(sizes.where(chosen), "id"), "chosen-sets")
+    others = members.join(sizes, "id").toDF("neighbour", "item", "neighbour_size")
     shared = F.count("*")
     return (
-        few.join(members.toDF("neighbour", "item", "neighbour_size"), "item")
+        few.join(others, "item")
         .where(F.col("id") != F.col("neighbour"))
         .groupBy("id", "neighbour")
         .agg((shared / (F.max("size") + F.max("neighbour_size") - shared)).alias("similarity"))
@@ -94,9 +101,7 @@ def _block_neighbours(sets: DataFrame, orderings: range, k: int, block_size: int
         "ordering", floor_div(place, block_size).alias("block"), "id", "items"
     )
     grouped = spread(blocks, "ordering", "block").groupBy("ordering", "block")
-    return grouped.applyInArrow(
-        lambda block: _best_in_block(block, k), "id long, neighbour long, similarity double"
-    )
+    return grouped.applyInArrow(lambda block: _best_in_block(block, k), _PAIRS)
 
 
 def _signature() -> Column:

@@ -15,6 +15,7 @@ from lessonlens.operators.frames import single_row
 from lessonlens.sources.schemas import JOB_CHECKPOINTS, JOB_RUNS
 from lessonlens.sources.store import Store
 
+# The version that stored rows and run records carry unless a run is given another.
 MODEL_VERSION = "phase1-v1"
 
 STARTED, SUCCESS, FAILED = "STARTED", "SUCCESS", "FAILED"
@@ -30,6 +31,7 @@ class Run:
     job_name: str
     job_run_id: str
     started_at: datetime
+    model_version: str
     status: str = STARTED
     finished_at: datetime | None = None
     error_message: str | None = None
@@ -38,7 +40,6 @@ class Run:
     processed_users: int | None = None
     processed_lessons: int | None = None
     rows_submitted: int | None = None
-    model_version: str = MODEL_VERSION
 
 
 def lineage(clock: datetime, model_version: str = MODEL_VERSION) -> dict[str, Column]:
@@ -48,7 +49,11 @@ def lineage(clock: datetime, model_version: str = MODEL_VERSION) -> dict[str, Co
 
 @contextmanager
 def recorded_run(
-    store: Store, job_name: str, clock: datetime, job_run_id: str | None = None
+    store: Store,
+    job_name: str,
+    clock: datetime,
+    job_run_id: str | None = None,
+    model_version: str = MODEL_VERSION,
 ) -> Iterator[Run]:
     """Record the block as STARTED and then as SUCCESS, or as FAILED with zero counts.
 
@@ -56,21 +61,27 @@ def recorded_run(
     the ``job_run_id`` of the run that it repeats.
     """
     began = time.monotonic()
-    last_id = store.table(JOB_RUNS).read().select("id").orderBy(F.desc("id")).first()
-    run = Run(last_id.id + 1 if last_id else 1, job_name, job_run_id or str(uuid4()), clock)
+    records = store.table(JOB_RUNS)
+    last = records.read().select("id").orderBy(F.desc("id")).first()
+    number = last.id + 1 if last else 1
+    run = Run(number, job_name, job_run_id or str(uuid4()), clock, model_version or MODEL_VERSION)
+
+    def record(state: Run) -> None:
+        values = {**asdict(state), "lane": job_name}
+        records.upsert(single_row(store.spark, JOB_RUNS.schema, values))
 
     def now() -> datetime:
         return clock + timedelta(seconds=time.monotonic() - began)
 
-    _record(store, run)
+    record(run)
     try:
         yield run
     except Exception as error:
-        failed = replace(run, status=FAILED, finished_at=now(), error_message=str(error))
-        _record(store, replace(failed, **dict.fromkeys(COUNTERS, 0)))
+        zeros = dict.fromkeys(COUNTERS, 0)
+        record(replace(run, status=FAILED, finished_at=now(), error_message=str(error), **zeros))
         raise
     run.status, run.finished_at = SUCCESS, now()
-    _record(store, run)
+    record(run)
 
 
 def run_report(store: Store, runs: Iterable[Run]) -> DataFrame:
@@ -114,8 +125,3 @@ def store_mark(store: Store, job_name: str, mark: datetime) -> None:
 def after_mark(log: DataFrame, mark: datetime | None) -> DataFrame:
     """The answers given strictly after ``mark``; without a mark all of them, undated ones too."""
     return log if mark is None else log.where(F.col("ts") > F.lit(mark))
-
-
-def _record(store: Store, run: Run) -> None:
-    values = {**asdict(run), "lane": run.job_name}
-    store.table(JOB_RUNS).upsert(single_row(store.spark, JOB_RUNS.schema, values))

@@ -12,7 +12,7 @@ from lessonlens.functions.times import DAY
 from lessonlens.operators.frames import add_missing_columns
 from lessonlens.sources.commits import finished_commits, write_commit
 from lessonlens.sources.inputs import table_path
-from lessonlens.sources.schemas import FULL_RUN_LOG
+from lessonlens.sources.schemas import FULL_RUN_LOG, STAMPED_WHEN_ADDED
 from lessonlens.sources.scratch import scratch_folder
 
 RUN_LOGS = {"legacy": "job_runs_legacy", "current": "job_runs"}
@@ -24,7 +24,8 @@ def migrate_run_logs(logs: Iterable[DataFrame], folder: str, clock: datetime) ->
     Every existing column keeps its values. A missing one is null, except that a missing start
     time becomes ``clock``. Migrating the result again changes nothing.
     """
-    complete = [add_missing_columns(log, FULL_RUN_LOG, {"started_at": clock}) for log in logs]
+    defaults = dict.fromkeys(STAMPED_WHEN_ADDED, clock)
+    complete = [add_missing_columns(log, FULL_RUN_LOG, defaults) for log in logs]
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), complete)
     write_commit(rows, folder)
     return rows.sparkSession.read.parquet(finished_commits(rows.sparkSession, folder)[-1].path)

@@ -87,6 +87,10 @@ INPUT_SCHEMAS = {
 # The columns that any generation of the run log has had.
 FULL_RUN_LOG = schema(id=LONG, job_name=TEXT, **_RUN)
 
+# When these columns are added to a drifted table, its rows get the time of the migration.
+STAMPED_WHEN_ADDED = ("started_at",)
+
+# The tables of the lane jobs, under the names by which the learning apps read them.
 SYNONYM_WORD_INSIGHTS = TableSpec(
     "synonym_ai_word_insights",
     schema(**LEARNER_COURSE_LESSON, word_id=LONG, **MEASURE_COLUMNS, **_LINEAGE, job_run_id=TEXT),

@@ -15,7 +15,6 @@ from lessonlens.functions.text import strip_to_null
 from lessonlens.lanes import SYNONYM
 from lessonlens.sources.inputs import read_inputs
 from lessonlens.summaries.generation import ModelRequest, Summariser
-from lessonlens.summaries.prompts import lesson_prompts
 
 URL_VARIABLE = "LESSONLENS_MODEL_URL"
 NAME_VARIABLE = "LESSONLENS_MODEL_NAME"
@@ -84,7 +83,7 @@ def generate_summaries(
             raise RuntimeError(f"Set {URL_VARIABLE}, {NAME_VARIABLE} and {KEY_VARIABLE}")
         summariser = Summariser(model)
     inputs = read_inputs(spark, data_dir)
-    replies = summariser.replies(lesson_prompts(inputs.log(SYNONYM), inputs.words()))
+    replies = summariser.lesson_replies(inputs.log(SYNONYM), inputs.words())
     summary = strip_to_null("reply_text").alias("summary_text")
     return replies.select(*SYNONYM.lesson_keys, summary, "error_message")
 
