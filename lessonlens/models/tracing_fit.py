@@ -35,7 +35,7 @@ _MAX_STEPS = 500
 _PATTERNS_PER_BLOCK = 100_000
 
 
-def fit_rates(log: DataFrame, shard_size: int = 50_000) -> DataFrame:
+def fit_rates(log: DataFrame, shard_size: int = 5_000) -> DataFrame:
     """Per lesson, the fitted rates and the log-likelihood under them and under the defaults."""
     patterns = in_blocks(_patterns(log, shard_size), ["lesson_id", "shard"], _PATTERNS_PER_BLOCK)
     counts = patterns.groupBy("block").applyInPandas(

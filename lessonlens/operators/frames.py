@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -44,14 +44,8 @@ def add_missing_columns(
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the columns of ``schema``, in its order and types; missing ones are null."""
-    present = {name: f"`{name}`" for name in rows.columns}
-    return rows.selectExpr(
-        *(
-            f"CAST({present.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`"
-            for f in schema
-        )
-    )
+    """Exactly the columns of ``schema``, in its order and types; a missing one is an error."""
+    return rows.selectExpr(*(_as_field(f"`{field.name}`", field) for field in schema))
 
 
 def single_row(spark: SparkSession, schema: StructType, values: Mapping[str, object]) -> DataFrame:
@@ -61,7 +55,8 @@ def single_row(spark: SparkSession, schema: StructType, values: Mapping[str, obj
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer remove the joins and unions around it."""
-    return conform(spark.sql("SELECT NULL WHERE false"), schema)
+    nulls = ", ".join(_as_field("NULL", field) for field in schema)
+    return spark.sql(f"SELECT {nulls} WHERE false")
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -103,3 +98,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _as_field(sql: str, field: StructField) -> str:
+    return f"CAST({sql} AS {field.dataType.simpleString()}) AS `{field.name}`"

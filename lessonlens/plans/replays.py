@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lessonlens.clocks import APRIL_1, APRIL_15, MAY_1, MONTHLY_RUNS
 from lessonlens.lanes import MATH, SPELLING, SYNONYM, Lane
-from lessonlens.operators.frames import union_all
+from lessonlens.operators.frames import add_missing_columns, union_all
 from lessonlens.plans.control import lineage, run_report, stored_mark
 from lessonlens.plans.lane_jobs import run_lane, run_lanes, upsert_lessons
 from lessonlens.sources.inputs import read_inputs
@@ -66,7 +66,7 @@ def run_all_lanes(spark: SparkSession, data_dir: str, clock: datetime = MAY_1) -
     """Resume all lanes from copies of the given marks and run log, and report each run."""
     inputs, store = read_inputs(spark, data_dir), scratch_store(spark, "lanes")
     store.table(JOB_CHECKPOINTS).upsert(inputs.table("job_checkpoints"))
-    store.table(JOB_RUNS).upsert(inputs.table("job_runs"))
+    store.table(JOB_RUNS).upsert(add_missing_columns(inputs.table("job_runs"), JOB_RUNS.schema))
     return run_report(store, run_lanes(inputs, store, clock))
 
 

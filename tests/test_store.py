@@ -1,7 +1,7 @@
 """Stored tables, in Parquet folders and in a database."""
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from lessonlens.sources import store as store_module
 from lessonlens.sources.schemas import LONG, TEXT, TableSpec, schema
@@ -20,8 +20,8 @@ def scores(spark, *values):
 
 
 def failing_scores(spark):
-    score = F.when(F.col("id") == 3, F.raise_error(F.lit("disk full"))).otherwise(F.col("id"))
-    return spark.range(0, 4, 1, 4).select(F.col("id").alias("learner"), score.alias("score"))
+    score = "if(id = 3, raise_error('disk full'), id) AS score"
+    return spark.range(0, 4, 1, 4).selectExpr("id learner", "NULL word", "'new' origin", score)
 
 
 def test_a_new_table_is_empty_and_has_its_columns(any_store):
@@ -67,6 +67,11 @@ def test_a_failed_write_changes_nothing_and_blocks_nothing(spark, any_store):
     assert rows(table.read()) == [(1, None, "old", 5)]
 
 
+def test_rows_that_lack_a_column_are_refused(spark, any_store):
+    with pytest.raises(AnalysisException, match="score"):
+        any_store.table(SPEC).upsert(scores(spark, (1, "a", "old", 1)).drop("score"))
+
+
 def test_files_of_an_unfinished_write_are_not_read(spark, store, tmp_path):
     table = store.table(SPEC)
     table.upsert(scores(spark, (1, "a", "old", 1)))

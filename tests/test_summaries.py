@@ -1,9 +1,12 @@
 """Prompts, model calls, stored summaries and the rule check. All replies and keys are made up."""
 
 import json
+import subprocess
+import sys
 from urllib.error import HTTPError, URLError
 
 import pytest
+from pyspark import cloudpickle
 
 from lessonlens.lanes import SYNONYM
 from lessonlens.plans.lane_jobs import run_lane
@@ -111,6 +114,14 @@ def test_every_lesson_is_summarised_through_the_hosted_client(spark, example_dir
     assert rows(summaries, "summary_text", "error_message") == [("Fine.", None)] * 4
 
 
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    model = hosted.HostedModel(URL, "small", "made-up-key", send=lambda request: REPLY)
+    task = cloudpickle.dumps((Summariser(model), ModelRequest("Hello")))
+    script = "import pickle, sys; s, r = pickle.load(sys.stdin.buffer); print(s.model(r))"
+    printed = subprocess.check_output([sys.executable, "-c", script], input=task, cwd=tmp_path)
+    assert printed.strip() == b"Fine."
+
+
 def test_the_hosted_client_sends_the_fixed_settings():
     model, sent = model_with_responses(REPLY)
     assert model(ModelRequest("Hello")) == "Fine."
