@@ -77,7 +77,8 @@ def update_lesson_summaries(
     inputs, store = read_inputs(spark, data_dir), scratch_store(spark, "summaries")
     waiting = inputs.table("summary_replies")
     for clock in clocks:
-        upsert_lessons(inputs.as_of(clock).log(SYNONYM), store, lineage(clock))
+        stamp = {**lineage(clock), "job_run_id": F.lit(None)}
+        upsert_lessons(inputs.as_of(clock).log(SYNONYM), store, stamp)
         is_due = F.col("replied_at") <= F.lit(clock)
         store_summaries(store, latest_summaries(waiting.where(is_due)), clock)
         waiting = waiting.where(~is_due)
