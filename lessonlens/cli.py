@@ -1,26 +1,33 @@
-"""The command line: run the scheduled jobs, the streams and the named queries."""
+"""The command line: run the scheduled jobs, the streams, their upkeep and the named queries."""
 
 import argparse
+import inspect
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import datetime, timezone
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lessonlens.catalog import named_queries
+from lessonlens.catalog import Query, named_queries
 from lessonlens.lanes import LANES
+from lessonlens.plans.control import MODEL_VERSION
+from lessonlens.plans.increments import advance_marks
 from lessonlens.plans.lane_jobs import run_lanes
 from lessonlens.plans.loading import LOADED_LOGS, QUARANTINE, load_lines
+from lessonlens.plans.migration import migrate_run_logs, read_run_logs
 from lessonlens.session import build_session
+from lessonlens.sources.archive import Archive
 from lessonlens.sources.database import Database
 from lessonlens.sources.inputs import Inputs, read_inputs, stream_logs
-from lessonlens.sources.schemas import LANE_TABLES
+from lessonlens.sources.schemas import JOB_CHECKPOINTS, LANE_TABLES
 from lessonlens.sources.store import ParquetStore, Store
 from lessonlens.streaming import activity, alerts, insights, lessons
 from lessonlens.summaries.generation import Summariser
 from lessonlens.summaries.hosted import model_from_environment
+from lessonlens.summaries.replies import latest_summaries, store_summaries
 
 # LESSONLENS_JDBC_USER becomes the JDBC option "user", and so on.
 JDBC_OPTION_PREFIX = "LESSONLENS_JDBC_"
@@ -68,7 +75,7 @@ def run(options: argparse.Namespace) -> None:
     lanes = [lane for lane in LANES if not options.lane or lane.name in options.lane]
     summariser = Summariser(model) if model else None
     inputs, store = _open_inputs(options.inputs), _open_store(options.store)
-    for record in run_lanes(inputs, store, options.clock, summariser, lanes):
+    for record in run_lanes(inputs, store, options.clock, summariser, lanes, options.model_version):
         print(json.dumps(asdict(record), default=str))
 
 
@@ -86,6 +93,40 @@ def ingest(options: argparse.Namespace) -> None:
     load_lines(lines, ParquetStore(_session(), options.store))
 
 
+def archive(options: argparse.Namespace) -> None:
+    """Copy the logs into an archive by lane and day of arrival, replacing the days it covers."""
+    logs = _open_inputs(options.inputs).whole_logs()
+    if options.since:
+        midnight = datetime.combine(options.since, time.min, timezone.utc)
+        logs = logs.where(F.col("received_at") >= F.lit(midnight))
+    Archive(_session(), options.archive).load(logs)
+
+
+def apply_replies(options: argparse.Namespace) -> None:
+    """Set each stored lesson's summary to its latest usable recorded reply."""
+    replies = _open_inputs(options.inputs).table("summary_replies")
+    if options.after:
+        replies = replies.where(F.col("replied_at") > F.lit(options.after))
+    store = _open_store(options.store)
+    store_summaries(store, latest_summaries(replies), _clock(options), options.model_version)
+
+
+def advance(options: argparse.Namespace) -> None:
+    """Move each lane's mark up to its newest answer, so that no run reads the earlier ones."""
+    checkpoints = _open_store(options.store).table(JOB_CHECKPOINTS)
+    advance_marks(_open_inputs(options.inputs), checkpoints, _clock(options))
+
+
+def migrate(options: argparse.Namespace) -> None:
+    """Write the old and the current run log as one table with all their columns."""
+    migrate_run_logs(read_run_logs(_session(), options.inputs), options.output, _clock(options))
+
+
+def compact(options: argparse.Namespace) -> None:
+    """Store a keyed table whole, which makes reading it a plain scan."""
+    ParquetStore(_session(), options.store).table(KEYED_TABLES[options.table]).compact()
+
+
 def export(options: argparse.Namespace) -> None:
     """Show or write the current rows of a stored table."""
     if options.table in KEYED_TABLES:
@@ -98,52 +139,104 @@ def export(options: argparse.Namespace) -> None:
 
 def query(options: argparse.Namespace) -> None:
     """Show or write the result of a named query."""
-    _deliver(named_queries()[options.name](_session(), options.inputs), options.output)
+    function = named_queries()[options.name]
+    settings = _settings(function, options.set)
+    _deliver(function(_session(), options.inputs, **settings), options.output)
 
 
 def queries(options: argparse.Namespace) -> None:
-    """List the named queries."""
-    for name, function in named_queries().items():
-        print(f"{name}: {function.__doc__.splitlines()[0]}")
+    """List the named queries, or describe one with its settings."""
+    if options.name is None:
+        for name, function in named_queries().items():
+            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+        return
+    function = named_queries()[options.name]
+    print(inspect.getdoc(function))
+    for name, default in _defaults(function).items():
+        values = default if isinstance(default, tuple) else (default,)
+        print(f"  --set {name}={','.join(map(str, values))}")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lessonlens", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    sub = {}
-    for command in (run, stream, ingest, export, query, queries):
-        sub[command] = commands.add_parser(command.__name__, help=command.__doc__)
-        sub[command].set_defaults(command=command)
-
-    for command in (run, ingest):
-        sub[command].add_argument("--inputs", required=True, help="folder or JDBC URL")
-    for command in (run, export):
-        sub[command].add_argument("--store", required=True, help="folder or JDBC URL")
-    for command in (stream, ingest):
-        sub[command].add_argument("--store", required=True, help="folder")
-    for command in (export, query):
-        sub[command].add_argument("--output", help="new folder for the rows, as Parquet")
-
-    sub[run].add_argument("--lane", action="append", choices=[lane.name for lane in LANES])
-    sub[run].add_argument("--clock", type=_instant, help="ISO time; UTC unless it has an offset")
-    sub[run].add_argument("--summaries", action="store_true", help="also summarise the lessons")
-    sub[stream].add_argument("job", choices=STREAMS)
-    sub[stream].add_argument("--landing", required=True, help="folder of the growing logs")
-    sub[stream].add_argument("--inputs", help="where the dictionary is, if not in --landing")
-    sub[stream].add_argument("--interval", help="keep running, as in '5 minutes'")
-    sub[export].add_argument("table", choices=[*KEYED_TABLES, *APPEND_ONLY_TABLES])
-    sub[query].add_argument("name", choices=named_queries(), metavar="NAME")
-    sub[query].add_argument("--inputs", required=True, help="folder")
+    folder, anywhere = "folder", "folder or JDBC URL"
+    instant = {"type": _instant, "help": "ISO time; UTC unless it has an offset"}
+    output = {"help": "new folder for the rows, as Parquet"}
+
+    def add(command: Callable, **locations: str) -> argparse.ArgumentParser:
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        arguments = commands.add_parser(name, help=purpose, description=purpose)
+        arguments.set_defaults(command=command)
+        for option, kind in locations.items():
+            arguments.add_argument(f"--{option}", required=True, help=kind)
+        return arguments
+
+    arguments = add(run, inputs=anywhere, store=anywhere)
+    arguments.add_argument("--lane", action="append", choices=[lane.name for lane in LANES])
+    arguments.add_argument("--clock", **instant)
+    arguments.add_argument("--summaries", action="store_true", help="also summarise the lessons")
+    arguments.add_argument("--model-version", default=MODEL_VERSION)
+
+    arguments = add(stream, landing="folder of the growing logs", store=folder)
+    arguments.add_argument("job", choices=STREAMS)
+    arguments.add_argument("--inputs", help="where the dictionary is, if not in --landing")
+    arguments.add_argument("--interval", help="keep running, as in '5 minutes'")
+
+    add(ingest, inputs=anywhere, store=folder)
+
+    arguments = add(archive, inputs=anywhere, archive=folder)
+    arguments.add_argument("--since", type=date.fromisoformat, help="first UTC day to load")
+
+    arguments = add(apply_replies, inputs=anywhere, store=anywhere)
+    arguments.add_argument("--after", **instant)
+    arguments.add_argument("--clock", **instant)
+    arguments.add_argument("--model-version", default=MODEL_VERSION)
+
+    add(advance, inputs=anywhere, store=anywhere).add_argument("--clock", **instant)
+    add(migrate, inputs=folder, output=folder).add_argument("--clock", **instant)
+    add(compact, store=folder).add_argument("table", choices=KEYED_TABLES)
+
+    arguments = add(export, store=anywhere)
+    arguments.add_argument("table", choices=[*KEYED_TABLES, *APPEND_ONLY_TABLES])
+    arguments.add_argument("--output", **output)
+
+    arguments = add(query, inputs=folder)
+    arguments.add_argument("name", choices=named_queries(), metavar="NAME")
+    arguments.add_argument("--set", action="append", default=[], metavar="SETTING=VALUE")
+    arguments.add_argument("--output", **output)
+
+    add(queries).add_argument("name", nargs="?", choices=named_queries(), metavar="NAME")
     return parser
 
 
+def _defaults(function: Query) -> dict[str, object]:
+    parameters = inspect.signature(function).parameters.values()
+    return {p.name: p.default for p in parameters if p.default is not p.empty}
+
+
+def _settings(function: Query, assignments: Sequence[str]) -> dict[str, object]:
+    """A query's settings from text: whole numbers, times, or lists of them with commas between."""
+    defaults, settings = _defaults(function), {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise SystemExit(f"{function.__name__} has no setting {name!r}")
+        values = tuple(int(part) if part.isdigit() else _instant(part) for part in text.split(","))
+        settings[name] = values if isinstance(defaults[name], tuple) else values[0]
+    return settings
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
 def _instant(text: str) -> datetime:
-    time = datetime.fromisoformat(text)
-    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
+
+
+def _clock(options: argparse.Namespace) -> datetime:
+    return options.clock or datetime.now(timezone.utc)
 
 
 def _open_database(url: str) -> Database:

@@ -42,8 +42,12 @@ MEASURES = (*LESSON_MEASURES, "weakness_score")
 
 def tally(answers: DataFrame, keys: Sequence[str | Column], *extra: Column) -> DataFrame:
     """The totals of each group of answers, and any ``extra`` aggregates."""
-    totals = (F.expr(f"{sql} AS {name}") for name, sql in (SUMMED_TOTALS | LATEST_TOTALS).items())
-    return answers.groupBy(*keys).agg(*totals, *extra)
+    return answers.groupBy(*keys).agg(*answer_totals(), *extra)
+
+
+def answer_totals() -> list[Column]:
+    """The aggregates that reduce answers to totals."""
+    return [F.expr(f"{sql} AS {name}") for name, sql in (SUMMED_TOTALS | LATEST_TOTALS).items()]
 
 
 def add_up(totals: DataFrame, keys: Sequence[str | Column], *extra: Column) -> DataFrame:

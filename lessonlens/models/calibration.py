@@ -45,7 +45,12 @@ def calibrate(log: DataFrame, tolerance: float = 0.015) -> DataFrame:
 
 
 def ability_difficulty_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Math ability per learner and difficulty per question, comparable with each other."""
+    """Math ability per learner and difficulty per question, comparable with each other.
+
+    Plain accuracy flatters a learner who met easy questions. One row per ``kind``, ``learner`` or
+    ``question``, and its id. An ``estimate`` is in log odds: a learner has an even chance at a
+    question of the same value.
+    """
     return calibrate(read_inputs(spark, data_dir).log(MATH))
 
 

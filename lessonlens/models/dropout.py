@@ -71,5 +71,9 @@ def dropout_risks(answers: DataFrame, cutoff: datetime) -> DataFrame:
 def dropout_risk_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = APRIL_15
 ) -> DataFrame:
-    """Which learners of the four weeks before ``cutoff`` are about to stop practising."""
+    """Which learners of the four weeks before ``cutoff`` are about to stop practising.
+
+    One row per such learner. ``risk`` is the chance of no answer in any lane for the next two
+    weeks. It is learned from earlier cutoffs, whose outcome is known by then.
+    """
     return dropout_risks(read_inputs(spark, data_dir).answers(), cutoff)

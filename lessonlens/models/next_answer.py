@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.clocks import APRIL_1
-from lessonlens.functions.times import DAY, time_slot
+from lessonlens.functions.times import DAY, MINUTE, time_slot
 from lessonlens.lanes import MATH
 from lessonlens.models.logistic import fit_chance
 from lessonlens.operators.frames import known
-from lessonlens.operators.running import minutes_of_crowded_keys, with_running
+from lessonlens.operators.running import with_running
+from lessonlens.operators.skew import crowded_keys, join_lookup
 from lessonlens.sources.inputs import read_inputs
 from lessonlens.sources.scratch import materialize
 
@@ -44,7 +45,10 @@ def answer_features(log: DataFrame) -> DataFrame:
         .withColumn("day", time_slot("ts", DAY)),
         "moments",
     )
-    rows = moments.join(materialize(_daily_chances(moments), "chances"), ["question_id", "day"])
+    rows = join_lookup(moments, _daily_chances(moments), ["question_id", "day"])
+    crowded, part = crowded_keys(moments, ["user_id"]), None
+    if crowded is not None:
+        rows, part = rows.withColumn("minute", F.when(crowded, time_slot("ts", MINUTE))), "minute"
 
     attempts, chance = F.col("attempts"), F.col("chance")
     evidence = {
@@ -52,9 +56,9 @@ def answer_features(log: DataFrame) -> DataFrame:
         "surplus": F.col("correct") - attempts * chance,
         "variance": attempts * chance * (1 - chance),
     }
-    part = minutes_of_crowded_keys(moments, ["user_id"], "ts")
+    by_time = [F.unix_micros("ts")]
     for scope, keys in _SCOPES.items():
-        traced = with_running(rows, keys, [F.unix_micros("ts")], part, evidence, skip_ties=True)
+        traced = with_running(rows, keys, by_time, part=part, sums=evidence, skip_ties=True)
         features = {
             f"{scope}_form": F.col("surplus") / (F.col("variance") + 1),
             f"{scope}_practice": F.col("tries") / (F.col("tries") + 3),
@@ -74,7 +78,11 @@ def predict_answers(log: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def next_answer_model(spark: SparkSession, data_dir: str, cutoff: datetime = APRIL_1) -> DataFrame:
-    """Predictions for the math answers from ``cutoff`` on, beside what really happened."""
+    """Predictions for the math answers from ``cutoff`` on, beside what really happened.
+
+    One row per learner, question and time. ``p_correct`` uses only strictly earlier answers, so the
+    rows are a fair test of it as a measure of weakness.
+    """
     return predict_answers(read_inputs(spark, data_dir).log(MATH), cutoff)
 
 
@@ -84,5 +92,5 @@ def _daily_chances(moments: DataFrame) -> DataFrame:
     )
     counts = {"asked": F.col("attempts"), "solved": F.col("correct")}
     chance = (F.col("solved") + _PRIOR_CORRECT) / (F.col("asked") + _PRIOR_ATTEMPTS)
-    earlier = with_running(days, ["question_id"], ["day"], None, counts)
+    earlier = with_running(days, ["question_id"], ["day"], sums=counts)
     return earlier.select("question_id", "day", chance.alias("chance"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lessonlens.clocks import APRIL_1
 from lessonlens.lanes import SYNONYM
 from lessonlens.operators.dictionary import resolve_first_word_id
-from lessonlens.operators.frames import join_null_safe, known
+from lessonlens.operators.frames import join_null_safe, known, spread
 from lessonlens.operators.ranking import top_rows
 from lessonlens.sources.inputs import read_inputs
 from lessonlens.sources.scratch import materialize
@@ -43,7 +43,7 @@ def recommend_words(log: DataFrame, words: DataFrame, k: int = 5) -> DataFrame:
     # At most ``tried`` words of a list are ruled out, so its first ``tried + k`` hold the best k.
     lists = F.array_distinct(F.array("lesson_id", F.lit(None)))
     wanted = (
-        learners.where("has_missed")
+        spread(learners.where("has_missed"), "user_id")
         .withColumn("lesson_id", F.explode(lists))
         .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("tried") + k)))
     )
@@ -60,7 +60,11 @@ def recommend_words(log: DataFrame, words: DataFrame, k: int = 5) -> DataFrame:
 def weak_word_recommendations(
     spark: SparkSession, data_dir: str, cutoff: datetime = APRIL_1
 ) -> DataFrame:
-    """Five words for each learner to practise in advance, from the answers before ``cutoff``."""
+    """Five words for each learner to practise in advance, from the answers before ``cutoff``.
+
+    One row per ``position`` for every learner with a miss. The words are those that the learner has
+    never tried and others have missed, by falling ``score``.
+    """
     inputs = read_inputs(spark, data_dir)
     return recommend_words(inputs.log(SYNONYM).where(F.col("ts") < F.lit(cutoff)), inputs.words())
 

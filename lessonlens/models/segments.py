@@ -54,7 +54,11 @@ def segment_learners(answers: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def learner_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All learners, divided into five segments."""
+    """All learners, divided into five segments.
+
+    One row per learner, with the three features that place them: accuracy, the log of their number
+    of answers, and the mean log of their response times.
+    """
     return segment_learners(read_inputs(spark, data_dir).answers())
 
 

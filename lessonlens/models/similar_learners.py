@@ -21,5 +21,9 @@ def similar_learners(log: DataFrame, k: int = 5, min_words: int = 5) -> DataFram
 
 
 def approx_similar_learners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each learner, five others who miss much the same synonym words."""
+    """For each learner, five others who miss much the same synonym words.
+
+    It serves to form practice groups among learners with at least five missed words. ``similarity``
+    is the words that both missed over those that either missed.
+    """
     return similar_learners(read_inputs(spark, data_dir).log(SYNONYM))

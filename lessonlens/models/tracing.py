@@ -47,7 +47,11 @@ def trace_knowledge(log: DataFrame, rates: Rates = Rates()) -> DataFrame:
 
 
 def knowledge_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each learner is to know each math lesson after their latest answer."""
+    """How likely each learner is to know each math lesson after their latest answer.
+
+    One row per learner and lesson, under the default ``Rates``. Unlike accuracy, ``p_known`` weighs
+    recent answers most. Wrong answers come first among those given at the same time.
+    """
     return trace_knowledge(read_inputs(spark, data_dir).log(MATH))
 
 

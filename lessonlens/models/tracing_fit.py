@@ -16,6 +16,7 @@ from lessonlens.lanes import MATH
 from lessonlens.models.tracing import LEARNER_LESSON, Rates
 from lessonlens.operators.frames import in_blocks
 from lessonlens.operators.sequences import in_sequence
+from lessonlens.operators.skew import join_lookup
 from lessonlens.sources.inputs import read_inputs
 from lessonlens.sources.scratch import materialize
 
@@ -60,7 +61,11 @@ def fit_rates(log: DataFrame, shard_size: int = 5_000) -> DataFrame:
 
 
 def knowledge_tracing_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each math lesson's prior, learning, forgetting, guess and slip rates."""
+    """Each math lesson's prior, learning, forgetting, guess and slip rates.
+
+    One row per lesson. The gain of ``log_likelihood`` over ``default_log_likelihood`` says how much
+    better its own rates explain its answers.
+    """
     return fit_rates(read_inputs(spark, data_dir).log(MATH))
 
 
@@ -78,7 +83,7 @@ def _patterns(log: DataFrame, shard_size: int) -> DataFrame:
     shards = pieces.groupBy("lesson_id").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
     shard = F.pmod(F.xxhash64("user_id", "piece"), "shards").alias("shard")
     return materialize(
-        pieces.join(shards, "lesson_id")
+        join_lookup(pieces, shards, ["lesson_id"])
         .groupBy("lesson_id", shard, (F.col("piece") == 0).alias("opens"), "length", "outcomes")
         .agg(F.count("*").alias("copies")),
         "patterns",

@@ -1,15 +1,21 @@
-"""The aggregates behind the insight tables. They work on batch and streaming DataFrames alike."""
+"""The aggregates behind the insight tables. Those per item also work on streaming DataFrames."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonlens.functions.measures import LESSON_MEASURES, MEASURES, tally, with_measures
+from lessonlens.functions.measures import (
+    LESSON_MEASURES,
+    MEASURES,
+    answer_totals,
+    tally,
+    with_measures,
+)
 from lessonlens.lanes import SYNONYM, Lane
-from lessonlens.operators.dictionary import resolve_word_ids
-from lessonlens.operators.frames import join_null_safe, known
-from lessonlens.operators.ranking import weak_item_lists
+from lessonlens.operators.dictionary import entries, resolve_word_ids
+from lessonlens.operators.frames import known
+from lessonlens.operators.ranking import list_weak_items
 
 
 def item_totals(log: DataFrame, lane: Lane) -> DataFrame:
@@ -34,10 +40,34 @@ def lesson_measures(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_measures(tally(known(log, "lesson_id"), keys)).select(*keys, *LESSON_MEASURES)
 
 
+def lessons_with_weak_items(log: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
+    """Measures and ``weak_items`` per known lesson, from one scan of the log."""
+    return list_weak_items(_lesson_and_item_measures(log, keys, item), keys, item)
+
+
+def lessons_with_weak_words(log: DataFrame, words: DataFrame) -> DataFrame:
+    """Measures per learner, course and synonym lesson, with word ids as ``weak_items``."""
+    keys = SYNONYM.lesson_keys
+    lowered = log.withColumn("headword", SYNONYM.item_key())
+    resolved = (
+        _lesson_and_item_measures(lowered, keys, "headword")
+        .join(entries(words), "headword", "left")
+        .where(F.isnull("headword") | F.isnotnull("word_id"))
+    )
+    return list_weak_items(resolved.drop("headword", "spelling"), keys, "word_id")
+
+
 def with_weak_items(
     lessons: DataFrame, items: DataFrame, keys: Sequence[str], item: str
 ) -> DataFrame:
     """Add ``weak_items`` to each lesson from the measures of its items; empty if it has none."""
-    lists = weak_item_lists(known(items, "lesson_id", item), keys, item)
-    listed = join_null_safe(lessons, lists, keys, "left")
-    return listed.withColumn("weak_items", F.coalesce("weak_items", F.array()))
+    ranked_by = ["accuracy_rate", "attempts_incorrect"]
+    candidates = known(items, "lesson_id", item).select(*keys, item, *ranked_by)
+    return list_weak_items(lessons.unionByName(candidates, allowMissingColumns=True), keys, item)
+
+
+def _lesson_and_item_measures(log: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
+    """The measures of each known item of a lesson, and under a null item those of the lesson."""
+    levels = known(log, "lesson_id").groupingSets([[*keys, item], [*keys]], *keys, item)
+    totals = levels.agg(*answer_totals(), (F.grouping(item) == 1).alias("_is_lesson"))
+    return with_measures(totals.where(F.col("_is_lesson") | F.isnotnull(item)).drop("_is_lesson"))

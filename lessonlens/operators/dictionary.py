@@ -34,6 +34,12 @@ def resolve_first_word_id(rows: DataFrame, words: DataFrame) -> DataFrame:
     return rows.join(first_ids, "headword").drop("headword")
 
 
+def with_entry_counts(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """Add how many ``entries`` each row's lower-cased ``headword`` has; 0 if null or unknown."""
+    counts = entries(words).groupBy("headword").agg(F.count("*").alias("entries"))
+    return rows.join(counts, "headword", "left").fillna(0, ["entries"])
+
+
 def without_entry(rows: DataFrame, words: DataFrame) -> DataFrame:
     """The rows whose lower-cased ``headword`` is not in the dictionary."""
     return rows.join(entries(words), "headword", "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonlens.operators.frames import known
-from lessonlens.sources.scratch import materialize
+from lessonlens.operators.skew import join_lookup
 
 
 def share_band(share: str) -> Column:
@@ -41,9 +41,9 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str, band: Column) -> D
     """
     banded = _banded(rows, keys, value, band)
     bands = _rank_bands(banded.groupBy(*keys, "_band").agg(_rows("_in_band")), keys)
-    middle = materialize(bands.where(_holds_middle("_below_band", "_in_band")), "middle-bands")
+    middle = bands.where(_holds_middle("_below_band", "_in_band"))
     counts = (
-        banded.join(middle, [*keys, "_band"])
+        join_lookup(banded, middle, [*keys, "_band"])
         .groupBy(*keys, "_band", "_below_band", "group_size", value)
         .agg(_rows("equal"))
     )

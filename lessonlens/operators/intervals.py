@@ -16,24 +16,17 @@ def join_intervals(
     every day that they touch, so a row is compared with those of its own day only. Rows before
     or after all bounds look under the first or last day. ``how`` is ``inner`` or ``left``.
     """
+    intervals = materialize(intervals, "intervals")
     start_day, end_day = time_slot(start, DAY), time_slot(end, DAY)
-    calendar = intervals.groupBy(key).agg(
-        F.min(F.least(start_day, end_day)).alias("_first_day"),
-        F.max(F.greatest(start_day, end_day)).alias("_last_day"),
-    )
-    days = F.sequence(F.coalesce(start_day, "_first_day"), F.coalesce(end_day, "_last_day"))
-    by_day = materialize(intervals.join(calendar, key).withColumn("_day", F.explode(days)), "days")
+    span = intervals.agg(F.min(F.least(start_day, end_day)), F.max(F.greatest(start_day, end_day)))
+    first_day, last_day = (F.lit(day or 0) for day in span.first())
+    days = F.sequence(F.coalesce(start_day, first_day), F.coalesce(end_day, last_day))
+    by_day = intervals.withColumn("_day", F.explode(days)).withColumnRenamed(key, "_key")
 
-    bounds = ["_first_day", "_last_day"]
-    day = F.least(F.greatest(time_slot(time, DAY), "_first_day"), "_last_day")
     holds = [
         F.col(key) == F.col("_key"),
-        day == F.col("_day"),
+        F.least(F.greatest(time_slot(time, DAY), first_day), last_day) == F.col("_day"),
         F.col(start).isNull() | (F.col(start) <= time),
         F.col(end).isNull() | (time < F.col(end)),
     ]
-    return (
-        rows.join(by_day.select(key, *bounds).distinct(), key, how)
-        .join(by_day.drop(*bounds).withColumnRenamed(key, "_key"), holds, how)
-        .drop("_key", "_day", *bounds)
-    )
+    return rows.join(by_day, holds, how).drop("_key", "_day")

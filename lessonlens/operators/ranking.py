@@ -16,13 +16,20 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: i
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
-def weak_item_lists(
+def list_weak_items(
     measures: DataFrame, keys: Sequence[str], item: str, k: int = WEAK_LIST_LENGTH
 ) -> DataFrame:
-    """One row per group with ``weak_items``, an array of its ``k`` weakest items, weakest first."""
-    weakest = top_rows(measures, keys, weakest_first(item), k)
-    in_order = F.sort_array(F.collect_list(F.struct("position", item)))
-    return weakest.groupBy(*keys).agg(in_order[item].alias("weak_items"))
+    """Each lesson's row with ``weak_items``, an array of its ``k`` weakest items, weakest first.
+
+    ``measures`` holds one row per lesson, whose ``item`` is null, and one per item of a lesson.
+    Ranking both kinds together takes one shuffle, where joining lists to lessons takes three.
+    """
+    order = [F.asc("_is_item"), *weakest_first(item)]
+    leading = top_rows(measures.withColumn("_is_item", F.isnotnull(item)), keys, order, k + 1)
+    lesson = Window.partitionBy(*keys).orderBy(*order)
+    whole_lesson = lesson.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    listed = leading.withColumn("weak_items", F.collect_list(item).over(whole_lesson))
+    return listed.where(~F.col("_is_item")).drop(item, "_is_item", "position")
 
 
 def most_recent(groups: DataFrame, keys: Sequence[str], k: int) -> DataFrame:

@@ -5,53 +5,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lessonlens.functions.times import MINUTE, time_slot
-
-CROWDED_ROWS_SETTING = "spark.lessonlens.crowdedKeyRows"
-DEFAULT_CROWDED_ROWS = 200_000
-
-_PROBES_PER_CROWDED_KEY = 100
-_MAX_LISTED_KEYS = 2_000
-
-
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for keys with too many rows for one task; None if there are none.
-
-    Sizes are estimated, as Spark does for range partitioning. The estimate only chooses between
-    two exact plans for a key and never affects a result. If too many keys are crowded to list
-    them, the condition holds for all keys.
-    """
-    threshold = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
-    fraction = min(1.0, _PROBES_PER_CROWDED_KEY / threshold)
-    key_hash = F.xxhash64(*keys)
-    probes = rows.select(key_hash.alias("key_hash")).sample(fraction, seed=0)
-    large = probes.groupBy("key_hash").count().where(F.col("count") > threshold * fraction)
-    listed = large.orderBy("key_hash").take(_MAX_LISTED_KEYS + 1)
-    if len(listed) > _MAX_LISTED_KEYS:
-        return F.lit(True)
-    return key_hash.isin([row.key_hash for row in listed]) if listed else None
-
-
-def minutes_of_crowded_keys(rows: DataFrame, keys: Sequence[str], time: str) -> Column | None:
-    """A ``part`` for :func:`with_running` that cuts crowded keys by the minute and no others."""
-    crowded = crowded_keys(rows, keys)
-    return None if crowded is None else F.when(crowded, time_slot(time, MINUTE))
-
 
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    part: Column | None,
+    *,
+    part: str | None = None,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     skip_ties: bool = False,
 ) -> DataFrame:
     """Add to each row sums (0 at first) and maxima (null at first) over the rows before it.
 
-    ``part`` cuts the rows of a key into consecutive parts, so it must never fall along ``order``.
-    Each part is a window of its own, and takes over one summary row from the parts before it.
-    Keys whose ``part`` is null stay whole, as all do if it is None. Keys must not be null.
+    The column ``part`` cuts the rows of a key into consecutive parts, so it must never fall along
+    ``order``. Each part is a window of its own, and takes over one summary row from the parts
+    before it. Keys whose ``part`` is null stay whole, as all do without one. Keys must not be null.
 
     With ``skip_ties``, ``order`` is one integer and rows that tie on it do not see each other.
     """
@@ -61,23 +30,22 @@ def with_running(
     if part is None:
         return _over(rows, _earlier(keys, order, skip_ties), aggregates).fillna(0, list(sums))
 
-    parted = rows.withColumn("_part", part)
-    part_keys = [*keys, "_part"]
+    part_keys = [*keys, part]
     carry = {name: f"_carried_{name}" for name in aggregates}
     summaries = (
-        parted.where(F.col("_part").isNotNull())
+        rows.where(F.col(part).isNotNull())
         .groupBy(*part_keys)
         .agg(*(value.alias(name) for name, value in aggregates.items()))
     )
     across = {carry[name]: F.sum(name) if name in sums else F.max(name) for name in aggregates}
-    carried = _over(summaries, _earlier(keys, ["_part"]), across).drop(*aggregates)
+    carried = _over(summaries, _earlier(keys, [part]), across).drop(*aggregates)
     return (
-        _over(parted, _earlier(part_keys, order, skip_ties), aggregates)
+        _over(rows, _earlier(part_keys, order, skip_ties), aggregates)
         .join(carried, part_keys, "left")
         .fillna(0, [*sums, *(carry[name] for name in sums)])
         .withColumns({name: F.col(name) + F.col(carry[name]) for name in sums})
         .withColumns({name: F.greatest(name, carry[name]) for name in maxima})
-        .drop("_part", *carry.values())
+        .drop(*carry.values())
     )
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lessonlens.functions.times import MINUTE, floor_div, time_slot
 from lessonlens.operators.frames import known, spread
-from lessonlens.operators.running import crowded_keys, with_running
+from lessonlens.operators.running import with_running
+from lessonlens.operators.skew import crowded_keys
 
 # Sorting is quickest with the most varied column first.
 LEARNER_ITEM = ("user_id", "item", "lane")
@@ -40,8 +41,9 @@ def in_sequence(
         return placed
     counted = answers.where(crowded).groupBy(*keys, *order).agg(F.count("*").alias("copies"))
     # A part that cannot be null needs no filter, so all uses of the counts share one shuffle.
-    minute = F.zeroifnull(time_slot(order[0], MINUTE))
-    return placed.unionByName(_every_copy(_place(counted, keys, order, minute), order[0]))
+    cut = counted.withColumn("minute", F.zeroifnull(time_slot(order[0], MINUTE)))
+    first_copies = _place(cut, keys, order, "minute").drop("minute")
+    return placed.unionByName(_every_copy(first_copies, order[0]))
 
 
 def position_block(position: str) -> Column:
@@ -50,7 +52,7 @@ def position_block(position: str) -> Column:
 
 
 def _place(
-    steps: DataFrame, keys: Sequence[str], order: Sequence[str], part: Column | None
+    steps: DataFrame, keys: Sequence[str], order: Sequence[str], part: str | None
 ) -> DataFrame:
     """The history of the first of the ``copies`` that each row stands for."""
     correct, before = F.col("is_correct"), F.col("_before")
@@ -60,8 +62,8 @@ def _place(
         "_last_miss": F.when(~correct, end),
         "previous_time": F.col(order[0]),
     }
-    counted = with_running(steps, keys, order, part, sums={"_before": F.col("copies")})
-    traced = with_running(counted, keys, order, part, maxima=latest)
+    counted = with_running(steps, keys, order, part=part, sums={"_before": F.col("copies")})
+    traced = with_running(counted, keys, order, part=part, maxima=latest)
     last_other = F.when(correct, F.col("_last_miss")).otherwise(F.col("_last_hit"))
     return traced.withColumns(
         {"position": before + 1, "streak": before + 1 - F.coalesce(last_other, F.lit(0))}

@@ -58,13 +58,18 @@ def recorded_run(
     """Record the block as STARTED and then as SUCCESS, or as FAILED with zero counts.
 
     The block sets the counters on the yielded run. Its errors are raised again. A retry may pass
-    the ``job_run_id`` of the run that it repeats.
+    the ``job_run_id`` of the run that it repeats. A record's ``id`` is the time of its creation in
+    nanoseconds; counting on from the last one would give lanes that start together the same id.
     """
     began = time.monotonic()
     records = store.table(JOB_RUNS)
-    last = records.read().select("id").orderBy(F.desc("id")).first()
-    number = last.id + 1 if last else 1
-    run = Run(number, job_name, job_run_id or str(uuid4()), clock, model_version or MODEL_VERSION)
+    run = Run(
+        id=time.time_ns(),
+        job_name=job_name,
+        job_run_id=job_run_id or str(uuid4()),
+        started_at=clock,
+        model_version=model_version or MODEL_VERSION,
+    )
 
     def record(state: Run) -> None:
         values = {**asdict(state), "lane": job_name}

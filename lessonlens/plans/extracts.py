@@ -3,17 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lessonlens.lanes import SYNONYM
-from lessonlens.operators.dictionary import resolve_word_ids
+from lessonlens.operators.dictionary import entries
+from lessonlens.operators.skew import join_lookup
 from lessonlens.sources.inputs import read_inputs
 
 
 def scan_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the three logs in one schema, with the word or question as text."""
+    """Every row of the three logs in one schema, with the word or question as text.
+
+    Nothing is filtered or cleaned, not even by course. ``course_id`` is null outside the word log.
+    """
     return read_inputs(spark, data_dir).whole_logs()
 
 
 def attempts_with_word_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every synonym answer, once for each dictionary entry that it counts for."""
+    """Every synonym answer, once for each dictionary entry that it counts for.
+
+    ``spelling`` is the entry as the dictionary has it. Answers to unknown words are left out.
+    """
     inputs = read_inputs(spark, data_dir)
     answers = inputs.log(SYNONYM).withColumn("headword", SYNONYM.item_key())
-    return resolve_word_ids(answers, inputs.words()).drop("headword")
+    return join_lookup(answers, entries(inputs.words()), ["headword"]).drop("headword")

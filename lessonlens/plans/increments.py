@@ -51,7 +51,11 @@ def pending_answers(inputs: Inputs, checkpoints: DataFrame) -> DataFrame:
 
 
 def incremental_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers that each lane has yet to process according to its stored mark."""
+    """The answers that each lane has yet to process according to its stored mark.
+
+    These are the rows dated strictly after the mark, repeats included. A lane without a mark has
+    all its rows to process, undated ones too.
+    """
     inputs = read_inputs(spark, data_dir)
     return pending_answers(inputs, inputs.table("job_checkpoints")).drop("received_at")
 
@@ -72,7 +76,11 @@ def advance_marks(inputs: Inputs, checkpoints: Table, clock: datetime) -> None:
 
 
 def advance_checkpoints(spark: SparkSession, data_dir: str, clock: datetime = MAY_1) -> DataFrame:
-    """Advance a stored copy of the marks to the newest answers, and show them before and after."""
+    """Advance a stored copy of the marks to the newest answers, and show them before and after.
+
+    One row per job. Answers dated after ``clock`` come from a wrong device clock and are ignored.
+    Jobs other than the lanes keep their marks.
+    """
     inputs = read_inputs(spark, data_dir)
     checkpoints = scratch_store(spark, "marks").table(JOB_CHECKPOINTS)
     checkpoints.upsert(inputs.table("job_checkpoints"))
@@ -101,7 +109,12 @@ def cumulative_insight_merge(
     cuts: Sequence[datetime] = (MARCH_1, APRIL_1),
     deliveries: Sequence[int] = (1, 2, 2, 3),
 ) -> DataFrame:
-    """Lifetime math insights built batch by batch, although a batch is delivered twice."""
+    """Lifetime math insights built batch by batch, although a batch is delivered twice.
+
+    ``cuts`` divides the log by time of arrival into batches, numbered from 1, and ``deliveries`` is
+    the order in which they are merged. A merge reads only its batch and the stored totals. The
+    result equals a full rebuild, with the ``last_batch`` that touched each key.
+    """
     log = read_inputs(spark, data_dir).log(MATH)
     table = scratch_store(spark, "lifetime").table(MATH_LIFETIME_INSIGHTS)
     batches = dict(enumerate(periods("received_at", cuts), start=1))
@@ -132,7 +145,12 @@ def repair_insights(table: ParquetTable, late: DataFrame, lane: Lane) -> DataFra
 
 
 def late_attempt_repair(spark: SparkSession, data_dir: str, mark: datetime = APRIL_1) -> DataFrame:
-    """Store spelling insights as of a mark, then repair the keys with answers behind it."""
+    """Store spelling insights as of a mark, then repair the keys with answers behind it.
+
+    One row per repaired key: whether the ``action`` was an insert or an update, its
+    ``late_attempts``, and its measures over the stored and the late answers. Answers dated after
+    the mark are left to the next run.
+    """
     inputs = read_inputs(spark, data_dir)
     table = scratch_store(spark, "repair").table(SPELLING_LIFETIME_INSIGHTS)
     merge_batch(table, inputs.as_of(mark).log(SPELLING), SPELLING, batch=1)

@@ -66,7 +66,11 @@ def loaded_lines(store: ParquetStore) -> DataFrame:
 
 
 def ingest_attempt_lines(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """Load the exported lines, however often they are delivered, and list what became of each."""
+    """Load the exported lines, however often they are delivered, and list what became of each.
+
+    One row per line. Its ``outcome`` is ``accepted``, with the typed values, or the reason for its
+    quarantine: ``unknown_lane``, ``malformed`` or ``bad_field``.
+    """
     lines = read_inputs(spark, data_dir).table("attempt_lines")
     store = scratch_store(spark, "ingest")
     for _ in range(deliveries):
@@ -80,7 +84,11 @@ def archive_attempt_logs(
     first_load_ends: datetime = APRIL_8,
     second_load_starts: datetime = APRIL_1,
 ) -> DataFrame:
-    """Archive the logs in two overlapping loads, cut at UTC midnights, and describe each day."""
+    """Archive the logs in two overlapping loads, cut at UTC midnights, and describe each day.
+
+    One row per lane and day of arrival, read back from the archive: its answers, distinct learners
+    and items, and the range of their times. The days that both loads cover are stored once.
+    """
     logs = read_inputs(spark, data_dir).whole_logs()
     archive = Archive(spark, scratch_folder(spark, "archive"))
     archive.load(logs.where(F.col("received_at") < F.lit(first_load_ends)))
@@ -104,6 +112,10 @@ def collapse_repeats(log: DataFrame) -> DataFrame:
 
 
 def deduplicate_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the synonym log with repeated deliveries collapsed."""
+    """Write and return the synonym log with repeated deliveries collapsed.
+
+    Devices send some answers again, which inflates every measure. Rows of any course that differ in
+    nothing but ``received_at`` become one, with the first arrival and the number of ``copies``.
+    """
     log = read_inputs(spark, data_dir).table(SYNONYM.log)
     return materialize(collapse_repeats(log), "distinct-attempts")

@@ -18,6 +18,14 @@ from lessonlens.sources.scratch import scratch_folder
 RUN_LOGS = {"legacy": "job_runs_legacy", "current": "job_runs"}
 
 
+def read_run_logs(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """Each generation of the run log in the schema that its own files have, with its ``source``."""
+    return [
+        spark.read.parquet(table_path(folder, table)).withColumn("source", F.lit(source))
+        for source, table in RUN_LOGS.items()
+    ]
+
+
 def migrate_run_logs(logs: Iterable[DataFrame], folder: str, clock: datetime) -> DataFrame:
     """Store the rows of ``logs`` as the next version of the table in ``folder`` and return it.
 
@@ -32,11 +40,11 @@ def migrate_run_logs(logs: Iterable[DataFrame], folder: str, clock: datetime) ->
 
 
 def migrate_job_runs(spark: SparkSession, data_dir: str, clock: datetime = MAY_1) -> DataFrame:
-    """The legacy and current run logs in one schema, after migrating them twice."""
+    """The legacy and current run logs in one schema, after migrating them twice.
+
+    One row per ``source`` and ``id``. The second migration, a day later, shows that the job is safe
+    to repeat.
+    """
     folder = scratch_folder(spark, "run-log")
-    logs = [
-        spark.read.parquet(table_path(data_dir, table)).withColumn("source", F.lit(source))
-        for source, table in RUN_LOGS.items()
-    ]
-    migrated = migrate_run_logs(logs, folder, clock)
+    migrated = migrate_run_logs(read_run_logs(spark, data_dir), folder, clock)
     return migrate_run_logs([migrated], folder, clock + DAY).select("source", *FULL_RUN_LOG.names)

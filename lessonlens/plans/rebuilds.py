@@ -12,7 +12,7 @@ from lessonlens.operators.aggregates import (
     item_measures,
     item_totals,
     lesson_measures,
-    with_weak_items,
+    lessons_with_weak_items,
     word_measures,
 )
 from lessonlens.operators.dictionary import resolve_word_ids
@@ -26,7 +26,12 @@ from lessonlens.sources.scratch import materialize
 def synonym_word_aggregates(
     spark: SparkSession, data_dir: str, since: datetime | None = None
 ) -> DataFrame:
-    """Measures per learner, course, lesson and dictionary word."""
+    """Measures per learner, course, lesson and dictionary word.
+
+    They cover all answers, or those dated after ``since``. An answer counts for every entry that
+    equals its headword up to case, and drops out if there is none. A null learner or lesson forms a
+    group of its own.
+    """
     inputs = read_inputs(spark, data_dir)
     totals = item_totals(after_mark(inputs.log(SYNONYM), since), SYNONYM)
     return word_measures(totals, inputs.words())
@@ -35,24 +40,40 @@ def synonym_word_aggregates(
 def spelling_word_aggregates(
     spark: SparkSession, data_dir: str, since: datetime | None = None
 ) -> DataFrame:
-    """Measures per learner, lesson and spelling word, exactly as it was logged."""
+    """Measures per learner, lesson and spelling word, exactly as it was logged.
+
+    They cover all answers, or those dated after ``since``. The word is returned as ``headword``.
+    Nulls form groups of their own, so every answer counts once.
+    """
     return item_measures(after_mark(read_inputs(spark, data_dir).log(SPELLING), since), SPELLING)
 
 
 def math_question_aggregates(
     spark: SparkSession, data_dir: str, since: datetime | None = None
 ) -> DataFrame:
-    """Measures per learner, lesson and math question."""
+    """Measures per learner, lesson and math question.
+
+    They cover all answers, or those dated after ``since``. The question's id is returned as text in
+    ``headword``. Nulls form groups of their own, so every answer counts once.
+    """
     return item_measures(after_mark(read_inputs(spark, data_dir).log(MATH), since), MATH)
 
 
 def synonym_lesson_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lifetime measures per learner, course and synonym lesson; the dictionary plays no part."""
+    """Lifetime measures per learner, course and synonym lesson; the dictionary plays no part.
+
+    Answers without a lesson are left out. Unlike the stored lesson table, this gives a lesson that
+    was done under two courses a row for each.
+    """
     return lesson_measures(read_inputs(spark, data_dir).log(SYNONYM), SYNONYM.lesson_keys)
 
 
 def most_recent_groups(spark: SparkSession, data_dir: str, k: int = 500) -> DataFrame:
-    """The most recently active groups of learner, lesson and item in each lane."""
+    """The most recently active groups of learner, lesson and item in each lane.
+
+    ``k`` rows per lane, by ``position``. Groups without any dated answer come first, then the
+    latest ``last_attempt_at``; ties go by the key. A synonym ``item`` is a word id.
+    """
     no_course = {"course_id": F.lit(None).cast("long"), "item": F.col("headword")}
     word_id = F.col("word_id").cast("string")
     groups = {
@@ -86,7 +107,12 @@ def rank_weak_words(log: DataFrame, words: DataFrame, k: int = WEAK_LIST_LENGTH)
 
 
 def top_weak_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each learner's five weakest words in each synonym lesson."""
+    """Each learner's five weakest words in each synonym lesson.
+
+    One row per ``position``, over all history and courses. The weakest word has the lowest
+    accuracy, then the most misses, then the lowest id. A word can be listed without ever having
+    been missed.
+    """
     inputs = read_inputs(spark, data_dir)
     return rank_weak_words(inputs.log(SYNONYM), inputs.words())
 
@@ -94,8 +120,7 @@ def top_weak_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def lesson_insights(answers: DataFrame) -> DataFrame:
     """Measures and weakest items per lane, learner and lesson."""
     lesson = ["lane", "user_id", "lesson_id"]
-    items = with_measures(tally(answers, [*lesson, "item"]))
-    return with_weak_items(lesson_measures(answers, lesson), items, lesson, "item").select(
+    return lessons_with_weak_items(answers, lesson, "item").select(
         *lesson,
         "attempts_total",
         "accuracy_rate",
@@ -106,7 +131,11 @@ def lesson_insights(answers: DataFrame) -> DataFrame:
 
 
 def spelling_math_lesson_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lesson insights with the five weakest items for the spelling and math lanes."""
+    """Lesson insights with the five weakest items for the spelling and math lanes.
+
+    One row per lane, learner and known lesson, over all history. Answers without an item count in
+    the measures but not in ``top_weak_items``.
+    """
     return lesson_insights(read_inputs(spark, data_dir).answers([SPELLING, MATH]))
 
 
@@ -131,6 +160,11 @@ def daily_lesson_versions(log: DataFrame) -> DataFrame:
 
 
 def lesson_insight_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return every daily version of each synonym lesson insight."""
+    """Write and return every daily version of each synonym lesson insight.
+
+    The lesson table keeps only its latest state; this says what it would have held on any day. A
+    version covers the answers received through ``valid_from``, and holds until the day before
+    ``valid_to``, which is null for the current one.
+    """
     versions = daily_lesson_versions(read_inputs(spark, data_dir).log(SYNONYM))
     return materialize(versions, "lesson-history")

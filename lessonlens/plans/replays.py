@@ -40,30 +40,56 @@ def replay_lane(spark: SparkSession, data_dir: str, lane: Lane, clocks: Clocks)
 
 
 def synonym_lane(spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY_RUNS) -> DataFrame:
-    """The word insights that the synonym job has stored after its scheduled runs."""
+    """The word insights that the synonym job has stored after its scheduled runs.
+
+    One row per learner, lesson and dictionary word. The first run takes every answer that had
+    arrived by its clock. Each later run takes those dated after the clock before, and replaces the
+    measures of the words that they touch. ``evaluated_at`` and ``job_run_id`` name the run that
+    wrote a row.
+    """
     return replay_lane(spark, data_dir, SYNONYM, clocks).table(SYNONYM_WORD_INSIGHTS).read()
 
 
 def synonym_lane_lessons(
     spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY_RUNS
 ) -> DataFrame:
-    """The lesson insights, with weakest words, that the synonym job has stored after its runs."""
+    """The lesson insights, with weakest words, that the synonym job has stored after its runs.
+
+    One row per learner and known lesson. Its measures cover all answers that had arrived, in the
+    dictionary or not. ``top_weak_word_ids`` is JSON text with the five weakest words of the stored
+    word table. A lesson that was done under several courses is settled as in ``settle_courses``.
+    """
     store = replay_lane(spark, data_dir, SYNONYM, clocks)
     return store.table(SYNONYM_LESSON_INSIGHTS).read().drop("job_run_id")
 
 
 def spelling_lane(spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY_RUNS) -> DataFrame:
-    """The word insights that the spelling job has stored after its scheduled runs."""
+    """The word insights that the spelling job has stored after its scheduled runs.
+
+    One row per learner, lesson and word as it was logged, so case and padding keep words apart.
+    Each run after the first takes the answers dated after the clock before, and replaces the
+    measures of the words that they touch.
+    """
     return replay_lane(spark, data_dir, SPELLING, clocks).table(SPELLING_WORD_INSIGHTS).read()
 
 
 def math_lane(spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY_RUNS) -> DataFrame:
-    """The question insights that the math job has stored after its scheduled runs."""
+    """The question insights that the math job has stored after its scheduled runs.
+
+    One row per learner, lesson and question, with the question's id as text. Each run after the
+    first takes the answers dated after the clock before, and replaces the measures of the questions
+    that they touch.
+    """
     return replay_lane(spark, data_dir, MATH, clocks).table(MATH_QUESTION_INSIGHTS).read()
 
 
 def run_all_lanes(spark: SparkSession, data_dir: str, clock: datetime = MAY_1) -> DataFrame:
-    """Resume all lanes from copies of the given marks and run log, and report each run."""
+    """Resume all lanes from copies of the given marks and run log, and report each run.
+
+    This is a dry run of the next scheduled start. One row per job, read back from the store: the
+    answers, learners and lessons after its mark, the groups that it submitted to its item table,
+    and the mark before and after.
+    """
     inputs, store = read_inputs(spark, data_dir), scratch_store(spark, "lanes")
     store.table(JOB_CHECKPOINTS).upsert(inputs.table("job_checkpoints"))
     store.table(JOB_RUNS).upsert(add_missing_columns(inputs.table("job_runs"), JOB_RUNS.schema))
@@ -73,7 +99,12 @@ def run_all_lanes(spark: SparkSession, data_dir: str, clock: datetime = MAY_1) -
 def update_lesson_summaries(
     spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY_RUNS
 ) -> DataFrame:
-    """The stored summaries after each clock's lesson upsert and the replies recorded by then."""
+    """The stored summaries after each clock's lesson upsert and the replies recorded by then.
+
+    One row per learner and lesson. The latest usable reply becomes ``summary_text``, and one for a
+    lesson that is not stored yet is lost. The text outlasts later upserts, but ``model_version``
+    ends in ``+llm`` only if a reply came after the last of them.
+    """
     inputs, store = read_inputs(spark, data_dir), scratch_store(spark, "summaries")
     waiting = inputs.table("summary_replies")
     for clock in clocks:
@@ -92,7 +123,12 @@ def lane_restart_after_failure(
     clocks: Clocks = (APRIL_1, APRIL_15, MAY_1),
     interrupted_run: int = 2,
 ) -> DataFrame:
-    """A recovery drill: stop one math run between its upsert and its mark, and report every run."""
+    """A recovery drill: stop one math run between its upsert and its mark, and report every run.
+
+    One row per run, with its record, its marks and the size of the table afterwards. The stopped
+    run is on record as failed and leaves the mark alone, so the next one takes its answers again.
+    As upserts replace measures, nothing counts twice.
+    """
     inputs, store = read_inputs(spark, data_dir), scratch_store(spark, "drill")
     outcomes = []
     for run_no, clock in enumerate(clocks, start=1):
@@ -103,13 +139,14 @@ def lane_restart_after_failure(
         outcomes.append(
             stored.agg(
                 F.lit(run_no).alias("run_no"),
+                F.lit(clock).alias("started_at"),
                 F.lit(stored_mark(store, MATH.job_name)).cast("timestamp").alias("mark_after"),
                 F.count("*").alias("stored_rows"),
                 F.zeroifnull(F.sum("attempts_total")).alias("stored_attempts"),
             )
         )
     records = store.table(JOB_RUNS).read()
-    return records.join(union_all(outcomes), F.col("id") == F.col("run_no")).select(
+    return records.join(union_all(outcomes), "started_at").select(
         "run_no",
         "status",
         "mark_before",

@@ -35,7 +35,11 @@ def roll_up_courses(log: DataFrame) -> DataFrame:
 
 
 def course_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Synonym measures over all learners at three levels of detail."""
+    """Synonym measures over all learners at three levels of detail.
+
+    ``level`` is ``lesson``, ``course`` or ``all``, which tells a total from a null lesson. Every
+    level is measured over the answers themselves, so a learner counts once in each row.
+    """
     return roll_up_courses(read_inputs(spark, data_dir).log(SYNONYM))
 
 
@@ -65,7 +69,12 @@ def rank_items(answers: DataFrame) -> DataFrame:
 
 
 def item_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word and question, ranked within its lane by how hard learners find it."""
+    """Every word and question, ranked within its lane by how hard learners find it.
+
+    One row per lane and item, over the answers of known learners. ``difficulty_rank`` is 1 for the
+    lowest ``accuracy_rate``. Where ``mean_learner_accuracy`` differs much from that rate, a few
+    heavy accounts dominate the item.
+    """
     return rank_items(read_inputs(spark, data_dir).answers())
 
 
@@ -94,7 +103,12 @@ def discrimination(log: DataFrame) -> DataFrame:
 
 
 def item_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each math question separates strong from weak learners."""
+    """How well each math question separates strong from weak learners.
+
+    One row per question, over the first tries of learners who also tried another. A
+    ``discrimination`` near or below zero points to a flawed question. It is null if either score is
+    the same for all of them.
+    """
     return discrimination(read_inputs(spark, data_dir).log(MATH))
 
 
@@ -109,7 +123,11 @@ def results_by_try(answers: DataFrame) -> DataFrame:
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How accuracy and speed change with each further try at the same item."""
+    """How accuracy and speed change with each further try at the same item.
+
+    One row per lane and ``try_no``, which counts a learner's graded and dated answers to an item
+    from 1. Late tries come from few learners, so read them beside ``attempts``.
+    """
     return results_by_try(read_inputs(spark, data_dir).answers())
 
 
@@ -126,7 +144,11 @@ def recall_by_gap(answers: DataFrame) -> DataFrame:
 
 
 def forgetting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How recall of an item falls with the days since the learner last got it right."""
+    """How recall of an item falls with the days since the learner last got it right.
+
+    It shows when a review is due. A review is the answer that follows a right one to the same item.
+    One row per lane and number of whole days between the two.
+    """
     return recall_by_gap(read_inputs(spark, data_dir).answers())
 
 
@@ -142,7 +164,12 @@ def missed_together(log: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def co_missed_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of words that learners tend to miss together within a synonym lesson."""
+    """The pairs of words that learners tend to miss together within a synonym lesson.
+
+    One row per pair of word ids that was missed ``together`` in at least two lessons of any
+    learners. A ``lift`` above 1 means more often than chance. Colliding entries count as their
+    lowest id.
+    """
     inputs = read_inputs(spark, data_dir)
     return missed_together(inputs.log(SYNONYM), inputs.words())
 
@@ -169,5 +196,9 @@ def compare_skills(answers: DataFrame) -> DataFrame:
 
 
 def word_meaning_vs_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each word, how many learners struggle with its meaning, its spelling or both."""
+    """For each word, how many learners struggle with its meaning, its spelling or both.
+
+    One row per lower-cased word that some learner met in both lanes. A learner is weak in a lane if
+    under half of their answers to the word were right. The four counts add up to ``learners``.
+    """
     return compare_skills(read_inputs(spark, data_dir).answers([SYNONYM, SPELLING]))

@@ -44,7 +44,11 @@ def active_learners(answers: DataFrame, days: int = 28) -> DataFrame:
 
 
 def approx_active_learners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated daily and 28-day active learners, per lane and overall."""
+    """Estimated daily and 28-day active learners, per lane and overall.
+
+    One row per lane and UTC day with answers; the lane ``all`` pools the three. ``attempts`` is
+    exact, and the counts of learners have a standard error of 0.8%.
+    """
     return active_learners(read_inputs(spark, data_dir).answers())
 
 
@@ -59,7 +63,11 @@ def response_quantiles(answers: DataFrame) -> DataFrame:
 
 
 def approx_response_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lesson's typical and slow response times, which outliers hide in the average."""
+    """Each lesson's typical and slow response times, which outliers hide in the average.
+
+    One row per lane and lesson, with its median and its 90th and 99th percentile. Each is off by at
+    most 0.05% of the lesson's timed answers in rank.
+    """
     return response_quantiles(read_inputs(spark, data_dir).answers())
 
 
@@ -76,5 +84,8 @@ def most_missed(answers: DataFrame, one_in: int = 500) -> DataFrame:
 
 
 def approx_most_missed_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items that draw the most wrong answers in each lane."""
+    """The items that draw the most wrong answers in each lane.
+
+    One row per item with at least 0.2% of its lane's misses: the content to look at first.
+    """
     return most_missed(read_inputs(spark, data_dir).answers())

@@ -21,6 +21,7 @@ from lessonlens.operators.frames import known
 from lessonlens.operators.ranking import WEAK_LIST_LENGTH, top_rows
 from lessonlens.operators.sequences import LEARNER_ITEM, in_sequence
 from lessonlens.operators.sessions import activity_spans, merge_spans
+from lessonlens.operators.skew import join_lookup
 from lessonlens.sources.inputs import read_inputs
 from lessonlens.sources.scratch import materialize
 
@@ -59,7 +60,11 @@ def profile_learners(answers: DataFrame) -> DataFrame:
 
 
 def learner_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile row per learner across the three lanes."""
+    """One profile row per learner across the three lanes.
+
+    A lane that the learner never used has 0 attempts and no accuracy. ``weakest_lane`` has the
+    lowest accuracy, the first by name on ties. ``active_days`` counts UTC dates.
+    """
     return profile_learners(read_inputs(spark, data_dir).answers())
 
 
@@ -82,7 +87,12 @@ def weekly_progress(answers: DataFrame) -> DataFrame:
 
 
 def weekly_learner_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each learner's accuracy and speed develop from week to week in each lane."""
+    """How each learner's accuracy and speed develop from week to week in each lane.
+
+    One row per lane, learner and week with answers, named by its Monday. ``previous_accuracy`` is
+    null after a week without answers. ``four_week_accuracy`` pools the answers of the week and of
+    the three before it.
+    """
     return weekly_progress(read_inputs(spark, data_dir).answers())
 
 
@@ -93,22 +103,23 @@ def lesson_standings(answers: DataFrame) -> DataFrame:
     scores = materialize(learners.agg(share_correct().alias("accuracy_rate")), "scores")
     ranks = value_ranks(scores, lesson, "accuracy_rate", share_band("accuracy_rate"))
     ranks = materialize(ranks, "ranks")
+    places = ranks.join(middle_values(ranks, lesson, "accuracy_rate"), lesson)
     size, below = F.col("group_size"), F.col("below")
-    return (
-        scores.join(ranks, [*lesson, "accuracy_rate"])
-        .join(middle_values(ranks, lesson, "accuracy_rate"), lesson)
-        .select(
-            *scores.columns,
-            size.alias("learners"),
-            (size - below - F.col("equal") + 1).alias("standing"),
-            (below / size).alias("share_below"),
-            F.col("median").alias("lesson_median"),
-        )
+    return join_lookup(scores, places, [*lesson, "accuracy_rate"]).select(
+        *scores.columns,
+        size.alias("learners"),
+        (size - below - F.col("equal") + 1).alias("standing"),
+        (below / size).alias("share_below"),
+        F.col("median").alias("lesson_median"),
     )
 
 
 def learner_lesson_standing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each learner stands among those who did the same lesson."""
+    """Where each learner stands among those who did the same lesson.
+
+    One row per lane, lesson and learner. ``standing`` is 1 for the best accuracy, ``share_below``
+    is the share of the lesson's learners who did worse, and ``lesson_median`` is exact.
+    """
     return lesson_standings(read_inputs(spark, data_dir).answers())
 
 
@@ -141,7 +152,11 @@ def weak_list_changes(log: DataFrame, words: DataFrame, since: datetime) -> Data
 
 
 def weak_word_changes(spark: SparkSession, data_dir: str, since: datetime = APRIL_1) -> DataFrame:
-    """The words that entered, left or moved in each weak-word list since an evaluation."""
+    """The words that entered, left or moved in each weak-word list since an evaluation.
+
+    A feed for apps that show only what is new. The old lists cover the answers received by
+    ``since`` and the new ones all answers. A position is null where the word is not among the five.
+    """
     inputs = read_inputs(spark, data_dir)
     return weak_list_changes(inputs.log(SYNONYM), inputs.words(), since)
 
@@ -162,7 +177,11 @@ def items_to_review(answers: DataFrame, k: int = 10) -> DataFrame:
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten items that each learner most needs to practise again in each lane."""
+    """The ten items that each learner most needs to practise again in each lane.
+
+    One row per ``position``. A miss is open if it came strictly after the learner's last right
+    answer to the item, in any lesson. The most ``open_misses`` come first, then the latest miss.
+    """
     return items_to_review(read_inputs(spark, data_dir).answers())
 
 
@@ -181,7 +200,12 @@ def mastery(answers: DataFrame, needed: int = 3) -> DataFrame:
 
 
 def item_mastery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which items each learner has mastered, by three right answers in a row."""
+    """Which items each learner has mastered, by three right answers in a row.
+
+    One row per lane, learner and item, over its graded and dated answers in any lesson.
+    ``attempts_to_mastery`` and ``mastered_at`` tell of the answer that first made it three, and are
+    null until then.
+    """
     return mastery(read_inputs(spark, data_dir).answers())
 
 
@@ -196,7 +220,11 @@ def cut_sessions(answers: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
 
 
 def practice_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each learner's practice sessions, with their size and accuracy."""
+    """Each learner's practice sessions, with their size and accuracy.
+
+    One row per learner and ``session_no``, in order of time. A pause of over 30 minutes ends a
+    session, but a change of lane or of day does not. ``lanes`` counts the lanes used in it.
+    """
     return cut_sessions(read_inputs(spark, data_dir).answers())
 
 
@@ -205,11 +233,10 @@ def guessing_rates(answers: DataFrame, speedup: int = 5) -> DataFrame:
     item = ["lane", "item"]
     timed = answers.where(F.col("response_ms") > 0)
     typical = medians(timed, item, "response_ms", magnitude_band("response_ms"))
-    typical = materialize(typical, "medians")
     rapid = F.coalesce(
         F.try_multiply("response_ms", F.lit(speedup)) < F.col("lower_median"), F.lit(False)
     )
-    learners = known(timed, "user_id").join(typical, item).groupBy("lane", "user_id")
+    learners = join_lookup(known(timed, "user_id"), typical, item).groupBy("lane", "user_id")
     return learners.agg(
         F.count("*").alias("timed_attempts"),
         F.count_if(rapid).alias("rapid_attempts"),
@@ -219,7 +246,11 @@ def guessing_rates(answers: DataFrame, speedup: int = 5) -> DataFrame:
 
 
 def rapid_guessing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each learner answers too fast to have read the item, and how they do otherwise."""
+    """How often each learner answers too fast to have read the item, and how they do otherwise.
+
+    One row per lane and learner, over answers with a positive response time. An answer is rapid if
+    it took under a fifth of the item's median time, the lower one for an even count.
+    """
     return guessing_rates(read_inputs(spark, data_dir).answers())
 
 
@@ -241,5 +272,9 @@ def retention(answers: DataFrame) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each week's new learners who still practise in later weeks."""
+    """The share of each week's new learners who still practise in later weeks.
+
+    One row per ``cohort_week``, the Monday of a learner's first answer in any lane, and number of
+    ``weeks_since`` in which any of the cohort answered.
+    """
     return retention(read_inputs(spark, data_dir).answers())

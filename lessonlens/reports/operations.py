@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.functions.text import strip_to_null
-from lessonlens.functions.times import DAY, micros_between, time_slot, utc_date
+from lessonlens.functions.times import micros_between, utc_date
 from lessonlens.lanes import LANES
 from lessonlens.operators.frames import join_null_safe, known, union_all
 from lessonlens.operators.intervals import join_intervals
 from lessonlens.operators.running import with_running
 from lessonlens.plans.control import FAILED, STARTED, SUCCESS
 from lessonlens.sources.inputs import Inputs, read_inputs
+from lessonlens.sources.scratch import materialize
 
 _RUN_ORDER = ("started_at", "id")
 
 
 def arrivals_by_job(inputs: Inputs) -> DataFrame:
-    """Each answer's learner and times, with the name of the job that processes it."""
-    columns = ["user_id", "ts", "received_at"]
+    """Each answer's learner, lesson and times, with the name of the job that processes it."""
+    columns = ["user_id", "lesson_id", "ts", "received_at"]
     return union_all(
         inputs.log(lane).select(F.lit(lane.job_name).alias("job_name"), *columns) for lane in LANES
     )
@@ -26,14 +27,14 @@ def arrivals_by_job(inputs: Inputs) -> DataFrame:
 def daily_run_health(runs: DataFrame) -> DataFrame:
     """Outcomes, mean duration, retries and overlaps per lane and day; a null lane is a lane."""
     traced = with_running(
-        runs.withColumn("lane_key", F.struct("lane")),
+        runs.withColumns({"lane_key": F.struct("lane"), "run_date": utc_date("started_at")}),
         ["lane_key"],
         _RUN_ORDER,
-        time_slot("started_at", DAY),
+        part="run_date",
         maxima={"busy_until": F.col("finished_at")},
     )
     status = F.col("status")
-    days = traced.groupBy("lane", utc_date("started_at").alias("run_date")).agg(
+    days = traced.groupBy("lane", "run_date").agg(
         F.count("*").alias("runs"),
         F.count_if(status == SUCCESS).alias("succeeded"),
         F.count_if(status == FAILED).alias("failed"),
@@ -58,7 +59,12 @@ def daily_run_health(runs: DataFrame) -> DataFrame:
 
 
 def job_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily health report of each lane's runs."""
+    """A daily health report of each lane's runs.
+
+    One row per lane and UTC day of starting. A run is a retry if an earlier one of its lane had the
+    same ``job_run_id``, and overlapping if it started before an earlier one had finished. Runs that
+    crashed are ``unfinished``.
+    """
     return daily_run_health(read_inputs(spark, data_dir).table("job_runs"))
 
 
@@ -67,13 +73,13 @@ def find_outages(runs: DataFrame, arrivals: DataFrame) -> DataFrame:
     succeeded = F.col("status") == SUCCESS
     # Counting earlier successes puts a stretch of failures with the success that ends it.
     counted = with_running(
-        _lane_job_runs(runs),
+        _lane_job_runs(runs).withColumn("run_date", utc_date("started_at")),
         ["job_name"],
         _RUN_ORDER,
-        time_slot("started_at", DAY),
+        part="run_date",
         sums={"stretch": succeeded.cast("long")},
     )
-    outages = (
+    outages = materialize(
         counted.groupBy("job_name", "stretch")
         .agg(
             F.min(F.struct(*_RUN_ORDER))["id"].alias("first_run_id"),
@@ -82,7 +88,8 @@ def find_outages(runs: DataFrame, arrivals: DataFrame) -> DataFrame:
             F.count_if(~succeeded).alias("runs"),
         )
         .where(F.col("runs") > 0)
-        .drop("stretch")
+        .drop("stretch"),
+        "outages",
     )
     during = join_intervals(
         arrivals, outages, "job_name", F.col("received_at"), "began_at", "recovered_at", "inner"
@@ -96,36 +103,70 @@ def find_outages(runs: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def job_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outages of the lane jobs and the work that they kept waiting."""
+    """The outages of the lane jobs and the work that they kept waiting.
+
+    One row per unbroken stretch of failed or crashed runs. It lasts from the start of its first run
+    to that of the next success; ``recovered_at`` is null while it goes on.
+    """
     inputs = read_inputs(spark, data_dir)
     return find_outages(inputs.table("job_runs"), arrivals_by_job(inputs))
 
 
 def audit_reads(runs: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per job and day of arrival: the answers taken, skipped behind a mark, and still pending."""
-    # A run reads what arrived up to and including its start, hence the shift by one tick.
-    just_before = F.col("received_at") - F.expr("INTERVAL 1 MICROSECOND")
-    placed = join_intervals(
-        arrivals, _reads(runs), "job_name", just_before, "previous_read_at", "read_at", "left"
-    )
-    pending = F.col("read_at").isNull()
-    is_new = F.col("mark").isNull() | F.coalesce(F.col("ts") > F.col("mark"), F.lit(False))
-    taken = ~pending & is_new
-    wait = F.when(taken, micros_between("received_at", "read_at"))
+    placed = _place_arrivals(runs, arrivals)
+    wait = F.when(F.col("taken"), micros_between("received_at", "read_at"))
     return placed.groupBy("job_name", utc_date("received_at").alias("arrival_date")).agg(
-        F.count_if(taken).alias("taken"),
-        F.count_if(~pending & ~is_new).alias("skipped"),
-        F.count_if(pending).alias("pending"),
+        *(F.count_if(fate).alias(fate) for fate in ("taken", "skipped", "pending")),
         (F.avg(wait) / 1e6).alias("avg_wait_seconds"),
     )
 
 
 def skipped_attempts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers that the logged runs never read, and how long the others waited."""
+    """The answers that the logged runs never read, and how long the others waited.
+
+    One row per job and UTC day of arrival. The first successful run to start after an answer has
+    arrived takes it if it is dated after the mark, which is when the latest success had finished.
+    Otherwise it is skipped for good. Without such a run it is pending.
+    """
     inputs = read_inputs(spark, data_dir)
     return audit_reads(inputs.table("job_runs"), arrivals_by_job(inputs))
 
 
+def recount_runs(runs: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each successful run with the answers that it was the first to find, taken or skipped."""
+    taken = F.col("taken")
+    counts = {
+        "attempts_taken": F.count_if(taken),
+        "users_taken": F.count_distinct(F.when(taken, F.col("user_id"))),
+        "lessons_taken": F.count_distinct(F.when(taken, F.col("lesson_id"))),
+        "attempts_skipped": F.count_if("skipped"),
+    }
+    work = (
+        known(_place_arrivals(runs, arrivals), "read_at")
+        .groupBy("job_name", F.col("read_at").alias("started_at"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    recorded = F.col("processed_attempts").alias("attempts_recorded")
+    return (
+        _good_runs(runs)
+        .join(work, ["job_name", "started_at"], "left")
+        .fillna(0, list(counts))
+        .select("id", "job_name", "job_run_id", "started_at", recorded, *counts)
+    )
+
+
+def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work that each logged run really had, beside the count that it recorded.
+
+    The counters in old run logs are capped or zero, and cannot be used to plan capacity. One row
+    per successful run of a lane, with the answers that had arrived since the start before it: those
+    taken, with their learners and lessons, and those skipped behind its mark.
+    """
+    inputs = read_inputs(spark, data_dir)
+    return recount_runs(inputs.table("job_runs"), arrivals_by_job(inputs))
+
+
 def daily_reply_health(replies: DataFrame) -> DataFrame:
     """Per day, the model calls that failed, came back blank or gave a usable summary."""
     summary = strip_to_null("reply_text")
@@ -140,7 +181,10 @@ def daily_reply_health(replies: DataFrame) -> DataFrame:
 
 
 def summary_reply_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily health report of the model calls, whose failures never fail a run."""
+    """A daily health report of the model calls, whose failures never fail a run.
+
+    One row per UTC day, with the lessons asked about and the mean length of the usable summaries.
+    """
     return daily_reply_health(read_inputs(spark, data_dir).table("summary_replies"))
 
 
@@ -149,11 +193,30 @@ def _lane_job_runs(runs: DataFrame) -> DataFrame:
     return named.where(F.col("job_name").isin([lane.job_name for lane in LANES]))
 
 
+def _good_runs(runs: DataFrame) -> DataFrame:
+    return known(_lane_job_runs(runs), "finished_at").where(F.col("status") == SUCCESS)
+
+
+def _place_arrivals(runs: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Add when each answer was first read, and if it is ``taken``, ``skipped`` or ``pending``."""
+    # A run reads what arrived up to and including its start, hence the shift by one tick.
+    just_before = F.col("received_at") - F.expr("INTERVAL 1 MICROSECOND")
+    placed = join_intervals(
+        arrivals, _reads(runs), "job_name", just_before, "previous_read_at", "read_at", "left"
+    )
+    was_read = F.col("read_at").isNotNull()
+    is_new = F.col("mark").isNull() | F.coalesce(F.col("ts") > F.col("mark"), F.lit(False))
+    return placed.withColumns(
+        {"taken": was_read & is_new, "skipped": was_read & ~is_new, "pending": ~was_read}
+    )
+
+
 def _reads(runs: DataFrame) -> DataFrame:
     """Each moment at which a successful run started, the one before, and the mark at the time."""
-    good = known(_lane_job_runs(runs), "finished_at").where(F.col("status") == SUCCESS)
-    events = good.unpivot("job_name", ["started_at", "finished_at"], "event", "at").distinct()
+    times = ["started_at", "finished_at"]
+    events = _good_runs(runs).unpivot("job_name", times, "event", "at").distinct()
     at, is_finish = F.col("at"), F.col("event") == "finished_at"
     latest = {"previous_read_at": F.when(~is_finish, at), "mark": F.when(is_finish, at)}
-    traced = with_running(events, ["job_name"], [at, is_finish], time_slot(at, DAY), maxima=latest)
+    dated = events.withColumn("day", utc_date(at))
+    traced = with_running(dated, ["job_name"], [at, is_finish], part="day", maxima=latest)
     return traced.where(~is_finish).select("job_name", at.alias("read_at"), *latest)

@@ -41,7 +41,12 @@ def daily_defects(logs: DataFrame) -> DataFrame:
 
 
 def attempt_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily counts of missing, impossible and late values in each log."""
+    """Daily counts of missing, impossible and late values in each log.
+
+    One row per lane and UTC day of arrival, over all courses. A response time is bad if it is not
+    positive. A row is ``late`` if it arrived over an hour after its own time, and ``ahead`` if it
+    is dated over an hour after it arrived.
+    """
     return daily_defects(read_inputs(spark, data_dir).whole_logs())
 
 
@@ -63,7 +68,11 @@ def arrival_delays(answers: DataFrame) -> DataFrame:
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long answers take to arrive, and so how far a mark must lag to miss few of them."""
+    """How long answers take to arrive, and so how far a mark must lag to miss few of them.
+
+    One row per lane and band of delay, from one minute to over four weeks. Answers dated after
+    their arrival count in the first band.
+    """
     return arrival_delays(read_inputs(spark, data_dir).answers())
 
 
@@ -96,7 +105,11 @@ def find_shared_accounts(answers: DataFrame) -> DataFrame:
 
 
 def shared_account_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that several people seem to use, whose insights describe nobody."""
+    """The accounts that several people seem to use, whose insights describe nobody.
+
+    One row per learner with any ``parallel_minutes``. A high ``parallel_share`` of their active
+    minutes suggests a demo or classroom account.
+    """
     return find_shared_accounts(read_inputs(spark, data_dir).answers())
 
 
@@ -121,7 +134,12 @@ def find_course_conflicts(log: DataFrame) -> DataFrame:
 
 
 def lesson_course_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lessons whose stored insight hides the answers given under another course."""
+    """The lessons whose stored insight hides the answers given under another course.
+
+    One row per learner and lesson with two or more courses. The lesson table gets the id of the
+    most recently active course but the measures of the least recent one. ``attempts_hidden`` counts
+    the answers that those measures leave out.
+    """
     return find_course_conflicts(read_inputs(spark, data_dir).log(SYNONYM))
 
 
@@ -152,5 +170,9 @@ def find_drift(log: DataFrame, lane: Lane, mark: datetime) -> DataFrame:
 def insight_drift_report(
     spark: SparkSession, data_dir: str, mark: datetime = APRIL_1, clock: datetime = MAY_1
 ) -> DataFrame:
-    """The math insights that incremental runs leave different from a full rebuild."""
+    """The math insights that incremental runs leave different from a full rebuild.
+
+    One row per key whose count of answers differs after runs at ``mark`` and ``clock``. Its
+    ``kind`` is ``missing`` if no run has read any of them, and otherwise ``partial``.
+    """
     return find_drift(read_inputs(spark, data_dir).as_of(clock).log(MATH), MATH, mark)

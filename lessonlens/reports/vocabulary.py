@@ -7,7 +7,7 @@ from lessonlens.functions.text import strip
 from lessonlens.lanes import SPELLING, SYNONYM
 from lessonlens.operators.aggregates import item_totals
 from lessonlens.operators.components import connected_components
-from lessonlens.operators.dictionary import entries, without_entry, word_id_lists
+from lessonlens.operators.dictionary import entries, with_entry_counts, without_entry, word_id_lists
 from lessonlens.operators.edit_distance import near_matches, one_edit_links
 from lessonlens.operators.frames import known
 from lessonlens.operators.ranking import top_rows
@@ -32,7 +32,11 @@ def find_unknown_headwords(log: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def unknown_headwords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headwords whose answers never reach the word insights."""
+    """The headwords whose answers never reach the word insights.
+
+    One row per lower-cased headword without a dictionary entry, with how much it is used.
+    ``matches_when_stripped`` marks those that stripping white space would recover.
+    """
     inputs = read_inputs(spark, data_dir)
     return find_unknown_headwords(inputs.log(SYNONYM), inputs.words())
 
@@ -50,7 +54,11 @@ def suggest_entries(log: DataFrame, words: DataFrame, max_edits: int = 2) -> Dat
 
 
 def headword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dictionary word that each mistyped headword probably meant."""
+    """The dictionary word that each mistyped headword probably meant.
+
+    One row per unknown lower-cased headword. ``distance`` counts the characters to insert, delete
+    or replace. The suggestion is null if no entry is within two such edits.
+    """
     inputs = read_inputs(spark, data_dir)
     return suggest_entries(inputs.log(SYNONYM), inputs.words())
 
@@ -68,14 +76,18 @@ def find_collisions(log: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def dictionary_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dictionary entries that make answers count more than once."""
+    """The dictionary entries that make answers count more than once.
+
+    One row per lower-cased headword with several entries. Each of its answers counts for all its
+    ``word_ids``, which adds ``extra_counts`` to the word insights.
+    """
     inputs = read_inputs(spark, data_dir)
     return find_collisions(inputs.log(SYNONYM), inputs.words())
 
 
 def reconcile_lessons(log: DataFrame, words: DataFrame) -> DataFrame:
     """Per learner, course and lesson: the answers that the dictionary drops or multiplies."""
-    matches = F.zeroifnull("entries")
+    matches = F.col("entries")
     has_headword = F.col("headword").isNotNull()
     weights = {
         "lesson_attempts": F.lit(1),
@@ -85,17 +97,19 @@ def reconcile_lessons(log: DataFrame, words: DataFrame) -> DataFrame:
         "word_attempts": matches,
     }
     attempts = F.col("attempts_total")
-    entry_counts = entries(words).groupBy("headword").agg(F.count("*").alias("entries"))
     return (
-        item_totals(known(log, "lesson_id"), SYNONYM)
-        .join(entry_counts, "headword", "left")
+        with_entry_counts(item_totals(known(log, "lesson_id"), SYNONYM), words)
         .groupBy(SYNONYM.lesson_keys)
         .agg(*(F.sum(attempts * by.cast("long")).alias(name) for name, by in weights.items()))
     )
 
 
 def word_lesson_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the word totals of a learner's lesson differ from its lesson total."""
+    """Why the word totals of a learner's lesson differ from its lesson total.
+
+    One row per learner, course and known lesson. ``word_attempts`` is ``lesson_attempts`` without
+    the answers to null and unknown headwords, plus the ``extra_matches`` of colliding entries.
+    """
     inputs = read_inputs(spark, data_dir)
     return reconcile_lessons(inputs.log(SYNONYM), inputs.words())
 
@@ -118,7 +132,11 @@ def group_variants(log: DataFrame) -> DataFrame:
 
 
 def spelling_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged forms of each spelling word, among which its insights are split."""
+    """The logged forms of each spelling word, among which its insights are split.
+
+    The spelling lane has no dictionary to unite them. One row per logged word, with the
+    ``canonical_word`` of its group and the group's words and answers.
+    """
     return group_variants(read_inputs(spark, data_dir).log(SPELLING))
 
 

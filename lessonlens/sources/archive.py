@@ -5,7 +5,8 @@ from pyspark.sql.types import DateType
 
 from lessonlens.functions.times import utc_date
 from lessonlens.operators.frames import conform, empty_frame, union_all
-from lessonlens.sources.commits import finished_commits, list_paths, write_commit
+from lessonlens.sources.commits import finished_commits, write_commit
+from lessonlens.sources.files import list_paths
 from lessonlens.sources.schemas import FLAG, LEARNER_COURSE_LESSON, LONG, TEXT, TIME, schema
 
 _PARTITION = ("lane", "arrival_date")

@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lessonlens.sources.files import list_paths
+
 
 class Commit(NamedTuple):
     """A finished write. Its folder is named by its number and its tags, joined with dots."""
@@ -17,13 +19,6 @@ class Commit(NamedTuple):
     tags: Sequence[str]
 
 
-def list_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob, on any file system that Spark can read."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return sorted(found[index].getPath().toString() for index in range(len(found or ())))
-
-
 def finished_commits(spark: SparkSession, folder: str) -> list[Commit]:
     """The finished writes in a table's folder, oldest first."""
     markers = list_paths(spark, f"{folder}/[0-9]*/_SUCCESS")

@@ -9,10 +9,10 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, VariantType
 
 from lessonlens.lanes import LANES
-from lessonlens.sources.schemas import INPUT_SCHEMAS, TEXT, TIME
+from lessonlens.sources.schemas import INPUT_SCHEMAS, LONG, TEXT, TIME, schema
 
 ACCEPTED = "accepted"
 
@@ -24,6 +24,7 @@ _LANE_FIELDS = {
     for lane in LANES
 }
 _FIELDS = reduce(or_, _LANE_FIELDS.values())
+_OBJECTS = ArrayType(schema(checksum=LONG, **dict.fromkeys(_FIELDS, VariantType())))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -32,37 +33,36 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The outcome is ``unknown_lane``, ``malformed`` (not exactly one JSON object), ``bad_field``
     (a value of the wrong kind) or ``accepted``. Fields outside the lane's schema are ignored.
     """
-    lane = F.col("lane")
-    raw = {name: F.col(f"_raw_{name}") for name in _FIELDS}
-    extracted = lines.withColumn("_object", _json_value("payload")).withColumns(
-        {f"_raw_{name}": F.try_variant_get("_object", f"$.{name}", "variant") for name in _FIELDS}
+    lane, raw = F.col("lane"), F.col("_raw")
+    typed = _with_raw_fields(lines).withColumns(
+        {name: _typed(raw[name], kind) for name, kind in _FIELDS.items()}
     )
-    typed = extracted.withColumns({name: _typed(raw[name], kind) for name, kind in _FIELDS.items()})
 
     def is_bad(name: str) -> Column:
         owners = [owner for owner, fields in _LANE_FIELDS.items() if name in fields]
         is_given = raw[name].isNotNull() & ~F.is_variant_null(raw[name])
-        return lane.isin(owners) & is_given & F.col(name).isNull()
+        return F.col(name).isNull() & is_given & lane.isin(owners)
 
     outcome = (
         F.when(lane.isNull() | ~lane.isin(*_LANE_FIELDS), "unknown_lane")
-        .when(F.col("_object").isNull() | ~F.col("payload").rlike(r"\A\s*\{"), "malformed")
+        .when(raw.isNull(), "malformed")
         .when(reduce(or_, map(is_bad, _FIELDS)), "bad_field")
         .otherwise(ACCEPTED)
     )
     return typed.select(*lines.columns, outcome.alias("outcome"), *_FIELDS)
 
 
-def _json_value(text: str) -> Column:
-    """The text as a variant; null unless all of it is one JSON value.
+def _with_raw_fields(lines: DataFrame) -> DataFrame:
+    """Add ``_raw``, a struct of variants; null unless the whole payload is one JSON object.
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first
+    Spark's parser ignores whatever follows the first value. So the payload is parsed as the first
     element of an array, and its own checksum has to come out as the second.
     """
-    checksum = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-    is_whole = F.try_variant_get(pair, "$[1]", "bigint") == checksum
-    return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
+    checksum = F.xxhash64("payload")
+    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"checksum":'), checksum, F.lit("}]"))
+    parsed = lines.withColumn("_objects", F.try_parse_json(wrapped).try_cast(_OBJECTS))
+    is_whole = F.get("_objects", 1)["checksum"] == checksum
+    return parsed.withColumn("_raw", F.when(is_whole, F.get("_objects", 0)))
 
 
 def _typed(value: Column, kind: DataType) -> Column:

@@ -27,12 +27,16 @@ def schema(**columns: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table. An upsert writes its ``insert_only`` columns for new keys alone."""
+    """A stored table. An upsert writes its ``insert_only`` columns for new keys alone.
+
+    A database that has the table only under its ``former_name`` goes on using that.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     insert_only: tuple[str, ...] = ()
+    former_name: str | None = None
 
 
 LEARNER_LESSON = dict(user_id=LONG, lesson_id=LONG)
@@ -123,7 +127,10 @@ MATH_QUESTION_INSIGHTS = TableSpec(
     key=("user_id", "lesson_id", "question_id"),
 )
 JOB_CHECKPOINTS = TableSpec(
-    "platform_ai_job_checkpoints", INPUT_SCHEMAS["job_checkpoints"], key=("job_name",)
+    "platform_ai_job_checkpoints",
+    INPUT_SCHEMAS["job_checkpoints"],
+    key=("job_name",),
+    former_name="platform_ai_job_checkpoint",
 )
 JOB_RUNS = TableSpec(
     "platform_ai_job_runs",

@@ -78,7 +78,10 @@ def deduplicate_math_answers(
 
 
 def streaming_attempt_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every math answer exactly once, after streaming the whole log with restarts."""
+    """Every math answer exactly once, after streaming the whole log with restarts.
+
+    Rows that differ in nothing but ``received_at`` are one answer, however far apart they arrive.
+    """
     store = backfill(spark, data_dir, [MATH], deduplicate_math_answers)
     return store.append_only(DISTINCT_MATH_ANSWERS).read()
 
@@ -94,7 +97,11 @@ def refresh_hourly_activity(
 
 
 def streaming_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly activity of each lane after streaming all three logs, with restarts."""
+    """The hourly activity of each lane after streaming all three logs, with restarts.
+
+    One row per lane and UTC hour in which answers were given. A late answer corrects its own hour,
+    and undated ones are left out.
+    """
     return backfill(spark, data_dir, LANES, refresh_hourly_activity).table(HOURLY_ACTIVITY).read()
 
 
@@ -119,6 +126,10 @@ def refresh_spelling_visits(
 
 
 def streaming_lesson_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits to spelling lessons after streaming the whole log, with restarts."""
+    """The visits to spelling lessons after streaming the whole log, with restarts.
+
+    One row per visit: a learner's answers to one lesson with no pause of over ten minutes. Visits
+    that may still go on are included.
+    """
     store = backfill(spark, data_dir, [SPELLING], refresh_spelling_visits)
     return store.table(SPELLING_VISITS).read().drop("correct")

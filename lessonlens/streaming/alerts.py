@@ -49,10 +49,11 @@ def trace_stretches(answers: DataFrame, state: DataFrame) -> DataFrame:
     first_misses = F.slice(F.concat(earlier, "arrivals"), 1, MISSES_PER_ALERT)
     misses = F.when(F.col("is_correct"), F.array()).otherwise(first_misses)
     raises = (F.size(misses) == MISSES_PER_ALERT) & (F.size(earlier) < MISSES_PER_ALERT)
-    marked = continued.withColumns({"misses": misses, "raises": raises})
+    marks = {"misses": misses, "raises": raises, "block": position_block("offset")}
+    marked = continued.withColumns(marks)
 
     added = F.zeroifnull("alerts") + F.col("raises").cast("long")
-    counted = with_running(marked, _KEY, ["offset"], position_block("offset"), {"before": added})
+    counted = with_running(marked, _KEY, ["offset"], part="block", sums={"before": added})
     alert_no = (F.col("before") + added).alias("alert_no")
     return counted.select(*_KEY, "offset", "misses", "raises", alert_no)
 
@@ -82,6 +83,10 @@ def raise_struggle_alerts(
 
 
 def streaming_struggle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The struggle alerts raised while streaming the whole math log, with restarts."""
+    """The struggle alerts raised while streaming the whole math log, with restarts.
+
+    One row per stretch of three or more misses in a row by one learner in one lesson, in order of
+    arrival. ``first_miss_at`` and ``alerted_at`` are when its first and third miss arrived.
+    """
     store = backfill(spark, data_dir, [MATH], raise_struggle_alerts)
     return store.append_only(STRUGGLE_ALERTS).read()

@@ -47,7 +47,10 @@ def refresh_synonym_words(
 
 
 def streaming_synonym_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lifetime synonym word insights after streaming the whole log, with restarts."""
+    """The lifetime synonym word insights after streaming the whole log, with restarts.
+
+    The table equals ``synonym_word_aggregates``, however the answers are divided into batches.
+    """
     store = backfill(spark, data_dir, [SYNONYM], refresh_synonym_words)
     return store.table(LIVE_SYNONYM_WORDS).read()
 
@@ -63,6 +66,10 @@ def refresh_spelling_math(
 
 
 def streaming_spelling_math_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lifetime spelling and math insights after streaming both logs, with restarts."""
+    """The lifetime spelling and math insights after streaming both logs, with restarts.
+
+    One row per lane, learner, lesson and item, with the item as text in ``headword``. The measures
+    equal those of a rebuild, however the answers are divided into batches.
+    """
     store = backfill(spark, data_dir, [SPELLING, MATH], refresh_spelling_math)
     return store.table(LIVE_SPELLING_MATH_ITEMS).read()

@@ -83,7 +83,11 @@ def refresh_synonym_lessons(
 
 
 def streaming_lesson_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The synonym lesson insights after streaming the whole log, with restarts."""
+    """The synonym lesson insights after streaming the whole log, with restarts.
+
+    One row per learner, course and known lesson, with its lifetime measures and its five weakest
+    words as JSON text. Unlike the scheduled job, the stream reads every answer only once.
+    """
     store = backfill(spark, data_dir, [SYNONYM], refresh_synonym_lessons)
     measures = ["attempts_total", "accuracy_rate", "avg_response_ms", "last_attempt_at"]
     return store.table(LIVE_SYNONYM_LESSONS).read().select(*_KEY, *measures, "top_weak_word_ids")

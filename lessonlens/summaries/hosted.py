@@ -15,6 +15,7 @@ from lessonlens.functions.text import strip_to_null
 from lessonlens.lanes import SYNONYM
 from lessonlens.sources.inputs import read_inputs
 from lessonlens.summaries.generation import ModelRequest, Summariser
+from lessonlens.summaries.prompts import lesson_prompts
 
 URL_VARIABLE = "LESSONLENS_MODEL_URL"
 NAME_VARIABLE = "LESSONLENS_MODEL_NAME"
@@ -76,16 +77,20 @@ def model_from_environment(environment: Mapping[str, str] = os.environ) -> Hoste
 def generate_summaries(
     spark: SparkSession, data_dir: str, summariser: Summariser | None = None
 ) -> DataFrame:
-    """A hosted model's summary of every learner's synonym lesson, or why there is none."""
+    """A hosted model's summary of every learner's synonym lesson, or why there is none.
+
+    One row per learner, course and known lesson; nothing is stored in the lesson table. Without a
+    ``summariser`` the model is the one that the environment names.
+    """
     if summariser is None:
         model = model_from_environment()
         if model is None:
             raise RuntimeError(f"Set {URL_VARIABLE}, {NAME_VARIABLE} and {KEY_VARIABLE}")
         summariser = Summariser(model)
     inputs = read_inputs(spark, data_dir)
-    replies = summariser.lesson_replies(inputs.log(SYNONYM), inputs.words())
+    prompts = lesson_prompts(inputs.log(SYNONYM), inputs.words(), summariser.template)
     summary = strip_to_null("reply_text").alias("summary_text")
-    return replies.select(*SYNONYM.lesson_keys, summary, "error_message")
+    return summariser.replies(prompts).select(*SYNONYM.lesson_keys, summary, "error_message")
 
 
 def _may_pass(error: OSError) -> bool:

@@ -70,5 +70,9 @@ def check_replies(
 
 
 def summary_rule_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the recorded replies that give advice, forecast or sound alarming."""
+    """Flag the recorded replies that give advice, forecast or sound alarming.
+
+    The prompt forbids all three, but a model need not obey. One row per usable reply, with the
+    wording that broke each rule and whether to ``hold_back`` the reply for a person to read.
+    """
     return check_replies(read_inputs(spark, data_dir).table("summary_replies"))

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 import pytest
 
-from lessonlens.operators.running import CROWDED_ROWS_SETTING
+from lessonlens.operators.skew import CROWDED_ROWS_SETTING
 from lessonlens.session import build_session
 from lessonlens.sources.database import Database
 from lessonlens.sources.store import ParquetStore
@@ -25,8 +25,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={folder}",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "checkpoints"),
@@ -95,3 +93,9 @@ def setting(spark, request):
 def crowded(setting):
     """Treat every key with more than a dozen rows as too large for one task."""
     setting(CROWDED_ROWS_SETTING, "12")
+
+
+@pytest.fixture
+def no_broadcast(setting):
+    """Treat every table as too large to broadcast."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -35,7 +35,13 @@ LOGGED_WORDS = [
     *(PASTED_TEXT, PASTED_TEXT + "!", "CAF\N{LATIN CAPITAL LETTER E WITH ACUTE}"),
 ]
 JOBS = ["synonym_ai_phase1", "spelling_ai_phase1", "math_ai_phase1", "retired_job", None]
-REPLIES = ["Fine.", " Padded.\n", "\N{IDEOGRAPHIC SPACE}Two\nlines.\N{NO-BREAK SPACE}", " \t", ""]
+REPLIES = [
+    'Fine on "Big", “слово”, "tall" and "unheard."',
+    " Padded.\n",
+    "\N{IDEOGRAPHIC SPACE}Two\nlines.\N{NO-BREAK SPACE}",
+    " \t",
+    "",
+]
 
 
 def odd_tables(seed=7):

@@ -3,10 +3,19 @@
 import json
 from pathlib import Path
 
+import pytest
+
 from lessonlens.catalog import named_queries
 from lessonlens.cli import main
+from lessonlens.lanes import SPELLING
+from lessonlens.plans.control import store_mark, stored_mark
 from lessonlens.plans.loading import loaded_lines
-from lessonlens.sources.schemas import MATH_QUESTION_INSIGHTS, SYNONYM_LESSON_INSIGHTS
+from lessonlens.sources.archive import Archive
+from lessonlens.sources.schemas import (
+    JOB_CHECKPOINTS,
+    MATH_QUESTION_INSIGHTS,
+    SYNONYM_LESSON_INSIGHTS,
+)
 from lessonlens.streaming.activity import SPELLING_VISITS
 from lessonlens.summaries.hosted import KEY_VARIABLE
 from tests.support import at, rows, write_inputs
@@ -46,6 +55,54 @@ def test_ingest_loads_the_lines(store, tmp_path):
     assert rows(loaded_lines(store), "line_id", "outcome") == [(1, "accepted")]
 
 
+def test_archive_starts_at_a_utc_midnight(spark, tmp_path):
+    log = [(1, 10, minute, True, 1, None, at(minute)) for minute in (839, 840)]
+    folder, archive = write_inputs(tmp_path / "inputs", math_attempts=log), str(tmp_path / "days")
+    main(["archive", "--inputs", folder, "--archive", archive, "--since", "2024-01-02"])
+    assert rows(Archive(spark, archive).read(), "item") == [("840",)]
+
+
+def test_recorded_replies_are_applied_to_the_stored_lessons(store, tmp_path):
+    attempts = [(user_id, 2, 10, "big", True, 1, at(0), at(0)) for user_id in (1, 2)]
+    # The replies are made up for the test.
+    replies = [(1, 1, 10, at(5), "Too early.", None), (2, 2, 10, at(6), " Steady. ", None)]
+    folder = write_inputs(tmp_path / "inputs", attempts=attempts, summary_replies=replies)
+    shared = ["--inputs", folder, "--store", store.folder, "--model-version", "v2"]
+    main(["run", "--lane", "synonym", *shared])
+    main(["apply-replies", "--after", "2024-01-01T10:05", *shared])
+    lessons = store.table(SYNONYM_LESSON_INSIGHTS).read().orderBy("user_id")
+    assert rows(lessons, "summary_text", "model_version") == [(None, "v2"), ("Steady.", "v2+llm")]
+
+
+def test_marks_are_advanced_and_compacted(example_dir, store):
+    store_mark(store, "another_job", at(1))
+    main(["advance", "--inputs", example_dir, "--store", store.folder])
+    main(["compact", JOB_CHECKPOINTS.name, "--store", store.folder])
+    assert stored_mark(store, SPELLING.job_name) == at(12)
+    assert stored_mark(store, "another_job") == at(1)
+    assert all("whole" in file for file in store.table(JOB_CHECKPOINTS).read().inputFiles())
+
+
+def test_migrate_writes_both_run_logs(spark, odd_dir, tmp_path):
+    main(["migrate", "--inputs", odd_dir, "--output", str(tmp_path)])
+    sources = spark.read.parquet(f"{tmp_path}/*").groupBy("source").count()
+    assert dict(rows(sources)) == {"current": 90, "legacy": 2}
+
+
+def test_a_query_takes_settings_and_refuses_unknown_ones(spark, example_dir, tmp_path):
+    output = str(tmp_path / "result")
+    command = ["query", "math_lane", "--inputs", example_dir, "--output", output]
+    main([*command, "--set", "clocks=2024-01-01T10:30,2024-01-02"])
+    assert rows(spark.read.parquet(output), "evaluated_at") == [(at(30),)]
+    with pytest.raises(SystemExit, match="no setting 'k'"):
+        main([*command, "--set", "k=3"])
+
+
+def test_a_query_is_described_with_its_settings(capsys):
+    main(["queries", "most_recent_groups"])
+    assert "--set k=500" in capsys.readouterr().out
+
+
 def test_query_shows_its_rows(spark, example_dir, capsys):
     main(["query", "unknown_headwords", "--inputs", example_dir])
     assert "ghost" in capsys.readouterr().out

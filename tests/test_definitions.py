@@ -16,6 +16,14 @@ ON_SEQUENCES = [
     "knowledge_tracing",
     "streaming_struggle_alerts",
 ]
+ON_LOOKUPS = [
+    "attempts_with_word_ids",
+    "stale_lesson_summaries",
+    "invented_summary_words",
+    "learner_lesson_standing",
+    "rapid_guessing",
+    "item_difficulty",
+]
 
 
 def compare(spark, name, folder):
@@ -42,6 +50,11 @@ def test_splitting_crowded_keys_changes_nothing(spark, odd_dir, crowded, name):
     assert compare(spark, name, odd_dir)
 
 
+@pytest.mark.parametrize("name", ON_LOOKUPS)
+def test_salting_crowded_keys_changes_nothing(spark, odd_dir, crowded, no_broadcast, name):
+    assert compare(spark, name, odd_dir)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "generate_summaries"])
 def test_empty_tables(spark, empty_dir, name):
     if name in DEFINED:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from lessonlens.lanes import MATH, SPELLING, SYNONYM
+from lessonlens.operators.frames import add_missing_columns
 from lessonlens.plans.control import COUNTERS, recorded_run, store_mark, stored_mark
 from lessonlens.plans.lane_jobs import run_lane, run_lanes
 from lessonlens.sources.inputs import Inputs, read_inputs
@@ -16,7 +17,7 @@ from lessonlens.sources.schemas import (
     SYNONYM_LESSON_INSIGHTS,
     SYNONYM_WORD_INSIGHTS,
 )
-from tests.support import assert_same_rows, at, rows
+from tests.support import assert_same_rows, at, frame, rows
 
 
 @pytest.fixture
@@ -37,7 +38,7 @@ def test_a_first_run_takes_everything(inputs, store):
         [(1, "[2, 3, 4, 1]"), (3, "[4]"), (4, "[1]")],
     )
     assert rows(store.table(JOB_RUNS).read(), "id", "lane", "status", *COUNTERS) == [
-        (1, "synonym_ai_phase1", "SUCCESS", 12, 4, 3, 8)
+        (run.id, "synonym_ai_phase1", "SUCCESS", 12, 4, 3, 8)
     ]
     assert stored_mark(store, SYNONYM.job_name) == at(30)
 
@@ -51,7 +52,8 @@ def test_a_later_run_replaces_measures_with_those_after_the_mark(inputs, store):
         rows(happy, "user_id", "attempts_total", "last_incorrect_at", "job_run_id"),
         [(1, 1, None, second.job_run_id), (4, 1, None, first.job_run_id)],
     )
-    assert (second.id, second.mark_before) == (2, at(2))
+    records = store.table(JOB_RUNS).read().orderBy("id")
+    assert rows(records, "id", "mark_before") == [(first.id, None), (second.id, at(2))]
 
 
 def test_a_run_without_new_answers_moves_only_its_own_mark(inputs, store):
@@ -88,6 +90,15 @@ def test_a_run_is_on_record_while_it_works(any_store):
     assert rows(finished, *columns) == [("retry-of-7", "SUCCESS", at(0))]
 
 
+def test_a_run_does_not_depend_on_the_ids_that_are_taken(spark, any_store):
+    highest = frame(spark, "id long, status string", [(2**63 - 1, "FAILED")])
+    any_store.table(JOB_RUNS).upsert(add_missing_columns(highest, JOB_RUNS.schema))
+    with recorded_run(any_store, "one", at(0)), recorded_run(any_store, "other", at(0)):
+        pass
+    records = rows(any_store.table(JOB_RUNS).read().orderBy("id"), "lane", "status")
+    assert records == [("one", "SUCCESS"), ("other", "SUCCESS"), (None, "FAILED")]
+
+
 def test_a_lane_can_be_given_other_courses(inputs, store):
     run = run_lane(replace(SYNONYM, courses=(1,)), inputs, store, at(30))
     assert run.processed_attempts == 1

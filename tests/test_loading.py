@@ -23,7 +23,7 @@ LINES = [
     ("math", '{"USER_ID": "x", "word": 5, "course_id": 1, "more": {"ts": [1e999]}}', "accepted"),
     ("spelling", json.dumps({"word": 'é "\\\n\N{SLIGHTLY SMILING FACE}'}), "accepted"),
     ("synonym", '{"headword": "null", "course_id": 2, "question_id": "x"}', "accepted"),
-    ("synonym", '{"headword": ""}', "accepted"),
+    ("synonym", '{"headword": "", "checksum": "its own"}', "accepted"),
     ("Math", "{}", "unknown_lane"),
     (None, None, "unknown_lane"),
     ("math", None, "malformed"),
@@ -41,6 +41,8 @@ LINES = [
     ("math", "{}{}", "malformed"),
     ("math", "{},{}", "malformed"),
     ("math", "{},1]", "malformed"),
+    ("math", '{},{"checksum": 1}]', "malformed"),
+    ("math", "true", "malformed"),
     ("math", '{"user_id": "1"}', "bad_field"),
     ("math", '{"user_id": 1.0}', "bad_field"),
     ("math", '{"user_id": 1e3}', "bad_field"),

@@ -21,7 +21,7 @@ from lessonlens.models.tracing import Rates, trace_knowledge
 from lessonlens.models.tracing_fit import fit_rates
 from lessonlens.operators import sequences
 from lessonlens.operators.frames import known
-from lessonlens.operators.running import CROWDED_ROWS_SETTING
+from lessonlens.operators.skew import CROWDED_ROWS_SETTING
 from lessonlens.sources.inputs import read_inputs
 from lessonlens.sources.schemas import INPUT_SCHEMAS
 from tests.support import assert_same_rows, at, duck, frame, rows

@@ -14,31 +14,45 @@ from lessonlens.operators.distribution import magnitude_band, medians
 from lessonlens.operators.edit_distance import near_matches
 from lessonlens.operators.intervals import join_intervals
 from lessonlens.operators.neighbours import nearest_sets
+from lessonlens.operators.skew import crowded_keys, join_lookup
 from tests.support import assert_same_rows, at, edit_distance, frame, rows
 
 
-def test_only_large_keys_are_crowded(spark, crowded, monkeypatch):
+def test_only_large_keys_are_crowded(spark, crowded):
     keys = frame(spark, "key long", [(1,)] * 13 + [(2,)] * 12 + [(3,)] * 40)
-    assert set(rows(keys.where(running.crowded_keys(keys, ["key"])))) == {(1,), (3,)}
-    assert running.crowded_keys(keys.where("key = 2"), ["key"]) is None
-    monkeypatch.setattr(running, "_MAX_LISTED_KEYS", 1)
-    assert keys.where(running.crowded_keys(keys, ["key"])).count() == 65
+    assert set(rows(keys.where(crowded_keys(keys, ["key"])))) == {(1,), (3,)}
+    assert crowded_keys(keys.where("key = 2"), ["key"]) is None
+
+
+def test_of_many_crowded_keys_the_two_largest_per_task_are_listed(spark, crowded):
+    keys = frame(spark, "key long", [(size,) for size in range(20, 60) for _ in range(size)])
+    listed = rows(keys.where(crowded_keys(keys, ["key"])).distinct())
+    assert sorted(listed) == [(size,) for size in range(44, 60)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one(spark, crowded, no_broadcast, how):
+    answers = frame(spark, "key long", [(1,)] * 60 + [(2,)] * 30 + [(None,)] * 20 + [(3,), (4,)])
+    lookup = frame(spark, "key long, value string", [(1, "a"), (1, "b"), (3, "c"), (None, "d")])
+    salted = join_lookup(answers.repartition(11), lookup, ["key"], how)
+    assert_same_rows(rows(salted), rows(answers.join(lookup, "key", how)))
 
 
 def test_a_key_with_a_third_of_a_large_log_is_crowded_by_default(spark):
     keys = spark.range(1_200_000).selectExpr("if(id < 400000, -1, id) AS key")
-    assert rows(keys.where(running.crowded_keys(keys, ["key"])).distinct()) == [(-1,)]
+    assert rows(keys.where(crowded_keys(keys, ["key"])).distinct()) == [(-1,)]
 
 
 @pytest.mark.parametrize("part", [None, "time div 7", "if(key = 0, time div 3, NULL)"])
 def test_running_values_do_not_depend_on_the_parts(spark, part):
     chance = random.Random(3)
     values = [(n % 3, chance.randrange(40), chance.choice([None, -4, 1, n])) for n in range(150)]
+    events = frame(spark, "key long, time long, value long", values)
     traced = running.with_running(
-        frame(spark, "key long, time long, value long", values),
+        events.withColumn("part", F.expr(part or "NULL")),
         ["key"],
         ["time"],
-        part and F.expr(part),
+        part=part and "part",
         sums={"total": F.col("value")},
         maxima={"peak": F.col("value")},
         skip_ties=True,
@@ -47,7 +61,7 @@ def test_running_values_do_not_depend_on_the_parts(spark, part):
     for key, time, value in values:
         earlier = [v for k, t, v in values if k == key and t < time and v is not None]
         expected.append((key, time, value, sum(earlier), max(earlier, default=None)))
-    assert_same_rows(rows(traced), expected)
+    assert_same_rows(rows(traced.drop("part")), expected)
 
 
 def test_a_much_repeated_answer_is_numbered_across_blocks(spark, crowded, monkeypatch):

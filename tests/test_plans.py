@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from lessonlens.models.tracing import knowledge_tracing
 from lessonlens.operators.sequences import in_sequence
+from lessonlens.operators.skew import join_lookup
 from lessonlens.plans import increments, rebuilds
+from lessonlens.plans.control import lineage
 from lessonlens.reports import learners
 from lessonlens.sources.inputs import read_inputs
 from lessonlens.sources.json_lines import parse_lines
 from lessonlens.sources.schemas import MATH_QUESTION_INSIGHTS
 from lessonlens.sources.scratch import materialize
 from lessonlens.summaries.prompts import lesson_summary_prompts
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, at, rows
 
 
 @pytest.fixture
@@ -59,6 +61,14 @@ def test_top_lists_are_trimmed_before_their_shuffle(spark, small_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(rebuilds.most_recent_groups(spark, small_dir))
 
 
+@pytest.mark.parametrize("query", [lesson_summary_prompts, rebuilds.spelling_math_lesson_insights])
+def test_lessons_and_their_weak_items_share_a_scan(spark, small_dir, plan_of, query):
+    plan = plan_of(query(spark, small_dir))
+    scanned = re.findall(r"(\w+)\.parquet\]", plan)
+    assert len(scanned) == len(set(scanned)) == 2
+    assert shuffles(plan) == 2 and "row_number(), 6, Partial" in plan
+
+
 def test_a_dictionary_over_the_threshold_is_shuffled_instead(spark, odd_dir, plan_of, setting):
     broadcast = rebuilds.synonym_word_aggregates(spark, odd_dir)
     assert "BroadcastHashJoin" in plan_of(broadcast)
@@ -76,7 +86,7 @@ def test_parsing_and_prompts_stay_in_the_jvm(spark, small_dir, plan_of):
 
 def test_reading_a_table_does_not_shuffle_its_bulk(spark, small_dir, store, plan_of):
     measures = rebuilds.math_question_aggregates(spark, small_dir)
-    insights = measures.withColumnRenamed("headword", "question_id")
+    insights = measures.withColumnRenamed("headword", "question_id").withColumns(lineage(at(0)))
     table = store.table(MATH_QUESTION_INSIGHTS)
     table.upsert(insights)
     table.upsert(insights.where("attempts_total > 5"))
@@ -94,6 +104,15 @@ def test_one_long_sequence_is_shared_among_tasks(spark, seconds):
     assert sum(total for _, _, total in tasks) == sum(range(500_001))
 
 
+def test_copies_of_one_row_are_joined_by_many_tasks(spark, no_broadcast, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    answers = spark.range(0, 600_000, 1, 16).selectExpr("if(id % 3 = 0, id, 7) AS key")
+    lookup = spark.range(1000).toDF("key")
+    joined = join_lookup(answers, lookup, ["key"], "left")
+    sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 600_000 and max(sizes) < 250_000
+
+
 def test_working_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

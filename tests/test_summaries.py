@@ -14,9 +14,10 @@ from lessonlens.sources.inputs import read_inputs
 from lessonlens.sources.schemas import INPUT_SCHEMAS, SYNONYM_LESSON_INSIGHTS
 from lessonlens.summaries import hosted
 from lessonlens.summaries.generation import ModelRequest, Summariser
+from lessonlens.summaries.grounding import find_unasked_words
 from lessonlens.summaries.prompts import lesson_prompts, with_prompts
 from lessonlens.summaries.rules import check_replies
-from tests.support import assert_same_rows, at, frame, rows
+from tests.support import assert_same_rows, at, frame, land, rows, write_inputs
 
 URL = "https://model.invalid/chat"
 REPLY = json.dumps({"choices": [{"message": {"content": "Fine."}}]}).encode()
@@ -108,6 +109,26 @@ def test_summaries_outlast_later_upserts_but_lose_their_version(spark, example_d
     assert stored() == [("Steady work.", "phase1-v1")] * 2 + [(None, "phase1-v1")]
 
 
+def test_only_changed_and_unsummarised_lessons_cost_a_call(spark, any_store, tmp_path):
+    def answers(*user_ids):
+        return [(user_id, 2, 10, "big", True, 500, at(0), at(0)) for user_id in user_ids]
+
+    def summaries_after(minute, model):
+        run_lane(SYNONYM, inputs, any_store, at(minute), Summariser(model, tasks=2))
+        lessons = any_store.table(SYNONYM_LESSON_INSIGHTS).read().orderBy("user_id")
+        return rows(lessons.where("model_version = 'phase1-v1+llm'"), "user_id", "summary_text")
+
+    def blank_for_two_attempts(request):
+        return "" if "Attempts: 2" in request.prompt else "First."
+
+    inputs = read_inputs(spark, write_inputs(tmp_path / "logs", attempts=answers(1, 2, 3, 3)))
+    assert summaries_after(30, blank_for_two_attempts) == [(1, "First."), (2, "First.")]
+    behind_the_mark = (2, 2, 10, "big", False, 500, at(-5), at(35))
+    land(tmp_path / "logs", SYNONYM.log, [behind_the_mark])
+    expected = [(1, "First."), (2, "Second."), (3, "Second.")]
+    assert summaries_after(40, lambda request: "Second.") == expected
+
+
 def test_every_lesson_is_summarised_through_the_hosted_client(spark, example_dir):
     model = hosted.HostedModel(URL, "small", "made-up-key", send=lambda request: REPLY)
     summaries = hosted.generate_summaries(spark, example_dir, Summariser(model, tasks=2))
@@ -174,3 +195,14 @@ def test_replies_that_break_a_rule_are_held_back(spark):
     assert [row[3:] for row in rows(checked.orderBy("reply_id"))] == [
         (any(found), *found, sentences, sentences > 2) for *found, sentences in findings.values()
     ]
+
+
+def test_quoted_words_must_have_been_asked_before_the_reply(spark):
+    asked = [(10, " Big", at(5)), (10, "calm", at(6)), (20, "tall", at(0))]
+    log = [(1, 2, lesson_id, word, True, 1, None, time) for lesson_id, word, time in asked]
+    text = 'They saw "BIG", “calm”, "tall" and "tall," in "a long phrase".'
+    unasked = find_unasked_words(
+        frame(spark, INPUT_SCHEMAS["summary_replies"], [(1, 1, 10, at(5), text, None)]),
+        frame(spark, INPUT_SCHEMAS[SYNONYM.log], log),
+    )
+    assert_same_rows(rows(unasked, "word", "first_received_at"), [("calm", at(6)), ("tall", None)])
