@@ -22,6 +22,7 @@ from lessonlens.session import build_session
 from lessonlens.sources.archive import Archive
 from lessonlens.sources.database import Database
 from lessonlens.sources.inputs import Inputs, read_inputs, stream_logs
+from lessonlens.sources.lakehouse import Lakehouse
 from lessonlens.sources.schemas import JOB_CHECKPOINTS, LANE_TABLES
 from lessonlens.sources.store import ParquetStore, Store
 from lessonlens.streaming import activity, alerts, insights, lessons
@@ -160,7 +161,7 @@ def queries(options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lessonlens", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    folder, anywhere = "folder", "folder or JDBC URL"
+    folder, anywhere = "folder", "folder, JDBC URL or catalog:NAMESPACE"
     instant = {"type": _instant, "help": "ISO time; UTC unless it has an offset"}
     output = {"help": "new folder for the rows, as Parquet"}
 
@@ -239,25 +240,27 @@ def _clock(options: argparse.Namespace) -> datetime:
     return options.clock or datetime.now(timezone.utc)
 
 
-def _open_database(url: str) -> Database:
-    options = {
-        name.removeprefix(JDBC_OPTION_PREFIX).lower(): value
-        for name, value in os.environ.items()
-        if name.startswith(JDBC_OPTION_PREFIX)
-    }
-    return Database(_session(), url, options)
+def _open_tables(location: str) -> Database | Lakehouse | None:
+    """The database or the namespace that ``location`` names; None for a folder."""
+    if location.startswith("catalog:"):
+        return Lakehouse(_session(), location.removeprefix("catalog:"))
+    if location.startswith("jdbc:"):
+        options = {
+            name.removeprefix(JDBC_OPTION_PREFIX).lower(): value
+            for name, value in os.environ.items()
+            if name.startswith(JDBC_OPTION_PREFIX)
+        }
+        return Database(_session(), location, options)
+    return None
 
 
 def _open_inputs(location: str) -> Inputs:
-    if location.startswith("jdbc:"):
-        return _open_database(location).inputs()
-    return read_inputs(_session(), location)
+    tables = _open_tables(location)
+    return tables.inputs() if tables else read_inputs(_session(), location)
 
 
 def _open_store(location: str) -> Store:
-    if location.startswith("jdbc:"):
-        return _open_database(location)
-    return ParquetStore(_session(), location)
+    return _open_tables(location) or ParquetStore(_session(), location)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

@@ -23,7 +23,7 @@ def known(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left-sided join in which null keys match; the keys appear once."""
+    """A join in which null keys match. Only the left side's key columns are kept."""
     aliases = {name: f"_right_{name}" for name in keys}
     matches = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

@@ -26,6 +26,17 @@ def overlay(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     return untouched.unionByName(changed.drop("_layer", "_age"))
 
 
+def upserted(
+    stored: DataFrame, rows: DataFrame, key: Sequence[str], insert_only: Sequence[str]
+) -> DataFrame:
+    """The whole table after an upsert of ``rows``; null keys match."""
+    old = stored.select(*key, F.struct(*stored.columns).alias("_old"))
+    new = rows.select(*key, F.struct(*stored.columns).alias("_new"))
+    first, last = F.coalesce("_old", "_new"), F.coalesce("_new", "_old")
+    values = [(first if name in insert_only else last)[name].alias(name) for name in stored.columns]
+    return join_null_safe(old, new, key, "full").select(values)
+
+
 def keep_stored_columns(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.lanes import LANES, Lane
-from lessonlens.operators.frames import union_all
-from lessonlens.sources.schemas import INPUT_SCHEMAS
+from lessonlens.operators.frames import add_missing_columns, conform, union_all
+from lessonlens.sources.schemas import INPUT_SCHEMAS, TIME, schema
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,10 +17,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 class Inputs:
-    """Access to the input tables; ``table`` returns the DataFrame for a table name.
-
-    ``Inputs(spark.table)`` reads them from the catalog.
-    """
+    """Access to the input tables; ``table`` returns the DataFrame for a table name."""
 
     def __init__(self, table: Callable[[str], DataFrame]):
         self.table = table
@@ -64,6 +61,17 @@ def read_inputs(spark: SparkSession, folder: str) -> Inputs:
     )
 
 
+def conformed_inputs(table: Callable[[str], DataFrame]) -> Inputs:
+    """Tables with schemas of their own, cast to the declared ones.
+
+    A missing ``received_at`` becomes null, since the lane jobs work without it.
+    """
+    optional = schema(received_at=TIME)
+    return Inputs(
+        lambda name: conform(add_missing_columns(table(name), optional), INPUT_SCHEMAS[name])
+    )
+
+
 def stream_logs(spark: SparkSession, folder: str, fixed: Inputs, **options: str) -> Inputs:
     """The answer logs as streams over growing folders, with the other tables from ``fixed``.
 

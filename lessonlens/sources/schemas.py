@@ -29,13 +29,15 @@ def schema(**columns: DataType) -> StructType:
 class TableSpec:
     """A stored table. An upsert writes its ``insert_only`` columns for new keys alone.
 
-    A database that has the table only under its ``former_name`` goes on using that.
+    ``upserted_whole`` says that every upsert touches about all its rows. A database that has the
+    table only under its ``former_name`` goes on using that.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     insert_only: tuple[str, ...] = ()
+    upserted_whole: bool = False
     former_name: str | None = None
 
 
@@ -115,6 +117,7 @@ SYNONYM_LESSON_INSIGHTS = TableSpec(
     ),
     key=("user_id", "lesson_id"),
     insert_only=("course_id", "summary_text"),
+    upserted_whole=True,
 )
 SPELLING_WORD_INSIGHTS = TableSpec(
     "spelling_ai_word_insights",

@@ -5,7 +5,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from lessonlens.operators.frames import conform, empty_frame
-from lessonlens.operators.merge import keep_stored_columns, overlay, updated_rows
+from lessonlens.operators.merge import keep_stored_columns, overlay, updated_rows, upserted
 from lessonlens.sources.commits import Commit, finished_commits, write_commit
 from lessonlens.sources.schemas import TableSpec
 from lessonlens.sources.scratch import scratch_folder
@@ -46,7 +46,8 @@ class _FolderTable:
 
     def has_batch(self, batch: int) -> bool:
         """Whether a write with this batch number has finished, so that a retry can skip it."""
-        return any(commit.tags == _batch_tags(batch) for commit in self._commits())
+        [tag] = _batch_tags(batch)
+        return any(tag in commit.tags for commit in self._commits())
 
     def _commits(self) -> list[Commit]:
         return finished_commits(self.spark, self.folder)
@@ -58,7 +59,10 @@ class _FolderTable:
 
 
 class ParquetTable(_FolderTable):
-    """A table whose writes store only the rows that changed; a key's newest commit wins."""
+    """A table whose writes store only the rows that changed; a key's newest commit wins.
+
+    Where upserts change about all rows, each stores the whole table, so reads skip the older ones.
+    """
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
@@ -67,9 +71,14 @@ class ParquetTable(_FolderTable):
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace the stored rows of each key in ``rows``, recording ``batch`` in the same step."""
-        rows = conform(rows, self.spec.schema)
-        if self.spec.insert_only:
-            rows = keep_stored_columns(rows, self.read(), self.spec.key, self.spec.insert_only)
+        spec = self.spec
+        rows = conform(rows, spec.schema)
+        if spec.upserted_whole:
+            table = upserted(self.read(), rows, spec.key, spec.insert_only)
+            write_commit(table, self.folder, [_WHOLE, *_batch_tags(batch)])
+            return
+        if spec.insert_only:
+            rows = keep_stored_columns(rows, self.read(), spec.key, spec.insert_only)
         self._write_changes(rows, batch)
 
     def update(self, changes: DataFrame) -> None:

@@ -1,5 +1,7 @@
 """Stored tables, in Parquet folders and in a database."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -98,6 +100,19 @@ def test_compaction_keeps_the_rows_and_bounds_the_files_read(spark, store, monke
     assert table.has_batch(0)
 
 
+def test_whole_upserts_store_the_same_rows_in_one_folder(spark, store):
+    in_layers = store.table(SPEC)
+    whole = store.table(replace(SPEC, name="whole_scores", upserted_whole=True))
+    for table in (in_layers, whole):
+        table.upsert(scores(spark, (1, "a", "old", 1), (None, None, None, 2), (3, "a", "old", 3)))
+        table.update(frame(spark, "learner long, word string, score long", [(3, "a", 30)]))
+        changes = [(1, "a", "new", None), (None, None, "new", 20), (4, None, "new", 40)]
+        table.upsert(scores(spark, *changes), batch=2)
+    assert_same_rows(rows(whole.read()), rows(in_layers.read()))
+    assert len({file.rsplit("/", 1)[0] for file in whole.read().inputFiles()}) == 1
+    assert whole.has_batch(2)
+
+
 def test_a_read_is_not_changed_by_later_writes(spark, store):
     table = store.table(SPEC)
     table.upsert(scores(spark, (1, "a", "old", 1)))
