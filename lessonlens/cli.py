@@ -83,7 +83,9 @@ def run(options: argparse.Namespace) -> None:
 def stream(options: argparse.Namespace) -> None:
     """Run a streaming job over the logs that land in a folder."""
     spark = _session()
-    inputs = stream_logs(spark, options.landing, _open_inputs(options.inputs or options.landing))
+    fixed = _open_inputs(options.inputs or options.landing)
+    limits = {"maxBytesPerTrigger": str(options.batch_bytes)} if options.batch_bytes else {}
+    inputs = stream_logs(spark, options.landing, fixed, **limits)
     job = STREAMS[options.job](inputs, ParquetStore(spark, options.store), options.interval)
     job.awaitTermination()
 
@@ -183,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments.add_argument("job", choices=STREAMS)
     arguments.add_argument("--inputs", help="where the dictionary is, if not in --landing")
     arguments.add_argument("--interval", help="keep running, as in '5 minutes'")
+    arguments.add_argument("--batch-bytes", type=int, help="work off a backlog in such batches")
 
     add(ingest, inputs=anywhere, store=folder)
 

@@ -46,9 +46,9 @@ def answer_features(log: DataFrame) -> DataFrame:
         "moments",
     )
     rows = join_lookup(moments, _daily_chances(moments), ["question_id", "day"])
-    crowded, part = crowded_keys(moments, ["user_id"]), None
-    if crowded is not None:
-        rows, part = rows.withColumn("minute", F.when(crowded, time_slot("ts", MINUTE))), "minute"
+    crowded = crowded_keys(moments, ["user_id"])
+    parts = {} if crowded is None else {"minute": F.when(crowded, time_slot("ts", MINUTE))}
+    rows = rows.withColumns(parts)
 
     attempts, chance = F.col("attempts"), F.col("chance")
     evidence = {
@@ -58,7 +58,7 @@ def answer_features(log: DataFrame) -> DataFrame:
     }
     by_time = [F.unix_micros("ts")]
     for scope, keys in _SCOPES.items():
-        traced = with_running(rows, keys, by_time, part=part, sums=evidence, skip_ties=True)
+        traced = with_running(rows, keys, by_time, parts=list(parts), sums=evidence, skip_ties=True)
         features = {
             f"{scope}_form": F.col("surplus") / (F.col("variance") + 1),
             f"{scope}_practice": F.col("tries") / (F.col("tries") + 3),

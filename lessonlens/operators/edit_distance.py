@@ -19,23 +19,27 @@ def near_matches(
     ``i`` need only be sought with at most ``i`` edits before it and the rest after it (Li et al.,
     "Pass-Join", 2011). So a text has a fixed number of join keys, whatever its length.
     """
-    pieces = max_edits + 1
+    pieces, piece, shift = max_edits + 1, F.col("_piece"), F.col("_shift")
+    each_piece = F.explode(F.lit(list(range(pieces))))
 
-    def piece_key(column: str, length: Column, piece: int, shift: int) -> Column:
+    def piece_key(column: str, length: Column, offset: Column | int) -> Column:
         start, end = (F.floor(length * edge / pieces).cast("int") for edge in (piece, piece + 1))
-        return F.xxhash64(length, F.lit(piece), F.substring(column, start + shift + 1, end - start))
-
-    held = [piece_key(other, F.length(other), piece, 0) for piece in range(pieces)]
-    sought = [
-        piece_key(text, F.length(text) - (shift + later_shift), piece, shift)
-        for piece in range(pieces)
-        for shift in range(-piece, piece + 1)
-        for later_shift in range(piece - max_edits, max_edits - piece + 1)
-    ]
-    candidates = spread(left, text).withColumn("_piece", F.explode(F.array(*sought)))
+        content = F.substring(column, start + offset + 1, end - start)
+        return F.xxhash64(length, piece, content).alias("_key")
+
+    held = right.withColumn("_piece", each_piece).select(
+        *right.columns, piece_key(other, F.length(other), 0)
+    )
+    sought = (
+        spread(left, text)
+        .withColumn("_piece", each_piece)
+        .withColumn("_shift", F.explode(F.sequence(-piece, piece)))
+        .withColumn("_later", F.explode(F.sequence(piece - max_edits, max_edits - piece)))
+        .select(*left.columns, piece_key(text, F.length(text) - shift - F.col("_later"), shift))
+    )
     return (
-        candidates.join(right.withColumn("_piece", F.explode(F.array(*held))), "_piece")
-        .drop("_piece")
+        sought.join(held, "_key")
+        .drop("_key")
         .withColumn("distance", F.levenshtein(text, other, max_edits))
         .where(F.col("distance") >= 0)
         .distinct()

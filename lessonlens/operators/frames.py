@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from lessonlens.session import default_settings
+
+# Let adaptive execution size the partitions of cached rows, and so the files written from them.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, with columns matched by name."""
@@ -93,7 +98,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block. Lost partitions are computed again."""
-    rows.persist()
+    with default_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -5,57 +5,60 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lessonlens.operators.frames import known
+
 
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
     *,
-    part: str | None = None,
+    parts: Sequence[str] = (),
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     skip_ties: bool = False,
 ) -> DataFrame:
     """Add to each row sums (0 at first) and maxima (null at first) over the rows before it.
 
-    The column ``part`` cuts the rows of a key into consecutive parts, so it must never fall along
-    ``order``. Each part is a window of its own, and takes over one summary row from the parts
-    before it. Keys whose ``part`` is null stay whole, as all do without one. Keys must not be null.
+    The columns ``parts``, from coarse to fine, cut the rows of a key into consecutive parts, so
+    together they must never fall along ``order``. Each part is a window of its own, and takes over
+    the running values of the parts before it, which are found in the same way from one summary
+    row per part. A key whose parts are null stays whole. Keys must not be null.
 
     With ``skip_ties``, ``order`` is one integer and rows that tie on it do not see each other.
     """
     sums, maxima = sums or {}, maxima or {}
     aggregates = {name: F.sum(value) for name, value in sums.items()}
     aggregates |= {name: F.max(value) for name, value in maxima.items()}
-    if part is None:
-        return _over(rows, _earlier(keys, order, skip_ties), aggregates).fillna(0, list(sums))
-
-    part_keys = [*keys, part]
-    carry = {name: f"_carried_{name}" for name in aggregates}
-    summaries = (
-        rows.where(F.col(part).isNotNull())
-        .groupBy(*part_keys)
-        .agg(*(value.alias(name) for name, value in aggregates.items()))
+    part_keys = [*keys, *parts]
+    earlier = _earlier(part_keys, order, skip_ties)
+    running = {name: value.over(earlier) for name, value in aggregates.items()}
+    within = rows.withColumns(running).fillna(0, list(sums))
+    if not parts:
+        return within
+
+    summaries = known(rows, *parts).groupBy(part_keys)
+    carried = with_running(
+        summaries.agg(*(value.alias(name) for name, value in aggregates.items())),
+        keys,
+        order=parts,
+        parts=parts[:-1],
+        sums={_carried(name): F.col(name) for name in sums},
+        maxima={_carried(name): F.col(name) for name in maxima},
     )
-    across = {carry[name]: F.sum(name) if name in sums else F.max(name) for name in aggregates}
-    carried = _over(summaries, _earlier(keys, [part]), across).drop(*aggregates)
     return (
-        _over(rows, _earlier(part_keys, order, skip_ties), aggregates)
-        .join(carried, part_keys, "left")
-        .fillna(0, [*sums, *(carry[name] for name in sums)])
-        .withColumns({name: F.col(name) + F.col(carry[name]) for name in sums})
-        .withColumns({name: F.greatest(name, carry[name]) for name in maxima})
-        .drop(*carry.values())
+        within.join(carried.drop(*aggregates), part_keys, "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(_carried(name)) for name in sums})
+        .withColumns({name: F.greatest(name, _carried(name)) for name in maxima})
+        .drop(*map(_carried, aggregates))
     )
 
 
-def _earlier(
-    keys: Sequence[str], order: Sequence[str | Column], skip_ties: bool = False
-) -> WindowSpec:
+def _earlier(keys: Sequence[str], order: Sequence[str | Column], skip_ties: bool) -> WindowSpec:
     ordered = Window.partitionBy(*keys).orderBy(*order)
     frame = ordered.rangeBetween if skip_ties else ordered.rowsBetween
     return frame(Window.unboundedPreceding, -1)
 
 
-def _over(rows: DataFrame, window: WindowSpec, aggregates: Mapping[str, Column]) -> DataFrame:
-    return rows.withColumns({name: value.over(window) for name, value in aggregates.items()})
+def _carried(name: str) -> str:
+    return f"_carried_{name}"

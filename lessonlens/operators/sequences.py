@@ -9,6 +9,7 @@ from lessonlens.functions.times import MINUTE, floor_div, time_slot
 from lessonlens.operators.frames import known, spread
 from lessonlens.operators.running import with_running
 from lessonlens.operators.skew import crowded_keys
+from lessonlens.sources.schemas import TIME
 
 # Sorting is quickest with the most varied column first.
 LEARNER_ITEM = ("user_id", "item", "lane")
@@ -36,13 +37,11 @@ def in_sequence(
     answers = known(answers, *keys, order[0], "is_correct").select(*keys, *order)
     crowded = crowded_keys(answers, keys)
     ordinary = answers if crowded is None else answers.where(~crowded)
-    placed = _place(ordinary.withColumn("copies", F.lit(1)), keys, order, None).drop("copies")
+    placed = _place(ordinary.withColumn("copies", F.lit(1)), keys, order, {}).drop("copies")
     if crowded is None:
         return placed
     counted = answers.where(crowded).groupBy(*keys, *order).agg(F.count("*").alias("copies"))
-    # A part that cannot be null needs no filter, so all uses of the counts share one shuffle.
-    cut = counted.withColumn("minute", F.zeroifnull(time_slot(order[0], MINUTE)))
-    first_copies = _place(cut, keys, order, "minute").drop("minute")
+    first_copies = _place(counted, keys, order, _parts(answers, keys, order))
     return placed.unionByName(_every_copy(first_copies, order[0]))
 
 
@@ -51,8 +50,19 @@ def position_block(position: str) -> Column:
     return floor_div(F.col(position), BLOCK_LENGTH)
 
 
+def _parts(answers: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+    """How to cut a crowded key: by the minute, and a bulk load also by the time that orders it."""
+    first, second = order[:2]
+    # A part that cannot be null needs no filter, so all uses of the counts share one shuffle.
+    parts = {"_minute": F.zeroifnull(time_slot(first, MINUTE))}
+    has_second_time = answers.schema[second].dataType == TIME
+    if has_second_time and crowded_keys(answers, [*keys, first]) is not None:
+        parts["_within_instant"] = F.struct(first, time_slot(second, MINUTE))
+    return parts
+
+
 def _place(
-    steps: DataFrame, keys: Sequence[str], order: Sequence[str], part: str | None
+    steps: DataFrame, keys: Sequence[str], order: Sequence[str], parts: dict[str, Column]
 ) -> DataFrame:
     """The history of the first of the ``copies`` that each row stands for."""
     correct, before = F.col("is_correct"), F.col("_before")
@@ -62,12 +72,13 @@ def _place(
         "_last_miss": F.when(~correct, end),
         "previous_time": F.col(order[0]),
     }
-    counted = with_running(steps, keys, order, part=part, sums={"_before": F.col("copies")})
-    traced = with_running(counted, keys, order, part=part, maxima=latest)
+    cut = steps.withColumns(parts)
+    counted = with_running(cut, keys, order, parts=list(parts), sums={"_before": F.col("copies")})
+    traced = with_running(counted, keys, order, parts=list(parts), maxima=latest)
     last_other = F.when(correct, F.col("_last_miss")).otherwise(F.col("_last_hit"))
     return traced.withColumns(
         {"position": before + 1, "streak": before + 1 - F.coalesce(last_other, F.lit(0))}
-    ).drop("_before", "_last_hit", "_last_miss")
+    ).drop("_before", "_last_hit", "_last_miss", *parts)
 
 
 def _every_copy(first_copies: DataFrame, time: str) -> DataFrame:

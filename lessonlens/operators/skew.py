@@ -1,20 +1,18 @@
 """Finding the keys that hold too many rows for one task, and joining on such keys."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessonlens.operators.frames import shuffle_partitions
-from lessonlens.sources.files import folder_bytes
+from lessonlens.sources.files import fits_broadcast
 from lessonlens.sources.scratch import scratch_folder, write_table
 
 CROWDED_ROWS_SETTING = "spark.lessonlens.crowdedKeyRows"
 DEFAULT_CROWDED_ROWS = 100_000
 
 _PROBES_PER_CROWDED_KEY = 100
-_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -47,8 +45,7 @@ def join_lookup(
     spark = rows.sparkSession
     folder = scratch_folder(spark, "lookup")
     lookup = write_table(lookup, folder)
-    is_small = folder_bytes(spark, folder) <= _broadcast_threshold(spark)
-    crowded = None if is_small else crowded_keys(rows, keys)
+    crowded = None if fits_broadcast(spark, folder) else crowded_keys(rows, keys)
     if crowded is None:
         return rows.join(lookup, list(keys), how)
 
@@ -57,9 +54,3 @@ def join_lookup(
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** _BYTE_UNITS.index(unit)

@@ -93,7 +93,7 @@ def add_answers(table: ParquetTable, log: DataFrame, lane: Lane) -> DataFrame:
     """The rows that ``table`` should hold for the keys in ``log`` once those answers are added."""
     key = table.spec.key
     fresh = item_totals(log, lane).withColumn(key[-1], F.col(lane.item).cast("string"))
-    return with_measures(add_stored_totals(fresh, table.read(), key))
+    return with_measures(add_stored_totals(fresh, table.read_for(fresh), key))
 
 
 def merge_batch(table: ParquetTable, log: DataFrame, lane: Lane, batch: int) -> None:

@@ -30,7 +30,7 @@ def daily_run_health(runs: DataFrame) -> DataFrame:
         runs.withColumns({"lane_key": F.struct("lane"), "run_date": utc_date("started_at")}),
         ["lane_key"],
         _RUN_ORDER,
-        part="run_date",
+        parts=["run_date"],
         maxima={"busy_until": F.col("finished_at")},
     )
     status = F.col("status")
@@ -76,7 +76,7 @@ def find_outages(runs: DataFrame, arrivals: DataFrame) -> DataFrame:
         _lane_job_runs(runs).withColumn("run_date", utc_date("started_at")),
         ["job_name"],
         _RUN_ORDER,
-        part="run_date",
+        parts=["run_date"],
         sums={"stretch": succeeded.cast("long")},
     )
     outages = materialize(
@@ -218,5 +218,5 @@ def _reads(runs: DataFrame) -> DataFrame:
     at, is_finish = F.col("at"), F.col("event") == "finished_at"
     latest = {"previous_read_at": F.when(~is_finish, at), "mark": F.when(is_finish, at)}
     dated = events.withColumn("day", utc_date(at))
-    traced = with_running(dated, ["job_name"], [at, is_finish], part="day", maxima=latest)
+    traced = with_running(dated, ["job_name"], [at, is_finish], parts=["day"], maxima=latest)
     return traced.where(~is_finish).select("job_name", at.alias("read_at"), *latest)

@@ -1,8 +1,12 @@
 """Looking at folders on any file system that Spark can read."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
+
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob."""
@@ -11,10 +15,13 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found[index].getPath().toString() for index in range(len(found or ())))
 
 
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files in a folder."""
-    file_system, path = _locate(spark, folder)
-    return file_system.getContentSummary(path).getLength()
+def fits_broadcast(spark: SparkSession, *folders: str) -> bool:
+    """Whether the files in ``folders`` are together small enough for Spark to broadcast."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    located = (_locate(spark, folder) for folder in folders)
+    size = sum(file_system.getContentSummary(path).getLength() for file_system, path in located)
+    return size <= int(number) * 1024 ** _BYTE_UNITS.index(unit)
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

@@ -4,11 +4,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lessonlens.operators.frames import conform, empty_frame
+from lessonlens.operators.frames import conform, empty_frame, join_null_safe
 from lessonlens.operators.merge import keep_stored_columns, overlay, updated_rows, upserted
 from lessonlens.sources.commits import Commit, finished_commits, write_commit
+from lessonlens.sources.files import fits_broadcast
 from lessonlens.sources.schemas import TableSpec
-from lessonlens.sources.scratch import scratch_folder
+from lessonlens.sources.scratch import scratch_folder, write_table
 
 # Once a read would have to combine more commits than this, the table is stored whole again.
 MAX_LIVE_COMMITS = 12
@@ -69,6 +70,22 @@ class ParquetTable(_FolderTable):
         layers = [self._scan(commit) for commit in self._live_commits()]
         return overlay(layers or [self._scan()], self.spec.key)
 
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """At least the current rows whose key occurs in ``batch``, for joining the two.
+
+        Where the table is too large to broadcast but those keys are not, each commit is narrowed
+        to them first. A small batch then scans the table without shuffling it.
+        """
+        key, commits = self.spec.key, self._live_commits()
+        if not commits or fits_broadcast(self.spark, *(commit.path for commit in commits)):
+            return self.read()
+        folder = scratch_folder(self.spark, "keys")
+        keys = write_table(batch.select(*key).distinct(), folder)
+        if not fits_broadcast(self.spark, folder):
+            return self.read()
+        layers = [join_null_safe(self._scan(commit), keys, key, "left_semi") for commit in commits]
+        return overlay(layers, key)
+
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace the stored rows of each key in ``rows``, recording ``batch`` in the same step."""
         spec = self.spec

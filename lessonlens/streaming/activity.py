@@ -119,7 +119,7 @@ def refresh_spelling_visits(
     def write_batch(answers: DataFrame, batch: int) -> None:
         if not table.has_batch(batch):
             spans = activity_spans(answers, key, VISIT_GAP)
-            visits = table.read().join(spans, key, "left_semi").select(spans.columns)
+            visits = table.read_for(answers).join(spans, key, "left_semi").select(spans.columns)
             table.upsert(merge_spans(visits.union(spans), key, VISIT_GAP), batch)
 
     return start_stream(inputs.log(SPELLING), write_batch, store, table.spec.name, interval)

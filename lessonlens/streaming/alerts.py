@@ -53,7 +53,7 @@ def trace_stretches(answers: DataFrame, state: DataFrame) -> DataFrame:
     marked = continued.withColumns(marks)
 
     added = F.zeroifnull("alerts") + F.col("raises").cast("long")
-    counted = with_running(marked, _KEY, ["offset"], part="block", sums={"before": added})
+    counted = with_running(marked, _KEY, ["offset"], parts=["block"], sums={"before": added})
     alert_no = (F.col("before") + added).alias("alert_no")
     return counted.select(*_KEY, "offset", "misses", "raises", alert_no)
 
@@ -74,7 +74,7 @@ def raise_struggle_alerts(
         # The state is written last, so a batch that stopped half-way starts from the same one.
         if state.has_batch(batch):
             return
-        with cached(trace_stretches(answers, state.read())) as stretches:
+        with cached(trace_stretches(answers, state.read_for(answers))) as stretches:
             if not alerts.has_batch(batch):
                 alerts.append(stretches.where("raises").withColumns(times), batch)
             state.upsert(stretches.groupBy(_KEY).agg(*latest), batch)

@@ -77,7 +77,7 @@ def refresh_synonym_lessons(
 
     def write_batch(answers: DataFrame, batch: int) -> None:
         if not table.has_batch(batch):
-            table.upsert(add_to_lessons(answers, inputs.words(), table.read()), batch)
+            table.upsert(add_to_lessons(answers, inputs.words(), table.read_for(answers)), batch)
 
     return start_stream(inputs.log(SYNONYM), write_batch, store, table.spec.name, interval)
 

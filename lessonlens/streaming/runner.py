@@ -1,7 +1,6 @@
 """Starting a streaming job, and backfilling one from the history in the logs."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lessonlens.clocks import APRIL_1, MARCH_1
 from lessonlens.functions.times import periods
 from lessonlens.lanes import Lane
+from lessonlens.session import default_settings
 from lessonlens.sources.inputs import Inputs, read_inputs, stream_logs, table_path
 from lessonlens.sources.store import ParquetStore, scratch_store
 
@@ -40,7 +40,7 @@ def start_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with _state_defaults(changes.sparkSession):
+    with default_settings(store.spark, _state_defaults(store.spark)):
         return writer.start(checkpointLocation=store.path(f"{name}_progress"))
 
 
@@ -65,18 +65,10 @@ def backfill(
     return store
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts; those the caller chose are kept."""
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for a stream to copy from the session as it starts."""
     defaults = dict(STATE_SETTINGS)
     if spark.sparkContext.master.startswith("local"):
         # Every partition opens a state store, and Spark's default of 200 swamps one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return defaults

@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task is tried again, as on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",

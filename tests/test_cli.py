@@ -18,7 +18,7 @@ from lessonlens.sources.schemas import (
 )
 from lessonlens.streaming.activity import SPELLING_VISITS
 from lessonlens.summaries.hosted import KEY_VARIABLE
-from tests.support import at, rows, write_inputs
+from tests.support import at, land, rows, write_inputs
 
 
 def printed_runs(capsys):
@@ -49,6 +49,15 @@ def test_stream_takes_what_has_landed_and_stops(example_dir, store):
     assert store.table(SPELLING_VISITS).read().count() == 2
 
 
+def test_stream_works_off_a_backlog_in_batches(store, tmp_path):
+    for minute in (0, 20, 10):
+        land(tmp_path, SPELLING.log, [(1, 10, "big", True, 1, at(minute), at(30))])
+    folders = ["--landing", str(tmp_path), "--store", store.folder]
+    main(["stream", "spelling-visits", "--batch-bytes", "1", *folders])
+    visits = store.table(SPELLING_VISITS)
+    assert visits.has_batch(2) and rows(visits.read(), "attempts") == [(3,)]
+
+
 def test_ingest_loads_the_lines(store, tmp_path):
     folder = write_inputs(tmp_path / "inputs", attempt_lines=[(1, "math", "{}", at(0))])
     main(["ingest", "--inputs", folder, "--store", store.folder])

@@ -4,6 +4,7 @@ import pytest
 
 from lessonlens.catalog import named_queries
 from lessonlens.definitions import sql_definition
+from lessonlens.sources import store
 from tests.support import assert_same_rows, duck, rows
 
 QUERIES = named_queries()
@@ -24,6 +25,12 @@ ON_LOOKUPS = [
     "rapid_guessing",
     "item_difficulty",
 ]
+ON_STORED_STATE = [
+    "late_attempt_repair",
+    "streaming_lesson_insights",
+    "streaming_lesson_visits",
+    "streaming_struggle_alerts",
+]
 
 
 def compare(spark, name, folder):
@@ -55,6 +62,12 @@ def test_salting_crowded_keys_changes_nothing(spark, odd_dir, crowded, no_broadc
     assert compare(spark, name, odd_dir)
 
 
+@pytest.mark.parametrize("name", ON_STORED_STATE)
+def test_narrowing_stored_state_to_a_batch_changes_nothing(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(store, "fits_broadcast", lambda spark, folder, *more: "/keys-" in folder)
+    assert compare(spark, name, odd_dir)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "generate_summaries"])
 def test_empty_tables(spark, empty_dir, name):
     if name in DEFINED:

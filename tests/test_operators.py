@@ -43,16 +43,19 @@ def test_a_key_with_a_third_of_a_large_log_is_crowded_by_default(spark):
     assert rows(keys.where(crowded_keys(keys, ["key"])).distinct()) == [(-1,)]
 
 
-@pytest.mark.parametrize("part", [None, "time div 7", "if(key = 0, time div 3, NULL)"])
-def test_running_values_do_not_depend_on_the_parts(spark, part):
+@pytest.mark.parametrize(
+    "cuts", [[], ["time div 7"], ["if(key = 0, time div 3, NULL)"], ["time div 10", "time % 10"]]
+)
+def test_running_values_do_not_depend_on_the_parts(spark, cuts):
+    parts = {f"part_{level}": F.expr(cut) for level, cut in enumerate(cuts)}
     chance = random.Random(3)
     values = [(n % 3, chance.randrange(40), chance.choice([None, -4, 1, n])) for n in range(150)]
     events = frame(spark, "key long, time long, value long", values)
     traced = running.with_running(
-        events.withColumn("part", F.expr(part or "NULL")),
+        events.withColumns(parts),
         ["key"],
         ["time"],
-        part=part and "part",
+        parts=list(parts),
         sums={"total": F.col("value")},
         maxima={"peak": F.col("value")},
         skip_ties=True,
@@ -61,7 +64,7 @@ def test_running_values_do_not_depend_on_the_parts(spark, part):
     for key, time, value in values:
         earlier = [v for k, t, v in values if k == key and t < time and v is not None]
         expected.append((key, time, value, sum(earlier), max(earlier, default=None)))
-    assert_same_rows(rows(traced.drop("part")), expected)
+    assert_same_rows(rows(traced.drop(*parts)), expected)
 
 
 def test_a_much_repeated_answer_is_numbered_across_blocks(spark, crowded, monkeypatch):

@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lessonlens.lanes import MATH
 from lessonlens.models.tracing import knowledge_tracing
-from lessonlens.operators.sequences import in_sequence
+from lessonlens.operators.aggregates import item_measures
+from lessonlens.operators.sequences import ANSWER_ORDER, in_sequence
 from lessonlens.operators.skew import join_lookup
 from lessonlens.plans import increments, rebuilds
 from lessonlens.plans.control import lineage
@@ -93,12 +95,29 @@ def test_reading_a_table_does_not_shuffle_its_bulk(spark, small_dir, store, plan
     assert shuffles(plan_of(table.read())) == 0
 
 
-@pytest.mark.parametrize("seconds", ["id", "0"], ids=["distinct answers", "one answer repeated"])
-def test_one_long_sequence_is_shared_among_tasks(spark, seconds):
-    answers = spark.range(500_000).selectExpr(
-        "1 AS key", f"timestamp_seconds({seconds}) AS ts", "true AS is_correct"
-    )
-    placed = in_sequence(answers, ["key"]).withColumn("task", F.spark_partition_id())
+def test_a_small_batch_takes_only_its_own_keys_from_a_large_table(spark, small_dir, store, setting):
+    log = read_inputs(spark, small_dir).log(MATH)
+    few = log.where("user_id IS NULL OR lesson_id IS NULL")
+    table = store.table(increments.MATH_LIFETIME_INSIGHTS)
+    setting("spark.sql.autoBroadcastJoinThreshold", "8k")
+    for batch, answers in enumerate([log, few, few]):
+        increments.merge_batch(table, answers, MATH, batch)
+
+    keys = item_measures(few, MATH).withColumnRenamed("headword", "question_id")
+    assert 0 < table.read_for(keys).count() == keys.count()
+    rebuilt = item_measures(log.union(few).union(few), MATH)
+    assert_same_rows(rows(table.read(), *keys.columns), rows(rebuilt))
+
+
+@pytest.mark.parametrize(
+    "seconds, order",
+    [("id", ANSWER_ORDER), ("0", ANSWER_ORDER), ("id", ("received_at", *ANSWER_ORDER))],
+    ids=["distinct answers", "one answer repeated", "one bulk load"],
+)
+def test_one_long_sequence_is_shared_among_tasks(spark, seconds, order):
+    times = (f"timestamp_seconds({seconds}) AS ts", "timestamp_seconds(0) AS received_at")
+    answers = spark.range(500_000).selectExpr("1 AS key", *times, "true AS is_correct")
+    placed = in_sequence(answers, ["key"], order).withColumn("task", F.spark_partition_id())
     tasks = rows(placed.groupBy("task").agg(F.count("*"), F.sum("position")))
     assert max(count for _, count, _ in tasks) < 150_000
     assert sum(total for _, _, total in tasks) == sum(range(500_001))

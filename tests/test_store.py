@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from lessonlens.sources import store as store_module
@@ -69,6 +70,18 @@ def test_a_failed_write_changes_nothing_and_blocks_nothing(spark, any_store):
     assert rows(table.read()) == [(1, None, "old", 5)]
 
 
+def test_a_task_that_dies_while_writing_stores_its_rows_once(spark, any_store):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    wanted = spark.range(0, 50, 1, 2).selectExpr("id learner", "'a' word", "'' origin", "id score")
+    table = any_store.table(SPEC)
+    table.upsert(wanted.mapInArrow(die_on_first_attempt, wanted.schema))
+    assert_same_rows(rows(table.read()), rows(wanted))
+
+
 def test_rows_that_lack_a_column_are_refused(spark, any_store):
     with pytest.raises(AnalysisException, match="score"):
         any_store.table(SPEC).upsert(scores(spark, (1, "a", "old", 1)).drop("score"))
