@@ -65,7 +65,7 @@ def _rows(name: str) -> Column:
 
 def _banded(rows: DataFrame, keys: Sequence[str], value: str, band: Column) -> DataFrame:
     # For a band that could be null, a join would add a filter that computes it a second time.
-    return known(rows, *keys, value).withColumn("_band", F.coalesce(band, F.lit(0)))
+    return known(rows, *keys, value).select(*keys, value, F.zeroifnull(band).alias("_band"))
 
 
 def _rank_bands(bands: DataFrame, keys: Sequence[str]) -> DataFrame:

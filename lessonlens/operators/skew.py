@@ -14,6 +14,9 @@ DEFAULT_CROWDED_ROWS = 100_000
 
 _PROBES_PER_CROWDED_KEY = 100
 
+# Salts are hashed to tasks, so with only one per task some tasks would get several and others none.
+_SALTS_PER_TASK = 4
+
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for keys with too many rows for one task; None if there are none.
@@ -40,7 +43,8 @@ def join_lookup(
 
     The lookup table is written out first, so that its size is known. Spark broadcasts it if that
     is under the session's threshold. Otherwise the join is salted: the rows of a crowded key are
-    dealt over all tasks, and each task gets a copy of what they look up.
+    dealt over all tasks, and each task gets a copy of what they look up. The salt reads every
+    column of ``rows``, so select those that are needed first.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "lookup")
@@ -49,8 +53,9 @@ def join_lookup(
     if crowded is None:
         return rows.join(lookup, list(keys), how)
 
-    # Unlike a random number, the input partition gives a row the same salt when a task is retried.
-    salts = F.when(crowded, shuffle_partitions(spark)).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    # The input partition tells copies apart. Unlike a random number, it is the same on a retry.
+    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    salts = F.when(crowded, _SALTS_PER_TASK * shuffle_partitions(spark)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(lot, salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

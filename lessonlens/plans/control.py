@@ -59,12 +59,12 @@ def recorded_run(
 
     The block sets the counters on the yielded run. Its errors are raised again. A retry may pass
     the ``job_run_id`` of the run that it repeats. A record's ``id`` is the time of its creation in
-    nanoseconds; counting on from the last one would give lanes that start together the same id.
+    microseconds; counting on from the last one would give lanes that start together the same id.
     """
     began = time.monotonic()
     records = store.table(JOB_RUNS)
     run = Run(
-        id=time.time_ns(),
+        id=time.time_ns() // 1000,
         job_name=job_name,
         job_run_id=job_run_id or str(uuid4()),
         started_at=clock,

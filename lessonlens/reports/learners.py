@@ -231,7 +231,7 @@ def practice_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def guessing_rates(answers: DataFrame, speedup: int = 5) -> DataFrame:
     """Per lane and learner, the answers over ``speedup`` times faster than the item's median."""
     item = ["lane", "item"]
-    timed = answers.where(F.col("response_ms") > 0)
+    timed = answers.select(*item, "user_id", "is_correct", "response_ms").where("response_ms > 0")
     typical = medians(timed, item, "response_ms", magnitude_band("response_ms"))
     rapid = F.coalesce(
         F.try_multiply("response_ms", F.lit(speedup)) < F.col("lower_median"), F.lit(False)

@@ -1,7 +1,7 @@
 """Tables in Spark's catalog as the source of the logs and the store of the insights.
 
 Logs can be in any format. The insights need one that supports ``MERGE INTO``, such as Delta Lake
-or Apache Iceberg, which then also looks after concurrent writers, compaction and old files.
+or Apache Iceberg, which then also looks after conflicting writers, compaction and old files.
 """
 
 from collections.abc import Iterable

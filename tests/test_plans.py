@@ -123,9 +123,12 @@ def test_one_long_sequence_is_shared_among_tasks(spark, seconds, order):
     assert sum(total for _, _, total in tasks) == sum(range(500_001))
 
 
-def test_copies_of_one_row_are_joined_by_many_tasks(spark, no_broadcast, setting):
+@pytest.mark.parametrize("splits, value", [(16, "0"), (1, "id")], ids=["copies", "one split"])
+def test_a_crowded_key_is_joined_by_many_tasks(spark, no_broadcast, setting, splits, value):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    answers = spark.range(0, 600_000, 1, 16).selectExpr("if(id % 3 = 0, id, 7) AS key")
+    answers = spark.range(0, 600_000, 1, splits).selectExpr(
+        "if(id % 3 = 0, id, 7) AS key", f"{value} AS value"
+    )
     lookup = spark.range(1000).toDF("key")
     joined = join_lookup(answers, lookup, ["key"], "left")
     sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
