@@ -1,5 +1,8 @@
 """Every query that has a SQL definition returns exactly what that definition states."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from lessonlens.catalog import named_queries
@@ -42,14 +45,35 @@ def compare(spark, name, folder):
     return expected
 
 
+@cache
+def compare_side_by_side(spark, names, folder):
+    """Small queries leave most cores idle. Streams stay out, as starting one changes settings."""
+    batch_names = [name for name in names if name in DEFINED and not name.startswith("streaming")]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, spark, name, folder) for name in batch_names}
+
+
+@pytest.fixture
+def compared(request, spark):
+    """Like ``compare``, but the first case of a test computes all its selected cases at once."""
+    cases = [item for item in request.session.items if item.function is request.function]
+    names = tuple(case.callspec.params["name"] for case in cases)
+
+    def result(name, folder):
+        finished = compare_side_by_side(spark, names, folder)
+        return finished[name].result() if name in finished else compare(spark, name, folder)
+
+    return result
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_odd_rows(spark, odd_dir, name):
-    assert compare(spark, name, odd_dir)
+def test_odd_rows(compared, odd_dir, name):
+    assert compared(name, odd_dir)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_sample_data(spark, small_dir, name):
-    assert compare(spark, name, small_dir)
+def test_sample_data(compared, small_dir, name):
+    assert compared(name, small_dir)
 
 
 @pytest.mark.parametrize("name", ON_SEQUENCES)
@@ -69,8 +93,8 @@ def test_narrowing_stored_state_to_a_batch_changes_nothing(spark, odd_dir, monke
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "generate_summaries"])
-def test_empty_tables(spark, empty_dir, name):
+def test_empty_tables(spark, compared, empty_dir, name):
     if name in DEFINED:
-        compare(spark, name, empty_dir)
+        compared(name, empty_dir)
     else:
         assert QUERIES[name](spark, empty_dir).isEmpty()
