@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from lessonlens.llm import bpe
 from lessonlens.llm.exact_dedup import exact_duplicates, sha256
 from lessonlens.llm.html_text import extract_main_text
+from lessonlens.llm.jaccard_join import similar_documents
 from lessonlens.llm.language import identify_languages, learn_profiles
+from lessonlens.llm.licenses import scan_licenses
 from lessonlens.llm.mixing import mix_sources
+from lessonlens.llm.prefix_forest import nearest_neighbours
+from lessonlens.llm.repeated_passages import remove_repeated_passages
 from lessonlens.llm.tables import read_table
+from lessonlens.llm.texts import single_spaced, text_or_empty
 from lessonlens.operators.frames import use_all_cores
 
 # Sources are made as even as they can be while none is read more than this many times.
@@ -29,6 +34,30 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share 85% of their four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return similar_documents(docs, shingle_words=4, threshold=0.85)
+
+
+def unrepeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 20 words, and a digest of those it keeps."""
+    cleaned = remove_repeated_passages(_documents(spark, data_dir), window=20)
+    kept_words = F.trim(single_spaced(text_or_empty()))
+    return cleaned.select("doc_id", "n_words", "n_removed", sha256(kept_words).alias("kept_sha256"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license texts and notices in each document, with their coverage and spans."""
+    return scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.size("matches").cast("long").alias("n_matches"),
+        F.array_join("licenses", ",").alias("licenses"),
+        F.array_max("matches.coverage").alias("best_coverage"),
+        "matches",
+    )
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many words as the documents have, drawn so that the sources weigh more alike."""
     return mix_sources(read_table(spark, data_dir, "documents"), max_epochs=MAX_EPOCHS)
@@ -54,6 +83,12 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.withColumnRenamed("digest", "text_sha256")
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, for the queries whose id is a multiple of 20."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(rows.where(F.col("vec_id") % 20 == 0), rows, k=20)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by profiles that never saw the quarter marked ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,7 +41,7 @@ def word_count(text: Column) -> Column:
 def map_slices(
     kernel: Callable[[pa.Array], pa.Array],
     values: Column,
-    returns: str,
+    returns: str | pa.DataType,
     *,
     limit: int,
     sizes: Column | None = None,
@@ -58,6 +59,7 @@ def map_slices(
             for part in slices(weights.to_numpy(), limit):
                 yield kernel(items[part])
 
+    returns = returns if isinstance(returns, str) else from_arrow_type(returns)
     fields = [values.alias("value")] + ([] if sizes is None else [sizes.alias("size")])
     # The mark keeps the optimizer from copying the call into filters, which would run it twice.
     return F.arrow_udf(run, returns).asNondeterministic()(F.struct(*fields))
