@@ -5,6 +5,7 @@ import inspect
 import json
 import os
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from dataclasses import asdict
 from datetime import date, datetime, time, timezone
 
@@ -12,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.catalog import Query, named_queries
-from lessonlens.lanes import LANES
+from lessonlens.lanes import LANES, SYNONYM
 from lessonlens.plans.control import MODEL_VERSION
+from lessonlens.plans.dictionary_repair import repair_words
+from lessonlens.plans.erasure import erase_learners
 from lessonlens.plans.increments import advance_marks
-from lessonlens.plans.lane_jobs import run_lanes
+from lessonlens.plans.lane_jobs import run_lanes, run_lanes_together
 from lessonlens.plans.loading import LOADED_LOGS, QUARANTINE, load_lines
 from lessonlens.plans.migration import migrate_run_logs, read_run_logs
 from lessonlens.session import build_session
@@ -76,7 +79,9 @@ def run(options: argparse.Namespace) -> None:
     lanes = [lane for lane in LANES if not options.lane or lane.name in options.lane]
     summariser = Summariser(model) if model else None
     inputs, store = _open_inputs(options.inputs), _open_store(options.store)
-    for record in run_lanes(inputs, store, options.clock, summariser, lanes, options.model_version):
+    job = (inputs, store, options.clock, summariser, lanes, options.model_version)
+    records = map(Future.result, run_lanes_together(*job)) if options.together else run_lanes(*job)
+    for record in records:
         print(json.dumps(asdict(record), default=str))
 
 
@@ -120,6 +125,21 @@ def advance(options: argparse.Namespace) -> None:
     advance_marks(_open_inputs(options.inputs), checkpoints, _clock(options))
 
 
+def erase(options: argparse.Namespace) -> None:
+    """Erase learners from the lanes' tables for good, and print the old folders left to remove."""
+    requests = _session().read.parquet(options.learners)
+    for folder in erase_learners(_open_store(options.store), requests, _clock(options)):
+        print(folder)
+
+
+def revise_words(options: argparse.Namespace) -> None:
+    """Carry a revised dictionary into the lifetime word insights that a stream keeps."""
+    inputs, former = _open_inputs(options.inputs), _open_inputs(options.former_inputs)
+    table = ParquetStore(_session(), options.store).table(insights.LIVE_SYNONYM_WORDS)
+    repairs = repair_words(table, inputs.log(SYNONYM), former.words(), inputs.words())
+    _deliver(repairs, options.output)
+
+
 def migrate(options: argparse.Namespace) -> None:
     """Write the old and the current run log as one table with all their columns."""
     migrate_run_logs(read_run_logs(_session(), options.inputs), options.output, _clock(options))
@@ -172,12 +192,13 @@ def _parser() -> argparse.ArgumentParser:
         arguments = commands.add_parser(name, help=purpose, description=purpose)
         arguments.set_defaults(command=command)
         for option, kind in locations.items():
-            arguments.add_argument(f"--{option}", required=True, help=kind)
+            arguments.add_argument(f"--{option.replace('_', '-')}", required=True, help=kind)
         return arguments
 
     arguments = add(run, inputs=anywhere, store=anywhere)
     arguments.add_argument("--lane", action="append", choices=[lane.name for lane in LANES])
     arguments.add_argument("--clock", **instant)
+    arguments.add_argument("--together", action="store_true", help="start the lanes at once")
     arguments.add_argument("--summaries", action="store_true", help="also summarise the lessons")
     arguments.add_argument("--model-version", default=MODEL_VERSION)
 
@@ -198,6 +219,9 @@ def _parser() -> argparse.ArgumentParser:
     arguments.add_argument("--model-version", default=MODEL_VERSION)
 
     add(advance, inputs=anywhere, store=anywhere).add_argument("--clock", **instant)
+    add(erase, learners="Parquet with user_id", store=anywhere).add_argument("--clock", **instant)
+    arguments = add(revise_words, inputs=anywhere, former_inputs=anywhere, store=folder)
+    arguments.add_argument("--output", **output)
     add(migrate, inputs=folder, output=folder).add_argument("--clock", **instant)
     add(compact, store=folder).add_argument("table", choices=KEYED_TABLES)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessonlens.operators.frames import shuffle_partitions
-from lessonlens.sources.files import fits_broadcast
+from lessonlens.sources.files import broadcast_limit, fits_broadcast
 from lessonlens.sources.scratch import scratch_folder, write_table
 
 CROWDED_ROWS_SETTING = "spark.lessonlens.crowdedKeyRows"
@@ -16,6 +16,7 @@ _PROBES_PER_CROWDED_KEY = 100
 
 # Salts are hashed to tasks, so with only one per task some tasks would get several and others none.
 _SALTS_PER_TASK = 4
+_STREAM_SALTS = 32
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -37,25 +38,53 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
-    """An ``inner`` or ``left`` join of many rows, perhaps most with one key, to few per key.
+    """Join many rows, perhaps most with one key, to few per key that also meet ``condition``.
 
-    The lookup table is written out first, so that its size is known. Spark broadcasts it if that
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Unless Spark already knows the
+    lookup table to be small, it is written out first to learn its size. Spark broadcasts it if that
     is under the session's threshold. Otherwise the join is salted: the rows of a crowded key are
     dealt over all tasks, and each task gets a copy of what they look up. The salt reads every
     column of ``rows``, so select those that are needed first.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "lookup")
-    lookup = write_table(lookup, folder)
-    crowded = None if fits_broadcast(spark, folder) else crowded_keys(rows, keys)
+    if _planned_bytes(lookup) <= broadcast_limit(spark):
+        return _join(rows, lookup, keys, how, condition)
+    if rows.isStreaming:
+        # A stream cannot be sampled, so all its keys are salted, by their rows' content alone.
+        crowded, lot = F.lit(True), F.xxhash64(*rows.columns)
+    else:
+        folder = scratch_folder(spark, "lookup")
+        lookup = write_table(lookup, folder)
+        crowded = None if fits_broadcast(spark, folder) else crowded_keys(rows, keys)
+        # The input partition tells copies apart. Unlike a random number, it is the same on a retry.
+        lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
     if crowded is None:
-        return rows.join(lookup, list(keys), how)
+        return _join(rows, lookup, keys, how, condition)
 
-    # The input partition tells copies apart. Unlike a random number, it is the same on a retry.
-    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salts = F.when(crowded, _SALTS_PER_TASK * shuffle_partitions(spark)).otherwise(1)
+    most = _STREAM_SALTS if rows.isStreaming else _SALTS_PER_TASK * shuffle_partitions(spark)
+    salts = F.when(crowded, most).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(lot, salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return _join(salted, copies, [*keys, "_salt"], how, condition).drop("_salt")
+
+
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: Column | None
+) -> DataFrame:
+    if condition is None:
+        return rows.join(lookup, list(keys), how)
+    aliases = {name: f"_lookup_{name}" for name in keys}
+    equal = [F.col(name) == F.col(alias) for name, alias in aliases.items()]
+    joined = rows.join(lookup.withColumnsRenamed(aliases), [*equal, condition], how)
+    return joined.drop(*aliases.values())
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    """The size by which the planner decides whether to broadcast ``rows``."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -6,12 +6,12 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 from uuid import uuid4
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessonlens.functions.times import instant
-from lessonlens.operators.frames import single_row
 from lessonlens.sources.schemas import JOB_CHECKPOINTS, JOB_RUNS
 from lessonlens.sources.store import Store
 
@@ -20,7 +20,16 @@ MODEL_VERSION = "phase1-v1"
 
 STARTED, SUCCESS, FAILED = "STARTED", "SUCCESS", "FAILED"
 
-COUNTERS = ("processed_attempts", "processed_users", "processed_lessons", "rows_submitted")
+COUNTERS = (
+    "processed_attempts",
+    "processed_users",
+    "processed_lessons",
+    "rows_submitted",
+    "lesson_rows_submitted",
+)
+
+# A stack trace can outgrow a database's text column, so a record keeps this much of its error.
+_ERROR_CHARS = 16_000
 
 
 @dataclass
@@ -40,6 +49,7 @@ class Run:
     processed_users: int | None = None
     processed_lessons: int | None = None
     rows_submitted: int | None = None
+    lesson_rows_submitted: int | None = None
 
 
 def lineage(clock: datetime, model_version: str = MODEL_VERSION) -> dict[str, Column]:
@@ -59,12 +69,12 @@ def recorded_run(
 
     The block sets the counters on the yielded run. Its errors are raised again. A retry may pass
     the ``job_run_id`` of the run that it repeats. A record's ``id`` is the time of its creation in
-    microseconds; counting on from the last one would give lanes that start together the same id.
+    microseconds and three digits for the job, so that lanes that start together get different ids.
     """
     began = time.monotonic()
     records = store.table(JOB_RUNS)
     run = Run(
-        id=time.time_ns() // 1000,
+        id=time.time_ns() // 1000 * 1000 + crc32(job_name.encode()) % 1000,
         job_name=job_name,
         job_run_id=job_run_id or str(uuid4()),
         started_at=clock,
@@ -72,8 +82,7 @@ def recorded_run(
     )
 
     def record(state: Run) -> None:
-        values = {**asdict(state), "lane": job_name}
-        records.upsert(single_row(store.spark, JOB_RUNS.schema, values))
+        records.put({**asdict(state), "lane": job_name})
 
     def now() -> datetime:
         return clock + timedelta(seconds=time.monotonic() - began)
@@ -82,8 +91,8 @@ def recorded_run(
     try:
         yield run
     except Exception as error:
-        zeros = dict.fromkeys(COUNTERS, 0)
-        record(replace(run, status=FAILED, finished_at=now(), error_message=str(error), **zeros))
+        zeros, message = dict.fromkeys(COUNTERS, 0), str(error)[:_ERROR_CHARS]
+        record(replace(run, status=FAILED, finished_at=now(), error_message=message, **zeros))
         raise
     run.status, run.finished_at = SUCCESS, now()
     record(run)
@@ -123,8 +132,7 @@ def stored_mark(store: Store, job_name: str) -> datetime | None:
 
 def store_mark(store: Store, job_name: str, mark: datetime) -> None:
     """Set a job's mark, leaving those of other jobs."""
-    values = {"job_name": job_name, "last_processed_at": mark}
-    store.table(JOB_CHECKPOINTS).upsert(single_row(store.spark, JOB_CHECKPOINTS.schema, values))
+    store.table(JOB_CHECKPOINTS).put({"job_name": job_name, "last_processed_at": mark})
 
 
 def after_mark(log: DataFrame, mark: datetime | None) -> DataFrame:

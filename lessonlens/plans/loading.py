@@ -45,8 +45,10 @@ def load_lines(lines: DataFrame, store: ParquetStore) -> None:
     nearby_ids = stored_ids.where(F.col("line_id").between(lowest, highest))
     new_lines = use_all_cores(lines).join(nearby_ids, "line_id", "left_anti")
 
-    destination = F.when(F.col("outcome") == ACCEPTED, F.col("lane")).otherwise(QUARANTINE.name)
-    with cached(parse_lines(new_lines)) as parsed:
+    accepted = F.col("outcome") == ACCEPTED
+    destination = F.when(accepted, F.col("lane")).otherwise(QUARANTINE.name)
+    quarantined_payload = F.when(~accepted, F.col("payload"))
+    with cached(parse_lines(new_lines).withColumn("payload", quarantined_payload)) as parsed:
         if parsed.count():
             for name, table in tables.items():
                 table.append(parsed.where(destination == name))

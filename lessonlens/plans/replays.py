@@ -3,19 +3,20 @@
 They show what a schedule would have stored, without touching the tables that are in use.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lessonlens.clocks import APRIL_1, APRIL_15, MAY_1, MONTHLY_RUNS
+from lessonlens.clocks import APRIL_1, APRIL_15, APRIL_25, MAY_1, MONTHLY_RUNS
 from lessonlens.lanes import MATH, SPELLING, SYNONYM, Lane
+from lessonlens.operators.aggregates import lesson_measures
 from lessonlens.operators.frames import add_missing_columns, union_all
 from lessonlens.plans.control import lineage, run_report, stored_mark
-from lessonlens.plans.lane_jobs import run_lane, run_lanes, upsert_lessons
-from lessonlens.sources.inputs import read_inputs
+from lessonlens.plans.lane_jobs import run_lane, run_lanes, run_lanes_together, upsert_lessons
+from lessonlens.sources.inputs import Inputs, read_inputs
 from lessonlens.sources.schemas import (
     JOB_CHECKPOINTS,
     JOB_RUNS,
@@ -90,12 +91,49 @@ def run_all_lanes(spark: SparkSession, data_dir: str, clock: datetime = MAY_1) -
     answers, learners and lessons after its mark, the groups that it submitted to its item table,
     and the mark before and after.
     """
-    inputs, store = read_inputs(spark, data_dir), scratch_store(spark, "lanes")
-    store.table(JOB_CHECKPOINTS).upsert(inputs.table("job_checkpoints"))
-    store.table(JOB_RUNS).upsert(add_missing_columns(inputs.table("job_runs"), JOB_RUNS.schema))
+    inputs = read_inputs(spark, data_dir)
+    store = _resumed_store(spark, inputs)
     return run_report(store, run_lanes(inputs, store, clock))
 
 
+def concurrent_lane_runs(
+    spark: SparkSession, data_dir: str, clocks: Clocks = (APRIL_25, MAY_1), failing_start: int = 1
+) -> DataFrame:
+    """A drill for lanes that share a store: start all at once at each clock, and let one fail.
+
+    The store begins with copies of the given marks and run log. At the start with the number
+    ``failing_start``, the spelling job cannot write its insights. One row per start, numbered in
+    ``round_no``, and job, read back from the store: the answers taken, the item and lesson rows
+    submitted, the mark before and after, and the job's ``logged_runs`` so far.
+    """
+    inputs = read_inputs(spark, data_dir)
+    store = _resumed_store(spark, inputs)
+    faulty = _DrillStore(store, locked=SPELLING_WORD_INSIGHTS)
+    marks = []
+    for number, clock in enumerate(clocks, start=1):
+        target = faulty if number == failing_start else store
+        for outcome in run_lanes_together(inputs.as_of(clock), target, clock):
+            with suppress(_TableLocked):
+                outcome.result()
+        start = {"round_no": F.lit(number), "started_at": F.lit(clock)}
+        marks.append(store.table(JOB_CHECKPOINTS).read().withColumns(start))
+
+    # Copied records have no job name, and so come before those of this drill.
+    so_far = F.count("*").over(Window.partitionBy("lane").orderBy("job_name", "id"))
+    records = store.table(JOB_RUNS).read().withColumn("logged_runs", so_far)
+    return records.join(union_all(marks), ["job_name", "started_at"]).select(
+        "round_no",
+        "job_name",
+        "status",
+        F.col("processed_attempts").alias("attempts_taken"),
+        "rows_submitted",
+        "lesson_rows_submitted",
+        "mark_before",
+        F.col("last_processed_at").alias("mark_after"),
+        "logged_runs",
+    )
+
+
 def update_lesson_summaries(
     spark: SparkSession, data_dir: str, clocks: Clocks = MONTHLY_RUNS
 ) -> DataFrame:
@@ -109,7 +147,8 @@ def update_lesson_summaries(
     waiting = inputs.table("summary_replies")
     for clock in clocks:
         stamp = {**lineage(clock), "job_run_id": F.lit(None)}
-        upsert_lessons(inputs.as_of(clock).log(SYNONYM), store, stamp)
+        measures = lesson_measures(inputs.as_of(clock).log(SYNONYM), SYNONYM.lesson_keys)
+        upsert_lessons(measures, store, stamp)
         is_due = F.col("replied_at") <= F.lit(clock)
         store_summaries(store, latest_summaries(waiting.where(is_due)), clock)
         waiting = waiting.where(~is_due)
@@ -132,8 +171,8 @@ def lane_restart_after_failure(
     inputs, store = read_inputs(spark, data_dir), scratch_store(spark, "drill")
     outcomes = []
     for run_no, clock in enumerate(clocks, start=1):
-        target = _StoreWithLockedMarks(spark, store.folder) if run_no == interrupted_run else store
-        with suppress(_MarksLocked):
+        target = _DrillStore(store, locked=JOB_CHECKPOINTS) if run_no == interrupted_run else store
+        with suppress(_TableLocked):
             run_lane(MATH, inputs.as_of(clock), target, clock)
         stored = store.table(MATH_QUESTION_INSIGHTS).read()
         outcomes.append(
@@ -158,16 +197,32 @@ def lane_restart_after_failure(
     )
 
 
-class _MarksLocked(RuntimeError):
-    """The failure that the recovery drill provokes."""
+def _resumed_store(spark: SparkSession, inputs: Inputs) -> ParquetStore:
+    """A new store with copies of the given marks and run log."""
+    store = scratch_store(spark, "lanes")
+    store.table(JOB_CHECKPOINTS).upsert(inputs.table("job_checkpoints"))
+    store.table(JOB_RUNS).upsert(add_missing_columns(inputs.table("job_runs"), JOB_RUNS.schema))
+    return store
+
 
+class _TableLocked(RuntimeError):
+    """The failure that a drill provokes."""
 
-class _LockedMarks(ParquetTable):
+
+class _LockedTable(ParquetTable):
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        raise _MarksLocked("Recovery drill: stopped before the mark was stored")
+        raise _TableLocked("Drill: stopped before the insights were stored")
+
+    def put(self, row: Mapping[str, object]) -> None:
+        raise _TableLocked("Recovery drill: stopped before the mark was stored")
+
+
+class _DrillStore(ParquetStore):
+    """A view of a store in which one table cannot be written."""
 
+    def __init__(self, store: ParquetStore, locked: TableSpec):
+        super().__init__(store.spark, store.folder)
+        self._locked = locked
 
-class _StoreWithLockedMarks(ParquetStore):
     def table(self, spec: TableSpec) -> ParquetTable:
-        kind = _LockedMarks if spec is JOB_CHECKPOINTS else ParquetTable
-        return kind(self.spark, self.path(spec.name), spec)
+        return _LockedTable(self, spec) if spec is self._locked else super().table(spec)

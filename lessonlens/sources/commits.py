@@ -1,7 +1,8 @@
 """All-or-nothing writes on plain Parquet: each write goes to a new numbered folder.
 
 A folder counts once Spark has put its ``_SUCCESS`` file there, so a write that dies half-way is
-never read. Nothing is overwritten or removed. One job at a time may write to a table.
+never read. Nothing is overwritten. Writers that work at the same time may draw the same number, so
+they must differ in their tags.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,15 @@ class Commit(NamedTuple):
     path: str
     tags: Sequence[str]
 
+    def value(self, name: str) -> str | None:
+        """What follows the dash in the tag ``name-value``; None without such a tag."""
+        return dict(tag.partition("-")[::2] for tag in self.tags).get(name)
+
+
+def commit_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of a table's writes, finished or not, oldest first."""
+    return list_paths(spark, f"{folder}/[0-9]*")
+
 
 def finished_commits(spark: SparkSession, folder: str) -> list[Commit]:
     """The finished writes in a table's folder, oldest first."""
@@ -28,13 +38,14 @@ def finished_commits(spark: SparkSession, folder: str) -> list[Commit]:
 
 def write_commit(
     rows: DataFrame, folder: str, tags: Sequence[str] = (), partition_by: Sequence[str] = ()
-) -> None:
-    """Write ``rows`` under the next number, passing over any that failed writes have left."""
-    taken = list_paths(rows.sparkSession, f"{folder}/[0-9]*")
+) -> str:
+    """Write ``rows`` under the next number that no write has taken, and return the new folder."""
+    taken = commit_folders(rows.sparkSession, folder)
     number = int(_name_parts(taken[-1])[0]) + 1 if taken else 1
-    name = ".".join([f"{number:08d}", *tags])
+    path = ".".join([f"{folder}/{number:08d}", *tags])
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(f"{folder}/{name}", partitionBy=list(partition_by) or None)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+    return path
 
 
 def _name_parts(path: str) -> list[str]:

@@ -1,6 +1,7 @@
 """Looking at folders on any file system that Spark can read."""
 
 import re
+from collections.abc import Collection
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -15,15 +16,45 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found[index].getPath().toString() for index in range(len(found or ())))
 
 
-def fits_broadcast(spark: SparkSession, *folders: str) -> bool:
-    """Whether the files in ``folders`` are together small enough for Spark to broadcast."""
+def total_bytes(spark: SparkSession, *folders: str) -> int:
+    """The size of all files in ``folders``."""
+    located = (_locate(spark, folder) for folder in folders)
+    return sum(file_system.getContentSummary(path).getLength() for file_system, path in located)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts; negative if it broadcasts nothing."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    located = (_locate(spark, folder) for folder in folders)
-    size = sum(file_system.getContentSummary(path).getLength() for file_system, path in located)
-    return size <= int(number) * 1024 ** _BYTE_UNITS.index(unit)
+    return int(number) * 1024 ** _BYTE_UNITS.index(unit)
+
+
+def fits_broadcast(spark: SparkSession, *folders: str) -> bool:
+    """Whether the files in ``folders`` are together small enough for Spark to broadcast."""
+    return total_bytes(spark, *folders) <= broadcast_limit(spark)
+
+
+class OwnFolders:
+    """The folders that this run has made, which are the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[str] = []
+
+    def add(self, folder: str) -> None:
+        """Note a folder that did not exist until this run wrote it."""
+        self._made.append(folder)
+
+    def remove_among(self, unwanted: Collection[str]) -> list[str]:
+        """Remove the own folders that are among the listed paths, and return the other paths."""
+        left = set(unwanted)
+        for file_system, path in (_locate(self._spark, folder) for folder in self._made):
+            listed_as = file_system.makeQualified(path).toString()
+            if listed_as in left and file_system.delete(path, True):
+                left.remove(listed_as)
+        return sorted(left)
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -17,10 +17,31 @@ def table_path(folder: str, name: str) -> str:
 
 
 class Inputs:
-    """Access to the input tables; ``table`` returns the DataFrame for a table name."""
+    """Access to the input tables; ``table`` returns the DataFrame for a table name.
 
-    def __init__(self, table: Callable[[str], DataFrame]):
+    A source that divides its reads by time also gives ``planned_after``; see that method.
+    """
+
+    def __init__(
+        self,
+        table: Callable[[str], DataFrame],
+        planned_after: Callable[[datetime], "Inputs"] | None = None,
+    ):
         self.table = table
+        self._planned_after = planned_after
+
+    def planned_after(self, mark: datetime | None) -> "Inputs":
+        """The same rows, read so that those dated after ``mark`` are spread over the tasks."""
+        return self._planned_after(mark) if self._planned_after and mark else self
+
+    def narrowed(self, column: str, narrow: Callable[[DataFrame], DataFrame]) -> "Inputs":
+        """The inputs with ``narrow`` applied to every table that has ``column``."""
+
+        def table(name: str) -> DataFrame:
+            rows = self.table(name)
+            return narrow(rows) if column in rows.columns else rows
+
+        return Inputs(table, lambda mark: self.planned_after(mark).narrowed(column, narrow))
 
     def words(self) -> DataFrame:
         """The dictionary."""
@@ -44,14 +65,8 @@ class Inputs:
 
     def as_of(self, clock: datetime) -> "Inputs":
         """The inputs as they stood at ``clock``: without the rows that arrived later."""
-
-        def arrived(name: str) -> DataFrame:
-            rows = self.table(name)
-            if "received_at" not in rows.columns:
-                return rows
-            return rows.where(F.col("received_at") <= F.lit(clock))
-
-        return Inputs(arrived)
+        has_arrived = F.col("received_at") <= F.lit(clock)
+        return self.narrowed("received_at", lambda rows: rows.where(has_arrived))
 
 
 def read_inputs(spark: SparkSession, folder: str) -> Inputs:

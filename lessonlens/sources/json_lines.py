@@ -32,6 +32,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The outcome is ``unknown_lane``, ``malformed`` (not exactly one JSON object), ``bad_field``
     (a value of the wrong kind) or ``accepted``. Fields outside the lane's schema are ignored.
+
+    Spark's JSON parser guards itself against over 1,000 levels of nesting, numbers of over 1,000
+    digits and names of over 50,000 characters. Such a line counts as ``malformed`` even if the
+    field would be ignored, and so is kept whole in the quarantine.
     """
     lane, raw = F.col("lane"), F.col("_raw")
     typed = _with_raw_fields(lines).withColumns(

@@ -4,14 +4,14 @@ Logs can be in any format. The insights need one that supports ``MERGE INTO``, s
 or Apache Iceberg, which then also looks after conflicting writers, compaction and old files.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.merge import MergeIntoWriter
 from pyspark.sql.types import StructField, StructType
 
-from lessonlens.operators.frames import conform, known
+from lessonlens.operators.frames import conform, known, single_row
 from lessonlens.sources.inputs import Inputs, conformed_inputs
 from lessonlens.sources.schemas import TableSpec
 
@@ -57,16 +57,27 @@ class LakehouseTable:
         merge = self._update_matches(conform(rows, self.spec.schema), replaced)
         merge.whenNotMatched().insert({name: F.col(f"source.{name}") for name in names}).merge()
 
+    def put(self, row: Mapping[str, object]) -> None:
+        """Insert or replace one row; the table's format looks after writers that meet."""
+        self.upsert(single_row(self.spark, self.spec.schema, row))
+
     def update(self, changes: DataFrame) -> None:
         """Set the columns of ``changes`` on stored rows. Null and unknown keys change nothing."""
         self._update_matches(known(changes, *self.spec.key), changes.columns).merge()
 
+    def delete(self, matching: DataFrame) -> None:
+        """Delete the rows that equal a row of ``matching`` in its columns; null equals nothing."""
+        wanted = known(matching, *matching.columns).distinct()
+        self._merge_on(wanted, matching.columns).whenMatched().delete().merge()
+
     def _update_matches(self, rows: DataFrame, replaced: Iterable[str]) -> MergeIntoWriter:
         key = self.spec.key
-        matches = " AND ".join(f"{self.spec.name}.{name} <=> source.{name}" for name in key)
         values = {name: F.col(f"source.{name}") for name in replaced if name not in key}
-        merge = rows.alias("source").mergeInto(self.name, F.expr(matches))
-        return merge.whenMatched().update(values)
+        return self._merge_on(rows, key).whenMatched().update(values)
+
+    def _merge_on(self, rows: DataFrame, columns: Iterable[str]) -> MergeIntoWriter:
+        matches = " AND ".join(f"{self.spec.name}.{name} <=> source.{name}" for name in columns)
+        return rows.alias("source").mergeInto(self.name, F.expr(matches))
 
 
 def _declare(fields: Iterable[StructField]) -> str:

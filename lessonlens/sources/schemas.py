@@ -76,6 +76,7 @@ _RUN = dict(
     processed_attempts=LONG,
     model_version=TEXT,
 )
+_WORK = dict(rows_submitted=LONG, lesson_rows_submitted=LONG, mark_before=TIME)
 
 INPUT_SCHEMAS = {
     "attempts": schema(**LEARNER_COURSE_LESSON, headword=TEXT, **_OUTCOME),
@@ -137,9 +138,16 @@ JOB_CHECKPOINTS = TableSpec(
 )
 JOB_RUNS = TableSpec(
     "platform_ai_job_runs",
-    schema(id=LONG, job_name=TEXT, **_RUN, rows_submitted=LONG, mark_before=TIME),
+    schema(id=LONG, job_name=TEXT, **_RUN, **_WORK),
     key=("id",),
 )
+# The last usable reply for each lesson and course, with a digest of the prompt that it answers.
+LESSON_REPLIES = TableSpec(
+    "lesson_replies",
+    schema(**LEARNER_COURSE_LESSON, prompt_digest=TEXT, summary_text=TEXT),
+    key=tuple(LEARNER_COURSE_LESSON),
+)
+ERASED_LEARNERS = TableSpec("erased_learners", schema(user_id=LONG, erased_at=TIME), ("user_id",))
 
 LANE_TABLES = (
     SYNONYM_WORD_INSIGHTS,
@@ -148,4 +156,6 @@ LANE_TABLES = (
     MATH_QUESTION_INSIGHTS,
     JOB_CHECKPOINTS,
     JOB_RUNS,
+    LESSON_REPLIES,
+    ERASED_LEARNERS,
 )

@@ -1,20 +1,32 @@
 """Keyed result tables, and their implementation on Parquet folders."""
 
+import math
+from collections.abc import Collection, Mapping, Sequence
+from itertools import chain
 from typing import Protocol
+from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lessonlens.operators.frames import conform, empty_frame, join_null_safe
+from lessonlens.operators.frames import conform, empty_frame, join_null_safe, single_row
 from lessonlens.operators.merge import keep_stored_columns, overlay, updated_rows, upserted
-from lessonlens.sources.commits import Commit, finished_commits, write_commit
-from lessonlens.sources.files import fits_broadcast
-from lessonlens.sources.schemas import TableSpec
+from lessonlens.operators.skew import join_lookup
+from lessonlens.sources.commits import Commit, commit_folders, finished_commits, write_commit
+from lessonlens.sources.files import OwnFolders, fits_broadcast, list_paths, total_bytes
+from lessonlens.sources.schemas import LEARNER_LESSON, TableSpec
 from lessonlens.sources.scratch import scratch_folder, write_table
 
-# Once a read would have to combine more commits than this, the table is stored whole again.
+# Once a read would have to combine more layers than this, the changes are merged into the bulk.
 MAX_LIVE_COMMITS = 12
 
-_WHOLE = "whole"
+PART_BYTES_SETTING = "spark.lessonlens.partBytes"
+DEFAULT_PART_BYTES = 128 << 20
+_MOST_PARTS = 4096
+
+# What a commit holds, unless only changed rows: the whole table, some whole parts, or all rows of
+# the job that wrote it.
+_WHOLE, _MERGED, _WHOLE_JOB = "whole", "merged", "own"
 
 
 class Table(Protocol):
@@ -26,9 +38,15 @@ class Table(Protocol):
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace by key. Null keys match, and a null replaces a stored value."""
 
+    def put(self, row: Mapping[str, object]) -> None:
+        """Insert or replace one row of the job ``job_name``, while other jobs may put theirs."""
+
     def update(self, changes: DataFrame) -> None:
         """Set the columns of ``changes`` on stored rows. Null and unknown keys change nothing."""
 
+    def delete(self, matching: DataFrame) -> None:
+        """Delete the rows that equal a row of ``matching`` in its columns; null equals nothing."""
+
 
 class Store(Protocol):
     """A place that keeps tables."""
@@ -40,50 +58,55 @@ class Store(Protocol):
 
 
 class _FolderTable:
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
-        self.spark = spark
-        self.folder = folder
+    def __init__(self, store: "ParquetStore", spec: TableSpec):
+        self.spark = store.spark
+        self.folder = store.path(spec.name)
         self.spec = spec
+        self._own_folders = store.own_folders
 
     def has_batch(self, batch: int) -> bool:
         """Whether a write with this batch number has finished, so that a retry can skip it."""
         [tag] = _batch_tags(batch)
-        return any(tag in commit.tags for commit in self._commits())
+        return bool(list_paths(self.spark, f"{self.folder}/[0-9]*.{tag}/_SUCCESS"))
 
     def _commits(self) -> list[Commit]:
         return finished_commits(self.spark, self.folder)
 
-    def _scan(self, *commits: Commit) -> DataFrame:
-        if not commits:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return empty_frame(self.spark, self.spec.schema)
-        return self.spark.read.schema(self.spec.schema).parquet(*(c.path for c in commits))
+        return self.spark.read.schema(self.spec.schema).parquet(*folders)
 
 
 class ParquetTable(_FolderTable):
     """A table whose writes store only the rows that changed; a key's newest commit wins.
 
-    Where upserts change about all rows, each stores the whole table, so reads skip the older ones.
+    A table that outgrows ``spark.lessonlens.partBytes`` is partitioned into parts of about that
+    size, by a hash of learner and lesson. A batch reads only the parts that it touches, and only
+    those are rewritten when changes are merged. Where upserts change about all rows, each stores
+    the whole table instead. Apart from ``put``, a table takes one writer at a time.
     """
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
-        layers = [self._scan(commit) for commit in self._live_commits()]
-        return overlay(layers or [self._scan()], self.spec.key)
+        return self._combine(self._layers(self._live_commits()))
 
     def read_for(self, batch: DataFrame) -> DataFrame:
         """At least the current rows whose key occurs in ``batch``, for joining the two.
 
-        Where the table is too large to broadcast but those keys are not, each commit is narrowed
-        to them first. A small batch then scans the table without shuffling it.
+        Of a table that is too large to broadcast, only the parts with those keys are read. If the
+        keys can be broadcast, they narrow these parts further, so that nothing else is shuffled.
         """
         key, commits = self.spec.key, self._live_commits()
-        if not commits or fits_broadcast(self.spark, *(commit.path for commit in commits)):
-            return self.read()
+        parts, folders = _parts(commits), [commit.path for commit in commits]
+        if not commits or parts == 1 and fits_broadcast(self.spark, *folders):
+            return self._combine(self._layers(commits))
         folder = scratch_folder(self.spark, "keys")
         keys = write_table(batch.select(*key).distinct(), folder)
-        if not fits_broadcast(self.spark, folder):
-            return self.read()
-        layers = [join_null_safe(self._scan(commit), keys, key, "left_semi") for commit in commits]
+        touched = keys.select(self._part(parts)).distinct().collect() if parts > 1 else ()
+        layers = [self._scan(paths) for paths in self._layers(commits, {n for (n,) in touched})]
+        if fits_broadcast(self.spark, folder):
+            layers = [join_null_safe(layer, keys, key, "left_semi") for layer in layers]
         return overlay(layers, key)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -92,29 +115,112 @@ class ParquetTable(_FolderTable):
         rows = conform(rows, spec.schema)
         if spec.upserted_whole:
             table = upserted(self.read(), rows, spec.key, spec.insert_only)
-            write_commit(table, self.folder, [_WHOLE, *_batch_tags(batch)])
+            self._write(table, 1, [_WHOLE, *_batch_tags(batch)])
             return
         if spec.insert_only:
-            rows = keep_stored_columns(rows, self.read(), spec.key, spec.insert_only)
+            rows = keep_stored_columns(rows, self.read_for(rows), spec.key, spec.insert_only)
         self._write_changes(rows, batch)
 
+    def put(self, row: Mapping[str, object]) -> None:
+        """Insert or replace one row of the job ``job_name``, while other jobs may put theirs.
+
+        Each job writes folders under its own tag, and merges no commits but its own.
+        """
+        commits, job = self._live_commits(), f"{crc32(row['job_name'].encode()):08x}"
+        rows, tags = single_row(self.spark, self.spec.schema, row), [f"job-{job}"]
+        if sum(commit.value("job") == job for commit in commits) >= MAX_LIVE_COMMITS:
+            earlier = self.read().where(F.col("job_name") == row["job_name"])
+            rows, tags = overlay([earlier, rows], self.spec.key), [*tags, _WHOLE_JOB]
+            rows = rows.hint("rebalance")
+        self._write(rows, _parts(commits), tags)
+
     def update(self, changes: DataFrame) -> None:
         """Set the columns of ``changes`` on stored rows. Null and unknown keys change nothing."""
         self._write_changes(updated_rows(self.read(), changes, self.spec.key), None)
 
+    def delete(self, matching: DataFrame) -> None:
+        """Delete the rows that equal a row of ``matching`` in its columns; null equals nothing."""
+        if self._commits():
+            self.overwrite(join_lookup(self.read(), matching, matching.columns, "left_anti"))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, after which the earlier commits are not read."""
+        parts = self._fitting_parts(self._layers(self._live_commits()))
+        self._write(conform(rows, self.spec.schema), parts, [_WHOLE])
+
     def compact(self) -> None:
-        """Store the current rows as one commit, after which the earlier ones are not read."""
-        write_commit(self.read().hint("rebalance"), self.folder, [_WHOLE])
+        """Store the current rows as one commit."""
+        self.overwrite(self.read().hint("rebalance"))
+
+    def retired_folders(self) -> list[str]:
+        """The folders from before the table was last stored whole, which are no longer read."""
+        latest = max((c.path for c in self._commits() if _WHOLE in c.tags), default="")
+        return [path for path in commit_folders(self.spark, self.folder) if path < latest]
 
     def _write_changes(self, rows: DataFrame, batch: int | None) -> None:
-        write_commit(rows, self.folder, _batch_tags(batch))
-        if len(self._live_commits()) > MAX_LIVE_COMMITS:
+        parts = _parts(self._live_commits())
+        self._write(rows, parts, _batch_tags(batch))
+        commits = self._live_commits()
+        layers = self._layers(commits)
+        if self._fitting_parts(layers) > 2 * parts:
             self.compact()
+        elif len(layers) - sum(bool(c.value("job")) for c in commits) > MAX_LIVE_COMMITS:
+            touched = set(map(_part_number, chain(*layers[1:]))) if parts > 1 else {0}
+            if 2 * len(touched) > parts:
+                self.compact()
+            else:
+                self._write(self._combine(self._layers(commits, touched)), parts, [_MERGED])
+
+    def _write(self, rows: DataFrame, parts: int, tags: Sequence[str]) -> None:
+        partition_by = ["part"] if parts > 1 else []
+        if partition_by:
+            rows = rows.withColumn("part", self._part(parts)).hint("rebalance", "part")
+            tags = [f"parts-{parts}", *tags]
+        self._own_folders.add(write_commit(rows, self.folder, tags, partition_by))
+
+    def _part(self, parts: int) -> Column:
+        names = [name for name in self.spec.key if name in LEARNER_LESSON] or self.spec.key
+        values = (F.col(name).cast(self.spec.schema[name].dataType) for name in names)
+        return F.pmod(F.xxhash64(*values), F.lit(parts))
+
+    def _fitting_parts(self, layers: Sequence[Sequence[str]]) -> int:
+        if self.spec.upserted_whole:
+            return 1
+        part_bytes = int(self.spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+        size = total_bytes(self.spark, *chain(*layers))
+        return min(max(1, math.ceil(size / part_bytes)), _MOST_PARTS)
 
     def _live_commits(self) -> list[Commit]:
-        commits = self._commits()
-        whole = [index for index, commit in enumerate(commits) if _WHOLE in commit.tags]
-        return commits[max(whole, default=0) :]
+        """The finished commits that no later one has taken the place of."""
+        live = []
+        for commit in self._commits():
+            if _WHOLE in commit.tags:
+                live = []
+            elif _MERGED in commit.tags:
+                live = [earlier for earlier in live if _is_bulk(earlier)]
+            elif _WHOLE_JOB in commit.tags:
+                live = [earlier for earlier in live if earlier.value("job") != commit.value("job")]
+            live.append(commit)
+        return live
+
+    def _layers(
+        self, commits: Sequence[Commit], parts: Collection[int] | None = None
+    ) -> list[list[str]]:
+        """The folders of each layer, oldest first, for all parts or only the given ones."""
+        if _parts(commits) == 1:
+            return [[commit.path] for commit in commits] or [[]]
+        bulk, changes = {}, []
+        for commit in commits:
+            listed = list_paths(self.spark, f"{commit.path}/part=*")
+            folders = [path for path in listed if parts is None or _part_number(path) in parts]
+            if _is_bulk(commit):
+                bulk |= {_part_number(path): path for path in folders}
+            else:
+                changes.append(folders)
+        return [list(bulk.values()), *changes]
+
+    def _combine(self, layers: Sequence[Sequence[str]]) -> DataFrame:
+        return overlay([self._scan(folders) for folders in layers], self.spec.key)
 
 
 class AppendOnlyTable(_FolderTable):
@@ -122,7 +228,7 @@ class AppendOnlyTable(_FolderTable):
 
     def read(self) -> DataFrame:
         """The rows of all finished appends."""
-        return self._scan(*self._commits())
+        return self._scan([commit.path for commit in self._commits()])
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows``, all or nothing, recording ``batch`` in the same step."""
@@ -135,6 +241,7 @@ class ParquetStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.own_folders = OwnFolders(spark)
 
     def path(self, name: str) -> str:
         """Where the store keeps ``name``."""
@@ -142,11 +249,11 @@ class ParquetStore:
 
     def table(self, spec: TableSpec) -> ParquetTable:
         """The keyed table for ``spec``."""
-        return ParquetTable(self.spark, self.path(spec.name), spec)
+        return ParquetTable(self, spec)
 
     def append_only(self, spec: TableSpec) -> AppendOnlyTable:
         """The append-only table for ``spec``."""
-        return AppendOnlyTable(self.spark, self.path(spec.name), spec)
+        return AppendOnlyTable(self, spec)
 
 
 def scratch_store(spark: SparkSession, label: str) -> ParquetStore:
@@ -154,5 +261,19 @@ def scratch_store(spark: SparkSession, label: str) -> ParquetStore:
     return ParquetStore(spark, scratch_folder(spark, label))
 
 
+def _parts(commits: Sequence[Commit]) -> int:
+    """The number of parts, which changes only when the table is stored whole."""
+    return int(commits[0].value("parts") or 1) if commits else 1
+
+
+def _part_number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _is_bulk(commit: Commit) -> bool:
+    return _WHOLE in commit.tags or _MERGED in commit.tags
+
+
 def _batch_tags(batch: int | None) -> list[str]:
+    """A batch's tag, which always ends the name of its folder."""
     return [] if batch is None else [f"batch-{batch}"]

@@ -1,15 +1,17 @@
 """The scheduled jobs: resuming, failing and recording, on the worked example."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from uuid import UUID
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from lessonlens.lanes import MATH, SPELLING, SYNONYM
+from lessonlens.lanes import LANES, MATH, SPELLING, SYNONYM
 from lessonlens.operators.frames import add_missing_columns
 from lessonlens.plans.control import COUNTERS, recorded_run, store_mark, stored_mark
-from lessonlens.plans.lane_jobs import run_lane, run_lanes
+from lessonlens.plans.lane_jobs import run_lane, run_lanes, run_lanes_together
+from lessonlens.sources import store as store_module
 from lessonlens.sources.inputs import Inputs, read_inputs
 from lessonlens.sources.schemas import (
     JOB_RUNS,
@@ -38,7 +40,7 @@ def test_a_first_run_takes_everything(inputs, store):
         [(1, "[2, 3, 4, 1]"), (3, "[4]"), (4, "[1]")],
     )
     assert rows(store.table(JOB_RUNS).read(), "id", "lane", "status", *COUNTERS) == [
-        (run.id, "synonym_ai_phase1", "SUCCESS", 12, 4, 3, 8)
+        (run.id, "synonym_ai_phase1", "SUCCESS", 12, 4, 3, 8, 4)
     ]
     assert stored_mark(store, SYNONYM.job_name) == at(30)
 
@@ -61,7 +63,7 @@ def test_a_run_without_new_answers_moves_only_its_own_mark(inputs, store):
     run_lane(MATH, inputs, store, at(30))
     run = run_lane(MATH, inputs, store, at(40))
 
-    assert [getattr(run, counter) for counter in COUNTERS] == [0, 0, 0, 0]
+    assert [getattr(run, counter) for counter in COUNTERS] == [0, 0, 0, 0, 0]
     stored = store.table(MATH_QUESTION_INSIGHTS).read()
     assert rows(stored, "question_id", "evaluated_at") == [("7", at(30))]
     assert stored_mark(store, MATH.job_name) == at(40)
@@ -76,7 +78,7 @@ def test_a_failed_lane_is_recorded_and_stops_the_next(spark, inputs, store):
         run_lanes(Inputs(without_spelling), store, at(30), lanes=[SPELLING, MATH])
 
     records = store.table(JOB_RUNS).read()
-    assert rows(records, "lane", "status", *COUNTERS) == [(SPELLING.job_name, "FAILED", 0, 0, 0, 0)]
+    assert rows(records, "lane", "status", *COUNTERS) == [(SPELLING.job_name, "FAILED", *[0] * 5)]
     assert "gone" in records.first().error_message
     assert stored_mark(store, SPELLING.job_name) is None
 
@@ -102,3 +104,27 @@ def test_a_run_does_not_depend_on_the_ids_that_are_taken(spark, any_store):
 def test_a_lane_can_be_given_other_courses(inputs, store):
     run = run_lane(replace(SYNONYM, courses=(1,)), inputs, store, at(30))
     assert run.processed_attempts == 1
+
+
+def test_lanes_started_together_leave_all_their_records_and_marks(inputs, any_store):
+    for outcome in run_lanes_together(inputs, any_store, at(30)):
+        outcome.result()
+    records = rows(any_store.table(JOB_RUNS).read(), "lane", "status")
+    assert sorted(records) == sorted((lane.job_name, "SUCCESS") for lane in LANES)
+    assert [stored_mark(any_store, lane.job_name) for lane in LANES] == [at(30)] * 3
+
+
+def test_jobs_that_merge_their_records_at_once_lose_none(store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_LIVE_COMMITS", 2)
+
+    def run_often(job_name):
+        for minute in range(4):
+            with recorded_run(store, job_name, at(minute)):
+                store_mark(store, job_name, at(minute))
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(run_often, "abc"))
+    records = store.table(JOB_RUNS).read()
+    assert_same_rows(rows(records, "lane", "status"), [(job, "SUCCESS") for job in "abc" * 4])
+    assert [stored_mark(store, job) for job in "abc"] == [at(3)] * 3
+    assert len({file.rsplit("/", 1)[0] for file in records.inputFiles()}) <= 6

@@ -132,3 +132,31 @@ def test_a_read_is_not_changed_by_later_writes(spark, store):
     before = table.read()
     table.upsert(scores(spark, (1, "a", "new", 2)))
     assert rows(before) == [(1, "a", "old", 1)]
+
+
+def test_delete_takes_the_matching_rows_only(spark, any_store):
+    table = any_store.table(SPEC)
+    keys = [(1, "a"), (1, "b"), (2, "a"), (None, "a")]
+    table.upsert(scores(spark, *((*key, "old", score) for score, key in enumerate(keys, 1))))
+    table.delete(frame(spark, "learner long", [(1,), (1,), (9,), (None,)]))
+    assert sorted(rows(table.read(), "score")) == [(3,), (4,)]
+
+
+def test_a_large_table_is_read_and_merged_part_by_part(spark, store, setting, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_LIVE_COMMITS", 3)
+    setting(store_module.PART_BYTES_SETTING, "10000")
+    table = store.table(SPEC)
+    bulk = ["id learner", "'a' word", "md5(string(id)) origin", "0 score"]
+    table.upsert(spark.range(6000).selectExpr(*bulk))
+    at_first = set(table.read().inputFiles())
+
+    for score in (1, 2, 3, 4):
+        batch = scores(spark, (7, "a", "new", score), (None, None, "new", score))
+        assert len(table.read_for(batch).inputFiles()) <= len(at_first) / 3
+        table.upsert(batch, score)
+
+    assert len(at_first - set(table.read().inputFiles())) in (1, 2)
+    assert rows(table.read().selectExpr("count(*)", "sum(score)", "count_if(origin = 'new')")) == [
+        (6001, 8, 1)
+    ]
+    assert all(map(table.has_batch, (1, 2, 3, 4)))
