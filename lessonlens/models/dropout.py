@@ -16,13 +16,12 @@ from lessonlens.sources.scratch import materialize
 RECENT_DAYS = 28
 SILENT_DAYS = 14
 
-# The model learns from these many days before the cutoff, where the outcome is already known.
-TRAINING_LAGS = tuple(range(SILENT_DAYS, SILENT_DAYS + 56, 7))
+TRAINING_WEEKS = 8
 
 FEATURES = ("idle_days", "log_idle_days", "momentum", "active_days", "volume", "tenure", "accuracy")
 
 
-def learner_snapshots(answers: DataFrame, cutoff: datetime) -> DataFrame:
+def learner_snapshots(answers: DataFrame, cutoff: datetime, training_weeks: int) -> DataFrame:
     """Each recent learner's features at ``cutoff`` (``lag`` 0) and at each training lag before it.
 
     ``stopped`` is the outcome of a training snapshot. Nothing from ``cutoff`` on is read.
@@ -35,12 +34,13 @@ def learner_snapshots(answers: DataFrame, cutoff: datetime) -> DataFrame:
         F.max("ts").alias("ts"),
     )
 
+    lags = range(SILENT_DAYS, SILENT_DAYS + 7 * training_weeks, 7)
     age = F.col("days_back") - F.col("lag")
     is_recent = age.between(0, RECENT_DAYS - 1)
     attempts = F.sum(F.when(is_recent, F.col("attempts")))
     idle_days = F.min(F.when(is_recent, age))
     return (
-        days.withColumn("lag", F.explode(F.lit([0, *TRAINING_LAGS])))
+        days.withColumn("lag", F.explode(F.lit([0, *lags])))
         .groupBy("user_id", "lag")
         .agg(
             attempts.alias("recent_attempts"),
@@ -58,9 +58,15 @@ def learner_snapshots(answers: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def dropout_risks(answers: DataFrame, cutoff: datetime) -> DataFrame:
-    """The learned chance that each recent learner stays away in the days from ``cutoff``."""
-    snapshots = materialize(learner_snapshots(answers, cutoff), "snapshots")
+def dropout_risks(
+    answers: DataFrame, cutoff: datetime, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
+    """The learned chance that each recent learner stays away in the days from ``cutoff``.
+
+    The model learns from the last ``training_weeks`` weekly cutoffs whose outcome is known, so that
+    is the most labelled rows that one learner contributes.
+    """
+    snapshots = materialize(learner_snapshots(answers, cutoff, training_weeks), "snapshots")
     is_current = F.col("lag") == 0
     stops = F.col("stopped").cast("int")
     risk = fit_chance(snapshots.where(~is_current), FEATURES, stops, F.lit(1))
@@ -69,11 +75,14 @@ def dropout_risks(answers: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def dropout_risk_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = APRIL_15
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = APRIL_15,
+    training_weeks: int = TRAINING_WEEKS,
 ) -> DataFrame:
     """Which learners of the four weeks before ``cutoff`` are about to stop practising.
 
     One row per such learner. ``risk`` is the chance of no answer in any lane for the next two
-    weeks. It is learned from earlier cutoffs, whose outcome is known by then.
+    weeks. It is learned from ``training_weeks`` earlier cutoffs, whose outcome is known by then.
     """
-    return dropout_risks(read_inputs(spark, data_dir).answers(), cutoff)
+    return dropout_risks(read_inputs(spark, data_dir).answers(), cutoff, training_weeks)

@@ -1,5 +1,7 @@
 """Segments of learners by accuracy, amount of practice and speed."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +33,8 @@ def learner_features(answers: DataFrame) -> DataFrame:
 def segment_learners(answers: DataFrame, segments: int = 5) -> DataFrame:
     """Each learner's features and ``segment``, by k-means on the standardised features.
 
-    Segments are numbered from 0 in order of their mean accuracy.
+    Segments are numbered from 0 in order of their mean accuracy. If the learners do not fall into
+    tight segments, the best attempt is returned with a warning.
     """
     learners = materialize(learner_features(answers), "learners")
     means, deviations = learners.agg(
@@ -68,4 +71,7 @@ def _best_clustering(points: DataFrame, segments: int, variance: float) -> KMean
         models.append(KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points))
         if models[-1].summary.trainingCost <= _ACCEPTED_RESIDUE * variance:
             break
+    else:
+        shortfall = f"leave over {_ACCEPTED_RESIDUE:.0%} of the variance within the segments"
+        warnings.warn(f"All {_MAX_STARTS} starts of k-means {shortfall}", stacklevel=3)
     return min(models, key=lambda model: model.summary.trainingCost)

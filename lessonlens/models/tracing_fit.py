@@ -1,179 +1,220 @@
-"""Learning each lesson's knowledge tracing rates from all its answers, by expectation-maximisation.
+"""Learning each lesson's knowledge tracing rates from whole sequences, by expectation-maximisation.
 
-Spark packs every learner's answers into bit patterns and counts equal patterns once. A sequence
-longer than one pattern goes on in further patterns, which share a starting chance of their own
-(the split-data likelihood of Rydén, 1994). A large lesson is dealt at random into shards of
-bounded size. Shards are fitted in parallel, and their expected counts are pooled into the rates.
+Every step pools the exact expected counts of all of a lesson's sequences. A lesson that fits in a
+task takes its steps there. A larger one is dealt over many tasks in pieces, which are joined again
+at every step. Both take the same steps, so the sizes change the plan and not the result.
 """
 
+import math
+from collections.abc import Callable
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.functions.times import floor_div
 from lessonlens.lanes import MATH
 from lessonlens.models.tracing import LEARNER_LESSON, Rates
-from lessonlens.operators.frames import in_blocks
+from lessonlens.models.tracing_counts import TOTALS_SIZE, Pairing, answer_stretches, sequence_totals
+from lessonlens.operators.frames import cached, empty_frame, in_blocks
 from lessonlens.operators.sequences import in_sequence
 from lessonlens.operators.skew import join_lookup
 from lessonlens.sources.inputs import read_inputs
+from lessonlens.sources.schemas import FLAG, LONG, REAL, schema
 from lessonlens.sources.scratch import materialize
 
-PATTERN_LENGTH = 62
-
-# ``resume`` is the chance of knowing the lesson where a later pattern of a sequence begins.
-_DEFAULTS = {**Rates()._asdict(), "resume": 0.5}
-_RATES = list(_DEFAULTS)
-
 # Every rate starts with this many imaginary observations of its default, which steadies small
 # lessons. Keeping guesses and slips under one half stops the two states from swapping roles.
 _DEFAULT_WEIGHT = 4.0
-_CEILINGS = {name: 0.5 if name in ("guess", "slip") else 1.0 for name in _RATES}
+_DEFAULTS = np.array([Rates()]).T
+_CEILINGS = np.array([Rates(1.0, 1.0, 1.0, guess=0.5, slip=0.5)]).T
 
-_TOLERANCE = 1e-4
-_MAX_STEPS = 500
-_PATTERNS_PER_BLOCK = 100_000
+_TOLERANCE = 1e-9
+_MAX_LOG_ODDS = 25.0
 
+_ESTIMATES = (*(f"p_{name}" for name in Rates._fields), "log_likelihood", "default_log_likelihood")
+_FITS = schema(lesson_id=LONG, **dict.fromkeys(_ESTIMATES, REAL), converged=FLAG)
 
-def fit_rates(log: DataFrame, shard_size: int = 5_000) -> DataFrame:
-    """Per lesson, the fitted rates and the log-likelihood under them and under the defaults."""
-    patterns = in_blocks(_patterns(log, shard_size), ["lesson_id", "shard"], _PATTERNS_PER_BLOCK)
-    counts = patterns.groupBy("block").applyInPandas(
-        _fit_shards, "lesson_id long, events array<double>, chances array<double>"
-    )
-    pooled = []
-    for index, name in enumerate(_RATES):
-        events = F.sum(F.col("events")[index]) + _DEFAULT_WEIGHT * _DEFAULTS[name]
-        chances = F.sum(F.col("chances")[index]) + _DEFAULT_WEIGHT
-        pooled.append(F.least(events / chances, F.lit(_CEILINGS[name])).alias(name))
-    rates = materialize(counts.groupBy("lesson_id").agg(*pooled), "rates")
-
-    rated = patterns.join(rates, "lesson_id")
-    scores = rated.groupBy("block").applyInPandas(
-        _score_lessons,
-        "lesson_id long, learners long, graded_attempts long, "
-        "log_likelihood double, default_log_likelihood double",
+# Either one of the ``pieces`` of a sequence as a stretch or, without a learner, a lesson's totals.
+_PARTIAL = "lesson_id long, user_id long, piece long, pieces long, numbers array<double>"
+
+
+def fit_rates(
+    log: DataFrame, shard_size: int = 500_000, piece_length: int = 10_000, max_cycles: int = 2_000
+) -> DataFrame:
+    """Per lesson, the fitted rates and the log-likelihood under them and under the defaults.
+
+    A task holds about ``shard_size`` answers and a row ``piece_length``. ``converged`` is false for
+    a lesson whose rates still move after ``max_cycles`` cycles of three steps.
+    """
+    if piece_length < 2:
+        raise ValueError("A piece must have room for two answers")
+    pieces = _pieces(log, piece_length)
+    lessons = pieces.groupBy("lesson_id").agg(
+        F.count_if(F.col("piece") == 0).alias("learners"),
+        F.sum(F.size("outcomes")).alias("graded_attempts"),
+        F.count("*").alias("all_pieces"),
+        (F.sum(F.size("outcomes")) > shard_size).alias("large"),
     )
-    totals = scores.groupBy("lesson_id").agg(*(F.sum(c).alias(c) for c in scores.columns[1:]))
-    named = [F.col(name).alias(f"p_{name}") for name in Rates._fields]
-    return rates.select("lesson_id", *named).join(totals, "lesson_id")
+    lessons = materialize(lessons, "lessons")
+
+    fits = empty_frame(log.sparkSession, _FITS)
+    classes = lessons.groupBy("large").sum("graded_attempts", "all_pieces")
+    for large, answers, count in classes.collect():
+        chosen = lessons.where(F.col("large") == large).select("lesson_id")
+        own = join_lookup(pieces, chosen, ["lesson_id"], "left_semi")
+        per_block = max(1, shard_size * count // answers)
+        if large:
+            fits = fits.union(_fit_across_tasks(own, per_block, piece_length, max_cycles))
+        else:
+            blocks = in_blocks(own, ["lesson_id"], per_block).groupBy("block")
+            fits = fits.union(blocks.applyInArrow(lambda b: _fit_in_task(b, max_cycles), _FITS))
+    counts = ["learners", "graded_attempts"]
+    return fits.join(lessons, "lesson_id").select(*_FITS.names[:6], *counts, *_FITS.names[6:])
 
 
 def knowledge_tracing_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each math lesson's prior, learning, forgetting, guess and slip rates.
 
     One row per lesson. The gain of ``log_likelihood`` over ``default_log_likelihood`` says how much
-    better its own rates explain its answers.
+    better its own rates explain its answers, and ``converged`` whether the rates had settled.
     """
     return fit_rates(read_inputs(spark, data_dir).log(MATH))
 
 
-def _patterns(log: DataFrame, shard_size: int) -> DataFrame:
-    """How many learners gave each pattern of answers, per lesson and shard."""
-    index = F.col("position") - 1
-    outcome = F.col("is_correct").cast("long")
-    bit = F.call_function("shiftleft", outcome, (index % PATTERN_LENGTH).cast("int"))
-    pieces = materialize(
-        in_sequence(log, LEARNER_LESSON)
-        .groupBy(*LEARNER_LESSON, floor_div(index, PATTERN_LENGTH).alias("piece"))
-        .agg(F.count("*").alias("length"), F.bit_or(bit).alias("outcomes")),
-        "pieces",
-    )
-    shards = pieces.groupBy("lesson_id").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    shard = F.pmod(F.xxhash64("user_id", "piece"), "shards").alias("shard")
-    return materialize(
-        join_lookup(pieces, shards, ["lesson_id"])
-        .groupBy("lesson_id", shard, (F.col("piece") == 0).alias("opens"), "length", "outcomes")
-        .agg(F.count("*").alias("copies")),
-        "patterns",
-    )
+def _pieces(log: DataFrame, length: int) -> DataFrame:
+    """Each sequence's ``outcomes`` in order, in numbered pieces."""
+    piece = floor_div(F.col("position") - 1, length).alias("piece")
+    outcomes = F.sort_array(F.array_agg(F.struct("position", "is_correct")))["is_correct"]
+    pieces = in_sequence(log, LEARNER_LESSON).groupBy(*LEARNER_LESSON, piece)
+    return materialize(pieces.agg(outcomes.alias("outcomes")), "pieces")
+
 
+def _fit(
+    lesson_ids: np.ndarray, totals_under: Callable[[np.ndarray], np.ndarray], max_cycles: int
+) -> pa.Table:
+    """Improve each lesson's column of rates until a step leaves it where it is.
 
-class _Chains:
-    """Forward and backward passes over many patterns at once. They must come longest first."""
-
-    def __init__(self, patterns: pd.DataFrame):
-        lengths, outcomes = patterns["length"].to_numpy(), patterns["outcomes"].to_numpy()
-        self.opens = patterns["opens"].to_numpy()
-        self.hits = [(outcomes[lengths > t] >> t) & 1 == 1 for t in range(lengths[0])]
-
-    def forward(self, rates: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Each pattern's log-likelihood, and the chance of knowing just after each answer."""
-        prior, learn, forget, guess, slip, resume = rates
-        expected = np.where(self.opens, prior, resume)
-        likelihood, beliefs = np.ones(len(expected)), []
-        for hit in self.hits:
-            n = len(hit)
-            if_known = expected[:n] * np.abs(hit - slip[:n])
-            chance = if_known + (1 - expected[:n]) * np.abs(~hit - guess[:n])
-            likelihood[:n] *= chance
-            beliefs.append(if_known / chance)
-            expected = learn[:n] + beliefs[-1] * (1 - forget[:n] - learn[:n])
-        return np.log(likelihood), beliefs
-
-    def expected_counts(self, rates: np.ndarray) -> np.ndarray:
-        """Per rate and pattern, the expected number of its events and of chances for one."""
-        _, learn, forget, *_ = rates
-        counts = np.zeros((2, *rates.shape))
-        (started, learned, forgot, guessed, slipped, resumed), chances = counts
-        could_start, could_learn, could_forget, could_guess, could_slip, could_resume = chances
-        known = np.empty(0)
-        for hit, belief in zip(reversed(self.hits), reversed(self.forward(rates)[1])):
-            n, going_on, known_next, known = len(hit), len(known), known, belief
-            kept = belief[:going_on] * (1 - forget[:going_on])
-            expected = kept + (1 - belief[:going_on]) * learn[:going_on]
-            stayed = kept * known_next / expected
-            lapsed = (belief[:going_on] - kept) * (1 - known_next) / (1 - expected)
-            known[:going_on] = stayed + lapsed
-            learned[:going_on] += known_next - stayed
-            forgot[:going_on] += lapsed
-            could_learn[:going_on] += 1 - known[:going_on]
-            could_forget[:going_on] += known[:going_on]
-            guessed[:n] += (1 - known) * hit
-            slipped[:n] += known * ~hit
-            could_guess[:n] += 1 - known
-            could_slip[:n] += known
-        could_start[:], could_resume[:] = self.opens, ~self.opens
-        started[:], resumed[:] = known * could_start, known * could_resume
-        return counts
-
-
-def _fit_shards(patterns: pd.DataFrame) -> pd.DataFrame:
-    patterns = patterns.sort_values("length", ascending=False)
-    shards = patterns.groupby(["lesson_id", "shard"])
-    lesson_ids = shards["lesson_id"].first().to_numpy()
-    active = patterns.assign(unit=shards.ngroup())
-
-    defaults, ceilings = (np.array([[*values.values()]]).T for values in (_DEFAULTS, _CEILINGS))
-    rates = np.repeat(defaults, len(lesson_ids), axis=1)
-    counts = np.zeros((2, *rates.shape))
-    for _ in range(_MAX_STEPS):
-        unit = active["unit"].to_numpy()
-        expected = _Chains(active).expected_counts(rates[:, unit]) * active["copies"].to_numpy()
-        summed = np.apply_along_axis(lambda values: np.bincount(unit, values), 2, expected)
-        units = np.unique(unit)
-        counts[..., units] = summed[..., units]
-        fitted = (counts[0] + _DEFAULT_WEIGHT * defaults) / (counts[1] + _DEFAULT_WEIGHT)
-        rates, before = np.minimum(fitted, ceilings), rates
-        active = active[(np.abs(rates - before).max(axis=0) > _TOLERANCE)[unit]]
-        if active.empty:
+    A cycle takes two steps and leaps on along their path (Varadhan and Roland, 2008). A leap that
+    makes the fit worse is taken back.
+    """
+
+    def step(rates: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        events, non_events, [log_likelihood] = np.split(totals_under(rates), [5, 10])
+        fitted = (events + _DEFAULT_WEIGHT * _DEFAULTS) / (events + non_events + _DEFAULT_WEIGHT)
+        imagined = _DEFAULTS * np.log(rates) + (1 - _DEFAULTS) * np.log1p(-rates)
+        score = log_likelihood + _DEFAULT_WEIGHT * imagined.sum(axis=0)
+        return np.minimum(fitted, _CEILINGS), score, log_likelihood
+
+    rates = np.repeat(_DEFAULTS, len(lesson_ids), axis=1)
+    once, score, default_likelihood = step(rates)
+    likelihood, reach = default_likelihood, np.ones(len(lesson_ids))
+    for _ in range(max_cycles):
+        if (settled := _has_settled(rates, once)).all():
             break
-    events, chances = (list(values.T) for values in counts)
-    return pd.DataFrame({"lesson_id": lesson_ids, "events": events, "chances": chances})
-
-
-def _score_lessons(patterns: pd.DataFrame) -> pd.DataFrame:
-    patterns = patterns.sort_values("length", ascending=False)
-    chains = _Chains(patterns)
-    scores = pd.DataFrame(
-        {
-            "learners": patterns["opens"].astype(int),
-            "graded_attempts": patterns["length"],
-            "log_likelihood": chains.forward(patterns[_RATES].to_numpy().T)[0],
-            "default_log_likelihood": chains.forward(
-                patterns.assign(**_DEFAULTS)[_RATES].to_numpy().T
-            )[0],
-        }
-    )
-    return scores.mul(patterns["copies"], axis=0).groupby(patterns["lesson_id"]).sum().reset_index()
+        twice, *_ = step(once)
+        after_leap, leap_score, _ = step(_leap(rates, once, twice, reach))
+        gained = leap_score >= score - _TOLERANCE * np.abs(score)
+        reach = np.clip(np.where(gained, 2 * reach, reach / 4), 1, 4096)
+        rates = np.where(settled, rates, np.where(gained, after_leap, twice))
+        once, score, likelihood = step(rates)
+    columns = [lesson_ids, *rates, likelihood, default_likelihood, _has_settled(rates, once)]
+    return pa.table(columns, _FITS.names)
+
+
+def _has_settled(rates: np.ndarray, stepped: np.ndarray) -> np.ndarray:
+    return np.abs(stepped - rates).max(axis=0) < _TOLERANCE
+
+
+def _leap(rates: np.ndarray, once: np.ndarray, twice: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    start, middle, end = (np.log(chances / (1 - chances)) for chances in (rates, once, twice))
+    speed, bend = middle - start, end - 2 * middle + start
+    ratio = np.linalg.norm(speed, axis=0) / (np.linalg.norm(bend, axis=0) + np.finfo(float).eps)
+    length = np.clip(ratio, 1, reach)
+    log_odds = np.clip(start + 2 * length * speed + length**2 * bend, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+    return np.minimum(1 / (1 + np.exp(-log_odds)), _CEILINGS)
+
+
+def _fit_in_task(pieces: pa.Table, max_cycles: int) -> pa.Table:
+    pieces = pieces.sort_by([(name, "ascending") for name in ("lesson_id", "user_id", "piece")])
+    lesson_ids, lesson = np.unique(pieces["lesson_id"].to_numpy(), return_inverse=True)
+    opens = np.flatnonzero(pieces["piece"].to_numpy() == 0)
+    symbols, lengths = _answers(pieces, lesson)
+    pairing = Pairing(symbols, np.add.reduceat(lengths, opens), 2 * len(lesson_ids))
+
+    def totals_under(rates: np.ndarray) -> np.ndarray:
+        return _lesson_totals(pairing.join(answer_stretches(rates)), lesson[opens], rates)
+
+    return _fit(lesson_ids, totals_under, max_cycles)
+
+
+def _fit_across_tasks(pieces: DataFrame, per_block: int, fan_in: int, max_cycles: int) -> DataFrame:
+    """Fit the large lessons with one job per step. Only a lesson's totals are fetched."""
+    counts = pieces.groupBy(*LEARNER_LESSON).agg(F.count("*").alias("pieces"))
+    numbered = materialize(join_lookup(pieces, counts, LEARNER_LESSON), "large-lessons")
+    ids, longest = zip(*sorted(numbered.groupBy("lesson_id").max("pieces").collect()))
+    lesson_ids = np.array(ids)
+    sums = F.array(*(F.sum(F.col("numbers")[index]) for index in range(TOTALS_SIZE)))
+    fewer = {"run": floor_div(F.col("piece"), fan_in), "pieces": F.ceil(F.col("pieces") / fan_in)}
+
+    def totals_under(rates: np.ndarray) -> np.ndarray:
+        step = _SharedStep(lesson_ids, rates)
+        partial = blocks.groupBy("block").applyInArrow(lambda rows: step.summarise(rows), _PARTIAL)
+        most_pieces = max(longest)
+        while most_pieces > 1:
+            runs = partial.withColumns(fewer).groupBy(*LEARNER_LESSON, "run")
+            partial = runs.applyInArrow(lambda rows: step.join(rows), _PARTIAL)
+            most_pieces = math.ceil(most_pieces / fan_in)
+        pooled = sorted(partial.groupBy("lesson_id").agg(sums).collect())
+        return np.array([totals for _, totals in pooled]).T
+
+    with cached(in_blocks(numbered, [*LEARNER_LESSON, "piece"], per_block)) as blocks:
+        return pieces.sparkSession.createDataFrame(_fit(lesson_ids, totals_under, max_cycles))
+
+
+class _SharedStep:
+    """What tasks do in one step for lessons that they share."""
+
+    def __init__(self, lesson_ids: np.ndarray, rates: np.ndarray):
+        self._lesson_ids, self._rates = lesson_ids, rates
+
+    def summarise(self, block: pa.Table) -> pa.Table:
+        """Turn each piece of answers into a stretch."""
+        pairing = Pairing(*_answers(block, self._lessons(block)), 2 * len(self._lesson_ids))
+        return self._pass_on(block, pairing.join(answer_stretches(self._rates)), block["block"][0])
+
+    def join(self, run: pa.Table) -> pa.Table:
+        """Join consecutive stretches of a sequence; totals go through as they are."""
+        run = run.sort_by("piece").drop_columns("piece").rename_columns({"run": "piece"})
+        if run["user_id"].null_count:
+            return run
+        stretches = np.stack(run["numbers"].to_numpy(), axis=1)
+        joined = Pairing(np.arange(len(run)), np.array([len(run)]), len(run)).join(stretches)
+        return self._pass_on(run[:1], joined, run["user_id"][0])
+
+    def _pass_on(self, pieces: pa.Table, stretches: np.ndarray, salt: pa.Scalar) -> pa.Table:
+        """Pool the stretches that are whole sequences into totals, and hand on the others."""
+        whole, lesson = pieces["pieces"].to_numpy() == 1, self._lessons(pieces)
+        present = np.unique(lesson[whole])
+        totals = _lesson_totals(stretches[:, whole], lesson[whole], self._rates)[:, present]
+        pooled = {"lesson_id": self._lesson_ids[present], "piece": pa.repeat(salt, len(present))}
+        open_pieces = pieces.select([*LEARNER_LESSON, "piece", "pieces"]).filter(~whole)
+        both = pa.concat_tables([open_pieces, pa.table(pooled)], promote_options="permissive")
+        numbers = pa.array([*stretches[:, ~whole].T, *totals.T], pa.list_(pa.float64()))
+        return both.append_column("numbers", numbers)
+
+    def _lessons(self, pieces: pa.Table) -> np.ndarray:
+        return self._lesson_ids.searchsorted(pieces["lesson_id"].to_numpy())
+
+
+def _answers(pieces: pa.Table, lesson: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each answer as a column number of ``answer_stretches``, and the length of each piece."""
+    outcomes = pieces["outcomes"].combine_chunks()
+    lengths = outcomes.value_lengths().to_numpy()
+    return 2 * np.repeat(lesson, lengths) + outcomes.flatten().cast(pa.int64()).to_numpy(), lengths
+
+
+def _lesson_totals(sequences: np.ndarray, lesson: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    totals = sequence_totals(sequences, rates[0, lesson])
+    return np.array([np.bincount(lesson, values, rates.shape[1]) for values in totals])

@@ -6,7 +6,7 @@ matrix product (after Giakkoupis et al., "Cluster-and-Conquer", 2021). The work
 number of sets, even if many of them are equal.
 """
 
-import warnings
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -17,56 +17,72 @@ from lessonlens.functions.times import floor_div
 from lessonlens.operators.distribution import value_ranks
 from lessonlens.operators.frames import empty_frame, spread
 from lessonlens.operators.ranking import top_rows
-from lessonlens.sources.schemas import LONG, REAL, schema
+from lessonlens.operators.skew import join_lookup
+from lessonlens.sources.schemas import FLAG, LONG, REAL, schema
 from lessonlens.sources.scratch import materialize
 
-# Orderings are added in these steps until the neighbours of a few probe sets are good enough.
-_ORDERINGS = (range(6), range(6, 18), range(18, 54), range(54, 162), range(162, 486))
-_PROBES = 50
+# Orderings are added so many at a time, until the neighbours of the probe sets are good enough.
+_ORDERINGS_PER_STEP = 12
+
+# The probes must close this share of the gap between the promised quality and the best possible.
+_MARGIN = 0.6
 
 _HASHES, _HASH_BITS = 5, 12
 _COLUMNS_PER_PRODUCT = 4096
+_LOTS = 1 << 40
 
 _PAIRS = schema(id=LONG, neighbour=LONG, similarity=REAL)
+_OFFERS = schema(id=LONG, neighbour=LONG, similarity=REAL, estimated=FLAG)
 
 
 def nearest_sets(
     members: DataFrame,
     k: int,
     min_size: int = 1,
-    quality: float = 0.96,
+    quality: float = 0.9,
+    risk: float = 0.01,
     block_size: int = 512,
     largest_in_block: int = 20_000,
+    max_orderings: int = 1_200,
 ) -> DataFrame:
     """Up to ``k`` rows of ``id``, ``neighbour`` and their exact ``similarity`` above 0 per set.
 
-    ``members`` has distinct rows of two longs, ``id`` and ``item``. The search goes on until the
-    probe sets have reached ``quality`` times the summed similarity of their true neighbours.
-    A set larger than ``largest_in_block`` is never gathered into one row; it is matched exactly.
+    ``members`` has distinct rows of two longs, ``id`` and ``item``. The summed similarity is at
+    least ``quality`` times the best possible, but for a ``risk`` that the exactly solved probe sets
+    mislead. If ``max_orderings`` do not get there, that is an error and nothing is returned.
+
+    A block holds about ``largest_in_block`` items of a set at most, drawn by their hash. Partners
+    chosen on such a sample are then compared on all their items.
     """
+    if not 0 < quality < 1 or not 0 < risk < 1:
+        raise ValueError("quality and risk must be between 0 and 1")
     members = materialize(members, "members")
     sizes = members.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    sizes = materialize(sizes, "sizes")
-    is_large = F.col("size") > largest_in_block
-    ordinary = members.join(sizes.where(~is_large), "id").groupBy("id")
-    sets = materialize(ordinary.agg(F.array_agg("item").alias("items")), "sets")
+    members = join_lookup(members, sizes, ["id"])
+    sets = materialize(_bounded_sets(members, largest_in_block), "sets")
+    has_samples = not sets.where(F.col("share") < 1).isEmpty()
 
+    aim = quality + _MARGIN * (1 - quality)
+    probes = sets.select("id").orderBy(F.xxhash64("id")).take(probes_needed(quality, aim, risk))
+    is_probe = F.col("id").isin([probe.id for probe in probes])
+    attainable = _total(_best(_exact_similarities(members, is_probe), k))
     found = empty_frame(members.sparkSession, _PAIRS)
-    if not sizes.where(is_large).isEmpty():
-        exact = _exact_similarities(members, sizes, is_large)
-        found = exact.union(exact.select("neighbour", "id", "similarity"))
+    for first in range(0, max_orderings, _ORDERINGS_PER_STEP):
+        offers = _block_neighbours(sets, range(first, first + _ORDERINGS_PER_STEP), k, block_size)
+        offers = _with_exact_estimates(offers, members) if has_samples else offers.drop("estimated")
+        found = materialize(_best(found.union(offers).distinct(), k), "neighbours")
+        if _total(found.where(is_probe)) >= aim * attainable:
+            return found
+    raise RuntimeError(f"{max_orderings} orderings fall short of quality {quality}")
 
-    probes = sizes.where(~is_large).orderBy(F.xxhash64("id")).take(_PROBES)
-    is_probe = F.col("id").isin([probe.id for probe in probes])
-    attainable = _total(_best(_exact_similarities(members, sizes, is_probe), k))
-    for orderings in _ORDERINGS:
-        offered = found.union(_block_neighbours(sets, orderings, k, block_size))
-        found = materialize(_best(offered.distinct(), k), "neighbours")
-        if _total(found.where(is_probe)) >= quality * attainable:
-            break
-    else:
-        warnings.warn(f"The neighbours fall short of a quality of {quality}", stacklevel=2)
-    return found
+
+def probes_needed(quality: float, aim: float, risk: float) -> int:
+    """How many random probes reach ``aim`` with at most ``risk`` if all sets average ``quality``.
+
+    This is the Chernoff-Hoeffding bound for a mean of shares, which holds for any number of sets.
+    """
+    divergence = aim * math.log(aim / quality) + (1 - aim) * math.log((1 - aim) / (1 - quality))
+    return math.ceil(-math.log(risk) / divergence)
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
@@ -77,31 +93,50 @@ def _total(pairs: DataFrame) -> float:
     return pairs.agg(F.sum("similarity")).first()[0] or 0.0
 
 
-def _exact_similarities(members: DataFrame, sizes: DataFrame, chosen: Column) -> DataFrame:
+def _bounded_sets(members: DataFrame, most: int) -> DataFrame:
+    """Each set's ``size``, and the ``items`` whose hash lies in the lowest ``share`` of all."""
+    share = F.least(F.lit(1.0), most / F.col("size"))
+    drawn = members.where(F.pmod(F.xxhash64("item"), F.lit(_LOTS)) < share * _LOTS)
+    return drawn.groupBy("id", "size", share.alias("share")).agg(F.array_agg("item").alias("items"))
+
+
+def _exact_similarities(members: DataFrame, chosen: Column) -> DataFrame:
     """Compare a few sets with all that overlap them; each costs at most one pass over members."""
-    few = materialize(members.join(sizes.where(chosen), "id"), "chosen-sets")
-    others = members.join(sizes, "id").toDF("neighbour", "item", "neighbour_size")
+    others = members.toDF("neighbour", "item", "neighbour_size")
+    overlaps = join_lookup(others, members.where(chosen), ["item"])
+    return _similarities(overlaps.where(F.col("id") != F.col("neighbour")))
+
+
+def _with_exact_estimates(offers: DataFrame, members: DataFrame) -> DataFrame:
+    """Compare the estimated pairs item by item, at a cost of the choosing set's size per pair."""
+    offers = materialize(offers, "offers")
+    pairs = offers.where("estimated").select("id", "neighbour").distinct()
+    others = members.toDF("neighbour", "item", "neighbour_size")
+    overlaps = join_lookup(members, pairs, ["id"]).join(others, ["neighbour", "item"])
+    return offers.where("NOT estimated").drop("estimated").union(_similarities(overlaps))
+
+
+def _similarities(overlaps: DataFrame) -> DataFrame:
     shared = F.count("*")
-    return (
-        few.join(others, "item")
-        .where(F.col("id") != F.col("neighbour"))
-        .groupBy("id", "neighbour")
-        .agg((shared / (F.max("size") + F.max("neighbour_size") - shared)).alias("similarity"))
-    )
+    similarity = shared / (F.max("size") + F.max("neighbour_size") - shared)
+    return overlaps.groupBy("id", "neighbour").agg(similarity.alias("similarity"))
 
 
 def _block_neighbours(sets: DataFrame, orderings: range, k: int, block_size: int) -> DataFrame:
-    signed = sets.withColumn("ordering", F.explode(F.lit(list(orderings))))
-    signed = signed.withColumn("signature", _signature())
+    """Assign blocks from ids and signatures alone, and only then attach the items."""
+    ordered = sets.withColumn("ordering", F.explode(F.lit(list(orderings))))
+    signatures = ordered.select("id", "ordering", _signature().alias("signature"))
+    signed = materialize(signatures, "signatures")
     leading_bits = F.shiftright("signature", _HASHES * _HASH_BITS - 20)
     ranks = value_ranks(signed, ["ordering"], "signature", leading_bits)
     # Sets with one signature are scattered over the places that they take up together.
     place = F.col("below") + F.pmod(F.xxhash64("id", "ordering"), "equal")
-    blocks = signed.join(ranks, ["ordering", "signature"]).select(
-        "ordering", floor_div(place, block_size).alias("block"), "id", "items"
-    )
-    grouped = spread(blocks, "ordering", "block").groupBy("ordering", "block")
-    return grouped.applyInArrow(lambda block: _best_in_block(block, k), _PAIRS)
+    block = F.struct("ordering", floor_div(place, block_size).alias("number"))
+    placed = join_lookup(signed, ranks, ["ordering", "signature"]).groupBy("id")
+    assigned = sets.join(placed.agg(F.array_agg(block).alias("blocks")), "id")
+    copies = assigned.select(*sets.columns, F.inline("blocks"))
+    grouped = spread(copies, "ordering", "number").groupBy("ordering", "number")
+    return grouped.applyInArrow(lambda members: _best_in_block(members, k), _OFFERS)
 
 
 def _signature() -> Column:
@@ -114,18 +149,19 @@ def _signature() -> Column:
 
 def _best_in_block(block: pa.Table, k: int) -> pa.Table:
     block = block.sort_by("id")
-    ids, items = block["id"].to_numpy(), block["items"].combine_chunks()
-    sizes = items.value_lengths().to_numpy()
-    shared = _overlaps(np.repeat(np.arange(len(ids)), sizes), items.flatten().to_numpy(), len(ids))
+    ids, sizes, shares = (block[name].to_numpy() for name in ("id", "size", "share"))
+    items, rows = block["items"].combine_chunks(), np.arange(len(ids))
+    holders = np.repeat(rows, items.value_lengths().to_numpy())
+    seen = _overlaps(holders, items.flatten().to_numpy(), len(ids))
+    shared = np.minimum(seen / np.minimum.outer(shares, shares), np.minimum.outer(sizes, sizes))
     np.fill_diagonal(shared, 0)
     similarity = shared / (sizes[:, None] + sizes - shared)
 
-    rows, tables = np.arange(len(ids)), []
+    tables = []
     for _ in range(k):
         best = similarity.argmax(axis=1)
-        score = similarity[rows, best]
-        table = pa.table({"id": ids, "neighbour": ids[best], "similarity": score})
-        tables.append(table.filter(score > 0))
+        score, estimated = similarity[rows, best], np.minimum(shares, shares[best]) < 1
+        tables.append(pa.table([ids, ids[best], score, estimated], _OFFERS.names).filter(score > 0))
         similarity[rows, best] = 0
     return pa.concat_tables(tables)
 

@@ -15,7 +15,7 @@ from lessonlens.models import next_answer
 from lessonlens.models.calibration import calibrate
 from lessonlens.models.dropout import dropout_risk_model, dropout_risks
 from lessonlens.models.recommendations import weak_word_recommendations
-from lessonlens.models.segments import learner_segments
+from lessonlens.models.segments import learner_segments, segment_learners
 from lessonlens.models.similar_learners import approx_similar_learners
 from lessonlens.models.tracing import Rates, trace_knowledge
 from lessonlens.models.tracing_fit import fit_rates
@@ -92,7 +92,7 @@ def test_tracing_a_long_sequence_in_blocks_equals_tracing_it_in_turn(spark, crow
     assert_same_rows(rows(traced), [(1, 10, 3000, follow(outcomes, rates)[0])])
 
 
-@pytest.mark.parametrize("shard_size", [50_000, 1_500])
+@pytest.mark.parametrize("shard_size", [500_000, 15_000])
 def test_fitting_recovers_the_rates_that_made_the_answers(spark, shard_size):
     truths = {1: Rates(0.2, 0.25, 0.03, 0.15, 0.08), 2: Rates(0.6, 0.08, 0.1, 0.3, 0.05)}
     chance, answers = random.Random(6), []
@@ -107,25 +107,42 @@ def test_fitting_recovers_the_rates_that_made_the_answers(spark, shard_size):
     fitted = rows(fit_rates(math_log(spark, answers), shard_size))
 
     assert sum(row[7] for row in fitted) == len(answers)
-    for lesson_id, *rates, learners, _, fitted_score, default_score in fitted:
+    for lesson_id, *rates, learners, _, fitted_score, default_score, converged in fitted:
         assert rates == pytest.approx(list(truths[lesson_id]), abs=0.03)
-        assert learners == 4000 and fitted_score > default_score
+        assert learners == 4000 and fitted_score > default_score and converged
 
 
 def test_fitting_reports_the_true_likelihood_and_copes_with_tiny_lessons(spark):
     lessons = {1: [True], 2: [False] * 62, 3: [True, False, False, True, True]}
+    lessons |= {n: random.Random(n).choices([True, False], [2, 1], k=n) for n in (63, 500, 5000)}
     answers = [(1, lesson_id, None, hit) for lesson_id in lessons for hit in lessons[lesson_id]]
     unusable = [(None, 1, 7, True), (1, None, 7, True), (1, 4, 7, None)]
 
     fitted = rows(fit_rates(math_log(spark, answers + unusable)))
 
     assert len(fitted) == len(lessons)
-    for lesson_id, *rates, _, _, fitted_score, default_score in fitted:
+    for lesson_id, *rates, _, _, fitted_score, default_score, _ in fitted:
         assert all(0 < rate < 1 for rate in rates)
         assert fitted_score == pytest.approx(follow(lessons[lesson_id], Rates(*rates))[1])
         assert default_score == pytest.approx(follow(lessons[lesson_id], Rates())[1])
 
 
+def test_piece_length_and_shard_size_change_no_fit(spark):
+    chance = random.Random(7)
+    lengths = {(1, 1): 700, (2, 1): 63, (3, 1): 1, (1, 2): 40, (1, 3): 150}
+    answers = [
+        (*key, 7, chance.random() < (0.9 if n % 30 > 9 else 0.2))
+        for key, length in lengths.items()
+        for n in range(length)
+    ]
+    log = math_log(spark, answers)
+    whole = sorted(rows(fit_rates(log)))
+    cut = sorted(rows(fit_rates(log, shard_size=100, piece_length=12)))
+    assert np.array(cut) == pytest.approx(np.array(whole), abs=1e-6)
+    assert [row[-1] for row in whole] == [True] * 3
+    assert set(rows(fit_rates(log, max_cycles=1), "converged")) == {(False,)}
+
+
 def test_next_answers_are_predicted_better_than_by_past_accuracy(spark, medium_dir):
     log = known(read_inputs(spark, medium_dir).log(MATH), "user_id", "question_id", "is_correct")
     past_accuracy = np.mean(rows(log.where(F.col("ts") < F.lit(APRIL_1)), "is_correct"))
@@ -202,6 +219,11 @@ def test_fewer_learners_than_segments_get_one_each(spark, example_dir):
     assert_same_rows(rows(segments.where("user_id = 2")), [(2, 1.0, np.log(2), np.log(400), 2)])
 
 
+def test_loose_segments_come_with_a_warning(spark, small_dir):
+    with pytest.warns(UserWarning, match="All 6 starts"):
+        segment_learners(read_inputs(spark, small_dir).answers(), segments=2)
+
+
 def test_recommendations_are_complete_and_beat_the_most_missed_words(spark, folder):
     history = duck(folder).sql(
         """SELECT user_id, word_id, ts, is_correct FROM attempts

@@ -13,7 +13,7 @@ from lessonlens.operators.components import connected_components
 from lessonlens.operators.distribution import magnitude_band, medians
 from lessonlens.operators.edit_distance import near_matches
 from lessonlens.operators.intervals import join_intervals
-from lessonlens.operators.neighbours import nearest_sets
+from lessonlens.operators.neighbours import nearest_sets, probes_needed
 from lessonlens.operators.skew import crowded_keys, join_lookup
 from tests.support import assert_same_rows, at, edit_distance, frame, rows
 
@@ -156,3 +156,14 @@ def test_neighbours_reach_their_quality_with_small_blocks_twins_and_giants(spark
     assert [b for a, b, _ in found if a in (502, 503)] == [500]
     best = sum(sum(sorted(row.values())[-5:]) for row in similarity.values())
     assert sum(value for _, _, value in found) >= 0.93 * best
+
+
+def test_neighbours_that_miss_their_quality_are_an_error(spark):
+    chance = random.Random(12)
+    sets = [(n, item) for n in range(300) for item in chance.sample(range(150), 10)]
+    with pytest.raises(RuntimeError, match="fall short of quality 0.9"):
+        nearest_sets(frame(spark, "id long, item long", sets), k=5, block_size=2, max_orderings=12)
+
+
+def test_a_smaller_risk_takes_more_probes():
+    assert [probes_needed(0.9, 0.96, risk) for risk in (0.01, 0.0001)] == [182, 364]
