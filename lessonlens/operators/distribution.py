@@ -34,13 +34,22 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, band: Column)
     return _rank_values(counts.join(_rank_bands(bands, keys), [*keys, "_band"]), keys, value)
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str, band: Column) -> DataFrame:
+def medians(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    band: Column,
+    band_sizes: DataFrame | None = None,
+) -> DataFrame:
     """Each group's :func:`middle_values`, ignoring rows with a null key or value.
 
     One pass finds the band that holds the middle. The second shuffles that band's values alone.
+    A caller can spare the first with ``band_sizes``: the keys, the band and its number of values.
     """
     banded = _banded(rows, keys, value, band)
-    bands = _rank_bands(banded.groupBy(*keys, "_band").agg(_rows("_in_band")), keys)
+    if band_sizes is None:
+        band_sizes = banded.groupBy(*keys, "_band").count()
+    bands = _rank_bands(band_sizes.toDF(*keys, "_band", "_in_band"), keys)
     middle = bands.where(_holds_middle("_below_band", "_in_band"))
     counts = (
         join_lookup(banded, middle, [*keys, "_band"])

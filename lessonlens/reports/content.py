@@ -46,16 +46,22 @@ def course_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_items(answers: DataFrame) -> DataFrame:
     """Accuracy per item, also with every learner weighing the same, and its exact median time."""
     item = ["lane", "item"]
-    answers = known(answers, "user_id", "item")
-    per_learner = with_measures(tally(answers, [*item, "user_id"]))
-    items = per_learner.groupBy(item).agg(
-        F.sum("attempts_total").alias("attempts"),
+    answers, band = known(answers, "user_id", "item"), magnitude_band("response_ms")
+    # One pass counts each item both by learner and by band of response time.
+    levels = answers.withColumn("band", band).groupingSets(
+        [[*item, "user_id"], [*item, "band"]], *item, "user_id", "band"
+    )
+    counts = levels.agg(F.count("*").alias("attempts"), F.count_if("is_correct").alias("correct"))
+    summed = counts.groupBy(*item, F.isnotnull("user_id").alias("by_learner"), "band").agg(
+        F.sum("attempts").alias("attempts"),
         F.count("*").alias("learners"),
-        (F.sum("attempts_correct") / F.sum("attempts_total")).alias("accuracy_rate"),
-        F.avg("accuracy_rate").alias("mean_learner_accuracy"),
+        (F.sum("correct") / F.sum("attempts")).alias("accuracy_rate"),
+        F.avg(F.col("correct") / F.col("attempts")).alias("mean_learner_accuracy"),
     )
-    items = materialize(items, "items")
-    times = medians(answers, item, "response_ms", magnitude_band("response_ms"))
+    summed = materialize(summed, "items")
+    items = summed.where("by_learner").drop("by_learner", "band")
+    band_sizes = known(summed, "band").select(*item, "band", "attempts")
+    times = medians(answers, item, "response_ms", band, band_sizes)
     ranks = value_ranks(items, ["lane"], "accuracy_rate", share_band("accuracy_rate"))
     return (
         items.join(times, item, "left")

@@ -1,19 +1,24 @@
 """How the scheduled jobs have behaved, and what that meant for the answers they process."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.functions.text import strip_to_null
-from lessonlens.functions.times import micros_between, utc_date
+from lessonlens.functions.times import DAY, instant, micros_between, time_slot, utc_date
 from lessonlens.lanes import LANES
-from lessonlens.operators.frames import join_null_safe, known, union_all
+from lessonlens.operators.frames import add_missing_columns, join_null_safe, known, union_all
 from lessonlens.operators.intervals import join_intervals
 from lessonlens.operators.running import with_running
+from lessonlens.operators.skew import join_lookup
 from lessonlens.plans.control import FAILED, STARTED, SUCCESS
 from lessonlens.sources.inputs import Inputs, read_inputs
+from lessonlens.sources.schemas import JOB_RUNS
 from lessonlens.sources.scratch import materialize
 
 _RUN_ORDER = ("started_at", "id")
+_BEFORE_ALL_MARKS = datetime(1900, 1, 1, tzinfo=timezone.utc)
 
 
 def arrivals_by_job(inputs: Inputs) -> DataFrame:
@@ -134,25 +139,33 @@ def skipped_attempts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recount_runs(runs: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Each successful run with the answers that it was the first to find, taken or skipped."""
-    taken = F.col("taken")
+    """Every run with its outcome, and the answers, learners and lessons that it took.
+
+    A successful run takes all that has arrived by its start and is dated after its mark. An answer
+    dated ahead of its arrival is therefore taken again until the mark has passed it. A run that
+    did not succeed took nothing, and the counts of a run of no known lane are null.
+    """
+    marked = materialize(_with_marks(runs), "runs")
+    reads = _lane_job_runs(marked).where(F.col("status") == SUCCESS)
     counts = {
-        "attempts_taken": F.count_if(taken),
-        "users_taken": F.count_distinct(F.when(taken, F.col("user_id"))),
-        "lessons_taken": F.count_distinct(F.when(taken, F.col("lesson_id"))),
-        "attempts_skipped": F.count_if("skipped"),
+        "attempts_taken": F.count("*"),
+        "users_taken": F.count_distinct("user_id"),
+        "lessons_taken": F.count_distinct("lesson_id"),
     }
-    work = (
-        known(_place_arrivals(runs, arrivals), "read_at")
-        .groupBy("job_name", F.col("read_at").alias("started_at"))
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
-    recorded = F.col("processed_attempts").alias("attempts_recorded")
-    return (
-        _good_runs(runs)
-        .join(work, ["job_name", "started_at"], "left")
-        .fillna(0, list(counts))
-        .select("id", "job_name", "job_run_id", "started_at", recorded, *counts)
+    takings = _takings(reads.select("job_name", "id", "started_at", "mark_before"), arrivals)
+    work = takings.groupBy("id").agg(*(count.alias(name) for name, count in counts.items()))
+    is_lane = F.col("lane").isin([lane.job_name for lane in LANES])
+    return marked.join(work, "id", "left").select(
+        "id",
+        F.col("lane").alias("job_name"),
+        "job_run_id",
+        "status",
+        "started_at",
+        "finished_at",
+        "error_message",
+        "mark_before",
+        F.col("processed_attempts").alias("attempts_recorded"),
+        *(F.when(is_lane, F.zeroifnull(name)).alias(name) for name in counts),
     )
 
 
@@ -160,8 +173,8 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work that each logged run really had, beside the count that it recorded.
 
     The counters in old run logs are capped or zero, and cannot be used to plan capacity. One row
-    per successful run of a lane, with the answers that had arrived since the start before it: those
-    taken, with their learners and lessons, and those skipped behind its mark.
+    per logged run, with its status and error, its mark, and the answers, learners and lessons that
+    it took. Where a record does not state its mark, that is when the latest success had finished.
     """
     inputs = read_inputs(spark, data_dir)
     return recount_runs(inputs.table("job_runs"), arrivals_by_job(inputs))
@@ -197,10 +210,45 @@ def _good_runs(runs: DataFrame) -> DataFrame:
     return known(_lane_job_runs(runs), "finished_at").where(F.col("status") == SUCCESS)
 
 
+def _with_marks(runs: DataFrame) -> DataFrame:
+    """Fill in ``mark_before`` on the records of the generations that did not store it."""
+    runs = add_missing_columns(runs, JOB_RUNS.schema)
+    finishes = _good_runs(runs).select("lane", F.col("finished_at").alias("at"))
+    starts = runs.withColumn("at", F.col("started_at"))
+    events = starts.unionByName(finishes, allowMissingColumns=True)
+    dated = events.withColumns({"lane_key": F.struct("lane"), "day": utc_date("at")})
+    is_finish = F.isnull("id")
+    latest = {"last_finish": F.when(is_finish, F.col("at"))}
+    traced = with_running(dated, ["lane_key"], ["at", is_finish], parts=["day"], maxima=latest)
+    mark = F.when(F.isnull("rows_submitted"), F.col("last_finish")).otherwise(F.col("mark_before"))
+    return traced.where(~is_finish).withColumn("mark_before", mark).select(runs.columns)
+
+
+def _takings(reads: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """A row for each answer and run that took it; an answer meets only the runs of its own days."""
+    # An undated answer sorts before every mark, so that only runs without one take it.
+    ts, started = F.coalesce("ts", F.lit(_BEFORE_ALL_MARKS)), F.col("started_at")
+    closed = reads.withColumn("until", F.greatest(started, "mark_before"))
+    bounds = ("mark_before", "until")
+    due = join_intervals(arrivals, closed, "job_name", ts - _tick(), *bounds, "inner")
+
+    last_start = instant(reads.agg(F.max(F.unix_micros(started))).first()[0]) or _BEFORE_ALL_MARKS
+    horizon = F.least(ts - _tick(), F.lit(last_start))
+    days = F.sequence(time_slot("received_at", DAY), time_slot(horizon, DAY))
+    waiting = arrivals.where(F.col("received_at") <= horizon).withColumn("day", F.explode(days))
+    by_day = closed.withColumn("day", time_slot(started, DAY))
+    ahead = join_lookup(waiting, by_day, ["job_name", "day"], condition=ts > F.col("until"))
+    return due.unionByName(ahead.drop("day")).where(F.col("received_at") <= started)
+
+
+def _tick() -> Column:
+    return F.expr("INTERVAL 1 MICROSECOND")
+
+
 def _place_arrivals(runs: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Add when each answer was first read, and if it is ``taken``, ``skipped`` or ``pending``."""
     # A run reads what arrived up to and including its start, hence the shift by one tick.
-    just_before = F.col("received_at") - F.expr("INTERVAL 1 MICROSECOND")
+    just_before = F.col("received_at") - _tick()
     placed = join_intervals(
         arrivals, _reads(runs), "job_name", just_before, "previous_read_at", "read_at", "left"
     )

@@ -1,13 +1,14 @@
 """How far the logs, and the insights kept from them, can be trusted."""
 
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonlens.clocks import APRIL_1, MAY_1
 from lessonlens.functions.measures import share_correct
-from lessonlens.functions.times import HOUR, MINUTE, micros, micros_between, time_slot, utc_date
+from lessonlens.functions.times import HOUR, MINUTE, micros, micros_between, slot_start, utc_date
 from lessonlens.lanes import MATH, SYNONYM, Lane
 from lessonlens.operators.aggregates import lesson_measures
 from lessonlens.operators.frames import known
@@ -19,6 +20,16 @@ CLOCK_TOLERANCE = HOUR
 # Upper ends of the delay bands in minutes: from one minute over an hour and a day to four weeks.
 DELAY_BANDS = (1, 10, 60, 360, 1440, 10080, 40320)
 
+# A long day has answers in at least this many different hours.
+LONG_DAY_HOURS = 6
+
+# How often even a lone learner may overlap lessons in a minute, and have a long day.
+LONE_PARALLEL_SHARE = 0.02
+LONE_LONG_DAY_SHARE = 0.005
+
+# An account is flagged once sharing explains its pattern a thousand times better.
+SHARING_EVIDENCE = math.log(1000)
+
 
 def daily_defects(logs: DataFrame) -> DataFrame:
     """Per lane and day of arrival, the rows with each kind of defect; a row can have several."""
@@ -77,42 +88,63 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_shared_accounts(answers: DataFrame) -> DataFrame:
-    """The learners who answered in several lessons at once, with how often they did.
+    """The learners with any sign of sharing their account, and the ``evidence`` that they do.
 
-    A minute counts if the answers to two lessons interleave within it; moving on from one lesson
-    to the next does not.
+    A minute is parallel if the answers to two lessons interleave within it; moving on from one
+    lesson to the next does not count. People who take turns show in long days instead.
     """
     lessons = (
         known(answers, "user_id", "lesson_id", "ts")
-        .groupBy("user_id", time_slot("ts", MINUTE).alias("minute"), "lane", "lesson_id")
+        .groupBy("user_id", slot_start("ts", MINUTE).alias("minute"), "lane", "lesson_id")
         .agg(F.count("*").alias("attempts"), F.min("ts").alias("first"), F.max("ts").alias("last"))
     )
     in_minute = Window.partitionBy("user_id", "minute").orderBy("first", "last")
     busy_until = F.max("last").over(in_minute.rowsBetween(Window.unboundedPreceding, -1))
-    return (
+    hours = F.size(F.collect_set(slot_start("minute", HOUR)))
+    days = (
         lessons.withColumn("interleaves", F.col("first") < busy_until)
         .groupBy("user_id", "minute")
         .agg(F.sum("attempts").alias("attempts"), F.bool_or("interleaves").alias("interleaves"))
-        .groupBy("user_id")
+        .groupBy("user_id", utc_date("minute"))
         .agg(
             F.sum("attempts").alias("attempts"),
             F.count("*").alias("active_minutes"),
             F.count_if("interleaves").alias("parallel_minutes"),
+            (hours >= LONG_DAY_HOURS).alias("is_long"),
         )
-        .where(F.col("parallel_minutes") > 0)
-        .withColumn("parallel_share", F.col("parallel_minutes") / F.col("active_minutes"))
+    )
+    accounts = days.groupBy("user_id").agg(
+        *(F.sum(name).alias(name) for name in ("attempts", "active_minutes", "parallel_minutes")),
+        F.count("*").alias("active_days"),
+        F.count_if("is_long").alias("long_days"),
+    )
+    from_minutes = _excess_evidence("parallel_minutes", "active_minutes", LONE_PARALLEL_SHARE)
+    from_days = _excess_evidence("long_days", "active_days", LONE_LONG_DAY_SHARE)
+    return (
+        accounts.where("parallel_minutes > 0 OR long_days > 0")
+        .withColumn("evidence", from_minutes + from_days)
+        .withColumn("is_shared", F.col("evidence") >= SHARING_EVIDENCE)
     )
 
 
 def shared_account_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that several people seem to use, whose insights describe nobody.
 
-    One row per learner with any ``parallel_minutes``. A high ``parallel_share`` of their active
-    minutes suggests a demo or classroom account.
+    One row per learner who ever worked on two lessons at once, or in six different hours of a UTC
+    day. ``evidence`` grows with how far and for how long they exceed what a lone learner does, so a
+    stray overlap counts for little. ``is_shared`` flags the demo and classroom accounts.
     """
     return find_shared_accounts(read_inputs(spark, data_dir).answers())
 
 
+def _excess_evidence(events: str, trials: str, usual: float) -> Column:
+    """The log-likelihood ratio of the observed share over the ``usual`` one; 0 if it is lower."""
+    hits, misses = F.col(events), F.col(trials) - F.col(events)
+    share = hits / F.col(trials)
+    ratio = hits * F.log(share / usual) + F.zeroifnull(misses * F.log((1 - share) / (1 - usual)))
+    return F.when(share > usual, ratio).otherwise(0.0)
+
+
 def find_course_conflicts(log: DataFrame) -> DataFrame:
     """Lessons done under several courses, with the course that is stored and the one measured."""
     lesson = ["user_id", "lesson_id"]

@@ -1,24 +1,18 @@
-WITH good AS (
-    SELECT * FROM job_runs
-    WHERE status = 'SUCCESS' AND finished_at IS NOT NULL
-      AND lane IN ('synonym_ai_phase1', 'spelling_ai_phase1', 'math_ai_phase1')
-), runs AS (
-    SELECT g.*,
-           (SELECT max(e.started_at) FROM good e
-            WHERE e.lane = g.lane AND e.started_at < g.started_at) AS previous_start,
-           (SELECT max(e.finished_at) FROM good e
-            WHERE e.lane = g.lane AND e.finished_at < g.started_at) AS mark
-    FROM good g
-), found AS (
-    SELECT r.id, a.user_id, a.lesson_id, r.mark IS NULL OR coalesce(a.ts > r.mark, false) AS taken
-    FROM runs r JOIN lane_logs a
-        ON a.job_name = r.lane AND a.received_at <= r.started_at
-       AND (r.previous_start IS NULL OR a.received_at > r.previous_start)
+WITH runs AS (
+    SELECT r.*, lane IN ('synonym_ai_phase1', 'spelling_ai_phase1', 'math_ai_phase1') AS is_lane,
+           (SELECT max(e.finished_at) FROM job_runs e
+            WHERE e.lane = r.lane AND e.status = 'SUCCESS' AND e.finished_at < r.started_at) AS mark
+    FROM job_runs r
+), work AS (
+    SELECT r.id, count(a.lane) AS attempts_taken, count(DISTINCT user_id) AS users_taken,
+           count(DISTINCT lesson_id) AS lessons_taken
+    FROM runs r LEFT JOIN lane_logs a
+        ON a.job_name = r.lane AND r.status = 'SUCCESS' AND a.received_at <= r.started_at
+       AND (r.mark IS NULL OR a.ts > r.mark)
+    WHERE is_lane
+    GROUP BY r.id
 )
-SELECT id, lane AS job_name, job_run_id, started_at, processed_attempts AS attempts_recorded,
-       count(*) FILTER (taken) AS attempts_taken,
-       count(DISTINCT user_id) FILTER (taken) AS users_taken,
-       count(DISTINCT lesson_id) FILTER (taken) AS lessons_taken,
-       count(*) FILTER (NOT taken) AS attempts_skipped
-FROM good LEFT JOIN found USING (id)
-GROUP BY id, lane, job_run_id, started_at, processed_attempts
+SELECT id, lane AS job_name, job_run_id, status, started_at, finished_at, error_message,
+       if(is_lane, mark, NULL) AS mark_before, processed_attempts AS attempts_recorded,
+       attempts_taken, users_taken, lessons_taken
+FROM runs LEFT JOIN work USING (id)

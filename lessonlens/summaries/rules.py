@@ -1,6 +1,7 @@
 """Checking replies against the rules of the prompt before parents see them.
 
-The check is a screen for English text: it flags wording, and a person decides.
+The check is a screen for English text: it flags orders, advising and foretelling verbs, and
+alarming words that are not denied. A person decides.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,29 +15,99 @@ from lessonlens.summaries.replies import usable_replies
 
 MAX_SENTENCES = 2
 
-_SENTENCE_START = r"(?<=^|[.!?:]\s)"
+
+def _any(words: str) -> str:
+    """A pattern for any of the given words; an underscore stands for a space."""
+    return f"(?:{'|'.join(words.split()).replace('_', ' ')})"
+
+
+# Classes of English words by which the mood and tense of a sentence show.
+_DETERMINER = _any("a an the this these those each every some any your his her their them him more")
+_CLAUSE_OPENER = _any("that which what who where when how if until as they he she it you and")
+_PAST_OR_PRESENT = _any(
+    "was were is are has had went took came fell rose held grew became varied stayed remained "
+    "seemed improved dropped slowed continued lasted showed helped focused began ended"
+)
+_NOT_A_VERB = _any(
+    r"\w+(?:ly|ing|ed|[^s]s) about above across after against all along also although among and "
+    "around at before behind below beside between beyond both but by even for from given half here "
+    "how however if in into later like maybe meanwhile near neither never next no nor not now of "
+    "often on once only or other over overall since so still such than that then there though "
+    "through throughout to today twice under unlike until were are had did what when where whether "
+    "which while why with within without yesterday yet just almost quite first again because took "
+    "made got found gave met saw"
+)
+_COMMAND = _any(
+    "act add aim allow arrange ask avoid be begin book break build call carry check choose "
+    "complete concentrate consider consult contact continue cut discuss do drill encourage ensure "
+    "explain find finish focus follow get give go have help hire increase keep learn let limit "
+    "listen look make memori[sz]e offer pay pick plan play practi[cs]e praise push put quiz read "
+    "redo reduce rehearse remember remind repeat reread retake retry return review revise revisit "
+    "reward say schedule seek set sit slow speak spell spend start stay step stick stop study "
+    "support take talk teach test try use watch work write"
+)
+_MEASURE = _any("accuracy speed pace scores? marks? results? performance recall answers things")
+_CHANGE = _any("improve rise climb drop fall recover stay level get_(?:better|worse) pick_up slip")
+_TROUBLE = _any("problems? issues? trouble gaps? decline drop setbacks? difficult(?:y|ies) matter")
+_LATER = _any(
+    r"before_long shortly(?!_after|_before) soon(?!_after|_as) in_(?:the_)?future tomorrow "
+    r"(?<!the_)next_(?:time|week|month|term|year) in_the_(?:coming|next_few) within_(?:days|weeks)"
+)
+
+_SENTENCE_START = r"(?<=^|[.!?:;]\s|[.!?][\"”]\s|\b(?:just|now|then|also|always|so),? )"
+_CLAUSE = r"[^.!?;]{0,120}?"
+
+# "Work on this lesson" is an order, until a verb of its own makes "work" the subject.
+_ITS_OWN_VERB = rf"(?: (?!{_CLAUSE_OPENER}\b)[^\s.!?]+){{0,6}}? {_PAST_OR_PRESENT}\b"
+
+# "Speed should improve" foretells, whereas "they should practise" advises.
+_FORETOLD = rf" (?:\w+ly |soon )?(?:{_CHANGE}(?! {_DETERMINER}\b(?! same))|be able|catch up)\b"
+
+# A calm sentence may use an alarming word after a denial, as in "this is no cause for concern".
+_UNDENIED = (
+    r"(?<!(?:\b(?:not|no|never|nothing|none|neither|nor|without|hardly|far from)|n['’]t)"
+    r"(?! (?:short|only|doubt|less|but))\b[^,.!?:;]{0,40})"
+)
+_AFTER_BUT = r"(?<=\bbut (?:an? )?(?:real |very )?)"
 
 # Wording that breaks each rule, as regular expressions that match whole words in any case.
 RULE_WORDING = {
     "advice": (
-        r"should(?:n['’]t)?|must|ought to|had better|needs? (?:to|more)",
-        r"recommend(?:s|ed)?|(?:i|we) suggest|advis(?:e|ed|able)",
-        r"(?:would|could|might|may) (?:help|benefit|want to)|good idea|please|(?:make|be) sure",
-        _SENTENCE_START + r"(?:act|consider|encourage|help|keep|repeat|revisit|spend|try)",
-        _SENTENCE_START + r"(?:begin with|focus on|go over|practi[cs]e more|start with|work on)",
+        rf"{_SENTENCE_START}{_COMMAND}\b(?![-:]| not worry|{_ITS_OWN_VERB})",
+        rf"(?<=^|[.!?]\s)(?!{_NOT_A_VERB}\b|expect)\p{{L}}+(?= {_DETERMINER}\b)(?!{_ITS_OWN_VERB})",
+        rf"{_SENTENCE_START}(?:don['’]t(?! worry)|never(?= \w+)|(?:how|what) about|why not)",
+        rf"(?<!{_MEASURE} )should(?:n['’]t)?(?!{_FORETOLD}| have\b)|must(?! have\b)|ought to",
+        rf"had better|(?=need){_UNDENIED}needs? (?:to|more|extra)|ha(?:s|ve) to|please",
+        r"recommend(?:s|ed)?|advis(?:e|ed|able)|(?:i|we)(?:['’]d| would)? (?:suggest|urge)",
+        r"(?:would|could|might|may) (?:help|benefit|want to|wish to|try|do well|be \w+ful)",
+        r"good idea|(?:is|be|s) (?:wise|best|time|important|worth\w*|essential) (?:to|\w+ing)",
+        r"(?:make|be) sure|you (?:could|can|might|may)|(?:best|good|sensible) next step",
     ),
     "forecast": (
-        r"will|won['’]t|\w+['’]ll|going to",
-        r"(?:likely|unlikely|expected|bound|set|on track) to",
-        r"predict\w*|forecast\w*|soon|in (?:the )?future|next (?:time|week|month|term|year)",
+        rf"(?<!\b(?:{_DETERMINER}|good|free|strong) )will|(?<=this |these )will|shall|won['’]t",
+        r"\w+['’]ll|(?<!was |were )(?:going|likely|unlikely|expected|bound|set|poised|on track) to",
+        r"(?:is|are) (?:about|certain|sure) to|on course (?:to|for)|heading (?:for|towards?)",
+        r"expects?|predict(?:s|ion)?|forecasts?|foresees?|anticipates?",
+        r"chances are|matter of time|at this rate|lies? ahead|on the way|around the corner",
+        rf"(?<={_MEASURE} )should|(?:should|could|might|may)(?={_FORETOLD})",
+        rf"(?<!you )(?:could|might|may)(?! have| help| benefit| try)(?= {_CLAUSE}\b{_LATER}\b)",
     ),
-    "alarm": (
-        r"alarm\w*|worr(?:y|ied|ying|isome)|concerning|urgent(?:ly)?|emergency|crisis|panic",
-        r"terribl[ey]|awful|dreadful|shocking|disast(?:er|rous)|hopeless|unacceptable",
-        r"failing|falling behind|at risk|immediately|act now",
+    "alarm": tuple(
+        rf"(?={wording})(?:{_UNDENIED}|{_AFTER_BUT})(?:{wording})"
+        for wording in (
+            r"alarm\w*|worr(?:y|ied|ying|yingly|isome)|concern(?:ed|ing|s)?|frighten\w*|disturbing",
+            r"urgent(?:ly)?|emergency|crisis|panic|warning|red (?:flag|alert)|immediate attention",
+            r"terribl[ey]|awful|dreadful\w*|shocking\w*|appalling\w*|horri\w+|abysmal|dismal|dire",
+            r"disast\w+|catastroph\w+|hopeless\w*|unacceptabl[ey]|danger\w*|devastating|troubling",
+            rf"(?:serious|critical)(?= {_TROUBLE}|[.!,]|$)|(?:big|huge|major|real) {_TROUBLE}",
+            r"failing|failure|(?:falling|far|badly|seriously) behind|in (?:\w+ )?trouble|at risk",
+            r"collapsed?|crashed|plummet\w*|plunged|nosedived|rock bottom|severe\w*|grave(?:ly)?",
+        )
     ),
 }
 
+_BULLET = r"(?mU)^[\s&&[^\n]]*+[-*•]\s"
+
 # A single quoted word is vocabulary from the lesson, such as "urgent", and breaks no rule.
 _QUOTED_WORD = r"(?U)[\"“][\w'’-]+([.,]?)[\"”]"
 _SENTENCE_BREAK = r"[.!?][\"”')]? (?!\p{Ll})"
@@ -49,7 +120,7 @@ def check_replies(
 
     ``hold_back`` is true if any rule is broken. Running over the length is only noted.
     """
-    one_line = F.regexp_replace("summary_text", r"(?U)\s+", " ")
+    one_line = F.regexp_replace(F.regexp_replace("summary_text", _BULLET, ""), r"(?U)\s+", " ")
     prose = usable_replies(use_all_cores(replies)).withColumn(
         "prose", F.regexp_replace(one_line, _QUOTED_WORD, "X$1")
     )

@@ -129,6 +129,22 @@ def test_only_changed_and_unsummarised_lessons_cost_a_call(spark, any_store, tmp
     assert summaries_after(40, lambda request: "Second.") == expected
 
 
+def test_a_summary_is_reused_only_for_an_equal_prompt(spark, store, tmp_path):
+    def summary_after(minute, **options):
+        summariser = Summariser(lambda request: f"Written at {minute}.", tasks=1, **options)
+        run_lane(SYNONYM, inputs, store, at(minute), summariser)
+        return store.table(SYNONYM_LESSON_INSIGHTS).read().first().summary_text
+
+    answer = (1, 2, 10, "big", True, 500, at(0), at(0))
+    inputs = read_inputs(spark, write_inputs(tmp_path / "logs", attempts=[answer]))
+    assert summary_after(30) == summary_after(31) == "Written at 30."
+    land(tmp_path / "logs", SYNONYM.log, [answer] * 3)
+    assert summary_after(32) == "Written at 32."
+    land(tmp_path / "logs", "words", [(1, "big")])
+    assert summary_after(33) == "Written at 33."
+    assert summary_after(34, template="Describe {attempts_total} answers.") == "Written at 34."
+
+
 def test_every_lesson_is_summarised_through_the_hosted_client(spark, example_dir):
     model = hosted.HostedModel(URL, "small", "made-up-key", send=lambda request: REPLY)
     summaries = hosted.generate_summaries(spark, example_dir, Summariser(model, tasks=2))
@@ -197,6 +213,37 @@ def test_replies_that_break_a_rule_are_held_back(spark):
     ]
 
 
+def test_mood_tense_and_denial_decide_and_not_single_words(spark):
+    held_back = {
+        "Practise these words daily.": True,
+        "- Underline the hard words.": True,
+        "Expect higher scores by June.": True,
+        "Accuracy should improve.": True,
+        "This is a serious problem!": True,
+        "It is not a slip but a crisis.": True,
+        "Work on this lesson was steady.": False,
+        "There is no cause for concern, and no need to rush.": False,
+        "They made a serious effort and showed a will to finish.": False,
+        "As expected, the next lesson was opened soon after.": False,
+    }
+    replies = [(number, 1, 10, at(0), text, None) for number, text in enumerate(held_back)]
+    checked = check_replies(frame(spark, INPUT_SCHEMAS["summary_replies"], replies))
+    assert rows(checked.orderBy("reply_id"), "hold_back") == list(zip(held_back.values()))
+
+
+def test_the_review_agrees_with_readers_on_replies_kept_apart(spark, small_dir):
+    # The rules were written from the other three quarters of the reviewed replies.
+    apart = spark.read.parquet(f"{small_dir}/reviewed_replies.parquet").where("review_id % 4 = 0")
+    replies = apart.selectExpr("review_id AS reply_id", "1 AS user_id", "1 AS lesson_id", "*")
+    checked = check_replies(replies).join(replies, "reply_id")
+    verdicts = {"advice": "gives_advice", "forecast": "forecasts", "alarm": "alarms"}
+    for rule, verdict in verdicts.items():
+        outcomes = rows(checked.selectExpr(f"{rule}_wording IS NOT NULL", verdict))
+        agreed = outcomes.count((True, True))
+        assert agreed >= 0.9 * (agreed + outcomes.count((False, True))) > 0
+        assert agreed >= 0.9 * (agreed + outcomes.count((True, False)))
+
+
 def test_quoted_words_must_have_been_asked_before_the_reply(spark):
     asked = [(10, " Big", at(5)), (10, "calm", at(6)), (20, "tall", at(0))]
     log = [(1, 2, lesson_id, word, True, 1, None, time) for lesson_id, word, time in asked]
