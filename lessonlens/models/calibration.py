@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lessonlens.lanes import MATH
 from lessonlens.operators.frames import cached, in_blocks, known
+from lessonlens.operators.skew import join_lookup
 from lessonlens.sources.inputs import read_inputs
 from lessonlens.sources.scratch import materialize
 
@@ -107,7 +108,7 @@ def _newton_pass(blocks: DataFrame, questions: DataFrame) -> DataFrame:
 
 def _with_difficulties(blocks: DataFrame, questions: DataFrame) -> GroupedData:
     difficulties = questions.select("question_id", "difficulty")
-    return blocks.join(difficulties, "question_id").groupBy("block")
+    return join_lookup(blocks, difficulties, ["question_id"]).groupBy("block")
 
 
 def _with_newest(products: np.ndarray, newest: list[float]) -> np.ndarray:
@@ -146,6 +147,8 @@ class _SolvedBlock:
                 break
             # For logistic terms, a step shortened like this never passes the optimum.
             self.ability += np.sign(step) * np.log1p(np.abs(step))
+        else:
+            raise RuntimeError(f"Some abilities still move after {_MAX_PASSES} steps")
 
     def per_learner(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.learner, values)

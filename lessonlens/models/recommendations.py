@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from lessonlens.clocks import APRIL_1
 from lessonlens.lanes import SYNONYM
 from lessonlens.operators.dictionary import resolve_first_word_id
-from lessonlens.operators.frames import join_null_safe, known, spread
+from lessonlens.operators.frames import known, spread
 from lessonlens.operators.ranking import top_rows
+from lessonlens.operators.skew import join_lookup
 from lessonlens.sources.inputs import read_inputs
 from lessonlens.sources.scratch import materialize
 
@@ -47,8 +48,11 @@ def recommend_words(log: DataFrame, words: DataFrame, k: int = 5) -> DataFrame:
         .withColumn("lesson_id", F.explode(lists))
         .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("tried") + k)))
     )
+    # Inside a struct the null lesson joins like any other; every learner asks for its list.
+    place = F.struct("lesson_id", F.col("rank").cast("long").alias("rank")).alias("place")
+    listed = _ranked_lists(history).select(place, "word_id", "score")
     candidates = (
-        join_null_safe(wanted, _ranked_lists(history), ["lesson_id", "rank"], "inner")
+        join_lookup(wanted.select("user_id", place), listed, ["place"])
         .groupBy("user_id", "word_id")
         .agg(F.max("score").alias("score"))
         .join(history, ["user_id", "word_id"], "left_anti")

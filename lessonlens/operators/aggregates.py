@@ -16,6 +16,7 @@ from lessonlens.lanes import SYNONYM, Lane
 from lessonlens.operators.dictionary import entries, resolve_word_ids
 from lessonlens.operators.frames import known
 from lessonlens.operators.ranking import list_weak_items
+from lessonlens.operators.skew import join_lookup
 
 
 def item_totals(log: DataFrame, lane: Lane) -> DataFrame:
@@ -49,11 +50,10 @@ def lessons_with_weak_words(log: DataFrame, words: DataFrame) -> DataFrame:
     """Measures per learner, course and synonym lesson, with word ids as ``weak_items``."""
     keys = SYNONYM.lesson_keys
     lowered = log.withColumn("headword", SYNONYM.item_key())
-    resolved = (
-        _lesson_and_item_measures(lowered, keys, "headword")
-        .join(entries(words), "headword", "left")
-        .where(F.isnull("headword") | F.isnotnull("word_id"))
-    )
+    measures = _lesson_and_item_measures(lowered, keys, "headword")
+    # Every lesson's own row has a null headword, which is salted like any crowded key.
+    matched = join_lookup(measures, entries(words), ["headword"], "left")
+    resolved = matched.where(F.isnull("headword") | F.isnotnull("word_id"))
     return list_weak_items(resolved.drop("headword", "spelling"), keys, "word_id")
 
 

@@ -1,13 +1,14 @@
 """Matching logged headwords to the dictionary: case is ignored, white space is not.
 
 The joins carry no hint. Spark broadcasts the dictionary while its size is under the session's
-threshold and shuffles it otherwise, so callers aggregate before they join.
+threshold. Beyond that it is shuffled, with popular words salted, so callers aggregate first.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonlens.operators.frames import known
+from lessonlens.operators.skew import join_lookup
 
 
 def entries(words: DataFrame) -> DataFrame:
@@ -25,19 +26,19 @@ def word_id_lists(words: DataFrame) -> DataFrame:
 
 def resolve_word_ids(rows: DataFrame, words: DataFrame) -> DataFrame:
     """Repeat each row for every entry of its lower-cased ``headword``; unknown words drop out."""
-    return rows.join(entries(words), "headword")
+    return join_lookup(rows, entries(words), ["headword"])
 
 
 def resolve_first_word_id(rows: DataFrame, words: DataFrame) -> DataFrame:
     """Replace the lower-cased ``headword`` by its lowest ``word_id``; unknown words drop out."""
     first_ids = entries(words).groupBy("headword").agg(F.min("word_id").alias("word_id"))
-    return rows.join(first_ids, "headword").drop("headword")
+    return join_lookup(rows, first_ids, ["headword"]).drop("headword")
 
 
 def with_entry_counts(rows: DataFrame, words: DataFrame) -> DataFrame:
     """Add how many ``entries`` each row's lower-cased ``headword`` has; 0 if null or unknown."""
     counts = entries(words).groupBy("headword").agg(F.count("*").alias("entries"))
-    return rows.join(counts, "headword", "left").fillna(0, ["entries"])
+    return join_lookup(rows, counts, ["headword"], "left").fillna(0, ["entries"])
 
 
 def without_entry(rows: DataFrame, words: DataFrame) -> DataFrame:

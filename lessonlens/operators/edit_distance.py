@@ -1,9 +1,5 @@
 """Exact joins on edit distance that compare only texts with a piece in common."""
 
-from hashlib import blake2b
-from itertools import accumulate
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,25 +47,29 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
 
     Two such texts agree on everything before and after one place. All texts that agree like this
     are within one edit of each other, so each is linked to one of them instead of to every one.
+
+    What surrounds a place is keyed by 128 bits: the XOR of a hash of each character before it with
+    its distance from the start, and of each one after it with its distance from the end. A running
+    XOR gives the keys of all places in time that is linear in the text.
     """
-    keys = F.pandas_udf(_place_keys, "array<binary>")
-    placed = spread(texts, "node").select("node", F.explode_outer(keys("text")).alias("place"))
+    # A closing character gives the end of the text, and the empty text, a place too.
+    characters = F.split(F.concat("text", F.lit("$")), "")
+    spelled = spread(texts, "node").select(
+        "node", F.length("text").alias("length"), F.posexplode(characters).alias("at", "character")
+    )
+    in_order = Window.partitionBy("node").orderBy("at")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def keys(half: str) -> tuple[Column, Column]:
+        """Half of the keys of the gap before a character and of the character's own place."""
+        as_before = F.xxhash64(F.lit(half), "at", "character")
+        as_after = F.xxhash64(F.lit(half), F.col("at") - F.col("length") - 1, "character")
+        moved = F.coalesce(F.bit_xor(as_before.bitwiseXOR(as_after)).over(earlier), F.lit(0))
+        gap = F.bit_xor(as_after).over(whole).bitwiseXOR(moved)
+        return gap.alias(half), gap.bitwiseXOR(as_after).alias(half)
+
+    places = F.array(*(F.struct(*halves) for halves in zip(keys("high"), keys("low"))))
+    placed = spelled.withColumn("places", places).select("node", F.explode("places").alias("place"))
     first = F.min("node").over(Window.partitionBy("place"))
     return placed.select("node", first.alias("other")).where(F.col("node") != F.col("other"))
-
-
-def _place_keys(texts: pd.Series) -> pd.Series:
-    return texts.map(_surroundings)
-
-
-def _surroundings(text: str) -> list[bytes]:
-    """A digest of what lies on both sides of each gap and of each character, in linear time."""
-    before, after = _prefix_digests(text), _prefix_digests(text[::-1])[::-1]
-    return [head + tail for skipped in (0, 1) for head, tail in zip(before, after[skipped:])]
-
-
-def _prefix_digests(text: str) -> list[bytes]:
-    def extend(digest: bytes, character: str) -> bytes:
-        return blake2b(digest + character.encode(), digest_size=len(digest)).digest()
-
-    return list(accumulate(text, extend, initial=bytes(12)))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessonlens.functions.times import DAY, time_slot
+from lessonlens.operators.skew import join_lookup
 from lessonlens.sources.scratch import materialize
 
 
@@ -14,19 +15,17 @@ def join_intervals(
 
     One of the two bounds may be null, which leaves that side open. Intervals are listed under
     every day that they touch, so a row is compared with those of its own day only. Rows before
-    or after all bounds look under the first or last day. ``how`` is ``inner`` or ``left``.
+    or after all bounds look under the first or last day, and a crowded day is shared among tasks.
+    ``how`` is ``inner`` or ``left``.
     """
     intervals = materialize(intervals, "intervals")
     start_day, end_day = time_slot(start, DAY), time_slot(end, DAY)
     span = intervals.agg(F.min(F.least(start_day, end_day)), F.max(F.greatest(start_day, end_day)))
     first_day, last_day = (F.lit(day or 0) for day in span.first())
     days = F.sequence(F.coalesce(start_day, first_day), F.coalesce(end_day, last_day))
-    by_day = intervals.withColumn("_day", F.explode(days)).withColumnRenamed(key, "_key")
+    by_day = intervals.withColumn("_day", F.explode(days))
 
-    holds = [
-        F.col(key) == F.col("_key"),
-        F.least(F.greatest(time_slot(time, DAY), first_day), last_day) == F.col("_day"),
-        F.col(start).isNull() | (F.col(start) <= time),
-        F.col(end).isNull() | (time < F.col(end)),
-    ]
-    return rows.join(by_day, holds, how).drop("_key", "_day")
+    dated = rows.withColumn("_day", F.least(F.greatest(time_slot(time, DAY), first_day), last_day))
+    has_begun = F.col(start).isNull() | (F.col(start) <= time)
+    goes_on = F.col(end).isNull() | (time < F.col(end))
+    return join_lookup(dated, by_day, [key, "_day"], how, has_begun & goes_on).drop("_day")

@@ -17,6 +17,7 @@ from lessonlens.operators.dictionary import word_id_lists
 from lessonlens.operators.frames import known
 from lessonlens.operators.merge import add_stored_totals
 from lessonlens.operators.ranking import WEAK_LIST_LENGTH
+from lessonlens.operators.skew import join_lookup
 from lessonlens.sources.inputs import Inputs
 from lessonlens.sources.schemas import (
     LEARNER_COURSE_LESSON,
@@ -53,11 +54,9 @@ def add_to_lessons(log: DataFrame, words: DataFrame, stored: DataFrame) -> DataF
     def counts_for(word_id: Column) -> Column:
         return F.struct(word_id, F.struct(*_COUNTED))
 
-    headwords = (
-        item_totals(known(log, "lesson_id"), SYNONYM)
-        .join(word_id_lists(words), "headword", "left")
-        .withColumn("counts", F.transform("word_ids", counts_for))
-    )
+    totals = item_totals(known(log, "lesson_id"), SYNONYM)
+    matched = join_lookup(totals, word_id_lists(words), ["headword"], "left")
+    headwords = matched.withColumn("counts", F.transform("word_ids", counts_for))
     added = F.map_from_entries(F.flatten(F.array_agg("counts")))
     fresh = add_up(headwords, _KEY, added.alias("added"))
     earlier = F.coalesce("stored.word_counts", F.create_map())

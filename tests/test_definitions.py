@@ -27,6 +27,14 @@ ON_LOOKUPS = [
     "learner_lesson_standing",
     "rapid_guessing",
     "item_difficulty",
+    "lesson_summary_prompts",
+    "word_lesson_reconciliation",
+    "co_missed_words",
+    "skipped_attempts_audit",
+    "job_outages",
+    "run_audit",
+    "streaming_synonym_refresh",
+    "streaming_lesson_insights",
 ]
 ON_STORED_STATE = [
     "late_attempt_repair",

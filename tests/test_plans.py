@@ -5,9 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lessonlens.lanes import MATH
+from lessonlens.lanes import MATH, SYNONYM
+from lessonlens.models import calibration
 from lessonlens.models.tracing import knowledge_tracing
-from lessonlens.operators.aggregates import item_measures
+from lessonlens.operators.aggregates import item_measures, lessons_with_weak_words
+from lessonlens.operators.dictionary import (
+    resolve_first_word_id,
+    resolve_word_ids,
+    with_entry_counts,
+)
+from lessonlens.operators.edit_distance import one_edit_links
+from lessonlens.operators.intervals import join_intervals
 from lessonlens.operators.sequences import ANSWER_ORDER, in_sequence
 from lessonlens.operators.skew import join_lookup
 from lessonlens.plans import increments, rebuilds
@@ -18,7 +26,7 @@ from lessonlens.sources.json_lines import parse_lines
 from lessonlens.sources.schemas import MATH_QUESTION_INSIGHTS
 from lessonlens.sources.scratch import materialize
 from lessonlens.summaries.prompts import lesson_summary_prompts
-from tests.support import assert_same_rows, at, rows
+from tests.support import assert_same_rows, at, frame, rows
 
 
 @pytest.fixture
@@ -135,6 +143,41 @@ def test_a_crowded_key_is_joined_by_many_tasks(spark, no_broadcast, setting, spl
     assert sum(sizes) == 600_000 and max(sizes) < 250_000
 
 
+def largest_task(joined):
+    return max(size for _, size in rows(joined.groupBy(F.spark_partition_id()).count()))
+
+
+@pytest.mark.parametrize("join", [resolve_word_ids, resolve_first_word_id, with_entry_counts])
+def test_a_popular_word_is_shared_among_tasks(spark, no_broadcast, setting, join):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    totals = spark.range(400_000).selectExpr("id", "if(id < 0, 'rare', 'big') AS headword")
+    words = frame(spark, "word_id long, headword string", [(1, "Big")])
+    assert largest_task(join(totals, words)) < 150_000
+
+
+def test_answers_after_the_last_interval_are_shared_among_tasks(spark, no_broadcast, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    late = spark.range(400_000).selectExpr("'a' AS job", "timestamp_seconds(2e9 + id) AS time")
+    runs = frame(spark, "job string, start timestamp, end timestamp", [("a", at(0), None)])
+    joined = join_intervals(late, runs, "job", F.col("time"), "start", "end", "left")
+    assert largest_task(joined) < 150_000
+
+
+def test_lesson_totals_and_popular_questions_are_salted(
+    spark, odd_dir, plan_of, crowded, no_broadcast
+):
+    inputs = read_inputs(spark, odd_dir)
+    assert "_salt" in plan_of(lessons_with_weak_words(inputs.log(SYNONYM), inputs.words()))
+    cells = inputs.log(MATH).withColumn("block", F.lit(0))
+    questions = frame(spark, "question_id long, difficulty double", [(7, 0.0)])
+    assert "_salt" in plan_of(calibration._with_difficulties(cells, questions).count())
+
+
+def test_spelling_variants_are_linked_in_the_jvm(spark, plan_of):
+    plan = plan_of(one_edit_links(spark.range(9).selectExpr("id AS node", "string(id) AS text")))
+    assert "Python" not in plan and "Arrow" not in plan
+
+
 def test_working_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
