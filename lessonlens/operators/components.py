@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lessonlens.operators.skew import join_lookup
 from lessonlens.sources.scratch import materialize
 
 
@@ -10,7 +11,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, which is the number of one of its members.
 
     A step merges the nodes that choose the same leader. The graph shrinks by a constant share
-    each time, so even a long chain takes a logarithmic number of ever smaller steps.
+    each time, so even a long chain takes a logarithmic number of ever smaller steps. The links of a
+    hub are shared among tasks.
     """
     both_ways = links.union(links.select("other", "node"))
     edges = materialize(both_ways.where(F.col("node") != F.col("other")).distinct(), "edges")
@@ -20,9 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(_contract(edges, leaders), "edges")
         steps.append(leaders)
 
-    components = edges.select("node", F.col("other").alias("component"))
+    components = (steps.pop() if steps else edges).toDF("node", "component")
     for leaders in reversed(steps):
-        merged = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
+        merged = join_lookup(leaders, components.toDF("leader", "component"), ["leader"], "left")
         components = merged.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 
@@ -35,13 +37,13 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         return offers.groupBy("node").agg(F.min_by("leader", lot).alias("leader"))
 
     near = lowest(edges.select("node", F.explode(F.array("node", "other")).alias("leader")))
-    return lowest(edges.join(near.withColumnRenamed("node", "other"), "other"))
+    return lowest(join_lookup(edges, near.withColumnRenamed("node", "other"), ["other"]))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    led = join_lookup(edges, leaders, ["node"])
     return (
-        edges.join(leaders, "node")
-        .join(leaders.toDF("other", "other_leader"), "other")
+        join_lookup(led, leaders.toDF("other", "other_leader"), ["other"])
         .select(F.col("leader").alias("node"), F.col("other_leader").alias("other"))
         .where(F.col("node") != F.col("other"))
         .distinct()
