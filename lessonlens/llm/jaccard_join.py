@@ -49,8 +49,8 @@ def similar_documents(
     counts the documents linked directly, copies included. Shingles are compared by 64-bit hashes.
 
     A text that is null or has no word links to nothing. Rows that share an id are one document,
-    with the greatest of their texts, and rows without an id are left out. Other columns are ignored,
-    and no rows give no rows. ``block_shingles`` bounds a task's memory and changes no result.
+    with the greatest of their texts, and rows without an id are left out. Other columns are
+    ignored, and no rows give no rows. ``block_shingles`` bounds a task's memory, not the result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
@@ -167,24 +167,25 @@ def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``region`` of each ``set_id`` that may link to another; partners have the same region.
 
     Order shingles from common to rare. The rarest that two partners share comes, in both of them,
-    no earlier than the overlap that a link needs. Each such shingle ties a set to its first holder.
+    no earlier than the overlap that a link needs. Sets that have the same such shingle are tied to
+    the first of them, so a shingle in a third of all documents ties none and costs no pairs.
     """
     least = _least_overlap(F.size("shingles").cast("long"), threshold)
     held = sets.select("set_id", least.alias("least"), "shingles").select(
         "set_id", "least", F.explode("shingles").alias("shingle")
     )
-    counted = held.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("set_id").alias("other")
-    )
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     common_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), "shingle")
-    ties = (
-        join_lookup(held, counted.where("holders > 1"), ["shingle"])
+    rare = stage(
+        join_lookup(held, shared, ["shingle"])
         .withColumn("place", F.row_number().over(common_first))
-        .where("place >= least AND set_id != other")
-        .select(F.col("set_id").alias("node"), "other")
-        .distinct()
+        .where("place >= least")
+        .select("shingle", F.col("set_id").alias("node")),
+        "rare-shingles",
     )
-    return connected_components(stage(ties, "ties")).toDF("set_id", "region")
+    firsts = rare.groupBy("shingle").agg(F.min("node").alias("other"))
+    ties = join_lookup(rare, firsts, ["shingle"]).select("node", "other").distinct()
+    return connected_components(ties).toDF("set_id", "region")
 
 
 def _summarise(links: DataFrame) -> DataFrame:
@@ -193,7 +194,7 @@ def _summarise(links: DataFrame) -> DataFrame:
     members = connected_components(pairs).withColumnRenamed("node", "set_id")
     firsts = members.groupBy("component").agg(F.min("set_id").alias("component_id"))
     counts = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    return members.join(firsts, "component").join(counts, "set_id").drop("component")
+    return join_lookup(members, firsts, ["component"]).join(counts, "set_id").drop("component")
 
 
 def _probes(size: Numbers, threshold: Fraction) -> Numbers:

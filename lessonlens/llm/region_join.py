@@ -5,7 +5,7 @@ by Spark in the same way: its blocks are measured against shared pivots, and eac
 with its window of guests, is a region of the next level.
 
 Pivots cannot split a crowd of near copies. There, sets within half the radius of the crowd's centre
-all link by the triangle inequality and are only counted. The rest are joined in tiles of two blocks.
+all link by the triangle inequality and are only counted. The rest are joined two blocks at a time.
 """
 
 from fractions import Fraction
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from lessonlens.llm.set_space import PIVOTS, WORTHWHILE_SHARE, SetSpace, first_reachable
 from lessonlens.llm.tables import stage
 from lessonlens.llm.texts import boundaries
-from lessonlens.operators.frames import union_all
+from lessonlens.operators.frames import spread, union_all
+from lessonlens.operators.skew import join_lookup
 
 _MEMBER = ("region", "set_id", "copies", "guest", "shingles")
 
@@ -47,18 +48,24 @@ def join_regions(sets: DataFrame, threshold: Fraction, block_shingles: int) -> D
             F.ceil(F.sum("weight")).alias("blocks"), F.count("*").alias("sets")
         )
         large = stage(sizes.where(F.col("blocks") > 1), "large-regions")
-        found.append(_join_in_tasks(members.join(large, "region", "left_anti"), threshold))
+        small = _by_region(members, large, "left_anti")
+        found.append(stage(_join_in_tasks(small, threshold), "links"))
         if large.isEmpty():
             break
 
-        placed = stage(_place(members.join(large, "region"), threshold), "placed")
+        placed = stage(_place(_by_region(members, large), threshold), "placed")
         parted = stage(_worth_splitting(placed).where(F.lit(level < _LAST_LEVEL)), "parted")
-        crowds = placed.join(parted, "region", "left_anti")
-        found += [_link_cores(crowds), _join_in_tasks(_tiles(crowds), threshold)]
+        crowds = _by_region(placed, parted, "left_anti")
+        tiled = _join_in_tasks(_tiles(crowds), threshold)
+        found.append(stage(tiled.union(_link_cores(crowds)), "links"))
         if parted.isEmpty():
             break
-        members = _split(placed.join(parted, "region"))
-    return stage(union_all(found), "links")
+        members = _split(_by_region(placed, parted))
+    return union_all(found)
+
+
+def _by_region(members: DataFrame, regions: DataFrame, how: str = "inner") -> DataFrame:
+    return join_lookup(members, regions, ["region"], how)
 
 
 def _place(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -131,7 +138,7 @@ def _tiles(crowds: DataFrame) -> DataFrame:
     lot = F.xxhash64("set_id")
     own = F.when(core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), F.when(core, outer).otherwise(outer + inner) - 1)
-    paired = crowds.join(counts.where(outer > 0), "region").withColumn("other", F.explode(partners))
+    paired = _by_region(crowds, counts.where(outer > 0)).withColumn("other", F.explode(partners))
     other = F.col("other")
     # The two blocks of a tile get a guest bit each, so that only pairs across them are compared.
     side = F.when(own < other, 1).when(own > other, 2).otherwise(0)
@@ -150,11 +157,11 @@ def _link_cores(crowds: DataFrame) -> DataFrame:
         F.min("set_id").alias("other"), F.sum("copies").alias("all_copies")
     )
     n_links = F.col("all_copies") - F.col("copies")
-    return cores.join(totals, "region").select("set_id", "other", n_links.alias("n_links"))
+    return _by_region(cores, totals).select("set_id", "other", n_links.alias("n_links"))
 
 
 def _join_in_tasks(members: DataFrame, threshold: Fraction) -> DataFrame:
-    regions = members.select(*_MEMBER).groupBy("region")
+    regions = spread(members.select(*_MEMBER), "region").groupBy("region")
     returns = "set_id long, other long, n_links long"
     return regions.applyInArrow(lambda region: _join_region(region, threshold), returns)
 
