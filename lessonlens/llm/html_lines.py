@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from html import unescape
+from string import digits
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -14,7 +15,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LABEL_BREAK = re.compile(r"[\W_]+|(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _FORM_OR_CONTENT = re.compile(r"</?form\b|<(h1|article|main)\b", re.IGNORECASE)
 
@@ -44,25 +45,42 @@ _IMPLIED_ENDS = {
 # Words of class names, ids and roles: those that mark page furniture, those that turn a label into
 # a remark on the layout ("has-sidebar"), and those that name the article and its body.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies dialog foot footer gdpr "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination popular popup promo rail recommended related replies reply respond responses "
+    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "trending".split()
 )
 _REMARK_WORDS = frozenset("category has layout no tag with without".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _BODY_WORDS = frozenset("body content main text".split())
 
 
+class Place(NamedTuple):
+    """Where on a page a text stands. Elements are told apart by their position; 0 is none."""
+
+    depth: int = 0  # the number of areas around it
+    classes: str = ""  # those of the innermost area
+    area: int = 0
+    main: int = 0
+    article: int = 0
+    in_content: bool = False
+
+    @property
+    def scope(self) -> int:
+        """The element that holds all that surely belongs with this text."""
+        return self.article or self.main or self.area
+
+
 class Line(NamedTuple):
     """The text of one block."""
 
     text: str
+    tag: str
     plain_chars: int  # characters outside links
     blanks: int  # the empty lines that stripped markup leaves before it
-    article: int  # tells the page's declared articles apart; 0 outside them
-    in_main: bool
+    place: Place
 
 
 class _Element(NamedTuple):
@@ -70,11 +88,9 @@ class _Element(NamedTuple):
 
     name: str = ""
     block: int = 0  # where the innermost block is on the stack
-    areas: int = 0
     hidden: bool = False
     link: bool = False
-    article: int = 0
-    in_main: bool = False
+    place: Place = Place()
 
 
 def page_lines(html: str) -> list[Line]:
@@ -92,7 +108,7 @@ class _Stripper:
         self._lines = []
         self._pieces = []
         self._previous = _Element()
-        self._common_areas = 0
+        self._common_depth = 0
 
     def lines(self) -> list[Line]:
         position = 0
@@ -126,40 +142,37 @@ class _Stripper:
     def _end(self, name: str) -> None:
         if name in _BLOCKS:
             self._end_line()
-        places = self._open[name]
-        encloses_blocks = name in _BLOCKS or name == "a"
-        if places and (
-            encloses_blocks or places[-1] > self._stack[-1].block or self._hides(places[-1])
-        ):
-            self._close_from(places[-1])
-
-    def _hides(self, place: int) -> bool:
-        return self._stack[place].hidden and not self._stack[place - 1].hidden
-
-    def _close_from(self, place: int) -> None:
-        while len(self._stack) > place:
+        if not self._open[name]:
+            return
+        level = self._open[name][-1]
+        hides = self._stack[level].hidden and not self._stack[level - 1].hidden
+        # The end of mere formatting, such as </b>, does not close the blocks opened in it.
+        if name in _BLOCKS or name == "a" or hides or level > self._stack[-1].block:
+            self._close_from(level)
+
+    def _close_from(self, level: int) -> None:
+        while len(self._stack) > level:
             self._open[self._stack.pop().name].pop()
-        self._common_areas = min(self._common_areas, self._stack[-1].areas)
+        self._common_depth = min(self._common_depth, self._stack[-1].place.depth)
 
     def _element(self, name: str, attributes: str, position: int) -> _Element:
         parent = self._stack[-1]
-        marks = {name}
-        if attributes and name not in ("html", "body", "main"):
-            marks |= _marks(attributes)
+        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        marks = {name, values.get("role")}
+        if values and name not in ("html", "body", "main"):
+            marks |= _marks(values)
         hidden = (
             name in _FURNITURE
             or "furniture" in marks
-            or ("header" in marks and not parent.article)
+            or ("header" in marks and not (parent.place.article or parent.place.main))
             or (name == "form" and not self._form_wraps_content(position))
         )
         return _Element(
             name,
             block=len(self._stack) if name in _BLOCKS else parent.block,
-            areas=parent.areas + (name in _AREAS),
             hidden=hidden or (parent.hidden and name != "main"),
-            link=parent.link or (name == "a" and "href" in attributes.lower()),
-            article=parent.article or (position if "article" in marks else 0),
-            in_main=parent.in_main or "main" in marks,
+            link=parent.link or (name == "a" and "href" in values),
+            place=_inside(parent.place, name, marks, values.get("class", ""), position),
         )
 
     def _form_wraps_content(self, position: int) -> bool:
@@ -177,11 +190,24 @@ class _Stripper:
         if any(link for _, link in pieces):
             plain_chars = sum(sum(map(str.isalnum, piece)) for piece, link in pieces if not link)
         block = self._stack[self._stack[-1].block]
-        crossed = self._previous.areas + block.areas - 2 * self._common_areas
+        if not plain_chars and block.name == "div":
+            return  # A box of nothing but links is a menu or an advert, wherever it stands.
+        crossed = self._previous.place.depth + block.place.depth - 2 * self._common_depth
         paragraph = not {self._previous.name, block.name} <= _AREAS
         blanks = crossed + paragraph if crossed else 0
-        self._lines.append(Line(text, plain_chars, blanks, block.article, block.in_main))
-        self._previous, self._common_areas = block, block.areas
+        self._lines.append(Line(text, block.name, plain_chars, blanks, block.place))
+        self._previous, self._common_depth = block, block.place.depth
+
+
+def _inside(place: Place, name: str, marks: set[str], classes: str, position: int) -> Place:
+    """The place within an element that opens at ``position``."""
+    if name in _AREAS and name != "body":
+        place = place._replace(depth=place.depth + 1, classes=classes, area=position)
+    if "article" in marks and not place.article:
+        place = place._replace(article=position)
+    if "main" in marks:
+        place = place._replace(main=position, in_content=True)
+    return place._replace(in_content=True) if "content" in marks else place
 
 
 def _closes_itself(attributes: str) -> bool:
@@ -192,12 +218,11 @@ def _decoded(text: str) -> str:
     try:
         return unescape(text)
     except ValueError:  # A reference has more digits than Python converts, so it names nothing.
-        return unescape(re.sub(r"&#\d{100,};?", "�", text))
+        return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text))
 
 
-def _marks(attributes: str) -> set[str]:
-    """What the attributes say an element is: ``furniture``, ``header``, ``article`` or ``main``."""
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+def _marks(values: dict[str, str]) -> set[str]:
+    """What attributes say an element is: furniture, a header, an article or the content."""
     invisible = "hidden" in values or values.get("aria-hidden") == "true"
     if invisible or _INVISIBLE_STYLE.search(values.get("style", "")):
         return {"furniture"}
@@ -206,7 +231,7 @@ def _marks(attributes: str) -> set[str]:
 
 
 def _label_meaning(label: str) -> str:
-    words = {word.lower() for word in _LABEL_WORD.findall(label)}
+    words = {word.rstrip(digits).lower() for word in _LABEL_BREAK.split(label)} - {""}
     if words & _REMARK_WORDS or {"content", "sidebar"} <= words:
         return ""
     if words & _FURNITURE_WORDS:
@@ -217,4 +242,4 @@ def _label_meaning(label: str) -> str:
         return ""
     if words & _ARTICLE_WORDS:
         return "article"
-    return "main" if words & {"main", "content"} else ""
+    return "content" if words & {"main", "content"} else ""

@@ -6,7 +6,8 @@ of lines. The article begins at the foot of the first surge of that sum and ends
 to zero after the last surge.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,11 +49,10 @@ def extract_main_text(pages: DataFrame, *, window: int = 3, surge: float = 0.5)
 def main_text(html: str, window: int = 3, surge: float = 0.5) -> str:
     """The article of one page."""
     lines = page_lines(html)
-    weights = _weights(lines)
-    if not weights.any():
+    if not any(line.plain_chars for line in lines):
         return ""
 
-    numbers = _line_numbers(lines, window)
+    weights, numbers = _weights(lines), _line_numbers(lines, window)
     lengths = np.zeros(numbers[-1] + 1)
     lengths[numbers] = weights
     sums = np.convolve(lengths, np.ones(window))  # sums[n] is for the window that ends at line n
@@ -61,20 +61,38 @@ def main_text(html: str, window: int = 3, surge: float = 0.5) -> str:
     surges = np.flatnonzero(np.maximum.reduceat(sums, feet) >= surge * sums.max())
     starts, stops = np.searchsorted(numbers, feet), np.searchsorted(numbers, dives - window + 1)
     stretches = [lines[start:stop] for start, stop in zip(starts, stops)]
+    main = max(surges, key=lambda index: weights[starts[index] : stops[index]].sum())
+    return " ".join(line.text for line in _article_lines(stretches, surges, main))
 
-    # A box or a list of links can make the sum dive inside a declared article, which goes on.
-    articles = {stretches[index][0].article for index in surges} - {0}
-    return " ".join(
-        line.text
-        for index, stretch in enumerate(stretches)
-        if surges[0] <= index <= surges[-1] or stretch[0].article in articles
-        for line in stretch
-    )
+
+def _article_lines(
+    stretches: Sequence[Sequence[Line]], surges: Sequence[int], main: int
+) -> Iterator[Line]:
+    """The lines from the article's first surge to its last dive.
+
+    Reader comments can surge too, but in another kind of box than the ``main`` stretch. A picture
+    or a list of links can make the sum dive under the headline, or within one element of the page.
+    """
+    places = [max(stretch, key=lambda line: line.plain_chars).place for stretch in stretches]
+    boxes = [(place.depth, place.classes) for place in places]
+    own = [index for index in surges if boxes[index] == boxes[main]]
+    scopes = {places[index].scope for index in own} - {0}
+    own += [index for index, place in enumerate(places) if place.scope in scopes]
+    first, last = min(own), max(own)
+    headlines = [index for index in range(last + 1) if any(map(_is_headline, stretches[index]))]
+    if headlines and (headlines[-1] == first - 1 or headlines[-1] in surges):
+        first = min(first, headlines[-1])
+    return chain.from_iterable(stretches[first : last + 1])
+
+
+def _is_headline(line: Line) -> bool:
+    return line.tag == "h1" and line.plain_chars > 0
 
 
 def _weights(lines: Sequence[Line]) -> np.ndarray:
-    weights = np.array([line.plain_chars for line in lines], float)
-    for inside in ([line.article > 0 for line in lines], [line.in_main for line in lines]):
+    """What each line adds to the sums. Links add nothing, but a linked headline is not blank."""
+    weights = np.array([line.plain_chars or line.tag == "h1" for line in lines], float)
+    for inside in zip(*((line.place.article > 0, line.place.in_content) for line in lines)):
         if any(inside):
             return np.where(inside, weights, weights * _OUTSIDE_WEIGHT)
     return weights
@@ -83,5 +101,5 @@ def _weights(lines: Sequence[Line]) -> np.ndarray:
 def _line_numbers(lines: Sequence[Line], window: int) -> np.ndarray:
     """Each line's number, counting blank lines. A whole window of them surrounds an article."""
     blanks = np.array([line.blanks for line in lines])
-    blanks[np.diff([line.article for line in lines], prepend=0) != 0] = window
+    blanks[np.diff([line.place.article for line in lines], prepend=0) != 0] = window
     return np.cumsum(np.minimum(blanks, window) + 1) - 1

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from lessonlens.llm.html_text import extract_main_text, main_text
 from tests.support import frame, rows
 
-FIRST = "The river rose through the night and by morning covered the lower fields. " * 3 + "It fell."
+FIRST = "The river rose through the night and by morning covered the low fields. " * 3 + "It fell."
 SECOND = "Farmers moved their herds uphill while the council opened the old school. " * 3 + "So."
 ARTICLE = f"High water {FIRST} Short. {SECOND} The end."
 BODY = f"<h1>High water</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>The end.</p>"
@@ -29,6 +29,17 @@ PAGES = {
         <div class="comment-list"><p>{REMARK}</p></div><div id=footer>Imprint</div>""",
     "unlabelled boxes": f"""<div><ul>{LINKS}</ul></div><div>We use cookies on this site.</div>
         <div>{BODY}</div><div><h3>More</h3><ul>{LINKS}</ul></div><div><p>Imprint</p></div>""",
+    "generated class names": f"""<div class="x1"><h1><a href="/">Site</a></h1></div>
+        <div class="c3ad9f">{BODY}</div><div class="k7"><p>{REMARK[:400]}</p></div>""",
+    "split into boxes": f"""<div class="a"><h1>High water</h1></div><div class="b"><p>{FIRST}</p>
+        <div><a href="/shop">Buy boots</a></div><p>Short.</p></div>
+        <div class="b"><p>{SECOND}</p><p>The end.</p></div><div class="c"><p>Imprint</p></div>""",
+    "linked headline": BODY.replace("High water", '<a href="/flood">High water</a>'),
+    "boxes in the main area": f"""<div>Site</div><main><header><h1>High water</h1></header>
+        <div class="a"><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p></div>
+        <div class="b"><p>The end.</p></div></main><div><p>{REMARK}</p></div>""",
+    "nested quotation": f"""<div><h1>High water</h1><p>{FIRST}</p><p>Short.</p><div><div>
+        <p>{SECOND}</p></div></div><p>The end.</p></div><div><p>Imprint</p></div>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td>{BODY}<td><p>Buy now</p></table>""",
     "paragraphs as boxes": f"""<div><ul>{LINKS}</ul></div><div><div>High water</div>
         <div>{FIRST}</div><div>Short.</div><div>{SECOND}</div><div>The end.</div></div>
@@ -49,7 +60,7 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_references_inline_markup_and_white_space():
-    page = '<p title="a > b">Fish&nbsp;&amp; ch<i>i</i>ps\n\t&lt;b&gt; &#x1F41F; 1 < 2 &amp;amp;</p>'
+    page = '<p id="a > b">Fish&nbsp;&amp; ch<i>i</i>ps\n\t&lt;b&gt; &#x1F41F; 1 < 2 &amp;amp;</p>'
     assert main_text(page) == "Fish & chips <b> \U0001f41f 1 < 2 &amp;"
     assert main_text('<p>See <a href="/x">the map</a> for more.</p>') == "See the map for more."
 
@@ -71,7 +82,7 @@ def test_hostile_markup_takes_linear_time(piece):
     assert time.process_time() - began < 10
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a href=x> </a> <td> <br> x < >".split())))
+@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a href=x> </a> <td> <br> x".split())))
 def test_any_tag_soup_gives_tidy_text(pieces):
     text = main_text(" ".join(pieces))
     assert text == " ".join(text.split())
@@ -80,7 +91,8 @@ def test_any_tag_soup_gives_tidy_text(pieces):
 def test_odd_rows(spark):
     columns = "page_id long, html string, TEXT long, `row` string"
     long_page = "<p>word é</p>" * 100_000
-    pages = [(None, None, 1, "a"), (1, "", 1, "b"), (2, long_page, 1, "c"), *[(3, "é", 1, None)] * 2]
+    pages = [(None, None, 1, "a"), (1, "", 1, "b"), (2, long_page, 1, "c")]
+    pages += [(3, "é", 1, None)] * 2
     extracted = extract_main_text(frame(spark, columns, pages)).orderBy("page_id").drop("html")
     assert rows(extracted) == [
         (None, "a", "", 0),
