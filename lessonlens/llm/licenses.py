@@ -97,7 +97,7 @@ def winnow(fingerprints: np.ndarray, window: int) -> np.ndarray:
 
 
 def align(template: np.ndarray, words: np.ndarray, low: int, high: int) -> Alignment:
-    """The best local alignment in which template word ``i`` meets words ``i + low`` to ``i + high``.
+    """The best local alignment with template word ``i`` among words ``i + low`` to ``i + high``.
 
     A row holds one template word and a column one diagonal, so the cost is the template's length
     times the band's width, however long the text is.
@@ -143,7 +143,7 @@ class _Wording:
         self._phrases = [_word_hashes(phrase).tobytes() for phrase in decisive]
 
     def alignments(self, words: np.ndarray, diagonals: list[int]) -> Iterator[Alignment]:
-        """Align around each cluster of sorted ``diagonals``, the places where hits put the start."""
+        """Align around each cluster of sorted ``diagonals``, where the hits put the start."""
         first = 0
         for stop in range(1, len(diagonals) + 1):
             if stop < len(diagonals) and diagonals[stop] - diagonals[first] <= self.band:

@@ -13,8 +13,8 @@ from lessonlens.llm import bpe
 from lessonlens.llm.queries import default_vocabulary
 from tests.support import frame, rows
 
-TRICKY = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", " ", "　", "'s", "'ll", "'", "a"]
-TRICKY += ["aaa", "é", "12", "-", "--", "<", "<|endoftext|>", "<|endoftext", "\U0001f600", "\0", "語"]
+SPACES = [*" \n\t\xa0\x85\x1c\N{EM SPACE}\N{IDEOGRAPHIC SPACE}", "  "]
+TRICKY = [*SPACES, *"'s 'll ' a aaa é 12 - -- < <|endoftext|> <|endoftext \U0001f600 \0 語".split()]
 
 
 @pytest.fixture(scope="module")

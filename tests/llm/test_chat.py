@@ -15,7 +15,8 @@ def digests(turns):
     """What a conversation of (role, text) pairs must read back as."""
     whole = "".join(f"{role}\n{text}\n" for role, text in turns)
     loss = "".join(text for role, text in turns if role == "assistant")
-    return len(turns), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
+    of_whole, of_loss = (sha256(text.encode()).hexdigest() for text in (whole, loss))
+    return len(turns), of_whole, len(loss), of_loss
 
 
 def test_typed_parts_become_ordered_placeholders(spark):
@@ -50,7 +51,8 @@ def test_typed_parts_become_ordered_placeholders(spark):
 
 def test_any_text_reads_back_across_segments(spark):
     random = Random(6)
-    pieces = [*ChatTemplate().controls, *"<[\\\n $1é\U0001f600", "/s>", "INST]", "<\\/s>", "<\\\\s>"]
+    near_misses = ["/s>", "INST]", "<\\/s>", "<\\\\s>"]
+    pieces = [*ChatTemplate().controls, *near_misses, *"<[\\\n $1é\U0001f600"]
     roles = ["user", "assistant", "assistant</s>", ""]
     said = {
         conv_id: [

@@ -39,7 +39,7 @@ ANSWERS = [
 ]
 
 
-@pytest.mark.parametrize("options", [{}, {"digest": F.length, "salts": 2}], ids=["sha", "colliding"])
+@pytest.mark.parametrize("options", [{}, {"digest": F.length, "salts": 2}], ids=["sha", "weak"])
 def test_groups_follow_the_full_text_whatever_the_digest(spark, options):
     found = exact_duplicates(frame(spark, COLUMNS, ROWS), **options)
     assert rows(found.orderBy("doc_id", "keep_id").drop("digest")) == ANSWERS

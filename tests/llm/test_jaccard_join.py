@@ -85,7 +85,7 @@ def test_no_rows(spark):
 @settings(deadline=None, max_examples=150)
 @given(
     st.lists(st.tuples(st.integers(0, 150), st.integers(15, 22)), min_size=2, max_size=90),
-    st.sampled_from([Fraction(1, 4), Fraction(3, 5), Fraction(4, 5), Fraction(17, 20), Fraction(1)]),
+    st.sampled_from(["0.25", "0.6", "0.8", "0.85", "1"]).map(Fraction),
 )
 def test_recursion_in_a_task_loses_no_link(intervals, threshold):
     sets = [set(range(start, start + size)) for start, size in intervals]
@@ -96,7 +96,8 @@ def test_recursion_in_a_task_loses_no_link(intervals, threshold):
 
 def test_only_sets_near_a_boundary_are_copied():
     starts = [0, 60, 2, 28, 58, 500]
-    space = SetSpace(pa.array([list(range(start, start + 100)) for start in starts]), Fraction(9, 10))
+    sets = pa.array([list(range(start, start + 100)) for start in starts])
+    space = SetSpace(sets, Fraction(9, 10))
     home, inside = space.regions(np.arange(len(starts)), np.arange(2))
     assert home.tolist() == [0, 1, 0, 0, 1, 2]
     assert inside.sum(axis=1).tolist() == [1, 1, 1, 2, 1, 1]

@@ -36,7 +36,8 @@ def test_reworded_commented_and_partial_texts(spark):
     mit = plain(TEMPLATES[0])
     # These variants of the license are made up for the test.
     reworded = mit.replace("THE AUTHORS OR COPYRIGHT HOLDERS", "EXAMPLE LTD").replace('"', "“")
-    commented = textwrap.indent(textwrap.fill(reworded.replace("any person", "any one person")), " * ")
+    wrapped = textwrap.fill(reworded.replace("any person", "any one person"))
+    commented = textwrap.indent(wrapped, " * ")
     texts = [commented, mit[: len(mit) // 2], "Released under the Example License.", "All rights."]
     [(name, coverage, covered)], *others = matches(spark, texts)
     assert name == "MIT" and 0.95 < coverage < 1 and covered == commented.removeprefix(" * ")

@@ -54,7 +54,8 @@ def test_each_source_fills_its_quota_pass_by_pass(spark):
         assert len(set(zip(ids, epochs))) == len(ids)
         assert all(epochs.count(epoch) == size for epoch in range(epochs[-1]))
         assert epochs[-1] == {"web": 0, "books": 1, None: 3}[source]
-    passes = [[row[3] for row in sorted(r for r in drawn if r[::2][:2] == (None, n))] for n in (0, 1)]
+    smallest = sorted(row[1:4] for row in drawn if row[0] is None)
+    passes = [[doc_id for _, epoch, doc_id in smallest if epoch == number] for number in (0, 1)]
     assert passes[0] != passes[1]
 
     again = mix_sources(docs.repartition(5), **options)
@@ -70,5 +71,5 @@ def test_odd_rows(spark):
         (4, "only blanks", " ", "x", 4),
     ]
     mixed = mix_sources(frame(spark, columns, docs), target_entropy=0)
-    assert sorted(rows(mixed, "lot", "n_tokens", "epoch")) == [(1, 2, 0), (1, 2, 0), (2, 200_000, 0)]
+    assert sorted(rows(mixed, "lot", "n_tokens", "epoch")) == [*[(1, 2, 0)] * 2, (2, 200_000, 0)]
     assert rows(mix_sources(frame(spark, columns, []), tokens=F.col("lot"))) == []

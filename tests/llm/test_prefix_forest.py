@@ -26,7 +26,8 @@ def test_recall_and_exact_scores_with_unequal_norms(spark):
 
 def test_close_neighbours_are_found_among_few_candidates():
     random = np.random.default_rng(8)
-    vectors = np.repeat(random.normal(size=(400, 32)), 10, axis=0) + random.normal(0, 0.1, (4000, 32))
+    centres = np.repeat(random.normal(size=(400, 32)), 10, axis=0)
+    vectors = random.normal(centres, 0.1)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     own = np.arange(0, 4000, 40)
     offered = PrefixForest(vectors, trees=16, seed=0).candidates(vectors[own], own, wanted=20)
@@ -35,7 +36,8 @@ def test_close_neighbours_are_found_among_few_candidates():
 
 
 def test_ties_among_many_copies_go_to_the_smaller_id(spark):
-    table = frame(spark, VECTORS, [(n, [0.3, 0.1, 0.7] if n % 2 else [0, -1, 0]) for n in range(600)])
+    copies = [(n, [0.3, 0.1, 0.7] if n % 2 else [0, -1, 0]) for n in range(600)]
+    table = frame(spark, VECTORS, copies)
     found = nearest_neighbours(table.where("vec_id = 3"), table, k=3, shard_rows=100)
     assert sorted(rows(found, "rank", "vec_id")) == [(1, 1), (2, 5), (3, 7)]
 

@@ -70,6 +70,7 @@ def test_neighbours_reach_the_recall(spark, medium_dir):
     ids, vectors = map(np.array, zip(*column_by_id(medium_dir, "embeddings", "embedding").items()))
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
-    best = {(a, b) for a, row in zip(ids, products) if a % 20 == 0 for b in ids[row.argsort()[-20:]]}
+    nearest = ids[products.argsort()[:, -20:]]
+    best = {(query, other) for query, own in zip(ids, nearest) if query % 20 == 0 for other in own}
     found = rows(queries.embedding_neighbours(spark, medium_dir), "query_id", "vec_id")
     assert len(found) == len(best) and len(best.intersection(found)) >= 0.9 * len(best)

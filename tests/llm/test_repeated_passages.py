@@ -57,7 +57,7 @@ def test_odd_rows_and_white_space(spark):
         ],
     )
     cleaned = remove_repeated_passages(docs, window=3)
-    assert cleaned.columns == ["doc_id", "passages", "text", "n_words", "n_removed", "removed_spans"]
+    assert cleaned.columns == "doc_id passages text n_words n_removed removed_spans".split()
     assert rows(cleaned.orderBy("doc_id")) == [
         (None, 4, "a b c a b c", 6, 0, []),
         (-5, 1, "a b c", 3, 0, []),
