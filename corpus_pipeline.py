@@ -1,7 +1,9 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage is written as Parquet under ``spark.checkpoint.dir`` and read again by the next, so that
-a lost executor costs part of one stage. From the command line::
+a lost executor costs part of one stage. Every stage reads whole texts of any length and turns no
+rows into no rows. All but the last pass their rows on unchanged, with any further columns, whatever
+their names. From the command line::
 
     spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py INPUTS OUTPUT
 """
@@ -24,29 +26,45 @@ from lessonlens.session import build_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that read like none of the languages that the documents are labelled with."""
+    """Drop the texts that read like none of the languages that the documents are labelled with.
+
+    Texts that are null or have no letter go too. A null ``lang`` is judged by its text like any
+    other, and repeated rows stay repeated.
+    """
     docs = use_all_cores(docs)
     return keep_known_languages(docs, learn_profiles(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that have the same text up to white space."""
+    """Keep the first of the documents that have the same text up to white space.
+
+    A null text counts as empty, a null id comes last, and of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents linked by 80% of their five-word shingles."""
+    """Keep the first of each group of documents linked by 80% of their five-word shingles.
+
+    Rows without words or without an id link to nothing and stay. Of rows with one id, one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources and repeat documents of the small ones."""
+    """Thin out the large sources and repeat documents of the small ones.
+
+    A null source is a source, texts without words are not drawn, and repeated rows go together.
+    """
     rows = packed(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
     return unpacked(mix_sources(rows, max_epochs=MAX_EPOCHS))
 
 
 def bpe_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, and whether they decode to its text again."""
+    """Each row's token ids, and whether they decode to its text again.
+
+    A null text has no tokens, repeated rows stay repeated, and further columns are left behind.
+    """
     return bpe.round_trip(use_all_cores(docs), default_vocabulary()).select(
         "doc_id",
         "lang",
