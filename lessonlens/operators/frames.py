@@ -53,9 +53,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(_as_field(f"`{field.name}`", field) for field in schema))
 
 
-def single_row(spark: SparkSession, schema: StructType, values: Mapping[str, object]) -> DataFrame:
-    """One row of ``values``. Going through Arrow spares starting Python workers for it."""
-    return spark.createDataFrame(pa.Table.from_pylist([values], to_arrow_schema(schema)))
+def single_row(schema: StructType, values: Mapping[str, object]) -> pa.Table:
+    """One row of ``values``. A DataFrame made from it needs no Python workers."""
+    return pa.Table.from_pylist([values], to_arrow_schema(schema))
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -59,13 +59,17 @@ def math_question_aggregates(
     return item_measures(after_mark(read_inputs(spark, data_dir).log(MATH), since), MATH)
 
 
-def synonym_lesson_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+def synonym_lesson_rollups(
+    spark: SparkSession, data_dir: str, newest: int | None = None
+) -> DataFrame:
     """Lifetime measures per learner, course and synonym lesson; the dictionary plays no part.
 
     Answers without a lesson are left out. Unlike the stored lesson table, this gives a lesson that
-    was done under two courses a row for each.
+    was done under two courses a row for each. ``newest`` asks for only so many of the most recently
+    active, with their ``position``.
     """
-    return lesson_measures(read_inputs(spark, data_dir).log(SYNONYM), SYNONYM.lesson_keys)
+    lessons = lesson_measures(read_inputs(spark, data_dir).log(SYNONYM), SYNONYM.lesson_keys)
+    return lessons if newest is None else most_recent(lessons, SYNONYM.lesson_keys, newest)
 
 
 def most_recent_groups(spark: SparkSession, data_dir: str, k: int = 500) -> DataFrame:

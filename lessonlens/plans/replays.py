@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lessonlens.clocks import APRIL_1, APRIL_15, APRIL_25, MAY_1, MONTHLY_RUNS
 from lessonlens.lanes import MATH, SPELLING, SYNONYM, Lane
 from lessonlens.operators.aggregates import lesson_measures
-from lessonlens.operators.frames import add_missing_columns, union_all
+from lessonlens.operators.frames import add_missing_columns, known, union_all
 from lessonlens.plans.control import lineage, run_report, stored_mark
 from lessonlens.plans.lane_jobs import run_lane, run_lanes, run_lanes_together, upsert_lessons
 from lessonlens.sources.inputs import Inputs, read_inputs
@@ -102,26 +102,27 @@ def concurrent_lane_runs(
     """A drill for lanes that share a store: start all at once at each clock, and let one fail.
 
     The store begins with copies of the given marks and run log. At the start with the number
-    ``failing_start``, the spelling job cannot write its insights. One row per start, numbered in
+    ``failing_start``, the spelling job cannot read its log. One row per start, numbered in
     ``round_no``, and job, read back from the store: the answers taken, the item and lesson rows
     submitted, the mark before and after, and the job's ``logged_runs`` so far.
     """
     inputs = read_inputs(spark, data_dir)
     store = _resumed_store(spark, inputs)
-    faulty = _DrillStore(store, locked=SPELLING_WORD_INSIGHTS)
+    faulty = inputs.narrowed(SPELLING.item, _unreadable)
     marks = []
     for number, clock in enumerate(clocks, start=1):
-        target = faulty if number == failing_start else store
-        for outcome in run_lanes_together(inputs.as_of(clock), target, clock):
-            with suppress(_TableLocked):
+        source = faulty if number == failing_start else inputs
+        for outcome in run_lanes_together(source.as_of(clock), store, clock):
+            with suppress(_DrillFailure):
                 outcome.result()
-        start = {"round_no": F.lit(number), "started_at": F.lit(clock)}
-        marks.append(store.table(JOB_CHECKPOINTS).read().withColumns(start))
+        marks.append(store.table(JOB_CHECKPOINTS).read().withColumn("round_no", F.lit(number)))
 
     # Copied records have no job name, and so come before those of this drill.
-    so_far = F.count("*").over(Window.partitionBy("lane").orderBy("job_name", "id"))
-    records = store.table(JOB_RUNS).read().withColumn("logged_runs", so_far)
-    return records.join(union_all(marks), ["job_name", "started_at"]).select(
+    so_far = Window.partitionBy("lane").orderBy("job_name", "id")
+    own, logged = F.count("job_name").over(so_far).cast("int"), F.count("*").over(so_far)
+    records = store.table(JOB_RUNS).read().withColumns({"round_no": own, "logged_runs": logged})
+    drilled = known(records, "job_name").join(union_all(marks), ["job_name", "round_no"], "left")
+    return drilled.select(
         "round_no",
         "job_name",
         "status",
@@ -171,8 +172,8 @@ def lane_restart_after_failure(
     inputs, store = read_inputs(spark, data_dir), scratch_store(spark, "drill")
     outcomes = []
     for run_no, clock in enumerate(clocks, start=1):
-        target = _DrillStore(store, locked=JOB_CHECKPOINTS) if run_no == interrupted_run else store
-        with suppress(_TableLocked):
+        target = _StoreWithLockedMarks(spark, store.folder) if run_no == interrupted_run else store
+        with suppress(_DrillFailure):
             run_lane(MATH, inputs.as_of(clock), target, clock)
         stored = store.table(MATH_QUESTION_INSIGHTS).read()
         outcomes.append(
@@ -205,24 +206,19 @@ def _resumed_store(spark: SparkSession, inputs: Inputs) -> ParquetStore:
     return store
 
 
-class _TableLocked(RuntimeError):
+class _DrillFailure(RuntimeError):
     """The failure that a drill provokes."""
 
 
-class _LockedTable(ParquetTable):
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        raise _TableLocked("Drill: stopped before the insights were stored")
-
-    def put(self, row: Mapping[str, object]) -> None:
-        raise _TableLocked("Recovery drill: stopped before the mark was stored")
+def _unreadable(log: DataFrame) -> DataFrame:
+    raise _DrillFailure("Drill: stopped before any insight was stored")
 
 
-class _DrillStore(ParquetStore):
-    """A view of a store in which one table cannot be written."""
+class _LockedMarks(ParquetTable):
+    def put(self, row: Mapping[str, object]) -> None:
+        raise _DrillFailure("Recovery drill: stopped before the mark was stored")
 
-    def __init__(self, store: ParquetStore, locked: TableSpec):
-        super().__init__(store.spark, store.folder)
-        self._locked = locked
 
+class _StoreWithLockedMarks(ParquetStore):
     def table(self, spec: TableSpec) -> ParquetTable:
-        return _LockedTable(self, spec) if spec is self._locked else super().table(spec)
+        return _LockedMarks(self, spec) if spec is JOB_CHECKPOINTS else super().table(spec)

@@ -8,9 +8,11 @@ they must differ in their tags.
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from lessonlens.sources.files import list_paths
+from lessonlens.sources.files import list_paths, write_file
 
 
 class Commit(NamedTuple):
@@ -40,13 +42,28 @@ def write_commit(
     rows: DataFrame, folder: str, tags: Sequence[str] = (), partition_by: Sequence[str] = ()
 ) -> str:
     """Write ``rows`` under the next number that no write has taken, and return the new folder."""
-    taken = commit_folders(rows.sparkSession, folder)
-    number = int(_name_parts(taken[-1])[0]) + 1 if taken else 1
-    path = ".".join([f"{folder}/{number:08d}", *tags])
+    path = _next_folder(rows.sparkSession, folder, tags)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return path
 
 
+def write_small_commit(
+    spark: SparkSession, rows: pa.Table, folder: str, tags: Sequence[str] = ()
+) -> None:
+    """Like ``write_commit`` for a row that is at hand, which is not worth a job."""
+    content = pa.BufferOutputStream()
+    pq.write_table(rows, content)
+    path = _next_folder(spark, folder, tags)
+    write_file(spark, f"{path}/rows.parquet", content.getvalue().to_pybytes())
+    write_file(spark, f"{path}/_SUCCESS", b"")
+
+
+def _next_folder(spark: SparkSession, folder: str, tags: Sequence[str]) -> str:
+    taken = commit_folders(spark, folder)
+    number = int(_name_parts(taken[-1])[0]) + 1 if taken else 1
+    return ".".join([f"{folder}/{number:08d}", *tags])
+
+
 def _name_parts(path: str) -> list[str]:
     return path.rsplit("/", 1)[1].split(".")

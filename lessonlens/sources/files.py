@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Collection
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,6 +35,13 @@ def fits_broadcast(spark: SparkSession, *folders: str) -> bool:
     return total_bytes(spark, *folders) <= broadcast_limit(spark)
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file without starting a job; an existing one is an error."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 class OwnFolders:
     """The folders that this run has made, which are the only ones that it may remove."""
 

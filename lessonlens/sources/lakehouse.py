@@ -59,7 +59,7 @@ class LakehouseTable:
 
     def put(self, row: Mapping[str, object]) -> None:
         """Insert or replace one row; the table's format looks after writers that meet."""
-        self.upsert(single_row(self.spark, self.spec.schema, row))
+        self.upsert(self.spark.createDataFrame(single_row(self.spec.schema, row)))
 
     def update(self, changes: DataFrame) -> None:
         """Set the columns of ``changes`` on stored rows. Null and unknown keys change nothing."""

@@ -1,7 +1,7 @@
 """Keyed result tables, and their implementation on Parquet folders."""
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import chain
 from typing import Protocol
 from zlib import crc32
@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from lessonlens.operators.frames import conform, empty_frame, join_null_safe, single_row
 from lessonlens.operators.merge import keep_stored_columns, overlay, updated_rows, upserted
 from lessonlens.operators.skew import join_lookup
-from lessonlens.sources.commits import Commit, commit_folders, finished_commits, write_commit
+from lessonlens.sources.commits import (
+    Commit,
+    commit_folders,
+    finished_commits,
+    write_commit,
+    write_small_commit,
+)
 from lessonlens.sources.files import OwnFolders, fits_broadcast, list_paths, total_bytes
 from lessonlens.sources.schemas import LEARNER_LESSON, TableSpec
 from lessonlens.sources.scratch import scratch_folder, write_table
@@ -99,7 +105,7 @@ class ParquetTable(_FolderTable):
         """
         key, commits = self.spec.key, self._live_commits()
         parts, folders = _parts(commits), [commit.path for commit in commits]
-        if not commits or parts == 1 and fits_broadcast(self.spark, *folders):
+        if not commits or (parts == 1 and fits_broadcast(self.spark, *folders)):
             return self._combine(self._layers(commits))
         folder = scratch_folder(self.spark, "keys")
         keys = write_table(batch.select(*key).distinct(), folder)
@@ -127,12 +133,14 @@ class ParquetTable(_FolderTable):
         Each job writes folders under its own tag, and merges no commits but its own.
         """
         commits, job = self._live_commits(), f"{crc32(row['job_name'].encode()):08x}"
-        rows, tags = single_row(self.spark, self.spec.schema, row), [f"job-{job}"]
-        if sum(commit.value("job") == job for commit in commits) >= MAX_LIVE_COMMITS:
-            earlier = self.read().where(F.col("job_name") == row["job_name"])
-            rows, tags = overlay([earlier, rows], self.spec.key), [*tags, _WHOLE_JOB]
-            rows = rows.hint("rebalance")
-        self._write(rows, _parts(commits), tags)
+        new, tag = single_row(self.spec.schema, row), f"job-{job}"
+        own_commits = sum(commit.value("job") == job for commit in commits)
+        if own_commits < MAX_LIVE_COMMITS and _parts(commits) == 1:
+            write_small_commit(self.spark, new, self.folder, [tag])
+            return
+        earlier = self.read().where(F.col("job_name") == row["job_name"])
+        rows = overlay([earlier, self.spark.createDataFrame(new)], self.spec.key)
+        self._write(rows.hint("rebalance"), _parts(commits), [tag, _WHOLE_JOB])
 
     def update(self, changes: DataFrame) -> None:
         """Set the columns of ``changes`` on stored rows. Null and unknown keys change nothing."""
@@ -145,7 +153,7 @@ class ParquetTable(_FolderTable):
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, after which the earlier commits are not read."""
-        parts = self._fitting_parts(self._layers(self._live_commits()))
+        parts = self._fitting_parts(chain(*self._layers(self._live_commits())))
         self._write(conform(rows, self.spec.schema), parts, [_WHOLE])
 
     def compact(self) -> None:
@@ -158,18 +166,22 @@ class ParquetTable(_FolderTable):
         return [path for path in commit_folders(self.spark, self.folder) if path < latest]
 
     def _write_changes(self, rows: DataFrame, batch: int | None) -> None:
-        parts = _parts(self._live_commits())
-        self._write(rows, parts, _batch_tags(batch))
+        self._write(rows, _parts(self._live_commits()), _batch_tags(batch))
         commits = self._live_commits()
-        layers = self._layers(commits)
-        if self._fitting_parts(layers) > 2 * parts:
+        unmerged = [c for c in commits if _MERGED not in c.tags and not c.value("job")]
+        if self._fitting_parts(commit.path for commit in commits) > 2 * _parts(commits):
             self.compact()
-        elif len(layers) - sum(bool(c.value("job")) for c in commits) > MAX_LIVE_COMMITS:
-            touched = set(map(_part_number, chain(*layers[1:]))) if parts > 1 else {0}
-            if 2 * len(touched) > parts:
-                self.compact()
-            else:
-                self._write(self._combine(self._layers(commits, touched)), parts, [_MERGED])
+        elif len(unmerged) > MAX_LIVE_COMMITS:
+            self._merge_changes(commits)
+
+    def _merge_changes(self, commits: Sequence[Commit]) -> None:
+        """Store the changed parts whole, or the table if they are most of it or merges pile up."""
+        parts, (_, *changes) = _parts(commits), self._layers(commits)
+        touched = set(map(_part_number, chain(*changes))) if parts > 1 else {0}
+        if 2 * len(touched) > parts or sum(map(_is_bulk, commits)) > MAX_LIVE_COMMITS:
+            self.compact()
+        else:
+            self._write(self._combine(self._layers(commits, touched)), parts, [_MERGED])
 
     def _write(self, rows: DataFrame, parts: int, tags: Sequence[str]) -> None:
         partition_by = ["part"] if parts > 1 else []
@@ -183,12 +195,11 @@ class ParquetTable(_FolderTable):
         values = (F.col(name).cast(self.spec.schema[name].dataType) for name in names)
         return F.pmod(F.xxhash64(*values), F.lit(parts))
 
-    def _fitting_parts(self, layers: Sequence[Sequence[str]]) -> int:
+    def _fitting_parts(self, folders: Iterable[str]) -> int:
         if self.spec.upserted_whole:
             return 1
         part_bytes = int(self.spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
-        size = total_bytes(self.spark, *chain(*layers))
-        return min(max(1, math.ceil(size / part_bytes)), _MOST_PARTS)
+        return min(max(1, math.ceil(total_bytes(self.spark, *folders) / part_bytes)), _MOST_PARTS)
 
     def _live_commits(self) -> list[Commit]:
         """The finished commits that no later one has taken the place of."""

@@ -130,9 +130,7 @@ def check_replies(
     }
     sentences = F.regexp_count("prose", F.lit(_SENTENCE_BREAK)) + 1
     return prose.withColumns({**findings, "sentences": sentences}).select(
-        "reply_id",
-        "user_id",
-        "lesson_id",
+        *(name for name in ("reply_id", "user_id", "lesson_id") if name in replies.columns),
         F.coalesce(*findings).isNotNull().alias("hold_back"),
         *findings,
         "sentences",

@@ -113,6 +113,11 @@ def test_a_fifth_of_the_median_is_not_yet_rapid(check):
     check("rapid_guessing", columns, [(6, 1, 0.0, 1.0)], math_attempts=answers)
 
 
+def test_undated_lessons_lead_the_most_recently_active(check):
+    answers = [synonym(lesson=n, ts=ts) for n, ts in enumerate([at(0), at(5), None, at(5)])]
+    check("synonym_lesson_rollups", "position lesson_id", [(1, 2), (2, 1)], 2, attempts=answers)
+
+
 def test_a_null_lesson_is_not_a_course_total(check):
     answers = [synonym(), synonym(lesson=None, right=False), synonym(course=10)]
     expected = [("lesson", 10, 1, 1), ("lesson", None, 1, 1)]

@@ -234,7 +234,7 @@ def test_mood_tense_and_denial_decide_and_not_single_words(spark):
 def test_the_review_agrees_with_readers_on_replies_kept_apart(spark, small_dir):
     # The rules were written from the other three quarters of the reviewed replies.
     apart = spark.read.parquet(f"{small_dir}/reviewed_replies.parquet").where("review_id % 4 = 0")
-    replies = apart.selectExpr("review_id AS reply_id", "1 AS user_id", "1 AS lesson_id", "*")
+    replies = apart.withColumnRenamed("review_id", "reply_id")
     checked = check_replies(replies).join(replies, "reply_id")
     verdicts = {"advice": "gives_advice", "forecast": "forecasts", "alarm": "alarms"}
     for rule, verdict in verdicts.items():
