@@ -92,10 +92,13 @@ class PrefixForest:
         shape = (vectors.shape[1] + 1, trees * _HASH_BITS)
         self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
         scaled = vectors / np.abs(vectors).max()
-        squares = (scaled**2).sum(axis=1)
-        keys = self._hash(np.column_stack([scaled, np.sqrt(squares.max() - squares)])).ravel()
-        order = keys.argsort()
-        self._keys, self._rows = keys[order], (order // trees).astype(np.int32)
+        scaled /= np.linalg.norm(scaled, axis=1).max()
+        slack = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
+        self._directions = np.column_stack([scaled, slack]).astype(np.float32)
+        keys = self._hash(self._directions)
+        order = keys.argsort(axis=1)
+        self._keys = np.take_along_axis(keys, order, axis=1).ravel()
+        self._rows = order.astype(np.int32).ravel()
 
     def search(
         self, queries: np.ndarray, own: np.ndarray, k: int, candidates: int
@@ -112,45 +115,48 @@ class PrefixForest:
         return found
 
     def best(self, query: np.ndarray, offered: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best rows among those marked as ``offered``, and their scores."""
+        """The ``k`` best rows among those marked as ``offered``, and their scores.
+
+        Single precision sets aside the rows that fall short by more than its rounding can explain.
+        """
         rows = np.flatnonzero(offered)
-        scores = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
         if len(rows) > k:
-            close = scores >= np.partition(scores, -k)[-k]
-            rows, scores = rows[close], scores[close]
+            rough = self._directions.take(rows, axis=0) @ _query_directions(query[None])[0]
+            rounding = 4 * (len(query) + 2) * np.finfo(np.float32).eps
+            rows = rows[rough >= np.partition(rough, -k)[-k] - rounding]
+        scores = (self._vectors[rows] * query).sum(axis=1)
         order = np.argsort(-scores, kind="stable")[:k]
         return rows[order], scores[order]
 
     def candidates(self, queries: np.ndarray, own: np.ndarray, wanted: int) -> np.ndarray:
         """For each query and row, whether the ascent reaches the row."""
-        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-        keys = self._hash(np.pad(scaled, ((0, 0), (0, 1))))
-        low, mismatch = self._descend(keys, own)
-        high = low.copy()
+        keys = self._hash(_query_directions(queries)).ravel()
+        query = np.arange(len(keys)) % len(queries)
+        low = self._keys.searchsorted(keys)
+        high = low + (self._rows.take(low, mode="clip") == own[query])
+        mismatch = self._mismatch(keys, low, high)
+
         offered = np.zeros((len(queries), len(self._vectors)), bool)
-        missing = np.minimum(wanted, len(self._vectors) - (own >= 0))
-        ascending = missing > 0
+        enough = np.minimum(wanted, len(self._vectors) - (own >= 0))
+        ascending = enough > 0
         for dropped in range(_HASH_BITS + 1):
-            leaves = query, _ = np.nonzero(ascending[:, None] & (mismatch >> dropped == 0))
-            if not len(query):
-                continue
             tail = np.uint64((1 << dropped) - 1)
-            first = self._keys.searchsorted(keys[leaves] & ~tail)
-            last = self._keys.searchsorted(keys[leaves] | tail, side="right")
-            self._offer(offered, query, first, low[leaves])
-            self._offer(offered, query, high[leaves], last)
-            low[leaves], high[leaves] = first, last
+            grows = np.flatnonzero((mismatch <= tail) & ascending[query])
+            first = self._keys.searchsorted(keys[grows] & ~tail)
+            last = self._keys.searchsorted(keys[grows] | tail, side="right")
+            self._offer(offered, query[grows], first, low[grows])
+            self._offer(offered, query[grows], np.minimum(high[grows], last), last)
+            low[grows], high[grows] = first, last
+            mismatch[grows] = self._mismatch(keys[grows], first, last)
             offered[own >= 0, own[own >= 0]] = False
-            ascending = np.array([np.count_nonzero(marks) for marks in offered]) < missing
+            for changed in np.unique(query[grows]):
+                ascending[changed] = np.count_nonzero(offered[changed]) < enough[changed]
         return offered
 
-    def _descend(self, keys: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's place in its tree, and the bits in which the longest match there differs."""
-        places = self._keys.searchsorted(keys)
-        beside = np.clip(places[..., None] + np.arange(-1, 2), 0, len(self._keys) - 1)
-        mismatches = self._keys[beside] ^ keys[..., None]
-        mismatches[self._rows[beside] == own[:, None, None]] = (1 << _HASH_BITS) - 1
-        return places, mismatches.min(axis=2)
+    def _mismatch(self, keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The bits in which each key differs from its longest match outside ``low`` to ``high``."""
+        before, after = (self._keys.take(place, mode="clip") for place in (low - 1, high))
+        return np.minimum(before ^ keys, after ^ keys)
 
     def _offer(
         self, offered: np.ndarray, query: np.ndarray, starts: np.ndarray, stops: np.ndarray
@@ -160,15 +166,22 @@ class PrefixForest:
             rows = self._rows[ranges(starts[part], lengths[part])]
             offered[np.repeat(query[part], lengths[part]), rows] = True
 
-    def _hash(self, vectors: np.ndarray) -> np.ndarray:
+    def _hash(self, directions: np.ndarray) -> np.ndarray:
+        """The keys, with a row per tree."""
         trees = self._planes.shape[1] // _HASH_BITS
-        keys = np.empty((len(vectors), trees, 8), np.uint8)
+        keys = np.empty((len(directions), trees, 8), np.uint8)
         keys[:, :, 0] = np.arange(trees)
-        for start in range(0, len(vectors), _VECTORS_AT_ONCE):
+        for start in range(0, len(directions), _VECTORS_AT_ONCE):
             part = slice(start, start + _VECTORS_AT_ONCE)
-            sides = vectors[part].astype(np.float32) @ self._planes > 0
+            sides = directions[part] @ self._planes > 0
             keys[part, :, 1:] = np.packbits(sides).reshape(-1, trees, _HASH_BITS // 8)
-        return keys.view(">u8")[:, :, 0].astype(np.uint64)
+        return keys.view(">u8")[:, :, 0].T.astype(np.uint64, order="C")
+
+
+def _query_directions(queries: np.ndarray) -> np.ndarray:
+    scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
+    units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    return np.column_stack([units, np.zeros(len(units))]).astype(np.float32)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -197,7 +210,7 @@ def _search_shard(cell: pa.Table, k: int, recall: float, trees: int, seed: int)
     truth = [forest.best(queries[probe], everything != own[probe], k)[0] for probe in probes]
     candidates = 8 * k
     while True:
-        reached = _recall(forest.search(queries[probes], own[probes], k, candidates), truth)
+        reached = _recall(forest.candidates(queries[probes], own[probes], candidates), truth)
         if reached >= recall or candidates >= len(row_ids):
             break
         candidates = math.ceil(1.5 * candidates)
@@ -207,8 +220,8 @@ def _search_shard(cell: pa.Table, k: int, recall: float, trees: int, seed: int)
     return _found(asked, row_ids[np.concatenate(rows)], np.concatenate(scores), reached)
 
 
-def _recall(found: list[tuple[np.ndarray, np.ndarray]], truth: list[np.ndarray]) -> float:
-    hits = sum(len(set(rows) & set(best)) for (rows, _), best in zip(found, truth))
+def _recall(offered: np.ndarray, truth: list[np.ndarray]) -> float:
+    hits = sum(marks[best].sum() for marks, best in zip(offered, truth))
     total = sum(map(len, truth))
     return hits / total if total else 1.0
 
