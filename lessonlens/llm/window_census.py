@@ -56,7 +56,7 @@ def recurring_windows(texts: DataFrame, window: int, bucket_bytes: int) -> DataF
     """Each window of ``doc_id`` and ``text`` whose fingerprint also starts earlier.
 
     Returns its ``doc_id`` and ``start``, in words, with the ``source_id`` and ``source_start`` of
-    one earlier occurrence. A bucket gets the windows of about ``bucket_bytes`` of text.
+    one earlier occurrence. A task gets one bucket: the windows of about ``bucket_bytes`` of text.
     """
     size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     buckets = max(2, shuffle_partitions(texts.sparkSession), math.ceil(size / bucket_bytes))
@@ -72,7 +72,8 @@ def recurring_windows(texts: DataFrame, window: int, bucket_bytes: int) -> DataF
     # In sorted order, a task that is run again cuts the same slices and posts the same parcels.
     return (
         texts.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(post, "bucket long, fingerprints binary, places binary")
+        .mapInArrow(post, "bucket int, fingerprints binary, places binary")
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(match, "doc_id long, start long, source_id long, source_start long")
     )
@@ -102,7 +103,7 @@ def _parcels(docs: pa.RecordBatch, window: int, buckets: int) -> Iterator[pa.Rec
 
     opens = np.flatnonzero(run_starts(bucket))
     packs = [windows.take(chosen).pack() for chosen in np.split(posted, opens[1:])]
-    columns = [pa.array(bucket[opens], pa.int64()), *map(pa.array, zip(*packs))]
+    columns = [pa.array(bucket[opens], pa.int32()), *map(pa.array, zip(*packs))]
     yield pa.record_batch(columns, ["bucket", "fingerprints", "places"])
 
 
