@@ -7,7 +7,6 @@ language's list. N-grams have one to three characters, in lower case, and see th
 
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -127,7 +126,6 @@ class _Classifier:
         return self._langs[nearest], 1 - distances[nearest] / (len(profile) * self._penalty)
 
 
-@cache
 def _folding() -> np.ndarray:
     """By code point: the lower case of a letter or combining mark, and a gap for all else."""
     characters = map(chr, range(_LETTER_PLANES << 16))
