@@ -2,19 +2,22 @@
 
 import re
 import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LOCAL_FOLDER = f"lessonlens-{uuid4().hex}"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``. Only a one-process session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root and not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    return f"{(root or _local_root()).rstrip('/')}/lessonlens/{label}-{uuid4().hex}"
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        root = f"file:{tempfile.gettempdir()}/{_LOCAL_FOLDER}"
+    return f"{root.rstrip('/')}/lessonlens/{label}-{uuid4().hex}"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -30,8 +33,3 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     true size, so that a join broadcasts the table if it is small and shuffles it if it is not.
     """
     return write_table(rows, scratch_folder(rows.sparkSession, label))
-
-
-@cache
-def _local_root() -> str:
-    return f"file:{tempfile.mkdtemp(prefix='lessonlens-')}"
