@@ -168,7 +168,7 @@ def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     Order shingles from common to rare. The rarest that two partners share comes, in both of them,
     no earlier than the overlap that a link needs. Sets that have the same such shingle are tied to
-    the first of them, so a shingle in a third of all documents ties none and costs no pairs.
+    the first of them, which takes one row per set however many they are.
     """
     least = _least_overlap(F.size("shingles").cast("long"), threshold)
     held = sets.select("set_id", least.alias("least"), "shingles").select(

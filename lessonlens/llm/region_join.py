@@ -27,7 +27,7 @@ _MEMBER = ("region", "set_id", "copies", "guest", "shingles")
 # A set takes up at least this share of a block, which bounds a task's matrix of links.
 _SETS_PER_BLOCK = 512
 
-# Each level takes one of the 63 guest bits. Below this level, regions are tiled instead.
+# Each level takes one of the 63 guest bits. From this level on, regions are tiled instead.
 _LAST_LEVEL = 55
 
 
