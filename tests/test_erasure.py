@@ -11,7 +11,7 @@ from lessonlens.plans.erasure import LEARNER_TABLES, erase_learners
 from lessonlens.plans.lane_jobs import run_lane, run_lanes
 from lessonlens.plans.rebuilds import synonym_word_aggregates
 from lessonlens.sources.inputs import read_inputs
-from lessonlens.sources.schemas import MATH_QUESTION_INSIGHTS
+from lessonlens.sources.schemas import ERASED_LEARNERS, MATH_QUESTION_INSIGHTS
 from lessonlens.streaming.insights import LIVE_SYNONYM_WORDS
 from lessonlens.summaries.generation import Summariser
 from tests import worked_example
@@ -23,12 +23,21 @@ def test_erased_learners_leave_every_file_and_do_not_come_back(spark, example_di
     run_lanes(inputs, store, at(0), Summariser(lambda request: "A made-up summary.", tasks=1))
     requests = frame(spark, "user_id long", [(1,), (1,), (None,), (99,)])
     assert erase_learners(store, requests, at(1)) == erase_learners(store, requests, at(2)) == []
+    assert sorted(rows(store.table(ERASED_LEARNERS).read())) == [(1, at(1)), (99, at(1))]
     run_lanes(inputs, store, at(30))
 
     files = [f for spec in LEARNER_TABLES for f in Path(store.path(spec.name)).rglob("*.parquet")]
     assert {n for file in files for n in pq.read_table(file)["user_id"].to_pylist()} == {2, 3, 4}
 
 
+def test_learners_are_erased_from_a_database_too(spark, example_dir, database):
+    inputs = read_inputs(spark, example_dir)
+    assert run_lane(MATH, inputs, database, at(0)).processed_attempts == 1
+    assert erase_learners(database, frame(spark, "user_id long", [(1,)]), at(1)) == []
+    assert run_lane(MATH, inputs, database, at(30)).processed_attempts == 0
+    assert database.table(MATH_QUESTION_INSIGHTS).read().isEmpty()
+
+
 def test_folders_of_earlier_runs_are_listed_and_not_removed(
     spark, example_dir, store, tmp_path, capsys
 ):
