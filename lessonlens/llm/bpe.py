@@ -8,6 +8,7 @@ merge costs one step however many documents hold it, and a very long word costs
 
 import heapq
 import json
+import unicodedata
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lessonlens.llm.tables import with_fields
 from lessonlens.llm.texts import (
@@ -241,18 +243,30 @@ def _words(phrases: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
 
     def around_special(phrase: str) -> list[str]:
         parts = enumerate(special.split(phrase))
-        return [word for n, part in parts for word in ([part] if n % 2 else _WORD.findall(part))]
+        return [word for n, part in parts for word in ([part] if n % 2 else _split(part))]
 
     marked = np.zeros(len(phrases), bool)
     for token in longest_first:
         marked |= pc.match_substring(phrases, token).to_numpy(zero_copy_only=False)
     words = [
-        around_special(phrase) if has_special else _WORD.findall(phrase)
+        around_special(phrase) if has_special else _split(phrase)
         for phrase, has_special in zip(phrases.to_numpy(zero_copy_only=False), marked.tolist())
     ]
     return pa.array(words, pa.list_(pa.string()))
 
 
+def _split(phrase: str) -> list[str]:
+    """The words of a phrase without special tokens.
+
+    Whether a character newer than Python's Unicode tables is a letter depends on the release of
+    each regex engine, so the rare phrase that has one is cut by the tokenizer's own engine.
+    """
+    if phrase.isascii() or phrase.isprintable() or "Cn" not in map(unicodedata.category, phrase):
+        return _WORD.findall(phrase)
+    pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str(phrase)
+    return [phrase[start:end] for _, (start, end) in pieces]
+
+
 def _joined(lists: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArray:
     """Concatenate the lists between each two boundaries."""
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)

@@ -1,6 +1,7 @@
 """Byte-level BPE against the tokenizers library."""
 
 import os
+import unicodedata
 from random import Random
 
 import pyarrow as pa
@@ -31,8 +32,7 @@ def library_ids(library, texts):
     return [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
 
 
-assigned = st.characters(exclude_categories=["Cn", "Cs"])
-texts = st.lists(st.sampled_from(TRICKY) | assigned, max_size=25).map("".join)
+texts = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=25).map("".join)
 
 
 @settings(deadline=None, max_examples=400)
@@ -49,6 +49,14 @@ def test_any_ids_decode_as_in_the_library(vocabulary, library, ids):
     assert decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_characters_of_recent_unicode_releases(spark, vocabulary, library):
+    recent = [c for c in map(chr, range(0x34000)) if unicodedata.category(c) == "Cn"]
+    # An apostrophe starts a word after a letter or digit, and continues one after any other sign.
+    text = "".join(f" a{c}'s 1{c}" for c in recent)
+    coded = bpe.round_trip(frame(spark, "text string", [(text,)]), vocabulary)
+    assert rows(coded, "token_ids", "decoded_text") == [(*library_ids(library, [text]), text)]
+
+
 def test_odd_rows_and_very_long_words(spark, vocabulary, library):
     long_word = "".join(Random(5).choices("etaoin", k=200_000))
     given_texts = [None, "", "Hello world", "Hello world", long_word, "=" * 100_001, " " * 50_000]
