@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonlens.llm.texts import text_or_empty, word_count
+from lessonlens.operators.skew import join_lookup
 
 PART_FIELDS = {
     "type": "string",
@@ -27,6 +28,9 @@ PART_FIELDS = {
 _CONTROL_SHAPE = re.compile(r"[<\[][^<\[\\\s]+")
 _PART_BREAK = "\n"
 
+# The key fixes the count. Grouping by both lets a filter on the count run before the formatting.
+_SEGMENT = ("key", "n_segments")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -158,21 +162,24 @@ def format_conversations(
     ``conv_id`` and ``segment``, the turn number divided by ``turns_per_segment``. So a huge
     conversation is shared among tasks, and its segments in order are the whole of it.
 
-    A row has ``formatted``, ``n_turns``, ``n_tokens`` (of its parts, expanded), ``loss_spans``
-    (the ``start`` and ``length`` in code points of each text of ``loss_role``) and ``attachments``
-    (the ``turn``, ``type``, ``uri``, ``start`` and ``tokens`` of each placeholder).
+    A row has ``n_segments`` (1 if it is its whole conversation), ``formatted``, ``n_turns``,
+    ``n_tokens`` (of its parts, expanded), ``loss_spans`` (the ``start`` and ``length`` in code
+    points of each text of ``loss_role``) and ``attachments`` (the ``turn``, ``type``, ``uri``,
+    ``start`` and ``tokens`` of each placeholder).
 
     Rows go by turn, then role, then content; repeated rows all appear. Null turns come last, in a
     null segment. A null role, text or part is empty, and rows without a ``conv_id`` form one
     conversation. Other columns are ignored, and no rows give no rows.
     """
+    if turns_per_segment < 1:
+        raise ValueError("turns_per_segment must be positive")
     template = visitor.template
+    segment = F.floor(F.col("turn") / turns_per_segment)
     role = text_or_empty("role")
     head = F.concat(F.lit(template.turn_start), template.escape(role), F.lit(template.role_end))
     body = F.array_join("parts.string", _PART_BREAK)
     rendered = turns.select(
-        "conv_id",
-        F.floor(F.col("turn") / turns_per_segment).alias("segment"),
+        F.struct("conv_id", segment.alias("segment")).alias("key"),
         "turn",
         role.alias("role"),
         head.alias("head"),
@@ -181,12 +188,12 @@ def format_conversations(
 
     gathered = F.struct("place", "string", "tokens", "loss_spans", "attachments")
     return (
-        _locate_parts(rendered, loss_role)
-        .groupBy("conv_id", "segment")
+        _locate_parts(_count_segments(rendered), loss_role)
+        .groupBy(*_SEGMENT)
         .agg(F.sort_array(F.collect_list(gathered)).alias("turns"))
         .select(
-            "conv_id",
-            "segment",
+            "key.*",
+            "n_segments",
             F.array_join("turns.string", "").alias("formatted"),
             F.size("turns").cast("long").alias("n_turns"),
             _total(F.col("turns.tokens")).alias("n_tokens"),
@@ -201,7 +208,8 @@ def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTempl
 
     ``turns_sha256`` is of role, line feed, text and line feed per turn; ``loss_sha256`` and
     ``loss_chars`` are of the text under the loss spans. SHA-256 cannot be computed in parts, so
-    unlike the formatting this needs each conversation to fit in one row.
+    unlike the formatting this needs each conversation to fit in one row. Only those of several
+    segments are shuffled for that.
     """
     formatted = F.col("formatted")
     loss = template.read_spans(formatted, F.col("loss_spans"))
@@ -211,10 +219,16 @@ def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTempl
         template.read_turns(formatted).alias("turns"),
         F.array_join(loss, "").alias("loss"),
     )
-    whole = (
-        segments.select("conv_id", read.alias("read"), F.length(formatted).alias("chars"))
+    chars = F.length(formatted).cast("long")
+    reunited = (
+        segments.where(F.col("n_segments") > 1)
         .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("read")).alias("read"), F.sum("chars").alias("chars"))
+        .agg(F.sort_array(F.collect_list(read)).alias("read"), F.sum(chars).alias("chars"))
+    )
+    whole = (
+        segments.where(F.col("n_segments") == 1)
+        .select("conv_id", F.array(read).alias("read"), chars.alias("chars"))
+        .unionByName(reunited)
         .withColumns({"turns": F.flatten("read.turns"), "loss": F.array_join("read.loss", "")})
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
@@ -244,9 +258,17 @@ def _typed_parts(turns: DataFrame) -> Column:
     return F.coalesce(typed, plain)
 
 
+def _count_segments(turns: DataFrame) -> DataFrame:
+    """Add ``n_segments``. It is counted on keys alone and joined where the turns meet anyway."""
+    keys = turns.select("key").distinct().withColumn("conversation", F.struct("key.conv_id"))
+    counts = keys.groupBy("conversation").agg(F.count("*").alias("n_segments"))
+    divided = join_lookup(keys, counts.where(F.col("n_segments") > 1), ["conversation"])
+    return turns.join(divided.drop("conversation"), "key", "left").fillna({"n_segments": 1})
+
+
 def _locate_parts(turns: DataFrame, loss_role: str) -> DataFrame:
     """Number each segment's turns and work out where their parts lie in the segment's string."""
-    order = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "parts")
+    order = Window.partitionBy(*_SEGMENT).orderBy("turn", "role", "parts")
     so_far = F.sum(F.length("string")).over(order.rowsBetween(Window.unboundedPreceding, 0))
 
     def add_start(starts: Column, part: Column) -> Column:

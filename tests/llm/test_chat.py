@@ -71,6 +71,17 @@ def test_any_text_reads_back_across_segments(spark):
         assert formatted.count("</s>") == count <= 4 and "[INST]" not in formatted
 
 
+def test_segments_know_how_many_their_conversation_has(spark, no_broadcast, crowded):
+    numbers = {1: [0, 1], 2: [6, 7], 3: [0, None], 4: [None], None: range(60)}
+    turns = [(conv_id, n, "assistant", f"t{n}") for conv_id, own in numbers.items() for n in own]
+    segments = format_conversations(frame(spark, TURNS, turns), turns_per_segment=2)
+    counts = {(1, 1), (2, 1), (3, 2), (4, 1), (None, 30)}
+    assert set(rows(segments, "conv_id", "n_segments")) == counts
+    read = rows(conversation_digests(segments))
+    expected = {c: digests([("assistant", f"t{n}") for n in own]) for c, own in numbers.items()}
+    assert len(read) == len(numbers) and {row[0]: row[1:5] for row in read} == expected
+
+
 def test_odd_rows(spark):
     long_text = "a < b " * 200_000
     columns = f"{TURNS}, parts long, formatted long, segment string"
