@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlens.llm import bpe
+from lessonlens.llm.chat import format_conversations
 from lessonlens.llm.exact_dedup import exact_duplicates, sha256
 from lessonlens.llm.html_text import extract_main_text
 from lessonlens.llm.jaccard_join import similar_documents
@@ -83,6 +84,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.withColumnRenamed("digest", "text_sha256")
 
 
+def conversation_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with its loss spans and attachments."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings, for the queries whose id is a multiple of 20."""
     rows = read_table(spark, data_dir, "embeddings")
