@@ -60,10 +60,15 @@ def lessons_with_weak_words(log: DataFrame, words: DataFrame) -> DataFrame:
 def with_weak_items(
     lessons: DataFrame, items: DataFrame, keys: Sequence[str], item: str
 ) -> DataFrame:
-    """Add ``weak_items`` to each lesson from the measures of its items; empty if it has none."""
+    """Add ``weak_items`` to each lesson from the measures of its items; empty if it has none.
+
+    A lesson may have several rows. The result is partitioned by ``keys``.
+    """
     ranked_by = ["accuracy_rate", "attempts_incorrect"]
     candidates = known(items, "lesson_id", item).select(*keys, item, *ranked_by)
-    return list_weak_items(lessons.unionByName(candidates, allowMissingColumns=True), keys, item)
+    own = lessons.select(*keys, F.struct(*lessons.drop(*keys).columns).alias("_lesson"))
+    listed = list_weak_items(own.unionByName(candidates, allowMissingColumns=True), keys, item)
+    return listed.select(*keys, "_lesson.*", "weak_items")
 
 
 def _lesson_and_item_measures(log: DataFrame, keys: Sequence[str], item: str) -> DataFrame:

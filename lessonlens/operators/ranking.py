@@ -19,16 +19,21 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: i
 def list_weak_items(
     measures: DataFrame, keys: Sequence[str], item: str, k: int = WEAK_LIST_LENGTH
 ) -> DataFrame:
-    """Each lesson's row with ``weak_items``, an array of its ``k`` weakest items, weakest first.
+    """Each lesson's rows with ``weak_items``, an array of its ``k`` weakest items, weakest first.
 
-    ``measures`` holds one row per lesson, whose ``item`` is null, and one per item of a lesson.
-    Ranking both kinds together takes one shuffle, where joining lists to lessons takes three.
+    ``measures`` holds one row per item of a lesson, and the lesson's own rows, whose ``item`` is
+    null and which tie in weakness. Ranking both kinds together takes one shuffle, where joining
+    lists to lessons takes three.
     """
-    order = [F.asc("_is_item"), *weakest_first(item)]
-    leading = top_rows(measures.withColumn("_is_item", F.isnotnull(item)), keys, order, k + 1)
-    lesson = Window.partitionBy(*keys).orderBy(*order)
+    lesson = Window.partitionBy(*keys).orderBy("_is_item", *weakest_first(item))
+    leading = (
+        measures.withColumn("_is_item", F.isnotnull(item))
+        .withColumn("position", F.dense_rank().over(lesson))
+        .where(F.col("position") <= k + 1)
+    )
     whole_lesson = lesson.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    listed = leading.withColumn("weak_items", F.collect_list(item).over(whole_lesson))
+    weakest = F.slice(F.collect_list(item).over(whole_lesson), 1, k)
+    listed = leading.withColumn("weak_items", weakest)
     return listed.where(~F.col("_is_item")).drop(item, "_is_item", "position")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lessonlens.lanes import MATH, SYNONYM
 from lessonlens.models import calibration
 from lessonlens.models.tracing import knowledge_tracing
-from lessonlens.operators.aggregates import item_measures, lessons_with_weak_words
+from lessonlens.operators.aggregates import item_measures, lessons_with_weak_words, with_weak_items
 from lessonlens.operators.dictionary import (
     resolve_first_word_id,
     resolve_word_ids,
@@ -16,6 +16,7 @@ from lessonlens.operators.dictionary import (
 )
 from lessonlens.operators.edit_distance import one_edit_links
 from lessonlens.operators.intervals import join_intervals
+from lessonlens.operators.merge import settle_courses
 from lessonlens.operators.sequences import ANSWER_ORDER, in_sequence
 from lessonlens.operators.skew import join_lookup
 from lessonlens.plans import increments, rebuilds
@@ -66,6 +67,18 @@ def test_one_shuffle_is_enough(spark, small_dir, plan_of, query):
     assert shuffles(plan_of(query(spark, small_dir))) == 1
 
 
+def test_lessons_are_ranked_and_settled_in_one_shuffle(spark, plan_of):
+    key, shared = ["user_id", "lesson_id"], "user_id long, lesson_id long, accuracy_rate double"
+    courses = [(None, 1, course / 10, course, at(course)) for course in range(2, 10)]
+    lessons = frame(spark, f"{shared}, course_id long, last_attempt_at timestamp", courses)
+    asked = [(None, 1, 1 / word_id, word_id, 1) for word_id in range(1, 9)]
+    words = frame(spark, f"{shared}, word_id long, attempts_incorrect long", asked)
+    settled = settle_courses(with_weak_items(lessons, words, key, "word_id"), key)
+    plan = plan_of(settled)
+    assert shuffles(plan) == 1 and "6, Partial" in plan
+    assert rows(settled, "course_id", "accuracy_rate", "weak_items") == [(9, 0.2, [8, 7, 6, 5, 4])]
+
+
 def test_top_lists_are_trimmed_before_their_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 5, Partial" in plan_of(rebuilds.top_weak_words(spark, small_dir))
     assert "TakeOrderedAndProject" in plan_of(rebuilds.most_recent_groups(spark, small_dir))
@@ -76,7 +89,7 @@ def test_lessons_and_their_weak_items_share_a_scan(spark, small_dir, plan_of, qu
     plan = plan_of(query(spark, small_dir))
     scanned = re.findall(r"(\w+)\.parquet\]", plan)
     assert len(scanned) == len(set(scanned)) == 2
-    assert shuffles(plan) == 2 and "row_number(), 6, Partial" in plan
+    assert shuffles(plan) == 2 and re.search(r"dense_rank\(.*\), 6, Partial", plan)
 
 
 def test_a_dictionary_over_the_threshold_is_shuffled_instead(spark, odd_dir, plan_of, setting):
