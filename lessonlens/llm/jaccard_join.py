@@ -39,6 +39,7 @@ def similar_documents(
     *,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     block_shingles: int = 1 << 19,
 ) -> DataFrame:
     """For each ``doc_id``: ``n_shingles``, ``component_id`` and ``n_links``.
@@ -48,6 +49,9 @@ def similar_documents(
     least ``threshold``. ``component_id`` is the smallest id that links lead to, and ``n_links``
     counts the documents linked directly, copies included. Shingles are compared by 64-bit hashes.
 
+    Without ``count_links`` there is no ``n_links``. The components are the same, but near copies
+    that are known to be connected are not compared, which saves most of the work on a large crowd.
+
     A text that is null or has no word links to nothing. Rows that share an id are one document,
     with the greatest of their texts, and rows without an id are left out. Other columns are
     ignored, and no rows give no rows. ``block_shingles`` bounds a task's memory, not the result.
@@ -67,7 +71,7 @@ def similar_documents(
         "distinct-sets",
     )
     regions = distinct.join(_first_regions(distinct, exact), "set_id")
-    summaries = _summarise(join_regions(regions, exact, block_shingles))
+    summaries = _summarise(join_regions(regions, exact, block_shingles, count_links))
     by_digest = distinct.join(summaries, "set_id", "left").select(
         "digest",
         F.coalesce("component_id", "set_id").alias("component_id"),
@@ -79,7 +83,7 @@ def similar_documents(
     return (
         join_lookup(members.where(~alone), by_digest, ["digest"])
         .unionByName(members.where(alone).withColumns(unlinked))
-        .select("doc_id", "n_shingles", "component_id", "n_links")
+        .select("doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))
     )
 
 
@@ -88,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     Of rows that share an id one stays, and rows without an id all stay.
     """
-    firsts = similar_documents(docs, **options).where("doc_id = component_id")
+    firsts = similar_documents(docs, count_links=False, **options).where("doc_id = component_id")
     named = F.col("doc_id").isNotNull()
     rows = packed(docs.where(named), key=F.col("doc_id").cast("long"))
     kept = one_per_key(rows, F.desc("row.text")).join(

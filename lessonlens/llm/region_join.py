@@ -4,8 +4,10 @@ A region that fits is joined by one task, which splits it further in memory. A l
 by Spark in the same way: its blocks are measured against shared pivots, and each Voronoi region,
 with its window of guests, is a region of the next level.
 
-Pivots cannot split a crowd of near copies. There, sets within half the radius of the crowd's centre
-all link by the triangle inequality and are only counted. The rest are joined two blocks at a time.
+Pivots cannot split a crowd of near copies. A crowd has a *core*, whose pairs need no comparing, and
+the rest is joined two blocks at a time. If links are counted, the core is the sets within half the
+radius of the crowd's centre, which all link by the triangle inequality. If only components are
+wanted, it is all sets that links within their own block connect to one central member.
 """
 
 from fractions import Fraction
@@ -31,12 +33,15 @@ _SETS_PER_BLOCK = 512
 _LAST_LEVEL = 55
 
 
-def join_regions(sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+def join_regions(
+    sets: DataFrame, threshold: Fraction, block_shingles: int, count_links: bool = True
+) -> DataFrame:
     """Link distinct ``shingles`` within each ``region``; ``set_id`` stands for ``copies`` rows.
 
     Returns rows of ``set_id``, ``other`` and ``n_links``. The pairs connect just what the links
     connect, without listing every link. A set's ``n_links`` add up to the copies of all other sets
-    that it links to. A task holds about two blocks of ``block_shingles`` shingles at most.
+    that it links to; without ``count_links`` they are null. A task holds about two blocks of
+    ``block_shingles`` shingles at most.
     """
     start = {"region": F.col("region").cast("string"), "guest": F.lit(0).cast("long")}
     members = sets.withColumns(start).select(*_MEMBER)
@@ -53,7 +58,7 @@ def join_regions(sets: DataFrame, threshold: Fraction, block_shingles: int) -> D
         if large.isEmpty():
             break
 
-        placed = stage(_place(_by_region(members, large), threshold), "placed")
+        placed = stage(_place(_by_region(members, large), threshold, count_links), "placed")
         parted = stage(_worth_splitting(placed).where(F.lit(level < _LAST_LEVEL)), "parted")
         crowds = _by_region(placed, parted, "left_anti")
         tiled = _join_in_tasks(_tiles(crowds), threshold)
@@ -61,14 +66,15 @@ def join_regions(sets: DataFrame, threshold: Fraction, block_shingles: int) -> D
         if parted.isEmpty():
             break
         members = _split(_by_region(placed, parted))
-    return union_all(found)
+    links = union_all(found)
+    return links if count_links else links.withColumn("n_links", F.lit(None).cast("long"))
 
 
 def _by_region(members: DataFrame, regions: DataFrame, how: str = "inner") -> DataFrame:
     return join_lookup(members, regions, ["region"], how)
 
 
-def _place(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _place(members: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
     """Add ``cells``, a set's home and guest regions, and whether it is in its region's ``core``."""
     lot = F.xxhash64("region", "set_id")
     slots = F.least(F.lit(PIVOTS), F.expr("sets div blocks") + 1)
@@ -85,13 +91,13 @@ def _place(members: DataFrame, threshold: Fraction) -> DataFrame:
         dealt.unionByName(candidates)
         .groupBy("region", "block")
         .applyInArrow(
-            lambda block: _place_block(block, threshold),
+            lambda block: _place_block(block, threshold, count_links),
             f"{kept.toNullable().toDDL()}, cells array<long>, core boolean",
         )
     )
 
 
-def _place_block(block: pa.Table, threshold: Fraction) -> pa.Table:
+def _place_block(block: pa.Table, threshold: Fraction, count_links: bool) -> pa.Table:
     block = block.sort_by([("candidate", "ascending"), ("set_id", "ascending")])
     sets = block["shingles"].combine_chunks()
     own = int((~block["candidate"].to_numpy()).sum())
@@ -102,9 +108,14 @@ def _place_block(block: pa.Table, threshold: Fraction) -> pa.Table:
     _, inside = space.regions(np.arange(own), np.arange(own, len(sets)))
     cells = pa.ListArray.from_arrays(boundaries(inside.sum(axis=1)), inside.nonzero()[1])
     members = block.select([*_MEMBER, "weight"])[:own]
-    central = space.similar(len(sets), np.arange(own), (1 + threshold) / 2)
-    core = pa.array(central & (members["guest"].to_numpy() == 0))
-    return members.append_column("cells", cells).append_column("core", core)
+    if count_links:
+        central = space.similar(len(sets), np.arange(own), (1 + threshold) / 2)
+        core = central & (members["guest"].to_numpy() == 0)
+    else:
+        # All blocks of a region have the same candidates, and so choose the same hub.
+        hub = own + space.distances(len(sets), np.arange(own, len(sets))).argmin()
+        core = space.reachable(hub, np.arange(len(sets)))[:own]
+    return members.append_column("cells", cells).append_column("core", pa.array(core))
 
 
 def _worth_splitting(placed: DataFrame) -> DataFrame:

@@ -48,6 +48,16 @@ class SetSpace:
         common, union = self._overlap(one, others)
         return common * threshold.denominator >= union * threshold.numerator
 
+    def reachable(self, start: int, rows: np.ndarray) -> np.ndarray:
+        """Whether links among ``rows`` lead from ``start`` to each. None is reached twice."""
+        reached, waiting = np.zeros(len(rows), bool), [start]
+        while waiting and not reached.all():
+            apart = np.flatnonzero(~reached)
+            found = apart[self.similar(waiting.pop(), rows[apart], self._threshold)]
+            reached[found] = True
+            waiting += rows[found].tolist()
+        return reached
+
     def regions(self, rows: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's home region, and for each row and region whether the row belongs in it.
 

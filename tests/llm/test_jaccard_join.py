@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lessonlens.llm import region_join
 from lessonlens.llm.jaccard_join import drop_near_duplicates, similar_documents
 from lessonlens.llm.set_space import SetSpace
 from tests.llm.corpus import all_pairs_join, documents, edited, prose
@@ -53,6 +54,30 @@ def test_join_finds_every_link_once_at_any_block_size(spark, length, threshold,
     assert sorted(rows(found)) == all_pairs_join(texts, length, threshold)
 
 
+def test_components_are_the_same_when_links_are_not_counted(spark):
+    texts = varied_texts()
+    found = similar_documents(documents(spark, texts), count_links=False, block_shingles=1500)
+    assert sorted(rows(found)) == [row[:3] for row in all_pairs_join(texts, 5, 0.8)]
+
+
+def test_dropping_does_not_pair_up_the_blocks_of_a_connected_crowd(spark, monkeypatch):
+    random = Random(4)
+    base = prose(random, 120)
+    # A copy with two edits links to the base, but seldom to another such copy.
+    texts = [" ".join(edited(random, base, n % 2 * 2) + [f"stamp{n}"]) for n in range(600)]
+    tiled, tiles = [], region_join._tiles
+
+    def counted_tiles(crowds):
+        paired = tiles(crowds)
+        tiled.append(paired.count())
+        return paired
+
+    monkeypatch.setattr(region_join, "_tiles", counted_tiles)
+    kept = drop_near_duplicates(documents(spark, texts), block_shingles=6000)
+    assert rows(kept, "doc_id") == [(0,)]
+    assert tiled and not any(tiled)
+
+
 def test_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{n}" for n in range(20)]
     texts = [" ".join(part) for part in (words, words[:17], words[4:])]
